@@ -101,7 +101,8 @@ def by_weather(steps: DataFrame, readiness: DataFrame, weather: DataFrame) -> Da
 def sleep_commit_correlation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Measure how each subject's sleep score goes with commits the day before, that day and the day after."""
     warehouse = Warehouse(spark, data_dir, out_dir)
-    scores = daily.main_sleep(staged(warehouse, "sleep")).where(SCORE.contain("sleep_score"))
+    days = daily.main_sleep(staged(warehouse, "sleep"))
+    scores = days.where(F.isnotnull("day") & SCORE.contain("sleep_score"))
     return lagged_correlations(scores, daily.commit_counts(staged(warehouse, "commits")))
 
 

@@ -13,7 +13,7 @@ from dayweave.models import daily, heart
 from dayweave.models.daily import SUBJECT_DAY
 from dayweave.models.heart import DEVICE_DAY
 from dayweave.models.staging import staged
-from dayweave.operators.ordered import preceding_max, trailing_aggregates
+from dayweave.operators.ordered import preceding_max, trailing_statistics
 from dayweave.operators.rows import first_per_key
 from dayweave.operators.sweeps import sums_in_ranges
 from dayweave.sources.scratch import materialize
@@ -43,15 +43,15 @@ def arrival_report(events: DataFrame) -> DataFrame:
 
 def daily_rates_with_sleep(events: DataFrame, subjects: DataFrame, sleep: DataFrame) -> DataFrame:
     """Each subject's readings per day, beside the longest sleep ending on that day and on the next."""
-    summary = [aggregate.alias(name) for name, aggregate in heart.rate_summary().items()]
-    device_days = heart.readings(events).groupBy(DEVICE_DAY).agg(*summary)
+    rates = [F.avg("bpm").alias("avg_bpm"), F.min("bpm").alias("min_bpm"), F.max("bpm").alias("max_bpm")]
+    device_days = heart.readings(events).groupBy(DEVICE_DAY).agg(F.count("*").alias("readings"), *rates)
     slept = daily.per_day(sleep, sleep_hours=hours(F.max("total_sleep_duration")))
     slept_after = slept.select(
         "subject_id", F.date_sub("day", 1).alias("day"), F.col("sleep_hours").alias("next_sleep_hours")
     )
     return (
         heart.wearers(subjects)
-        .join(device_days.withColumnRenamed("event_count", "readings"), "device_id")
+        .join(device_days, "device_id")
         .drop("device_id")
         .join(slept, SUBJECT_DAY, "left")
         .join(slept_after, SUBJECT_DAY, "left")
@@ -117,7 +117,8 @@ def heart_rolling_summary(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Backfill, for every event, the summary of its device's last 100 events in order of arrival."""
     events = Warehouse(spark, data_dir, out_dir).input("heart_events")
     known = events.where(F.isnotnull("device_id")).select("id", "device_id", "bpm")
-    return trailing_aggregates(known, ["device_id"], "id", heart.RECENT_EVENTS, heart.rate_summary()).drop("bpm")
+    summaries = trailing_statistics(known, ["device_id"], "id", "bpm", heart.RECENT_EVENTS)
+    return summaries.drop("bpm").withColumnRenamed("window_rows", "event_count")
 
 
 def heart_daily_wellness(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -7,46 +7,21 @@ parser then finds the seal as the second and last element.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
 
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "_unparsed",
-}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parse(text: Column, schema: StructType | ArrayType | str) -> Column:
+def parse(text: Column, schema: str) -> Column:
     """Read JSON with a declared schema. Missing and mistyped fields are null, unknown ones ignored."""
     return F.from_json(text, schema, _STRICT)
 
 
 def json_kind(text: Column) -> Column:
     """``object``, ``array`` or ``scalar`` if the text is exactly one valid JSON value, else null."""
-    seal = _seal(text)
+    seal = F.xxhash64(text).cast("string")
     values = parse(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")), "array<string>")
     opening = F.substring(F.ltrim(text, F.lit(" \t\r\n")), 1, 1)
     kind = F.when(opening == "{", "object").when(opening == "[", "array").otherwise("scalar")
     return F.when(F.slice(values, 2, 2) == F.array(seal), kind)
-
-
-def object_fields(text: Column, names: Sequence[str]) -> Column:
-    """The named top-level fields as a struct of text; null unless the text is one valid JSON object."""
-    seal = _seal(text)
-    fields = ", ".join(f"`{name}`: string" for name in names)
-    sealed = F.concat(F.lit('{"values":['), text, F.lit(f',{{"{names[0]}":'), seal, F.lit("}]}"))
-
-    def unseal(parsed: Column) -> Column:
-        intact = parsed["_unparsed"].isNull() & (F.slice(parsed["values"][names[0]], 2, 2) == F.array(seal))
-        return F.when(intact, F.get(parsed["values"], 0))
-
-    # Passing the result through a lambda parses the text once, however often ``unseal`` reads it.
-    return F.transform(F.array(parse(sealed, f"`values` array<struct<{fields}>>, _unparsed string")), unseal)[0]
-
-
-def _seal(text: Column) -> Column:
-    return F.xxhash64(text).cast("string")

@@ -28,11 +28,6 @@ def wearers(subjects: DataFrame) -> DataFrame:
     return subjects.select("subject_id", "device_id").where(F.isnotnull("device_id"))
 
 
-def rate_summary() -> dict[str, Column]:
-    """Aggregates: the number of events, and the mean and extremes of those that have a rate."""
-    return {"event_count": F.count("*"), "avg_bpm": F.avg("bpm"), "min_bpm": F.min("bpm"), "max_bpm": F.max("bpm")}
-
-
 def mean_rate() -> Column:
     """``avg_bpm`` from ``bpm_sum`` and ``bpm_count``, which are stored because means cannot be merged."""
     return F.try_divide("bpm_sum", "bpm_count").alias("avg_bpm")

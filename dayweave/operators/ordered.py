@@ -2,12 +2,12 @@
 
 A plain window sorts each key in one task. These operators cut a hot key into blocks of consecutive
 rows, hand each block the little that it needs from the blocks before it, and run one window per
-block. The ``order`` column must be unique within a key.
+block. The ``order`` column must be unique within a key and never null.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,28 +15,64 @@ from pyspark.sql import functions as F
 from dayweave.operators.rows import top_per_key, union_all
 from dayweave.operators.skew import with_blocks
 
+# Each pass of a sliding window combines this many windows of the pass before.
+_FAN_IN = 5
 
-def trailing_aggregates(
-    rows: DataFrame, keys: Sequence[str], order: str, size: int, aggregates: Mapping[str, Column]
-) -> DataFrame:
-    """Add aggregates over each row and the ``size - 1`` rows of its key that precede it."""
 
-    def slide(frame: DataFrame, partition: Sequence[str]) -> DataFrame:
-        window = Window.partitionBy(*partition).orderBy(order).rowsBetween(1 - size, 0)
-        return frame.withColumns({name: aggregate.over(window) for name, aggregate in aggregates.items()})
+def trailing_statistics(rows: DataFrame, keys: Sequence[str], order: str, value: str, size: int) -> DataFrame:
+    """Describe the whole-number ``value`` of each row and the ``size - 1`` rows of its key before it.
 
+    Adds ``window_rows`` and, skipping nulls, ``avg_<value>``, ``min_<value>`` and ``max_<value>``.
+    """
     blocked = with_blocks(rows, keys, order)
     if blocked is None:
-        return slide(rows, keys)
+        return _slide(rows, keys, order, value, size)
     # Only the last rows of a block are seen from later blocks: from those of the next ``size`` such rows.
-    tails = top_per_key(blocked, [*keys, "block"], [F.desc(order)], size)
+    tails = top_per_key(blocked.where(F.isnotnull("block")), [*keys, "block"], [F.desc(order)], size)
     reach = F.collect_set("block").over(Window.partitionBy(*keys).orderBy(order).rowsBetween(0, size - 1))
     lent = (
         tails.withColumn("_later", F.array_remove(reach, F.col("block")))
         .withColumn("block", F.explode("_later"))
         .select(*blocked.columns, F.lit(True).alias("_lent"))
     )
-    return slide(union_all([blocked, lent]), [*keys, "block"]).where(F.isnull("_lent")).drop("block", "_lent")
+    described = _slide(union_all([blocked, lent]), [*keys, "block"], order, value, size)
+    return described.where(F.isnull("_lent")).drop("block", "_lent")
+
+
+def _slide(rows: DataFrame, partition: Sequence[str], order: str, value: str, size: int) -> DataFrame:
+    """Sliding statistics from running totals and lags.
+
+    Spark works out a sliding frame afresh for every row, at a cost of ``size`` steps. Here sums are
+    differences of running sums, and extremes are combined from those of a few shorter windows.
+    """
+    in_order = Window.partitionBy(*partition).orderBy(order)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    running = {"_rows": F.count("*"), "_count": F.count(value), "_sum": F.sum(value)}
+    state = rows.withColumns({name: total.over(so_far) for name, total in running.items()})
+    state = state.withColumns({"_min": F.col(value), "_max": F.col(value)})
+
+    covered = 1
+    while covered < size:
+        wider = min(covered * _FAN_IN, size)
+        lags = [*range(covered, wider - covered, covered), wider - covered]
+        state = state.withColumns(
+            {
+                name: extreme(name, *(F.lag(name, lag).over(in_order) for lag in lags))
+                for name, extreme in (("_min", F.least), ("_max", F.greatest))
+            }
+        )
+        covered = wider
+
+    def in_window(total: str) -> Column:
+        return F.col(total) - F.coalesce(F.lag(total, size).over(in_order), F.lit(0))
+
+    return state.select(
+        *rows.columns,
+        F.least("_rows", F.lit(size)).alias("window_rows"),
+        F.try_divide(in_window("_sum"), in_window("_count")).alias(f"avg_{value}"),
+        F.col("_min").alias(f"min_{value}"),
+        F.col("_max").alias(f"max_{value}"),
+    )
 
 
 def preceding_max(rows: DataFrame, keys: Sequence[str], order: str, value: str, name: str) -> DataFrame:
@@ -50,7 +86,7 @@ def preceding_max(rows: DataFrame, keys: Sequence[str], order: str, value: str,
     if blocked is None:
         return rows.withColumn(name, highest_before(keys, order))
     # Each block opens with a seed row, sorted first by its null order, that holds the maximum so far.
-    block_maxima = blocked.groupBy(*keys, "block").agg(F.max(value).alias(value))
+    block_maxima = blocked.where(F.isnotnull("block")).groupBy(*keys, "block").agg(F.max(value).alias(value))
     seeds = block_maxima.withColumn(value, highest_before(keys, "block"))
     seeded = union_all([blocked, seeds]).withColumn(name, highest_before([*keys, "block"], order))
     return seeded.where(F.col(order).isNotNull()).drop("block")

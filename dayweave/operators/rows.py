@@ -39,9 +39,9 @@ def computed_once(rows: DataFrame, *existing: str, **added: Column) -> DataFrame
     The optimizer moves a filter below a projection by pasting in the projected expression wherever
     the filter names it. It cannot move one below a generator, here a generator of a single row.
     """
-    values = F.struct(*existing, *(column.alias(name) for name, column in added.items()))
-    others = [name for name in rows.columns if name not in existing and name not in added]
-    return rows.select(*others, F.inline(F.array(values)))
+    fixed = [*existing, *added]
+    others = [name for name in rows.columns if name not in fixed]
+    return rows.withColumns(added).select(*others, F.inline(F.array(F.struct(*fixed))))
 
 
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:

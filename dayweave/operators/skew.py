@@ -66,7 +66,7 @@ def with_blocks(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame |
     """Add ``block``, which cuts each hot key into runs of consecutive ``order``; None if no key is hot.
 
     The cuts are quantiles, so blocks are even however unevenly the values are spaced. All other keys
-    are one block.
+    stay whole, with a null block.
     """
     hot = hot_keys(rows, keys)
     if hot is None:
@@ -76,4 +76,4 @@ def with_blocks(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame |
     is_hot = F.col("_pieces").isNotNull()
     cutter = QuantileDiscretizer(numBuckets=count, relativeError=0.1 / count, inputCol=order, outputCol="block")
     blocked = cutter.fit(marked.where(is_hot)).transform(marked)
-    return blocked.withColumn("block", F.when(is_hot, F.col("block").cast("int")).otherwise(0)).drop("_pieces")
+    return blocked.withColumn("block", F.when(is_hot, F.col("block").cast("int"))).drop("_pieces")

@@ -90,13 +90,15 @@ def infer_raw_schemas(spark: SparkSession, data_dir: str, out_dir: str | None =
     Fields that a source adds or renames show up here without any change to the declared schemas.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    responses = warehouse.input("api_responses")
+    # JSON tells ``steps`` from ``Steps``. A session of its own does too, and leaves the caller's as it is.
+    exact = Warehouse(spark.newSession(), data_dir, warehouse.root)
+    exact.spark.conf.set("spark.sql.caseSensitive", "true")
 
     def load(feed: Feed) -> DataFrame:
-        records = inferred_records(feed, responses)
+        records = inferred_records(feed, exact.input("api_responses"))
         if "record" not in records.columns:
-            return empty_frame(spark, _COLUMN_PROFILE)
-        stored = warehouse.store(f"inferred.{feed.name}", records)
+            return empty_frame(exact.spark, _COLUMN_PROFILE)
+        stored = exact.store(f"inferred.{feed.name}", records)
         return profile_columns(stored).select(F.lit(feed.name).alias("feed"), "*")
 
-    return union_all(side_by_side(spark, load, FEEDS))
+    return warehouse.store("inferred.columns", union_all(side_by_side(spark, load, FEEDS)))

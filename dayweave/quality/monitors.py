@@ -19,6 +19,9 @@ from dayweave.sources.warehouse import Warehouse
 # Loads run the night after, so data is on time while it is at most this many days old.
 _GRACE_DAYS = 1
 
+# The JSON type of each of Spark's variant types. All those not listed are numbers.
+_JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "ARRAY": "array", "OBJECT": "object"}
+
 # Per feed: the name under which a measure is profiled, and its staged column.
 _PROFILED_MEASURES = {
     "sleep": {
@@ -53,23 +56,16 @@ def record_shapes(feed: feeds.Feed, responses: DataFrame) -> DataFrame:
     """Per fetch date, how many ``records`` have each ``shape``: their top-level fields with JSON types."""
 
     def typed_field(entry: Column) -> Column:
-        opening = F.substring(F.to_json(entry["value"]), 1, 1)
-        json_type = (
-            F.when(opening == '"', "string")
-            .when(opening == "{", "object")
-            .when(opening == "[", "array")
-            .when(opening == "n", "null")
-            .when(opening.isin("t", "f"), "boolean")
-            .otherwise("number")
-        )
+        spark_type = F.substring_index(F.schema_of_variant(entry["value"]), "<", 1)
+        json_types = F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))
+        json_type = F.coalesce(F.try_element_at(json_types, spark_type), F.lit("number"))
         return F.struct(entry["key"].alias("field"), json_type.alias("json_type"))
 
-    documents = feed.good_responses(responses).select(
-        "feed", F.to_date("fetched_at").alias("fetch_date"), F.explode(feed.documents(F.col("body"))).alias("text")
-    )
+    text = F.explode(feed.documents(F.col("body"))).alias("text")
+    documents = feed.good_responses(responses).select("feed", F.to_date("fetched_at").alias("fetch_date"), text)
     entries = F.map_entries(parse(F.col("text"), "map<string, variant>"))
     shaped = computed_once(documents, shape=F.array_distinct(F.transform(entries, typed_field)))
-    return shaped.where(F.isnotnull("shape")).groupBy("feed", "fetch_date", "shape").agg(F.count("*").alias("records"))
+    return shaped.dropna(subset="shape").groupBy("feed", "fetch_date", "shape").agg(F.count("*").alias("records"))
 
 
 def field_history(shapes: DataFrame) -> DataFrame:

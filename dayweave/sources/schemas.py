@@ -31,8 +31,7 @@ COMMIT_RECORD = """
 
 PUSHED_COMMIT = "struct<sha: string, message: string, url: string, author: struct<name: string, email: string>>"
 
-# The top-level fields of a heart-rate message.
-MESSAGE_FIELDS = ("timestamp", "event_type", "bpm", "device_id")
+HEART_MESSAGE = "`timestamp` string, event_type string, bpm string, device_id string"
 
 RECORDS = {
     "sleep": SLEEP_RECORD,

@@ -5,15 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dayweave.functions.json_text import json_kind, object_fields
+from dayweave.functions.json_text import json_kind, parse
 from dayweave.functions.parsing import integer, utc_time
 from dayweave.functions.times import iso_utc, utc_now
 from dayweave.operators.rows import computed_once
-from dayweave.sources.schemas import MESSAGE_FIELDS
+from dayweave.sources.schemas import HEART_MESSAGE
 
 MESSAGE_KEY = ["topic_partition", "msg_offset"]
 EVENT_FIELDS = ["event_ts", "event_type", "bpm", "device_id"]
 
+# A complete event as publishers write it: these fields in this order, with no escapes and a whole rate.
+_PLAIN_TEXT = r'"[^"\\\x00-\x1f]*+"'
+_USUAL_LAYOUT = (
+    rf'\A\{{"timestamp": ?{_PLAIN_TEXT}, ?"event_type": ?{_PLAIN_TEXT}, ?'
+    rf'"bpm": ?(?:0|[1-9]\d*+), ?"device_id": ?{_PLAIN_TEXT}\}}\z'
+)
+
 
 def decode(messages: DataFrame) -> DataFrame:
     """Add the event fields, and ``accepted``: whether the message is a JSON object with readable ones.
@@ -21,7 +28,7 @@ def decode(messages: DataFrame) -> DataFrame:
     A missing field is null, but a time or rate that is there and unreadable rejects the whole message.
     No content can raise an error.
     """
-    parsed = computed_once(messages, fields=object_fields(_text(), MESSAGE_FIELDS))
+    parsed = computed_once(messages.withColumn("text", _text()), fields=_fields(F.col("text"))).drop("text")
     typed = computed_once(parsed, event_ts=F.expr(utc_time("fields.timestamp")), bpm=F.expr(integer("fields.bpm")))
     return typed.withColumns(
         {
@@ -62,6 +69,25 @@ def encode(events: DataFrame) -> DataFrame:
     return events.select(F.to_json(message, {"ignoreNullFields": "false"}).alias("value"))
 
 
+def _fields(text: Column) -> Column:
+    """The declared fields as text; null unless the message is one strictly valid JSON object.
+
+    Nearly all messages have the usual layout, and cutting those at their quotes costs a fifth of
+    validating and parsing them.
+    """
+
+    def before_quote(number: int) -> Column:
+        return F.substring_index(F.substring_index(text, '"', number), '"', -1)
+
+    cut = F.struct(
+        before_quote(4).alias("timestamp"),
+        before_quote(8).alias("event_type"),
+        F.btrim(before_quote(11), F.lit(":, ")).alias("bpm"),
+        before_quote(14).alias("device_id"),
+    )
+    return F.when(text.rlike(_USUAL_LAYOUT), cut).when(json_kind(text) == "object", parse(text, HEART_MESSAGE))
+
+
 def _text() -> Column:
     return F.try_validate_utf8(F.col("msg_value").cast("string"))
 

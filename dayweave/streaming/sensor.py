@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from dayweave.functions.times import EPOCH, MICROSECOND, time_literal, time_slot
 from dayweave.models import heart
-from dayweave.operators.ordered import preceding_max, trailing_aggregates
+from dayweave.operators.ordered import preceding_max, trailing_statistics
 from dayweave.operators.rows import top_per_key
 from dayweave.sources.frames import empty_frame
 from dayweave.sources.scratch import materialize
@@ -54,7 +54,7 @@ def summary_runs(events: DataFrame, cursor: int = 0, last_poll: datetime | None
     if cursor:
         already_seen = top_per_key(rates.where(F.col("id") <= cursor), [], [F.desc("id")], heart.RECENT_EVENTS)
         rates = rates.where(F.col("id") > cursor).unionByName(materialize(already_seen))
-    summaries = trailing_aggregates(rates, [], "id", heart.RECENT_EVENTS, heart.rate_summary())
+    summaries = trailing_statistics(rates, [], "id", "bpm", heart.RECENT_EVENTS)
     runs = cursor_moves(events, cursor, last_poll).join(summaries, F.col("last_id") == F.col("id"))
     return runs.select(
         "poll_at",
@@ -62,7 +62,7 @@ def summary_runs(events: DataFrame, cursor: int = 0, last_poll: datetime | None
         "last_id",
         (F.col("last_id") - F.col("cursor")).alias("new_count"),
         F.concat(F.lit("streaming-"), F.col("last_id").cast("string")).alias("run_key"),
-        "event_count",
+        F.col("window_rows").alias("event_count"),
         F.round("avg_bpm", 1).alias("avg_bpm"),
         "max_bpm",
         "min_bpm",
