@@ -59,14 +59,14 @@ def heavy_devices(events: DataFrame) -> DataFrame:
 
 def approx_bpm_quantiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Estimate the heart-rate distribution of every device and of the whole log, within 1% of rank."""
-    return rate_quantiles(Warehouse(spark, data_dir, out_dir).input("heart_events"))
+    return rate_quantiles(Warehouse(spark, data_dir, out_dir).heart_log())
 
 
 def approx_active_devices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Estimate within 5% how many devices were active each day and in the trailing 7 and 28 days."""
-    return active_devices(Warehouse(spark, data_dir, out_dir).input("heart_events"))
+    return active_devices(Warehouse(spark, data_dir, out_dir).heart_log())
 
 
 def approx_heavy_devices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Find the devices that flood the event log in each week."""
-    return heavy_devices(Warehouse(spark, data_dir, out_dir).input("heart_events"))
+    return heavy_devices(Warehouse(spark, data_dir, out_dir).heart_log())

@@ -14,7 +14,7 @@ from dayweave.models.daily import SUBJECT_DAY
 from dayweave.models.heart import DEVICE_DAY
 from dayweave.models.staging import staged
 from dayweave.operators.ordered import preceding_max, trailing_statistics
-from dayweave.operators.rows import first_per_key
+from dayweave.operators.rows import first_per_key, top_per_key
 from dayweave.operators.sweeps import sums_in_ranges
 from dayweave.sources.scratch import materialize
 from dayweave.sources.warehouse import Warehouse
@@ -67,7 +67,8 @@ def rates_by_weather(events: DataFrame, subjects: DataFrame, weather: DataFrame)
     points = heart.readings(events).select(
         *DEVICE_DAY, _tick(F.col("event_ts")).alias("position"), F.lit(1).alias("readings"), "bpm"
     )
-    ranges = materialize(_observation_ranges(weather).join(heart.wearers(subjects), "subject_id"))
+    worn_days = points.select(DEVICE_DAY).distinct().join(heart.wearers(subjects), "device_id")
+    ranges = materialize(_observation_ranges(weather, worn_days))
     covered = sums_in_ranges(points, ranges, DEVICE_DAY, ["readings", "bpm"]).where(F.col("readings") > 0)
     return covered.groupBy("subject_id", F.col("weather_main").alias("weather_condition")).agg(
         F.sum("readings").alias("readings"),
@@ -86,14 +87,15 @@ def _tick(moment: Column) -> Column:
     return (F.floor(seconds) + F.ceil(seconds)).cast("bigint")
 
 
-def _observation_ranges(weather: DataFrame) -> DataFrame:
-    """The ticks for which each observation is the latest, listed under each day that they reach."""
+def _observation_ranges(weather: DataFrame, days: DataFrame) -> DataFrame:
+    """For each of the subjects' ``days``: its observations with the ticks for which each is the latest."""
     warmest_first = [F.desc("temp_kelvin"), F.asc_nulls_last("weather_main")]
     observations = first_per_key(daily.plausible_observations(weather), ["subject_id", "dt"], warmest_first)
     on_both_days = observations.withColumn("day", F.explode(F.array("day", F.date_add("day", 1))))
     superseded = F.lead("start").over(Window.partitionBy(SUBJECT_DAY).orderBy("start"))
     return (
-        on_both_days.withColumn("start", _tick(F.col("dt")))
+        on_both_days.join(days, SUBJECT_DAY)
+        .withColumn("start", _tick(F.col("dt")))
         .withColumn("end", F.least(superseded, _tick(F.col("dt") + _OBSERVATION_LIFETIME) + 1))
         .where(F.col("end") > _tick(day_start("day")))
         .drop("dt")
@@ -102,20 +104,27 @@ def _observation_ranges(weather: DataFrame) -> DataFrame:
 
 def heart_log_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Report the size, mean heart rate and highest id of the whole event log."""
-    events = Warehouse(spark, data_dir, out_dir).input("heart_events")
+    events = Warehouse(spark, data_dir, out_dir).heart_log()
     return events.agg(
         F.count("*").alias("event_count"), F.avg("bpm").alias("avg_bpm"), F.zeroifnull(F.max("id")).alias("max_id")
     )
 
 
+def recent_heart_events(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, count: int = heart.RECENT_EVENTS
+) -> DataFrame:
+    """List the events behind the live summary: the last 100 to arrive, newest first."""
+    return top_per_key(Warehouse(spark, data_dir, out_dir).heart_log(), [], [F.desc("id")], count)
+
+
 def late_event_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Measure per device how late and how far out of order events arrive, which exposes wrong clocks."""
-    return arrival_report(Warehouse(spark, data_dir, out_dir).input("heart_events"))
+    return arrival_report(Warehouse(spark, data_dir, out_dir).heart_log())
 
 
 def heart_rolling_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Backfill, for every event, the summary of its device's last 100 events in order of arrival."""
-    events = Warehouse(spark, data_dir, out_dir).input("heart_events")
+    events = Warehouse(spark, data_dir, out_dir).heart_log()
     known = events.where(F.isnotnull("device_id")).select("id", "device_id", "bpm")
     summaries = trailing_statistics(known, ["device_id"], "id", "bpm", heart.RECENT_EVENTS)
     return summaries.drop("bpm").withColumnRenamed("window_rows", "event_count")
@@ -124,12 +133,12 @@ def heart_rolling_summary(spark: SparkSession, data_dir: str, out_dir: str | Non
 def heart_daily_wellness(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Join streamed to batch data: each subject's daily heart rate beside the sleep before and after."""
     warehouse = Warehouse(spark, data_dir, out_dir)
-    events, subjects = warehouse.input("heart_events"), warehouse.input("subjects")
+    events, subjects = warehouse.heart_log(), warehouse.input("subjects")
     return daily_rates_with_sleep(events, subjects, staged(warehouse, "sleep"))
 
 
 def heart_rate_by_weather(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Relate each subject's heart rate to the weather last observed before each reading."""
     warehouse = Warehouse(spark, data_dir, out_dir)
-    events, subjects = warehouse.input("heart_events"), warehouse.input("subjects")
+    events, subjects = warehouse.heart_log(), warehouse.input("subjects")
     return rates_by_weather(events, subjects, staged(warehouse, "weather"))

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dayweave.functions.measures import hours
+from dayweave.functions.measures import Bounds, hours
 from dayweave.functions.statistics import student_p_value
 from dayweave.functions.times import week_start
 from dayweave.models import daily
 from dayweave.models.staging import staged
 from dayweave.operators.ranks import percentile, with_positions
-from dayweave.operators.rows import join_null_safe
+from dayweave.operators.rows import computed_once, join_null_safe
 from dayweave.sources.scratch import materialize
 from dayweave.sources.warehouse import Warehouse
 
@@ -20,6 +20,8 @@ _SIGNIFICANCE = 0.05
 _EXACT_FIT = 1e-12
 _BASELINE_DAYS = 28
 _MIN_BASELINE_DAYS = 7
+_STAGES = ("deep", "rem", "light")
+_STAGE_SECONDS = Bounds(0, 86_400)
 
 
 def filled_calendar(observed: DataFrame) -> DataFrame:
@@ -64,6 +66,26 @@ def weekly_trends(nights: DataFrame) -> DataFrame:
     )
 
 
+def stage_mix(sleep: DataFrame) -> DataFrame:
+    """Per subject and week: each stage's share of staged sleep, and its change from the week just before.
+
+    Only dated sessions count whose three stages are all there and none of them negative or over a day.
+    """
+    durations = [f"{stage}_sleep_duration" for stage in _STAGES]
+    sessions = computed_once(sleep, "day", *durations).where(F.isnotnull("day"))
+    for duration in durations:
+        sessions = sessions.where(_STAGE_SECONDS.contain(duration))
+    staged_seconds = sum(F.sum(duration) for duration in durations)
+    weeks = sessions.groupBy("subject_id", week_start("day").alias("week_start")).agg(
+        F.count("*").alias("sessions"),
+        *(F.try_divide(F.sum(f"{stage}_sleep_duration"), staged_seconds).alias(f"{stage}_share") for stage in _STAGES),
+    )
+    week_before = Window.partitionBy("subject_id").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
+    return weeks.withColumns(
+        {f"{stage}_change": F.col(f"{stage}_share") - F.max(f"{stage}_share").over(week_before) for stage in _STAGES}
+    )
+
+
 def against_baseline(resting_rates: DataFrame) -> DataFrame:
     """Each resting rate beside the mean of the subject's previous 28 days, and its z-score among them."""
     before = Window.partitionBy("subject_id").orderBy(F.unix_date("day")).rangeBetween(-_BASELINE_DAYS, -1)
@@ -110,6 +132,11 @@ def weekly_sleep_trend(spark: SparkSession, data_dir: str, out_dir: str | None =
     return weekly_trends(daily.nights(staged(Warehouse(spark, data_dir, out_dir), "sleep")))
 
 
+def weekly_sleep_stage_mix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Follow how each subject's sleep divides into deep, REM and light from week to week."""
+    return stage_mix(staged(Warehouse(spark, data_dir, out_dir), "sleep"))
+
+
 def recovery_baseline(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compare each night's resting heart rate with the subject's own preceding four weeks."""
     return against_baseline(daily.resting_rates(staged(Warehouse(spark, data_dir, out_dir), "sleep")))

@@ -18,19 +18,19 @@ _LAST_SECOND = 253_402_300_799
 
 def number(text: str) -> str:
     """A finite decimal number with optional sign, fraction, exponent and outer spaces; else null."""
-    value = f"try_cast({text} AS DOUBLE)"
-    return rf"if({text} RLIKE r'\A[-+.0-9eE ]++\z' AND abs({value}) < double('inf'), {value}, NULL)"
+    return _cast_if_plain(text, r"\d{1,18}+(?:\.\d++)?", "DOUBLE", otherwise=_any_number(text))
 
 
 def integer(text: str) -> str:
     """A number taken to the nearest integer, halves away from zero; null beyond 32 bits."""
-    return f"try_cast(round({number(text)}) AS INT)"
+    return _cast_if_plain(text, r"\d{1,9}", "INT", otherwise=f"try_cast(round({_any_number(text)}) AS INT)")
 
 
 def epoch_seconds(text: str) -> str:
     """Whole seconds since the epoch; null outside the years 1 to 9999."""
-    clamped = f"least(greatest(round({number(text)}), {_FIRST_SECOND - 1}), {_LAST_SECOND + 1})"
-    return f"nullif(nullif(CAST({clamped} AS BIGINT), {_FIRST_SECOND - 1}), {_LAST_SECOND + 1})"
+    too_early, too_late = _FIRST_SECOND - 1, _LAST_SECOND + 1
+    clamped = f"CAST(least(greatest(round({_any_number(text)}), {too_early}), {too_late}) AS BIGINT)"
+    return _cast_if_plain(text, r"\d{1,11}", "BIGINT", otherwise=f"nullif(nullif({clamped}, {too_early}), {too_late})")
 
 
 def epoch_time(text: str) -> str:
@@ -62,5 +62,15 @@ def strict_wall_time(text: str) -> str:
     return _or_fail(wall_time(text), text, "time")
 
 
+def _any_number(text: str) -> str:
+    value = f"try_cast({text} AS DOUBLE)"
+    return rf"if({text} RLIKE r'\A[-+.0-9eE ]++\z' AND abs({value}) < double('inf'), {value}, NULL)"
+
+
+def _cast_if_plain(text: str, pattern: str, data_type: str, otherwise: str) -> str:
+    """Nearly all values are a few digits, which need a single cast and no further checks."""
+    return rf"if({text} RLIKE r'\A{pattern}\z', CAST({text} AS {data_type}), {otherwise})"
+
+
 def _or_fail(value: str, text: str, kind: str) -> str:
     return f"coalesce({value}, if({text} IS NULL, NULL, raise_error(concat('Malformed {kind}: ', {text}))))"

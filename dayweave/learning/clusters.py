@@ -40,7 +40,8 @@ def with_clusters(points: DataFrame, count: int) -> DataFrame:
     vectors = points.withColumn("features", array_to_vector(F.col("point"))).persist()
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=count, seed=seed, initSteps=count - 1, maxIter=200, tol=2e-3, predictionCol="cluster").fit(vectors)
+        k_means = KMeans(k=count, seed=seed, initSteps=count - 1, maxIter=200, tol=2e-3, predictionCol="cluster")
+        return k_means.fit(vectors)
 
     try:
         models = side_by_side(points.sparkSession, fit, range(_STARTS))

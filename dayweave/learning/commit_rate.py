@@ -45,7 +45,8 @@ def coding_days(sleep: DataFrame, commits: DataFrame) -> DataFrame:
     subject = Window.partitionBy("subject_id")
     # The subject's intercept absorbs any shift. This one keeps the exponentials small, and turns a term
     # that is constant for the subject into exact zeros.
-    shifted = [(F.col(term) - (F.min(term).over(subject) + F.max(term).over(subject)) / 2).alias(term) for term in TERMS]
+    middles = {term: (F.min(term).over(subject) + F.max(term).over(subject)) / 2 for term in TERMS}
+    shifted = [(F.col(term) - middle).alias(term) for term, middle in middles.items()]
     total = F.sum("outcome").over(subject).alias("total")
     return days.select("subject_id", "outcome", total, *shifted).where(F.col("total") > 0).drop("total")
 

@@ -10,8 +10,8 @@ from dayweave.learning.matrices import is_singular, symmetric_matrix, weighted_s
 from dayweave.models import daily
 from dayweave.models.daily import SUBJECT_DAY
 from dayweave.models.staging import staged
-from dayweave.sources.scratch import materialize
 from dayweave.sources.frames import small_frame
+from dayweave.sources.scratch import materialize
 from dayweave.sources.warehouse import Warehouse
 
 MEASURES = ["sleep_hours", "efficiency", "resting_rate"]
@@ -19,6 +19,16 @@ _DEVIATIONS = [f"{name}_deviation" for name in MEASURES]
 _MIN_NIGHTS = 14
 
 
+def measured_nights(sleep: DataFrame) -> DataFrame:
+    """Per subject and day, the best of each measure over the sessions in which all are plausible."""
+    return daily.per_day(
+        daily.complete_sessions(sleep),
+        sleep_hours=F.max("sleep_hours"),
+        efficiency=F.max("efficiency"),
+        resting_rate=F.min("resting_rate"),
+    )
+
+
 def subject_means(nights: DataFrame) -> DataFrame:
     """The mean of each measure, for the subjects with enough nights to have a usual one."""
     means = [F.avg(name).alias(f"mean_{name}") for name in MEASURES]
@@ -42,12 +52,7 @@ def unusual_nights(
     means go to ``models.night_means`` and the covariance to ``models.night_covariance``.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    sessions = daily.complete_sessions(staged(warehouse, "sleep"))
-    nights = materialize(
-        daily.per_day(
-            sessions, sleep_hours=F.max("sleep_hours"), efficiency=F.max("efficiency"), resting_rate=F.min("resting_rate")
-        )
-    )
+    nights = materialize(measured_nights(staged(warehouse, "sleep")))
     means = warehouse.store("models.night_means", subject_means(nights))
     deviations = nights.join(means, "subject_id").withColumns(
         {deviation: F.col(name) - F.col(f"mean_{name}") for deviation, name in zip(_DEVIATIONS, MEASURES)}

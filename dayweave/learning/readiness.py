@@ -62,7 +62,6 @@ def readiness_regression(
     estimates = later.select("subject_id", "id", "day", "readiness_score", _prediction(model).alias("predicted"))
     estimates = warehouse.store("predictions.readiness", estimates)
     error = F.col("predicted") - F.col("readiness_score")
-    report_errors(
-        warehouse, "readiness", estimates, rows=F.count(error), rmse=F.sqrt(F.avg(error * error)), mae=F.avg(F.abs(error))
-    )
+    metrics = {"rows": F.count(error), "rmse": F.sqrt(F.avg(error * error)), "mae": F.avg(F.abs(error))}
+    report_errors(warehouse, "readiness", estimates, **metrics)
     return estimates

@@ -48,4 +48,4 @@ def cosinor_fits(readings: DataFrame) -> DataFrame:
 
 def daily_rhythm_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit each device's daily heart-rate rhythm, leaving out the rates of exercise."""
-    return cosinor_fits(heart.readings(Warehouse(spark, data_dir, out_dir).input("heart_events"), RESTING_BPM))
+    return cosinor_fits(heart.readings(Warehouse(spark, data_dir, out_dir).heart_log(), RESTING_BPM))

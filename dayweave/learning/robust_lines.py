@@ -9,13 +9,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayweave.analytics.dashboard import dashboard_sleep_scatter
-from dayweave.sources.scratch import materialize
 from dayweave.sources.frames import small_frame
+from dayweave.sources.scratch import materialize
 
 # How much the points beyond the threshold add to the curvature. At 1 a step is reweighted least
 # squares, which always helps; near 0 it is Newton's, which finishes at once when it is close.
 _DAMPINGS = (1.0, 0.1, 0.005, 1e-8)
-_RELATIVE_GAIN = 1e-14
+# Summing the loss in another order changes it by about this share, so a smaller gain is no gain.
+_LOSS_NOISE = 1e-14
+# A step is tried while it promises this share of the loss, which settles the line to about ten digits.
+_LEAST_PROMISE = 1e-21
 _MAX_PASSES = 500
 
 
@@ -33,7 +36,7 @@ class _Trial:
         """The lines to try next; none if no step promises a measurable gain."""
         curvatures = (self.inner_curvature + damping * self.outer_curvature for damping in _DAMPINGS)
         steps = [_solve(curvature, self.pull) for curvature in curvatures]
-        return [self.line + step for step in steps if step @ self.pull > _RELATIVE_GAIN**1.5 * self.loss]
+        return [self.line + step for step in steps if step @ self.pull > _LEAST_PROMISE * self.loss]
 
 
 def huber_lines(points: DataFrame, threshold: float) -> DataFrame:
@@ -62,9 +65,9 @@ def huber_lines(points: DataFrame, threshold: float) -> DataFrame:
         candidates = {}
         for metric, trial in trials.items():
             previous = best[metric].loss if metric in best else np.inf
-            if trial.loss <= previous * (1 + _RELATIVE_GAIN):
+            if trial.loss <= previous * (1 + _LOSS_NOISE):
                 best[metric] = trial
-            if trial.loss < previous * (1 - _RELATIVE_GAIN):
+            if trial.loss < previous * (1 - _LOSS_NOISE):
                 candidates[metric] = trial.next_lines()
     else:
         raise ArithmeticError(f"The Huber fit did not settle within {_MAX_PASSES} passes")
@@ -109,10 +112,10 @@ def _best_trials(
         curvature(is_inner.cast("double")).alias("inner"),
         curvature(F.when(is_inner, 0.0).otherwise(threshold / F.abs(residual))).alias("outer"),
     )
-    worst_first = sorted(sums.collect(), key=lambda row: row.loss, reverse=True)
+    best = {row.metric: row for row in sorted(sums.collect(), key=lambda row: row.loss, reverse=True)}
     return {
-        row.metric: _Trial(np.array([row.height, row.slope]), row.loss, *map(np.array, (row.pull, row.inner, row.outer)))
-        for row in worst_first
+        metric: _Trial(np.array([row.height, row.slope]), row.loss, *map(np.array, (row.pull, row.inner, row.outer)))
+        for metric, row in best.items()
     }
 
 

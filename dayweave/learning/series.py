@@ -77,12 +77,15 @@ def _series(days: DataFrame, value: str) -> DataFrame:
 
 
 def smoothed_rates(resting_rates: DataFrame, gain: float = 0.2, limit: float = 5.0) -> DataFrame:
-    series = _series(resting_rates, "resting_rate").withColumn("levels", limited_smoothing(F.col("values"), gain, limit))
+    """Each resting rate with the subject's level after it. Missing days are skipped."""
+    levels = limited_smoothing(F.col("values"), gain, limit)
+    series = _series(resting_rates, "resting_rate").withColumn("levels", levels)
     nights = F.inline(F.arrays_zip("days", "values", "levels")).alias("day", "resting_rate", "smoothed_rate")
     return series.select("subject_id", nights)
 
 
 def stable_periods(nights: DataFrame, min_nights: int = 7, penalty: float = 6.0) -> DataFrame:
+    """One row for each segment of the best cutting of a subject's nights."""
     series = _series(nights, "sleep_hours").withColumn("edges", segment_edges(F.col("values"), min_nights, penalty))
 
     def period(end: Column, index: Column) -> Column:

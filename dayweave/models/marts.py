@@ -32,6 +32,12 @@ def daily_wellness(health_weather: DataFrame, commits: DataFrame) -> DataFrame:
     return joined.withColumnRenamed("weather_main", "weather_condition").fillna(0, "commit_count")
 
 
+def day_copies(sleep: DataFrame, weather: DataFrame) -> DataFrame:
+    """How many ``copies`` of each known day the daily mart holds, worked out without building it."""
+    slept = daily.per_day(sleep, sessions=F.count("*")).drop("sessions")
+    return slept.join(daily.per_day(weather, copies=F.count("*")), SUBJECT_DAY, "left").fillna(1, "copies")
+
+
 def weekly_summary(wellness: DataFrame) -> DataFrame:
     """The rows of :func:`daily_wellness` summarised per subject and Monday-start week."""
     return wellness.groupBy("subject_id", week_start("day").alias("week_start")).agg(

@@ -109,28 +109,28 @@ def staged(warehouse: Warehouse, feed: str) -> DataFrame:
     return stage(warehouse.raw(feed), feed)
 
 
-def publish_staging_view(warehouse: Warehouse, feed: str) -> DataFrame:
-    """Define ``staging.<feed>`` over the current raw table, for SQL users, and return it."""
-    columns = ", ".join(_select_list(MODELS[feed].columns))
-    query = f"SELECT {columns} FROM parquet.`{warehouse.raw_location(feed)}`"
-    return warehouse.create_view(f"staging.{feed}", query)
+def publish_staging_view(warehouse: Warehouse, feed: str) -> str:
+    """Define ``staging.<feed>`` over the current raw table, for SQL users, and return that name."""
+    name, columns = f"staging.{feed}", ", ".join(_select_list(MODELS[feed].columns))
+    warehouse.create_view(name, f"SELECT {columns} FROM parquet.`{warehouse.raw_location(feed)}`")
+    return name
 
 
 def stage_sleep(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish ``staging.sleep``: sleep sessions with a date and numeric measures, durations in seconds."""
-    return publish_staging_view(Warehouse(spark, data_dir, out_dir), "sleep")
+    return spark.table(publish_staging_view(Warehouse(spark, data_dir, out_dir), "sleep"))
 
 
 def stage_activity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish ``staging.activity``: daily activity records with a date and whole-number measures."""
-    return publish_staging_view(Warehouse(spark, data_dir, out_dir), "activity")
+    return spark.table(publish_staging_view(Warehouse(spark, data_dir, out_dir), "activity"))
 
 
 def stage_weather(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish ``staging.weather``: flat observations with their leading condition and Fahrenheit."""
-    return publish_staging_view(Warehouse(spark, data_dir, out_dir), "weather")
+    return spark.table(publish_staging_view(Warehouse(spark, data_dir, out_dir), "weather"))
 
 
 def stage_commits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish ``staging.commits``: commits with the time of their push as written, zone ignored."""
-    return publish_staging_view(Warehouse(spark, data_dir, out_dir), "commits")
+    return spark.table(publish_staging_view(Warehouse(spark, data_dir, out_dir), "commits"))

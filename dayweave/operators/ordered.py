@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from dayweave.operators.rows import top_per_key, union_all
 from dayweave.operators.skew import with_blocks
+from dayweave.sources.scratch import materialize
 
 # Each pass of a sliding window combines this many windows of the pass before.
 _FAN_IN = 5
@@ -90,3 +91,18 @@ def preceding_max(rows: DataFrame, keys: Sequence[str], order: str, value: str,
     seeds = block_maxima.withColumn(value, highest_before(keys, "block"))
     seeded = union_all([blocked, seeds]).withColumn(name, highest_before([*keys, "block"], order))
     return seeded.where(F.col(order).isNotNull()).drop("block")
+
+
+def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Add ``name``: 1, 2, 3 and so on through all the rows in the given order.
+
+    The rows are sorted in parallel, and each sorted range goes on from the count of those before it.
+    """
+    # This id holds the number of the range above its 33 lowest bits, which count the rows within it.
+    marked = materialize(rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()))
+    ranged = marked.withColumn("_range", F.shiftright("_place", 33))
+    sizes = ranged.groupBy("_range").agg(F.count("*").alias("_rows"), F.max("_place").alias("_last"))
+    shifts = sizes.select("_range", (F.sum("_rows").over(Window.orderBy("_range")) - F.col("_last")).alias("_shift"))
+    # There is one shift per shuffle partition, however many rows there are.
+    joined = ranged.join(F.broadcast(shifts), "_range")
+    return joined.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name))

@@ -6,31 +6,39 @@ from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.ml.feature import QuantileDiscretizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayweave.operators.rows import join_null_safe
+from dayweave.sources.frames import small_frame
 
 HOT_KEY_ROWS_SETTING = "spark.dayweave.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 50_000
 _MAX_HOT_KEYS = 10_000
+# Sizes are estimated from about this many rows per piece, which puts them within a few percent.
+_ROWS_COUNTED_PER_PIECE = 1_000
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The oversized keys with the number of ``_pieces`` that each needs, or None if there are none.
 
-    A key is hot if it has more rows than ``spark.dayweave.hotKeyRows`` and more than one in 10,000
-    of all rows. So there are at most 10,000 hot keys, and the result is safe to broadcast.
+    A key is hot if it has more rows than ``spark.dayweave.hotKeyRows`` and more than one in 10,000 of all
+    rows. So there are hardly more than 10,000 hot keys, and the result is safe to broadcast. It decides
+    only how the work is spread and never what comes out, so estimated sizes are enough.
     """
     spark = rows.sparkSession
     total = rows.count()
-    configured = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
-    limit = max(configured, total // _MAX_HOT_KEYS)
+    limit = _rows_per_piece(spark, total)
     if total <= limit:
         return None
-    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / limit).alias("_pieces"))
-    found = sizes.where(F.col("_pieces") > 1).toArrow()
-    return F.broadcast(spark.createDataFrame(found, sizes.schema)) if found.num_rows else None
+    share = min(1.0, _ROWS_COUNTED_PER_PIECE / limit)
+    sizes = rows.sample(share, seed=0).groupBy(*keys).agg(F.ceil(F.count("*") / (limit * share)).alias("_pieces"))
+    found = sizes.where(F.col("_pieces") > 1).collect()
+    return F.broadcast(small_frame(spark, found, sizes.schema)) if found else None
+
+
+def _rows_per_piece(spark: SparkSession, total: int) -> int:
+    return max(int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS))), total // _MAX_HOT_KEYS)
 
 
 def left_join_salted(
@@ -44,7 +52,7 @@ def left_join_salted(
     """
     hot = hot_keys(left if crowded == "left" else right, keys)
     if hot is None:
-        return left.join(right, list(keys), "left")
+        return left.join(_never_broadcast(right) if crowded == "right" else right, list(keys), "left")
     pieces = F.coalesce("_pieces", F.lit(1))
 
     def cut(rows: DataFrame) -> DataFrame:
@@ -53,15 +61,22 @@ def left_join_salted(
         return join_null_safe(rows, hot, keys, "left").withColumn("_salt", salt).drop("_pieces")
 
     def copy(rows: DataFrame) -> DataFrame:
-        return rows.join(hot, list(keys), "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+        salts = F.sequence(F.lit(0), pieces - 1)
+        return rows.join(hot, list(keys), "left").withColumn("_salt", F.explode(salts))
 
     if crowded == "left":
         return cut(left).join(copy(right), [*keys, "_salt"], "left").drop("_salt", "_pieces")
-    joined = copy(left).join(cut(right).withColumn("_matched", F.lit(True)), [*keys, "_salt"], "left")
+    crowd = _never_broadcast(cut(right).withColumn("_matched", F.lit(True)))
+    joined = copy(left).join(crowd, [*keys, "_salt"], "left")
     # A hot key has partners somewhere, so a copy that met none must not survive as an unmatched row.
     return joined.where(F.col("_matched") | F.col("_pieces").isNull()).drop("_salt", "_pieces", "_matched")
 
 
+def _never_broadcast(rows: DataFrame) -> DataFrame:
+    """Repetitive rows compress so well that their files can pass for small enough to broadcast."""
+    return rows.hint("merge")
+
+
 def with_blocks(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame | None:
     """Add ``block``, which cuts each hot key into runs of consecutive ``order``; None if no key is hot.
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayweave.failures import DATA_ERRORS, describe
-from dayweave.models.staging import staged
+from dayweave.models.staging import MODELS, staged
 from dayweave.operators.rows import union_all
 from dayweave.parallel import side_by_side
 from dayweave.sources.frames import small_frame
@@ -37,24 +37,47 @@ def enough_comply(checked: Column, unexpected: Column, mostly: Column | float) -
     return F.coalesce(F.try_divide(checked - unexpected, checked) >= mostly, F.lit(True))
 
 
+def _outcome(rule: str, column: str | None, checked: Column, unexpected: Column, mostly: float = 1.0) -> Column:
+    return F.struct(
+        F.lit(rule).alias("rule"),
+        F.lit(column).cast("string").alias("column_name"),
+        checked.cast("bigint").alias("checked"),
+        unexpected.cast("bigint").alias("unexpected"),
+        (checked.isNotNull() & enough_comply(checked, unexpected, mostly)).alias("passed"),
+    )
+
+
+def _missing_column(rule: str, column: str) -> Column:
+    unknown = F.lit(None).cast("bigint")
+    return _outcome(rule, column, unknown, unknown)
+
+
 @dataclass(frozen=True)
 class HasColumns:
+    """The table has all these columns, and may have others."""
+
     names: list[str]
 
-    def holds(self, columns: Sequence[str]) -> Column:
-        return F.lit(set(self.names) <= set(columns))
+    def outcome(self, columns: Sequence[str]) -> Column:
+        return _outcome("columns", None, F.lit(len(self.names)), F.lit(len(set(self.names) - set(columns))))
 
 
 @dataclass(frozen=True)
 class NotNull:
+    """No value of the column is null."""
+
     column: str
 
-    def holds(self, columns: Sequence[str]) -> Column:
-        return F.count(self.column) == F.count("*") if self.column in columns else F.lit(False)
+    def outcome(self, columns: Sequence[str]) -> Column:
+        if self.column not in columns:
+            return _missing_column("not_null", self.column)
+        return _outcome("not_null", self.column, F.count("*"), F.count("*") - F.count(self.column))
 
 
 @dataclass(frozen=True)
 class Between:
+    """At least the share ``mostly`` of the column's non-null values lies within the inclusive bounds."""
+
     column: str
     low: float
     high: float
@@ -64,11 +87,11 @@ class Between:
         if not all(isinstance(value, int | float) for value in (self.low, self.high, self.mostly)):
             raise TypeError(f"The bounds and share for {self.column} must be numbers")
 
-    def holds(self, columns: Sequence[str]) -> Column:
+    def outcome(self, columns: Sequence[str]) -> Column:
         if self.column not in columns:
-            return F.lit(False)
+            return _missing_column("between", self.column)
         outside = F.count_if(~F.col(self.column).between(self.low, self.high))
-        return enough_comply(F.count(self.column), outside, self.mostly)
+        return _outcome("between", self.column, F.count(self.column), outside, self.mostly)
 
 
 _RULE_KINDS = {"columns": HasColumns, "not_null": NotNull, "between": Between}
@@ -84,11 +107,17 @@ class Suite:
     feed: str
     rules: Sequence[HasColumns | NotNull | Between]
 
+    def outcomes(self, rows: DataFrame) -> Column:
+        """Aggregate: an array with the counts and the verdict of each rule."""
+        return F.array(*(rule.outcome(rows.columns) for rule in self.rules))
+
 
 def load_suite(name: str, folder: Traversable = BUILT_IN_SUITES) -> Suite:
     try:
         definition = json.loads((folder / f"{name}.json").read_text(encoding="utf-8"))
         rules = [_RULE_KINDS[rule.pop("kind")](**rule) for rule in definition["rules"]]
+        if definition["feed"] not in MODELS or not rules:
+            raise ValueError("A suite needs a known feed and at least one rule")
         return Suite(name, definition["feed"], rules)
     except (OSError, ValueError, KeyError, TypeError, AttributeError) as problem:
         raise BrokenSuiteError(f"Cannot load the suite {name}: {problem!r}") from problem
@@ -96,7 +125,7 @@ def load_suite(name: str, folder: Traversable = BUILT_IN_SUITES) -> Suite:
 
 def evaluate_suite(rows: DataFrame, suite: Suite, keys: Sequence[str] = ()) -> DataFrame:
     """The suite's verdict on all rows, or on those of each key."""
-    verdicts = F.array(*(rule.holds(rows.columns) for rule in suite.rules)).cast("array<boolean>")
+    verdicts = suite.outcomes(rows)["passed"]
     tally = rows.groupBy(*keys).agg(
         F.count("*").alias("row_count"), F.size(F.array_remove(verdicts, False)).alias("passed")
     )
@@ -154,6 +183,18 @@ def validate_staging_suites(
     return run_suites(Warehouse(spark, data_dir, out_dir), Path(suite_dir) if suite_dir else BUILT_IN_SUITES)
 
 
+def suite_rule_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Show each of the suites' 19 rules with its counts, to see why a suite failed or how close it came."""
+    warehouse = Warehouse(spark, data_dir, out_dir)
+
+    def details(suite: Suite) -> DataFrame:
+        rows = staged(warehouse, suite.feed)
+        outcomes = rows.agg(suite.outcomes(rows).alias("outcomes"))
+        return outcomes.select(F.lit(suite.name).alias("suite"), F.inline("outcomes"))
+
+    return union_all(details(load_suite(name)) for name in SUITE_NAMES)
+
+
 def subject_suite_status(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the three suites on each listed subject's own rows, to find whose feeds are broken."""
     warehouse = Warehouse(spark, data_dir, out_dir)

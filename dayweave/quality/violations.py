@@ -108,9 +108,7 @@ def range_violations(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def date_spine_gaps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Find the breaks in each subject's daily mart: outages, and days that weather has doubled."""
     warehouse = Warehouse(spark, data_dir, out_dir)
-    slept = staged(warehouse, "sleep").select(SUBJECT_DAY).dropna().distinct()
-    observed = daily.per_day(staged(warehouse, "weather"), copies=F.count("*"))
-    return calendar_breaks(slept.join(observed, SUBJECT_DAY, "left").fillna(1, "copies"))
+    return calendar_breaks(marts.day_copies(staged(warehouse, "sleep"), staged(warehouse, "weather")))
 
 
 def future_commits(

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +23,9 @@ class SharedPath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._fs.isDirectory(self._path)
+
     def child_names(self) -> list[str]:
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
@@ -41,3 +46,23 @@ class SharedPath:
             stream.close()
         if self.exists() or not self._fs.rename(draft._path, self._path):
             raise FileExistsError(f"Another writer has already published {self}")
+
+    def folder_until_exit(self, prefix: str) -> SharedPath:
+        """Make a new, uniquely named folder in this one, which is removed when the application ends."""
+        folder = self._new_folder(prefix)
+        self._fs.deleteOnExit(folder._path)
+        return folder
+
+    @contextmanager
+    def temporary_folder(self, prefix: str) -> Iterator[SharedPath]:
+        """Make a new, uniquely named folder in this one, which is removed when the block ends."""
+        folder = self._new_folder(prefix)
+        try:
+            yield folder
+        finally:
+            self._fs.delete(folder._path, True)
+
+    def _new_folder(self, prefix: str) -> SharedPath:
+        folder = SharedPath(self._spark, f"{self}/{prefix}-{uuid.uuid4().hex}")
+        self._fs.mkdirs(folder._path)
+        return folder

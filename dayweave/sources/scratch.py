@@ -1,16 +1,28 @@
-"""Scratch space that outlives any executor, in the folder named by ``spark.checkpoint.dir``."""
+"""Scratch space that outlives any executor, in the folder named by ``spark.checkpoint.dir``.
+
+Each application makes a folder of its own there, and that folder goes when the application ends.
+"""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dayweave.sources.files import SharedPath
+
+# This application's folder in each shared folder that it has used.
+_own_folders: dict[str, str] = {}
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
+
 
 def scratch_path(spark: SparkSession) -> str:
-    """A path that nothing else uses, inside the cluster's shared checkpoint folder."""
-    return f"{_shared_folder(spark)}/dayweave-{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
+    """A path in the scratch space that nothing else uses."""
+    return f"{_step_folder.get() or _own_folder(spark)}/{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -24,12 +36,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_for_step(spark: SparkSession) -> Iterator[None]:
+    """Free what is materialized inside the block when it ends, so that a long stream piles nothing up."""
+    with SharedPath(spark, _own_folder(spark)).temporary_folder("step") as folder:
+        token = _step_folder.set(str(folder))
+        try:
+            yield
+        finally:
+            _step_folder.reset(token)
+
+
+def _own_folder(spark: SparkSession) -> str:
+    shared = _shared_folder(spark)
+    if shared not in _own_folders:
+        _own_folders[shared] = str(SharedPath(spark, shared).folder_until_exit("dayweave"))
+    return _own_folders[shared]
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
-        return folder.rstrip("/")
-    if not context.master.startswith("local"):
+        return folder
+    if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="dayweave-"))
     return context.getCheckpointDir()

@@ -13,7 +13,9 @@ one writer at a time.
 from __future__ import annotations
 
 import json
+import re
 import uuid
+from collections import Counter
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
 from datetime import date
@@ -28,6 +30,9 @@ from dayweave.sources.frames import empty_frame
 
 PartitionValue = date | int | str | None
 
+# How many appended folders a partition may gather before they are rewritten as one.
+MAX_APPENDS = 100
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -88,6 +93,7 @@ class Table:
 
     def append(self, rows: DataFrame, **progress: Any) -> Table:
         """Add ``rows``, creating the table if it is absent."""
+        self._compact()
         version = self._current()
         return self._commit(version, version.folders, rows, progress)
 
@@ -102,6 +108,24 @@ class Table:
         """The partitions that ``rows`` fall in. The calendar or a bucket count bounds the list."""
         return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
 
+    def superseded_folders(self) -> list[str]:
+        """The writes that the table no longer uses, for a retention policy to expire once no job reads them."""
+        version = self._current()
+        in_use = {folder.partition("/")[0] for folder in version.folders}
+        writes = (re.fullmatch(r"write=v(\d+)-\w+", name) for name in SharedPath(self.spark, self.path).child_names())
+        finished = [write[0] for write in writes if write and int(write[1]) <= version.number]
+        return [f"{self.path}/{name}" for name in finished if name not in in_use]
+
+    def _compact(self) -> None:
+        """Rewrite, as one folder each, the partitions that many small appends have scattered."""
+        version = self._current()
+        spread = Counter(folder.partition("/")[2] for folder in version.folders)
+        scattered = [name.rpartition("=")[2] for name, count in spread.items() if count >= MAX_APPENDS]
+        if scattered and self.partition_by:
+            self.replace_partitions(self.read(scattered), scattered)
+        elif scattered:
+            self.replace(self.read().hint("rebalance"))
+
     def _commit(self, base: _Version, kept: list[str], rows: DataFrame, progress: dict[str, Any]) -> Table:
         number = base.number + 1
         folder = f"write=v{number}-{uuid.uuid4().hex[:8]}"

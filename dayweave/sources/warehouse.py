@@ -12,14 +12,19 @@ from dayweave.sources.schemas import INPUT_TABLES
 from dayweave.sources.scratch import scratch_path
 from dayweave.sources.table import Table
 
+CONSUMED_EVENTS = "raw.heart_events"
+
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int | None) -> DataFrame:
     """Follow a folder of Parquet files, or a single file, as a stream."""
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A file stream takes a folder or a glob. This glob matches just the path, whichever it is.
-    parent, _, name = str(SharedPath(spark, path)).rpartition("/")
+    source = SharedPath(spark, path)
+    if source.is_folder() or not source.exists():
+        return reader.parquet(path)
+    # A file stream takes a folder or a glob, so a single file is named by a glob that matches only it.
+    parent, _, name = str(source).rpartition("/")
     return reader.parquet(f"{parent}/{{{name}}}")
 
 
@@ -28,7 +33,7 @@ class Warehouse:
 
     An input is ``<data_dir>/<name>.parquet``, a file or a folder, and is never changed. A stored
     table ``layer.name`` lies at ``<out_dir>/<layer>/<name>``. Without ``out_dir`` the tables go to a
-    new scratch folder, so the job starts from the inputs alone.
+    new scratch folder, so the job starts from the inputs alone and they last until the application ends.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None) -> None:
@@ -73,9 +78,19 @@ class Warehouse:
     def raw(self, feed: str) -> DataFrame:
         return self.spark.read.schema(INPUT_TABLES[f"raw_{feed}"]).parquet(self.raw_location(feed))
 
-    def create_view(self, name: str, query: str) -> DataFrame:
+    def has_heart_log(self) -> bool:
+        return self.input_path("heart_events").exists() or self.has(CONSUMED_EVENTS)
+
+    def heart_log(self) -> DataFrame:
+        """The whole event log: the input table, continued by the events consumed into this warehouse."""
+        if not self.has(CONSUMED_EVENTS):
+            return self.input("heart_events")
+        consumed = self.table(CONSUMED_EVENTS).read().drop("day")
+        has_history = self.input_path("heart_events").exists()
+        return self.input("heart_events").unionByName(consumed) if has_history else consumed
+
+    def create_view(self, name: str, query: str) -> None:
         """Put the view ``layer.name`` into the session's catalog, with one namespace per layer."""
         layer = name.partition(".")[0]
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {layer} LOCATION :folder", {"folder": self.path(layer)})
         self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
-        return self.spark.table(name)

@@ -30,7 +30,7 @@ class GroupConsumer:
     """
 
     def __init__(self, warehouse: Warehouse, group: str) -> None:
-        self.events = warehouse.table(f"stream.{group}_events")
+        self.events = warehouse.table(f"stream.{group}_events", "day")
         self.offsets = warehouse.table(f"stream.{group}_offsets")
 
     def consume(self, messages: DataFrame, batch_id: int) -> None:
@@ -39,7 +39,7 @@ class GroupConsumer:
         decoded = decode(messages).drop("msg_value", "fields").persist()
         try:
             if lacks_batch(self.events, batch_id):
-                self.events.append(log_entries(decoded), batch=batch_id)
+                self.events.append(log_entries(decoded).withColumn("day", F.to_date("ingested_at")), batch=batch_id)
             self.offsets.replace(_tally(_as_tallies(decoded).unionByName(self.standing())), batch=batch_id)
         finally:
             decoded.unpersist()

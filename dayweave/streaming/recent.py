@@ -57,7 +57,8 @@ def with_summary(rows: DataFrame) -> DataFrame:
 
 def _stamped_summary(tail: DataFrame, status: Column) -> DataFrame:
     time_range = range_label(iso_utc(F.col("earliest")), iso_utc(F.col("latest")), " -> ")
-    return with_summary(tail).withColumns({"status": status, "time_range": time_range, "computed_at": iso_utc(utc_now())})
+    labels = {"status": status, "time_range": time_range, "computed_at": iso_utc(utc_now())}
+    return with_summary(tail).withColumns(labels)
 
 
 def stream_recent_summary(

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from dayweave.sources.frames import empty_frame
+from dayweave.sources.scratch import scratch_for_step
 from dayweave.sources.table import Table
 
 BEFORE_FIRST_BATCH = -1
@@ -72,7 +73,8 @@ def maintain(table: Table, stream: DataFrame, apply: Callable[[DataFrame, int],
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         if lacks_batch(table, batch_id):
-            apply(batch, batch_id)
+            with scratch_for_step(table.spark):
+                apply(batch, batch_id)
 
     run(stream.writeStream.foreachBatch(apply_once), table.path, pace)
     if not table.exists():

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayweave.functions.times import EPOCH, MICROSECOND, time_literal, time_slot
-from dayweave.models import heart
+from dayweave.models.heart import RECENT_EVENTS
 from dayweave.operators.ordered import preceding_max, trailing_statistics
 from dayweave.operators.rows import top_per_key
 from dayweave.sources.frames import empty_frame
@@ -31,33 +31,25 @@ _RUN_SCHEMA = """
 """
 
 
-def cursor_moves(events: DataFrame, cursor: int = 0, last_poll: datetime | None = None) -> DataFrame:
-    """The polls that see an id beyond the cursor, each with the cursor before and after it.
+def summary_runs(events: DataFrame, cursor: int = 0, last_poll: datetime | None = None) -> DataFrame:
+    """Each poll that moves the cursor, with the summary of the 100 highest ids up to its new place.
 
     Events that turn up after ``last_poll`` has passed are seen by the next poll, whatever their stamp.
     """
     poll = time_slot(F.col("ingested_at") - MICROSECOND, POLL_INTERVAL) + 1
     if last_poll is not None:
         poll = F.greatest(poll, time_slot(time_literal(last_poll), POLL_INTERVAL) + 1)
-    polls = events.where(F.col("id") > cursor).groupBy(poll.alias("poll")).agg(F.max("id").alias("last_id"))
-    moves = preceding_max(materialize(polls), [], "poll", "last_id", "cursor").select(
-        (time_literal(EPOCH) + F.col("poll") * F.lit(POLL_INTERVAL)).alias("poll_at"),
-        F.coalesce("cursor", F.lit(cursor)).alias("cursor"),
-        "last_id",
-    )
-    return moves.where(F.col("last_id") > F.col("cursor"))
-
-
-def summary_runs(events: DataFrame, cursor: int = 0, last_poll: datetime | None = None) -> DataFrame:
-    """Each move of the cursor with the summary of the 100 highest ids up to its new place."""
-    rates = events.select("id", "bpm")
-    if cursor:
-        already_seen = top_per_key(rates.where(F.col("id") <= cursor), [], [F.desc("id")], heart.RECENT_EVENTS)
-        rates = rates.where(F.col("id") > cursor).unionByName(materialize(already_seen))
-    summaries = trailing_statistics(rates, [], "id", "bpm", heart.RECENT_EVENTS)
-    runs = cursor_moves(events, cursor, last_poll).join(summaries, F.col("last_id") == F.col("id"))
+    unseen = events.where(F.col("id") > cursor).select(poll.alias("poll"), "id", "bpm")
+    polls = _polls(unseen, cursor)
+
+    rates = _summarised_events(unseen, polls)
+    seen = events.where(F.col("id") <= cursor).select("id", "bpm")
+    if not seen.isEmpty():
+        rates = rates.unionByName(materialize(top_per_key(seen, [], [F.desc("id")], RECENT_EVENTS)))
+    summaries = trailing_statistics(rates, [], "id", "bpm", RECENT_EVENTS)
+    runs = polls.where(F.col("last_id") > F.col("cursor")).join(summaries, F.col("last_id") == F.col("id"))
     return runs.select(
-        "poll_at",
+        (time_literal(EPOCH) + F.col("poll") * F.lit(POLL_INTERVAL)).alias("poll_at"),
         (F.col("cursor") + 1).alias("first_id"),
         "last_id",
         (F.col("last_id") - F.col("cursor")).alias("new_count"),
@@ -69,6 +61,30 @@ def summary_runs(events: DataFrame, cursor: int = 0, last_poll: datetime | None
     )
 
 
+def _polls(unseen: DataFrame, cursor: int) -> DataFrame:
+    """Per poll that finds events: their number, lowest and highest id, and the ``cursor`` before it."""
+    found = unseen.groupBy("poll").agg(
+        F.count("*").alias("events"), F.min("id").alias("lowest_id"), F.max("id").alias("last_id")
+    )
+    return preceding_max(materialize(found), [], "poll", "last_id", "cursor").fillna({"cursor": cursor})
+
+
+def _summarised_events(unseen: DataFrame, polls: DataFrame) -> DataFrame:
+    """The ``id`` and ``bpm`` of at least all those events that some summary covers.
+
+    Of the ids by which a poll moves the cursor, only the highest 100 are ever summarised. On a busy log
+    that is a tiny part, so the rest is left out before anything is shuffled. An event whose id the cursor
+    had already passed can belong to an earlier summary, and always stays.
+    """
+    events, busy_polls = polls.agg(F.zeroifnull(F.sum("events")), F.count("*")).first()
+    if events <= 2 * RECENT_EVENTS * busy_polls:
+        return unseen.select("id", "bpm")
+    overtaken = polls.where(F.col("lowest_id") < F.col("cursor")).select("poll", "cursor")
+    straggler = F.when(F.col("id") < F.col("cursor"), F.col("id"))
+    marked = unseen.join(materialize(overtaken), "poll", "left").withColumn("straggler", straggler)
+    return materialize(top_per_key(marked, ["poll", "straggler"], [F.desc("id")], RECENT_EVENTS).select("id", "bpm"))
+
+
 def sensor_summary_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Record a summary run for every poll since the stored cursor that found new events; return all runs.
 
@@ -77,10 +93,10 @@ def sensor_summary_runs(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     table = warehouse.table(RUNS)
-    if warehouse.input_path("heart_events").exists():
+    if warehouse.has_heart_log():
         saved = table.progress
         last_poll = datetime.fromisoformat(saved["last_poll"]) if saved else None
-        runs = materialize(summary_runs(warehouse.input("heart_events"), saved.get("cursor", 0), last_poll))
+        runs = materialize(summary_runs(warehouse.heart_log(), saved.get("cursor", 0), last_poll))
         cursor, last_poll = runs.agg(F.max("last_id"), F.max("poll_at")).first()
         if cursor is not None:
             table.append(runs, cursor=cursor, last_poll=last_poll.isoformat())

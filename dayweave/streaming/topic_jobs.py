@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dayweave.functions.json_text import parse
+from dayweave.functions.times import utc_now
+from dayweave.operators.ordered import numbered
 from dayweave.sources.frames import empty_frame
+from dayweave.sources.scratch import materialize
 from dayweave.sources.topic import FolderTopic, Topic, input_topic
-from dayweave.sources.warehouse import Warehouse
+from dayweave.sources.warehouse import CONSUMED_EVENTS, Warehouse
 from dayweave.streaming.messages import EVENT_FIELDS, MESSAGE_KEY, decode, encode, log_entries, rejections
-from dayweave.streaming.runner import CATCH_UP, Pace, append_to_log, run
+from dayweave.streaming.runner import CATCH_UP, Pace, append_to_log, maintain, run
 
 log = logging.getLogger(__name__)
 
@@ -51,6 +54,33 @@ def stream_consume_to_log(
     return append_to_log(entries, log_dir or warehouse.path(EVENT_LOG), pace).select(*MESSAGE_KEY, *EVENT_FIELDS)
 
 
+def stream_extend_heart_log(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, topic: Topic | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Continue the heart-rate log with the topic's accepted events, under one rising id for all partitions.
+
+    Ids go on from the log's highest, batch by batch and within a batch in order of arrival at the broker.
+    The sensor and the heart-rate reports then see these events too. Returns all that were added so far.
+    """
+    warehouse = Warehouse(spark, data_dir, out_dir)
+    table = warehouse.table(CONSUMED_EVENTS, "day")
+
+    def extend(entries: DataFrame, batch_id: int) -> None:
+        last_id = table.progress["last_id"] if table.exists() else _highest_id(warehouse)
+        placed = numbered(materialize(entries), ["broker_ts", *MESSAGE_KEY], "place")
+        events = placed.select((F.col("place") + last_id).alias("id"), *EVENT_FIELDS, utc_now().alias("ingested_at"))
+        dated = events.withColumn("day", F.to_date("ingested_at"))
+        table.append(dated, batch=batch_id, last_id=last_id + placed.count())
+
+    accepted = _decoded_stream(warehouse, topic, pace).where("accepted")
+    added = maintain(table, accepted.select("broker_ts", *MESSAGE_KEY, *EVENT_FIELDS), extend, pace)
+    return added.select("id", *EVENT_FIELDS)
+
+
+def _highest_id(warehouse: Warehouse) -> int:
+    return warehouse.heart_log().agg(F.zeroifnull(F.max("id"))).first()[0] if warehouse.has_heart_log() else 0
+
+
 def stream_rejected_messages(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, topic: Topic | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -89,8 +119,8 @@ def stream_publish_events(
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     sink = topic or FolderTopic(warehouse.path("stream.published_messages"))
-    progress_folder = sink.path if isinstance(sink, FolderTopic) else f"{warehouse.path('stream.published')}/{sink.name}"
-    run(sink.publisher(encode(warehouse.input_stream("heart_events", pace.batch_limit))), progress_folder, pace)
+    folder = sink.path if isinstance(sink, FolderTopic) else warehouse.path(f"stream.published_to.{sink.name}")
+    run(sink.publisher(encode(warehouse.input_stream("heart_events", pace.batch_limit))), folder, pace)
     fields = parse(F.col("value"), "`timestamp` string, event_type string, bpm int, device_id string")
     messages = sink.published(spark).select(F.col("value").alias("message"), fields.alias("fields"))
     return messages.select("message", "fields.*").withColumnRenamed("timestamp", "timestamp_text")

@@ -135,7 +135,7 @@ def test_iso_text_always_has_six_fractional_digits(spark):
 
 
 def test_time_slots_are_equally_wide_on_both_sides_of_the_epoch(spark):
-    moments = map(at, ["1969-12-31 23:59:30", "1969-12-31 23:59:59.5", "1970-01-01 00:00:29.999999", "1970-01-01 00:00:30"])
+    moments = [at("1970-01-01") + timedelta(seconds=seconds) for seconds in (-30, -0.5, 29.999999, 30)]
     assert evaluate(spark, moments, time_slot("value", timedelta(seconds=30)), "timestamp_ntz") == [-1, -1, 0, 1]
 
 

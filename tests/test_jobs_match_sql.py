@@ -7,7 +7,7 @@ from dayweave.plain_sql import has_statement
 from tests.support import assert_matches_sql, sql_rows
 
 STATED_JOBS = [name for name in all_jobs() if has_statement(name)]
-ROWS_WITHOUT_DATA = {"robust_sleep_fit": 2, "commit_rate_model": 3, "stream_live_progress": 1}
+ROWS_WITHOUT_DATA = {"robust_sleep_fit": 2, "commit_rate_model": 3, "stream_live_progress": 1, "suite_rule_results": 19}
 JOBS_THAT_SPLIT_HOT_KEYS = [
     "daily_wellness_mart",
     "range_violations",

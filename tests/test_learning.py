@@ -9,13 +9,24 @@ import pytest
 
 from dayweave import defaults, plain_sql
 from dayweave.analytics.sleep import weekly_sleep_trend
-from dayweave.learning import clusters, commit_rate, outliers, poor_sleep, readiness, rhythm, robust_lines, series, steps
+from dayweave.learning import (
+    clusters,
+    commit_rate,
+    outliers,
+    poor_sleep,
+    readiness,
+    rhythm,
+    robust_lines,
+    series,
+    steps,
+)
 from dayweave.sources.frames import small_frame
 from dayweave.sources.warehouse import Warehouse
 from tests.support import assert_rows, at, database
 
 # Student's t for a two-sided level of 5%, for 1 to 11 degrees of freedom.
 CRITICAL_T = [12.7062, 4.3027, 3.1824, 2.7764, 2.5706, 2.4469, 2.3646, 2.3060, 2.2622, 2.2281, 2.2010]
+SLEEP_MEASURES = ["hours", "efficiency", "lowest_heart_rate"]
 
 
 def table(data_dir, name) -> pd.DataFrame:
@@ -56,7 +67,8 @@ def assert_least_huber_loss(row, x, y):
     residuals = y - row.intercept - row.slope * x
     clipped = residuals.clip(-5, 5)
     assert row.points == len(x)
-    assert row.mean_loss == pytest.approx(np.where(abs(residuals) <= 5, residuals**2 / 2, 5 * abs(residuals) - 12.5).mean())
+    losses = np.where(abs(residuals) <= 5, residuals**2 / 2, 5 * (abs(residuals) - 2.5))
+    assert row.mean_loss == pytest.approx(losses.mean())
     assert [clipped.mean(), (clipped * x).mean() / x.std()] == pytest.approx([0, 0], abs=1e-7)
 
 
@@ -121,7 +133,7 @@ def least_cluster_cost(points) -> float:
 
 def test_clusters_are_stable_and_nearly_optimal(spark, any_data, tmp_path):
     found = clusters.sleep_profile_clusters(spark, str(any_data), str(tmp_path)).orderBy("subject_id").toPandas()
-    means = table(any_data, "complete_sessions").groupby("subject_id")[["hours", "efficiency", "lowest_heart_rate"]].mean()
+    means = table(any_data, "complete_sessions").groupby("subject_id")[SLEEP_MEASURES].mean()
     assert found[clusters.MEASURES].to_numpy() == pytest.approx(means.to_numpy())
 
     points = ((means - means.mean()) / means.std(ddof=0)).to_numpy()
@@ -141,11 +153,11 @@ def test_there_are_fewer_clusters_only_with_fewer_distinct_sleepers(inputs, effi
 
 
 def test_readiness_estimates(spark, any_data, tmp_path):
-    sessions, features = table(any_data, "complete_sessions").dropna(subset="day"), ["hours", "efficiency", "lowest_heart_rate"]
+    sessions = table(any_data, "complete_sessions").dropna(subset="day")
     is_later = sessions.day >= defaults.FIRST_HELD_OUT_DAY
     training, later = sessions[~is_later].dropna(subset="readiness_score"), sessions[is_later]
-    fit = least_squares(training[features], training.readiness_score)
-    predicted = fit[0] + later[features] @ fit[1:]
+    fit = least_squares(training[SLEEP_MEASURES], training.readiness_score)
+    predicted = fit[0] + later[SLEEP_MEASURES] @ fit[1:]
 
     found = readiness.readiness_regression(spark, str(any_data), str(tmp_path))
 
@@ -157,7 +169,8 @@ def test_readiness_estimates(spark, any_data, tmp_path):
 
 
 def test_readiness_is_not_estimated_from_collinear_measures(inputs):
-    inputs.add("raw_sleep", *(night(n, 20000 + n * n, 60 + n, 40 + 2 * n, readiness={"score": str(n)}) for n in range(22)))
+    nights = [night(n, 20000 + n * n, 60 + n, 40 + 2 * n, readiness={"score": str(n)}) for n in range(22)]
+    inputs.add("raw_sleep", *nights)
     assert_rows(inputs.run(readiness.readiness_regression).select("predicted"), [(None,), (None,)])
 
 
@@ -256,16 +269,17 @@ def test_daily_rhythms(spark, data_root):
 
 def test_a_flat_rhythm_has_no_peak_and_five_hours_give_no_fit(inputs):
     def hourly(device, hours, bpm=60):
-        return [{"id": 1, "device_id": device, "event_ts": at(f"2024-01-01 {hour:02}:30"), "bpm": bpm} for hour in hours]
+        times = [at(f"2024-01-01 {hour:02}:30") for hour in hours]
+        return [{"id": 1, "device_id": device, "event_ts": time, "bpm": bpm} for time in times]
 
-    inputs.add("heart_events", *hourly("flat", range(18, 24)), *hourly("brief", [0, *range(5)]), *hourly(None, range(9)))
-    inputs.add("heart_events", *hourly("brief", [7], bpm=121), *hourly("brief", [8], bpm=None))
+    inputs.add("heart_events", *hourly("flat", range(18, 24)), *hourly("brief", [0, *range(5)]))
+    inputs.add("heart_events", *hourly("brief", [7], bpm=121), *hourly("brief", [8], bpm=None), *hourly(None, range(9)))
     assert_rows(inputs.run(rhythm.daily_rhythm_fit), [("flat", 6, 60.0, 0.0, None)])
 
 
 def test_unusual_nights(spark, any_data):
     sessions = table(any_data, "complete_sessions")
-    nights = sessions.groupby(["subject_id", "day"]).agg({"hours": "max", "efficiency": "max", "lowest_heart_rate": "min"})
+    nights = sessions.groupby(["subject_id", "day"]).agg(dict(zip(SLEEP_MEASURES, ["max", "max", "min"])))
     nights = nights[nights.groupby("subject_id").hours.transform("count") >= 14]
     deviations = (nights - nights.groupby("subject_id").transform("mean")).to_numpy()
     nights["score"] = (deviations @ np.linalg.inv(deviations.T @ deviations / len(nights)) * deviations).sum(axis=1)

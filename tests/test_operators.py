@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dayweave.operators.components import connected_components
-from dayweave.operators.ordered import preceding_max, trailing_statistics
+from dayweave.operators.ordered import numbered, preceding_max, trailing_statistics
 from dayweave.operators.ranks import mean_rank, percentile, with_positions
 from dayweave.operators.rows import repeat_rows
 from dayweave.operators.skew import HOT_KEY_ROWS_SETTING, hot_keys, left_join_salted, with_blocks
@@ -61,6 +61,13 @@ def test_preceding_max(spark, limit, keys):
         assert_rows(preceding_max(frame, keys, "place", "value", "highest"), expected)
 
 
+def test_rows_are_numbered_without_gaps_across_sorted_ranges(spark):
+    frame = small_frame(spark, skewed_rows(), "key string, place bigint, value int").repartition(5)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = numbered(frame, ["place"], "number")
+    assert_rows(found, [(*row, number) for number, row in enumerate(skewed_rows(), 1)])
+
+
 def test_blocks_are_even_despite_gaps_and_leave_other_keys_whole(spark):
     frame = small_frame(spark, skewed_rows(), "key string, place bigint, value int")
     with settings(spark, {HOT_KEY_ROWS_SETTING: "60"}):

@@ -4,13 +4,14 @@ import json
 import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
 from dayweave import cli
 from dayweave.quality import data_tests, suites
 from dayweave.sources.frames import small_frame
 from dayweave.sources.topic import KafkaTopic
 from dayweave.streaming.runner import Pace
-from tests.support import assert_rows, at
+from tests.support import assert_rows, at, sql_rows
 
 
 def command(inputs, *arguments, data=None) -> int:
@@ -73,6 +74,16 @@ def test_a_missing_column_fails_the_rules_that_need_it(spark):
     assert (verdict.status, verdict.evaluated, verdict.passed) == ("FAIL", 6, 2)
 
 
+def test_rule_results_explain_the_suites_verdicts(spark, any_data):
+    rules = suites.suite_rule_results(spark, str(any_data))
+    tallies = rules.groupBy("suite").agg(F.count("*"), F.count_if("passed"))
+    assert_rows(tallies, [(row[0], *row[3:5]) for row in sql_rows(any_data, "validate_staging_suites")])
+
+    scores = [row[2] for row in sql_rows(any_data, "dashboard_sleep_scatter") if row[2] is not None]
+    counts = rules.where("column_name = 'efficiency'").select("checked", "unexpected")
+    assert_rows(counts, [(len(scores), sum(not 0 <= score <= 100 for score in scores))])
+
+
 def test_empty_and_unreadable_tables_are_skipped(one_person):
     # Not Parquet at all: corrupted on purpose for the test.
     (one_person.folder("raw_weather") / "broken.parquet").write_text("not a table")

@@ -9,7 +9,7 @@ from dayweave.failures import DATA_ERRORS
 from dayweave.sources.files import SharedPath
 from dayweave.sources.formats import JSON_ARRAYS, JSON_LINES, PARQUET
 from dayweave.sources.frames import small_frame
-from dayweave.sources.scratch import materialize
+from dayweave.sources.scratch import materialize, scratch_for_step
 from dayweave.sources.table import Table
 from tests.support import assert_rows, at
 
@@ -60,6 +60,19 @@ def test_formats_keep_every_value_and_the_columns_of_no_rows(spark, tmp_path, fi
     assert table.read().isEmpty()
 
 
+@pytest.mark.parametrize("partition_by", ["day", None])
+def test_many_small_appends_are_compacted(spark, tmp_path, monkeypatch, partition_by):
+    monkeypatch.setattr("dayweave.sources.table.MAX_APPENDS", 3)
+    table = Table(spark, str(tmp_path), partition_by)
+    for n in range(4):
+        table.append(days(spark, (None, n)), appends=n + 1)
+
+    assert_rows(table.read(), [(None, n) for n in range(4)])
+    assert (len(table.read().inputFiles()), table.progress) == (2, {"appends": 4})
+    assert len(table.superseded_folders()) == 3
+    assert not any(folder in name for folder in table.superseded_folders() for name in table.read().inputFiles())
+
+
 def test_a_missing_table_cannot_be_read(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Table(spark, str(tmp_path)).read()
@@ -76,3 +89,11 @@ def test_a_second_writer_of_a_version_is_refused(spark, tmp_path):
 def test_scratch_rows_lie_in_the_shared_checkpoint_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in name for name in files)
+
+
+def test_a_step_frees_its_own_scratch_rows_and_no_others(spark):
+    outside = materialize(spark.range(3))
+    with scratch_for_step(spark):
+        inside = materialize(spark.range(3)).inputFiles()
+    assert not any(SharedPath(spark, name).exists() for name in inside)
+    assert outside.count() == 3

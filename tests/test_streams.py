@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from dayweave.jobs import all_jobs
 from dayweave.sources.topic import FolderTopic, from_kafka_records
+from dayweave.sources.warehouse import CONSUMED_EVENTS
 from dayweave.streaming import consumer, episodes, joins, merges, messages, recent, sensor, topic_jobs, wear_sessions
 from dayweave.streaming.runner import Pace
 from tests.support import assert_matches_sql, assert_rows, at, sql_rows, stopped_after_commit, stopped_before_commit
@@ -185,3 +186,26 @@ def test_the_sensor_continues_from_its_cursor(inputs):
     inputs.add("heart_events", {"id": 5000, "ingested_at": at("2024-01-01")})
     straggler = inputs.run(sensor.sensor_summary_runs).orderBy(F.desc("poll_at")).first()
     assert (straggler.poll_at, straggler.run_key) == (at("2024-01-01 00:06"), "streaming-5000")
+
+
+def test_the_sensor_on_a_busy_log_in_which_some_ids_arrive_late(inputs):
+    rng = random.Random(8)
+    # Ids 700 to 999 are logged only after higher ones, and so are a few others here and there.
+    delays = [90 if 700 <= n < 1000 and n != 850 else rng.choice([0] * 20 + [40]) for n in range(3000)]
+    times = [at("2024-01-01") + timedelta(seconds=n / 20 + delay) for n, delay in enumerate(delays)]
+    inputs.add("heart_events", *({"id": n, "bpm": rng.randrange(999), "ingested_at": times[n]} for n in range(3000)))
+    assert_matches_sql(inputs.run(sensor.sensor_summary_runs), inputs.data_dir, "sensor_summary_runs")
+
+
+def test_the_sensor_sees_what_is_consumed_from_the_topic(inputs, odd_rows):
+    inputs.add("heart_events", {"id": 40})
+    inputs.run(sensor.sensor_summary_runs)
+    for part in range(2):
+        inputs.add("topic_messages", *odd_rows["topic_messages"][150 * part : 150 * (part + 1)])
+        with stopped_after_commit(inputs.warehouse.table(CONSUMED_EVENTS)):
+            inputs.run(topic_jobs.stream_extend_heart_log)
+    added = inputs.run(topic_jobs.stream_extend_heart_log)
+    assert_matches_sql(added, inputs.data_dir, "stream_extend_heart_log")
+
+    last_run = inputs.run(sensor.sensor_summary_runs).orderBy(F.desc("poll_at")).first()
+    assert (last_run.last_id, last_run.event_count) == (40 + added.count(), 100)
