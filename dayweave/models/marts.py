@@ -11,14 +11,16 @@ from dayweave.models.daily import SUBJECT_DAY
 from dayweave.operators.rows import first_per_key
 from dayweave.operators.skew import left_join_salted
 
+# What the marts take from a staged observation.
+WEATHER_COLUMNS = ["temp_f", "humidity", "weather_main"]
+
 
 def with_weather(days: DataFrame, weather: DataFrame) -> DataFrame:
     """Each subject's day once for every weather observation of that UTC day, or once without weather.
 
     The repetition is deliberate: the uniqueness and continuity tests are there to report it.
     """
-    observations = weather.select(*SUBJECT_DAY, "temp_f", "humidity", "weather_main")
-    return left_join_salted(days, observations, SUBJECT_DAY, crowded="right")
+    return left_join_salted(days, weather.select(*SUBJECT_DAY, *WEATHER_COLUMNS), SUBJECT_DAY, crowded="right")
 
 
 def sleep_with_weather(sleep: DataFrame, weather: DataFrame) -> DataFrame:
@@ -28,8 +30,18 @@ def sleep_with_weather(sleep: DataFrame, weather: DataFrame) -> DataFrame:
 
 def daily_wellness(health_weather: DataFrame, commits: DataFrame) -> DataFrame:
     """The rows of :func:`sleep_with_weather` with the number of commits pushed that day."""
-    joined = left_join_salted(health_weather, daily.commit_counts(commits), SUBJECT_DAY, crowded="left")
-    return joined.withColumnRenamed("weather_main", "weather_condition").fillna(0, "commit_count")
+    return _as_daily_mart(left_join_salted(health_weather, daily.commit_counts(commits), SUBJECT_DAY, crowded="left"))
+
+
+def daily_wellness_from_staging(sleep: DataFrame, weather: DataFrame, commits: DataFrame) -> DataFrame:
+    """The same rows without an intermediate table. Joined before the weather, commits need no salting."""
+    days = daily.main_sleep(sleep).join(daily.commit_counts(commits), SUBJECT_DAY, "left")
+    return _as_daily_mart(with_weather(days, weather))
+
+
+def _as_daily_mart(days: DataFrame) -> DataFrame:
+    rows = days.select(*SUBJECT_DAY, "sleep_score", "sleep_hours", *WEATHER_COLUMNS, "commit_count")
+    return rows.withColumnRenamed("weather_main", "weather_condition").fillna(0, "commit_count")
 
 
 def day_copies(sleep: DataFrame, weather: DataFrame) -> DataFrame:

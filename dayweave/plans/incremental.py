@@ -9,16 +9,17 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayweave import defaults
-from dayweave.functions.times import time_literal, week_start
+from dayweave.functions.times import MICROSECOND, time_literal, week_start
 from dayweave.models import marts
+from dayweave.models.daily import SUBJECT_DAY
 from dayweave.models.staging import staged
-from dayweave.operators.rows import join_null_safe, union_all
+from dayweave.operators.rows import computed_once, join_null_safe, union_all
 from dayweave.sources.scratch import materialize
 from dayweave.sources.table import PartitionValue, Table
 from dayweave.sources.warehouse import Warehouse
@@ -46,7 +47,7 @@ class IncrementalMart:
         """Store the mart as it was before ``loaded_before``."""
         is_old = F.col("loaded_at") < time_literal(loaded_before)
         rows = self.compute(*(source.where(is_old) for source in self._sources(warehouse)))
-        through = loaded_before - timedelta(microseconds=1)
+        through = loaded_before - MICROSECOND
         self.table(warehouse).replace(rows, loaded_through=through.isoformat())
 
     def refresh(self, warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
@@ -57,10 +58,13 @@ class IncrementalMart:
         periods = list(newest_loads)
 
         def in_scope(source: DataFrame) -> DataFrame:
-            return join_null_safe(source.where(self._is_one_of(periods)), touched, self.keys, "semi")
+            in_periods = computed_once(source, self.period).where(self._is_one_of(periods))
+            return join_null_safe(in_periods, touched, self.keys, "semi")
 
-        before = table.read(periods)
-        recomputed = materialize(self.compute(*map(in_scope, sources)))
+        sleep, weather, commits = map(in_scope, sources)
+        # The join with the weather reads it more than once, to look for overcrowded days.
+        weather = materialize(weather.select(*SUBJECT_DAY, *marts.WEATHER_COLUMNS))
+        before, recomputed = table.read(periods), materialize(self.compute(sleep, weather, commits))
         if periods:
             rows = join_null_safe(before, touched, self.keys, "anti").unionByName(recomputed)
             table.replace_partitions(rows, periods, loaded_through=max(newest_loads.values()).isoformat())
@@ -77,19 +81,15 @@ class IncrementalMart:
         return new_rows.groupBy(self.keys).agg(F.max("loaded_at").alias("loaded_at"))
 
     def _is_one_of(self, periods: list[PartitionValue]) -> Column:
-        known = [period for period in periods if period is not None]
-        return F.coalesce(F.col(self.period).isin(known), F.lit(True)) if known else F.isnull(self.period)
-
-
-def _daily_rows(sleep: DataFrame, weather: DataFrame, commits: DataFrame) -> DataFrame:
-    return marts.daily_wellness(materialize(marts.sleep_with_weather(sleep, weather)), commits)
+        period = F.col(self.period)
+        return F.when(period.isNull(), None in periods).otherwise(period.isin(periods))
 
 
 def _weekly_rows(sleep: DataFrame, weather: DataFrame, commits: DataFrame) -> DataFrame:
-    return marts.weekly_summary(_daily_rows(sleep, weather, commits))
+    return marts.weekly_summary(marts.daily_wellness_from_staging(sleep, weather, commits))
 
 
-DAILY = IncrementalMart("marts.daily_wellness_by_day", "day", F.col, _daily_rows)
+DAILY = IncrementalMart("marts.daily_wellness_by_day", "day", F.col, marts.daily_wellness_from_staging)
 WEEKLY = IncrementalMart("marts.weekly_summary_by_week", "week_start", week_start, _weekly_rows)
 
 

@@ -182,5 +182,8 @@ def model_test_run(
     tests = select_tests(model, kind)
     needed = {_STORED_MODELS[test.model] for test in tests if test.model in _STORED_MODELS}
     if not all(warehouse.has(name) for name in needed):
-        build.build_weekly_mart(warehouse)
+        try:
+            build.build_weekly_mart(warehouse)
+        except DATA_ERRORS as failure:
+            log.error("Could not build the models: %s", describe(failure))
     return run_data_tests(warehouse, tests, run_time).drop("error")

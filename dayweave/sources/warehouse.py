@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,11 +39,15 @@ class Warehouse:
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None) -> None:
         self.spark = spark
         self.data_dir = data_dir
-        self._out_dir = out_dir
+        self._root = str(SharedPath(spark, out_dir)) if out_dir else None
+        self._claiming_root = Lock()
 
-    @cached_property
+    @property
     def root(self) -> str:
-        return str(SharedPath(self.spark, self._out_dir or scratch_path(self.spark)))
+        """The folder of the stored tables. Scratch space is claimed only now, so reports need none."""
+        with self._claiming_root:
+            self._root = self._root or scratch_path(self.spark)
+        return self._root
 
     def input_path(self, name: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.data_dir}/{name}.parquet")
@@ -62,8 +66,7 @@ class Warehouse:
         return Table(self.spark, self.path(name), partition_by, file_format)
 
     def has(self, name: str) -> bool:
-        """Whether the table is stored. Asking needs no scratch folder, so reports run without one."""
-        return (self._out_dir is not None or "root" in vars(self)) and self.table(name).exists()
+        return self._root is not None and self.table(name).exists()
 
     def store(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace a table in full and return it as read back."""
