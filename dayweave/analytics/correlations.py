@@ -44,17 +44,22 @@ def correlation_matrix(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
         lookup = own.select(F.col("value").alias(name), F.struct(*measures).alias(f"{name}_ranks"))
         ranked = ranked.join(lookup, name, "left")
 
-    def of_pair(a: str, b: str) -> Column:
-        return F.struct(
-            F.lit(a).alias("metric_a"),
-            F.lit(b).alias("metric_b"),
-            F.count_if(F.isnotnull(a) & F.isnotnull(b)).alias("days"),
-            pearson(F.col(a), F.col(b)).alias("pearson"),
-            pearson(F.col(f"{a}_ranks.{b}"), F.col(f"{b}_ranks.{a}")).alias("spearman"),
-        )
-
-    pairs = F.array(*(of_pair(a, b) for a, b in combinations(sorted(measures), 2)))
-    return ranked.agg(pairs.alias("pairs")).select(F.inline("pairs"))
+    names = list(combinations(sorted(measures), 2))
+
+    def pair(number: int, a: str, b: str) -> Column:
+        sides = {"a": a, "b": b, "rank_a": f"{a}_ranks.{b}", "rank_b": f"{b}_ranks.{a}"}
+        return F.struct(F.lit(number).alias("pair"), *(F.col(column).alias(side) for side, column in sides.items()))
+
+    pairs = ranked.select(F.inline(F.array(*(pair(number, a, b) for number, (a, b) in enumerate(names)))))
+    labels = F.lit([list(both) for both in names])[F.col("pair")]
+    coefficients = pairs.groupBy("pair").agg(
+        labels[0].alias("metric_a"),
+        labels[1].alias("metric_b"),
+        F.count_if(F.isnotnull("a") & F.isnotnull("b")).alias("days"),
+        pearson(F.col("a"), F.col("b")).alias("pearson"),
+        pearson(F.col("rank_a"), F.col("rank_b")).alias("spearman"),
+    )
+    return coefficients.drop("pair")
 
 
 def _ranks_by_partner(rows: DataFrame, measures: Sequence[str]) -> DataFrame:

@@ -1,11 +1,11 @@
-"""Estimates about the fleet of devices. Each is one scan that shuffles sketches instead of events."""
+"""Estimates about the fleet of devices. Each is one scan that shuffles summaries instead of events."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dayweave.functions.sketches import distinct_sketch, named_quantiles, quantile_estimates
+from dayweave.functions.sketches import QUANTILES, distinct_sketch
 from dayweave.functions.times import week_start
 from dayweave.models import heart
 from dayweave.sources.warehouse import Warehouse
@@ -19,11 +19,20 @@ _COUNTERS = 10_000
 
 
 def rate_quantiles(events: DataFrame) -> DataFrame:
-    """Estimated quantiles of the rate per device, and over all devices under a null device."""
+    """Quantiles of the rate per device, and over all devices under a null device.
+
+    Rates are whole numbers and a device reports few different ones. Their counts merge like a sketch, but
+    are smaller and quicker to build than one, and the quantiles read from them have no error at all.
+    """
     rated = events.where(F.isnotnull("device_id") & F.isnotnull("bpm"))
-    return rated.rollup("device_id").agg(
-        F.count("*").alias("readings"), *named_quantiles(quantile_estimates(F.col("bpm")))
+    own_counts = rated.groupBy("device_id", "bpm").count()
+    counts = own_counts.groupingSets([["device_id", "bpm"], ["bpm"]], "device_id", "bpm").agg(
+        F.sum("count").alias("count")
     )
+    device = Window.partitionBy("device_id")
+    reached = F.sum("count").over(device.orderBy("bpm")) / F.sum("count").over(device)
+    quantiles = [F.min(F.when(F.col("reached") >= q, F.col("bpm"))).alias(name) for name, q in QUANTILES.items()]
+    return counts.withColumn("reached", reached).groupBy("device_id").agg(F.sum("count").alias("readings"), *quantiles)
 
 
 def active_devices(events: DataFrame) -> DataFrame:
@@ -58,7 +67,7 @@ def heavy_devices(events: DataFrame) -> DataFrame:
 
 
 def approx_bpm_quantiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Estimate the heart-rate distribution of every device and of the whole log, within 1% of rank."""
+    """Describe the heart-rate distribution of every device and of the whole log by three quantiles."""
     return rate_quantiles(Warehouse(spark, data_dir, out_dir).heart_log())
 
 

@@ -8,15 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dayweave.functions.measures import hours
-from dayweave.functions.times import EPOCH, day_start, seconds_between, time_literal
+from dayweave.functions.times import MICROS_PER_SECOND, day_start, epoch_micros, floor_div, micros_between
 from dayweave.models import daily, heart
 from dayweave.models.daily import SUBJECT_DAY
 from dayweave.models.heart import DEVICE_DAY
 from dayweave.models.staging import staged
 from dayweave.operators.ordered import preceding_max, trailing_statistics
 from dayweave.operators.rows import first_per_key, top_per_key
-from dayweave.operators.sweeps import sums_in_ranges
-from dayweave.sources.scratch import materialize
+from dayweave.operators.sweeps import RangeSums
 from dayweave.sources.warehouse import Warehouse
 
 _LATE_SECONDS = 60
@@ -27,9 +26,8 @@ def arrival_report(events: DataFrame) -> DataFrame:
     """Per device: how many events came late, before their own time, or after a newer one."""
     timed = heart.timed_events(events).select("device_id", "id", "event_ts", "ingested_at")
     ordered = preceding_max(timed, ["device_id"], "id", "event_ts", "newest_so_far")
-    delay = seconds_between(F.col("event_ts"), F.col("ingested_at")).cast("double")
     return (
-        ordered.withColumn("delay", delay)
+        ordered.withColumn("delay", micros_between("event_ts", "ingested_at") / MICROS_PER_SECOND)
         .groupBy("device_id")
         .agg(
             F.count("*").alias("event_count"),
@@ -67,9 +65,9 @@ def rates_by_weather(events: DataFrame, subjects: DataFrame, weather: DataFrame)
     points = heart.readings(events).select(
         *DEVICE_DAY, _tick(F.col("event_ts")).alias("position"), F.lit(1).alias("readings"), "bpm"
     )
-    worn_days = points.select(DEVICE_DAY).distinct().join(heart.wearers(subjects), "device_id")
-    ranges = materialize(_observation_ranges(weather, worn_days))
-    covered = sums_in_ranges(points, ranges, DEVICE_DAY, ["readings", "bpm"]).where(F.col("readings") > 0)
+    worn = RangeSums(points, DEVICE_DAY, ["readings", "bpm"])
+    worn_days = worn.extents.select(DEVICE_DAY).join(heart.wearers(subjects), "device_id")
+    covered = worn.within(_observation_ranges(weather, worn_days)).where(F.col("readings") > 0)
     return covered.groupBy("subject_id", F.col("weather_main").alias("weather_condition")).agg(
         F.sum("readings").alias("readings"),
         (F.sum("bpm") / F.sum("readings")).alias("avg_bpm"),
@@ -83,8 +81,8 @@ def _tick(moment: Column) -> Column:
     Observations fall on whole seconds, so this orders a reading against them exactly while leaving a
     device at most 172,800 positions a day.
     """
-    seconds = seconds_between(time_literal(EPOCH), moment)
-    return (F.floor(seconds) + F.ceil(seconds)).cast("bigint")
+    micros = epoch_micros(moment)
+    return 2 * floor_div(micros, MICROS_PER_SECOND) + (micros % MICROS_PER_SECOND != 0).cast("int")
 
 
 def _observation_ranges(weather: DataFrame, days: DataFrame) -> DataFrame:

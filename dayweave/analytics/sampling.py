@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dayweave.functions.measures import SCORE, Bounds, hours
 from dayweave.models.staging import staged
-from dayweave.operators.rows import computed_once
+from dayweave.operators.rows import computed_once, top_per_key
 from dayweave.sources.warehouse import Warehouse
 
 _SESSION_HOURS = Bounds(0, 24)
@@ -19,7 +19,8 @@ def stratified_sample(points: DataFrame, stratum: str, size: int, seed: int = 0)
     Adds ``draw``, ``stratum_size`` and the ``weight`` that scales the sample up to the whole. Every row
     gets an exponential waiting time from a hash of its content, and the earliest ones are drawn. Equal
     rows are separate points: of ``n`` copies the next one arrives after a further wait divided by the
-    number still waiting, so only the first ``size`` copies ever need to be spelled out.
+    number still waiting. So only the first ``size`` copies of the first ``size`` distinct rows to arrive
+    ever need to be spelled out.
     """
     groups = points.groupBy(points.columns).agg(F.count("*").alias("_copies"))
     sizes = points.groupBy(stratum).agg(F.count("*").alias("stratum_size"))
@@ -29,8 +30,9 @@ def stratified_sample(points: DataFrame, stratum: str, size: int, seed: int = 0)
         return -F.log(uniform) / (F.col("_copies") - copy + 1)
 
     arrival = F.aggregate(F.sequence(F.lit(1), "_copy"), F.lit(0.0), lambda so_far, copy: so_far + wait(copy))
+    earliest = top_per_key(groups, [stratum], [wait(F.lit(1)), *map(F.col, points.columns)], size)
     drawn = (
-        groups.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least("_copies", F.lit(size)))))
+        earliest.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least("_copies", F.lit(size)))))
         .withColumn("_arrival", arrival)
         .withColumn("draw", F.row_number().over(Window.partitionBy(stratum).orderBy("_arrival", *points.columns)))
         .where(F.col("draw") <= size)

@@ -13,15 +13,22 @@ from pyspark.sql import functions as F
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parse(text: Column, schema: str) -> Column:
+def parse(text: Column, schema: str, **options: str) -> Column:
     """Read JSON with a declared schema. Missing and mistyped fields are null, unknown ones ignored."""
-    return F.from_json(text, schema, _STRICT)
+    return F.from_json(text, schema, _STRICT | options)
+
+
+def parse_if_fitting(text: Column, data_type: str) -> Column:
+    """Read text that is known to be valid as a value of the given type; null if any part has another."""
+    wrapped = F.concat(F.lit('{"value":'), text, F.lit("}"))
+    attempt = parse(wrapped, f"value {data_type}, misfit string", columnNameOfCorruptRecord="misfit")
+    return F.get(F.filter(F.array(attempt), lambda found: found["misfit"].isNull()), 0)["value"]
 
 
 def json_kind(text: Column) -> Column:
     """``object``, ``array`` or ``scalar`` if the text is exactly one valid JSON value, else null."""
     seal = F.xxhash64(text).cast("string")
     values = parse(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")), "array<string>")
-    opening = F.substring(F.ltrim(text, F.lit(" \t\r\n")), 1, 1)
+    opening = F.regexp_extract(text, r"[^ \t\r\n]", 0)
     kind = F.when(opening == "{", "object").when(opening == "[", "array").otherwise("scalar")
     return F.when(F.slice(values, 2, 2) == F.array(seal), kind)

@@ -3,8 +3,9 @@
 Each function takes a SQL expression that yields text and returns a SQL expression. They produce
 SQL, not columns, so that the staging models built from them can be stored as catalog views.
 
-Spark's casts alone accept too much (``1d``, ``NaN``, a bare year as a date), so a pattern decides
-what is well formed and the cast only converts it.
+Spark's casts alone accept too much (``1d``, ``NaN``, a bare year as a date), so the text is checked
+first. A pattern costs several times as much as the cast. For the usual spellings a look at a few
+characters rules out all that the cast would wrongly accept, and only other text meets a pattern.
 """
 
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
@@ -18,19 +19,23 @@ _LAST_SECOND = 253_402_300_799
 
 def number(text: str) -> str:
     """A finite decimal number with optional sign, fraction, exponent and outer spaces; else null."""
-    return _cast_if_plain(text, r"\d{1,18}+(?:\.\d++)?", "DOUBLE", otherwise=_any_number(text))
+    is_decimal = rf"{_is_bare_number(text)} OR {text} RLIKE r'\A[-+.0-9eE ]++\z'"
+    # The remainder leaves a finite number as it is and turns an overflow into NaN.
+    return f"nanvl(try_cast(if({is_decimal}, {text}, NULL) AS DOUBLE) % double('inf'), NULL)"
 
 
 def integer(text: str) -> str:
     """A number taken to the nearest integer, halves away from zero; null beyond 32 bits."""
-    return _cast_if_plain(text, r"\d{1,9}", "INT", otherwise=f"try_cast(round({_any_number(text)}) AS INT)")
+    as_written = f"try_cast(if({_is_bare_number(text)}, {text}, NULL) AS INT)"
+    return f"coalesce({as_written}, try_cast(round({number(text)}) AS INT))"
 
 
 def epoch_seconds(text: str) -> str:
     """Whole seconds since the epoch; null outside the years 1 to 9999."""
-    too_early, too_late = _FIRST_SECOND - 1, _LAST_SECOND + 1
-    clamped = f"CAST(least(greatest(round({_any_number(text)}), {too_early}), {too_late}) AS BIGINT)"
-    return _cast_if_plain(text, r"\d{1,11}", "BIGINT", otherwise=f"nullif(nullif({clamped}, {too_early}), {too_late})")
+    is_usual = f"{_is_bare_number(text)} AND octet_length({text}) < {len(str(_LAST_SECOND))}"
+    rounded = f"round({number(text)})"
+    in_range = f"if({rounded} BETWEEN {_FIRST_SECOND} AND {_LAST_SECOND}, CAST({rounded} AS BIGINT), NULL)"
+    return f"coalesce(try_cast(if({is_usual}, {text}, NULL) AS BIGINT), {in_range})"
 
 
 def epoch_time(text: str) -> str:
@@ -38,10 +43,16 @@ def epoch_time(text: str) -> str:
     return f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + {epoch_seconds(text)} * INTERVAL '1' SECOND"
 
 
+def epoch_date(text: str) -> str:
+    """The UTC date that a number of epoch seconds falls on."""
+    return f"date_from_unix_date(CAST(floor({epoch_seconds(text)} / 86400) AS INT))"
+
+
 def wall_time(text: str) -> str:
     """An ISO date and time as written, any zone suffix ignored; null if unreadable."""
     pattern = rf"\A{_DATE}[T ]{_CLOCK}(?=(?:Z|{_OFFSET})?\z)"
-    return f"try_cast(regexp_extract({text}, r'{pattern}', 0) AS TIMESTAMP_NTZ)"
+    well_formed = f"if({_is_zulu_time(text)}, {text}, regexp_extract({text}, r'{pattern}', 0))"
+    return f"try_cast({well_formed} AS TIMESTAMP_NTZ)"
 
 
 def utc_time(text: str) -> str:
@@ -49,12 +60,13 @@ def utc_time(text: str) -> str:
     offset = rf"regexp_extract(substr({text}, 20), r'{_OFFSET}\z', 0)"
     hours_and_minutes = f"overlay(rpad(replace({offset}, ':'), 5, '0') PLACING ':' FROM 4 FOR 0)"
     shift = f"try_cast({hours_and_minutes} AS INTERVAL HOUR TO MINUTE)"
-    return f"({wall_time(text)} - if(endswith({text}, 'Z'), INTERVAL '0' MINUTE, {shift}))"
+    return f"if(endswith({text}, 'Z'), {wall_time(text)}, {wall_time(text)} - {shift})"
 
 
 def strict_date(text: str) -> str:
     """A ``yyyy-MM-dd`` date. Null stays null and any other text fails the job."""
-    return _or_fail(rf"if({text} RLIKE r'\A{_DATE}\z', try_cast({text} AS DATE), NULL)", text, "day")
+    has_full_day = f"octet_length({text}) = 10 AND {_has(text, 8, '-')} AND {_has_digit(text, 10)}"
+    return _or_fail(f"try_cast(if({_opens_with_year(text)} AND {has_full_day}, {text}, NULL) AS DATE)", text, "day")
 
 
 def strict_wall_time(text: str) -> str:
@@ -62,14 +74,32 @@ def strict_wall_time(text: str) -> str:
     return _or_fail(wall_time(text), text, "time")
 
 
-def _any_number(text: str) -> str:
-    value = f"try_cast({text} AS DOUBLE)"
-    return rf"if({text} RLIKE r'\A[-+.0-9eE ]++\z' AND abs({value}) < double('inf'), {value}, NULL)"
+def _is_bare_number(text: str) -> str:
+    """From 1 to 9 in front and a digit at the end: no padding, word, hexadecimal prefix or type suffix."""
+    return f"({text} >= '1' AND {text} < ':' AND {_has_digit(text, -1)})"
+
+
+def _is_zulu_time(text: str) -> str:
+    """Seconds in their place, which no shorter field would leave them in, and then only digits and ``Z``."""
+    has_seconds = f"{_has(text, 17, ':')} AND {_has_digit(text, 19)}"
+    return f"(endswith({text}, 'Z') AND {_has_digit(text, -2)} AND {_opens_with_year(text)} AND {has_seconds})"
+
+
+def _opens_with_year(text: str) -> str:
+    return f"{text} >= '0001' AND {_has(text, 5, '-')}"
+
+
+def _has(text: str, position: int, character: str) -> str:
+    return f"{_byte(text, position)} = binary('{character}')"
+
+
+def _has_digit(text: str, position: int) -> str:
+    return f"{_byte(text, position)} >= binary('0') AND {_byte(text, position)} <= binary('9')"
 
 
-def _cast_if_plain(text: str, pattern: str, data_type: str, otherwise: str) -> str:
-    """Nearly all values are a few digits, which need a single cast and no further checks."""
-    return rf"if({text} RLIKE r'\A{pattern}\z', CAST({text} AS {data_type}), {otherwise})"
+def _byte(text: str, position: int) -> str:
+    """A byte is found at once, whereas a character is found by counting through the text."""
+    return f"substr(binary({text}), {position}, 1)"
 
 
 def _or_fail(value: str, text: str, kind: str) -> str:

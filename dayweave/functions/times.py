@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 EPOCH = datetime(1970, 1, 1)
 MICROSECOND = timedelta(microseconds=1)
+MICROS_PER_SECOND = 1_000_000
 
 
 def time_literal(moment: datetime) -> Column:
@@ -26,16 +27,22 @@ def utc_now() -> Column:
     return as_utc(F.current_timestamp())
 
 
-def seconds_between(earlier: Column, later: Column) -> Column:
-    """The exact distance in seconds, as a decimal with six places."""
-    return (later - earlier).cast("decimal(20, 6)")
+def micros_between(earlier: Column | str, later: Column | str) -> Column:
+    return F.timestamp_diff("MICROSECOND", earlier, later)
+
+
+def epoch_micros(moment: Column | str) -> Column:
+    return micros_between(time_literal(EPOCH), moment)
+
+
+def floor_div(value: Column, divisor: int) -> Column:
+    """Whole-number division that rounds down on both sides of zero."""
+    return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
 
 
 def time_slot(moment: Column | str, width: timedelta) -> Column:
     """The number of the slot that holds the moment, slots of this width being counted from the epoch."""
-    micros = F.timestamp_diff("MICROSECOND", time_literal(EPOCH), moment)
-    step = F.lit(width // MICROSECOND)
-    return F.call_function("div", micros - F.pmod(micros, step), step)
+    return floor_div(epoch_micros(moment), width // MICROSECOND)
 
 
 def week_start(day: Column | str) -> Column:
@@ -59,9 +66,7 @@ def is_weekend(day: Column | str) -> Column:
 
 def iso_utc(moment: Column) -> Column:
     """ISO text with six fractional digits, like ``2024-01-05T07:08:09.120000Z``."""
-    text = F.replace(moment.cast("string"), F.lit(" "), F.lit("T"))
-    fraction = F.rpad(F.split_part(text, F.lit("."), F.lit(2)), 6, "0")
-    return F.concat(F.substring_index(text, ".", 1), F.lit("."), fraction, F.lit("Z"))
+    return F.overlay(F.lit("0000-00-00T00:00:00.000000Z"), F.replace(moment.cast("string"), F.lit(" "), F.lit("T")), 1)
 
 
 def range_label(first: Column, last: Column, separator: str = " to ") -> Column:

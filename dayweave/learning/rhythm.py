@@ -8,13 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayweave.functions.measures import RESTING_BPM
-from dayweave.functions.times import day_start, seconds_between
+from dayweave.functions.times import MICROS_PER_SECOND, epoch_micros
 from dayweave.models import heart
 from dayweave.sources.warehouse import Warehouse
 
 _MIN_HOURS_COVERED = 6
 _NO_SWING = 1e-6
 _RADIANS_PER_HOUR = math.tau / 24
+_MICROS_PER_HOUR = 3600 * MICROS_PER_SECOND
 
 
 def cosinor_fits(readings: DataFrame) -> DataFrame:
@@ -23,7 +24,7 @@ def cosinor_fits(readings: DataFrame) -> DataFrame:
     A shifted cosine is a linear mix of a cosine and a sine, so one aggregation of their covariances
     with the rate holds all that the fit needs.
     """
-    hour = seconds_between(day_start("event_ts"), F.col("event_ts")).cast("double") / 3600
+    hour = F.pmod(epoch_micros("event_ts"), F.lit(24 * _MICROS_PER_HOUR)) / _MICROS_PER_HOUR
     angle = F.col("hour") * _RADIANS_PER_HOUR
     waves = readings.withColumn("hour", hour).withColumns({"cos": F.cos(angle), "sin": F.sin(angle)})
     hour_bit = F.call_function("shiftleft", F.lit(1), F.col("hour").cast("int"))

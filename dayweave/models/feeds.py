@@ -1,4 +1,8 @@
-"""The four API feeds: who has each set up, what a good response is, and which records it holds."""
+"""The four API feeds: who has each set up, what a good response is, and which records it holds.
+
+A body is normally read in one go. One in which something has the wrong type is read element by element
+instead, so that a malformed record cannot take its neighbours with it.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dayweave.functions.json_text import json_kind, parse
+from dayweave.functions.json_text import json_kind, parse, parse_if_fitting
 from dayweave.sources import schemas
 
 LOADED = "loaded"
@@ -18,8 +22,7 @@ FETCH_FAILED = "skipped_api_error"
 
 PUSH_EVENT = "PushEvent"
 
-# Commits are read as text first, so that one malformed element cannot take its neighbours with it.
-_FETCHED_EVENT = "type string, created_at string, repo struct<name: string>, payload struct<commits: array<string>>"
+_FETCHED_EVENT = "type string, created_at string, repo struct<name: string>, payload struct<commits: array<{commit}>>"
 
 
 @dataclass(frozen=True)
@@ -29,8 +32,8 @@ class Feed:
     Attributes:
         body_kind: the kind of JSON value that a good body is.
         skip_status: over ``subjects``, why a subject is not fetched; null if it is.
-        documents: from a good body to the array of JSON texts in it.
-        to_records: from those texts to an array of raw-table records.
+        documents: from a good body to the array of JSON texts in it, for jobs that declare no schema.
+        to_records: from a good body to an array of raw-table records.
         window_days: how many days a response covers, if it covers a range of days.
     """
 
@@ -58,7 +61,7 @@ class Feed:
 
     def records(self) -> Column:
         """Over good responses: the records, which are null or empty if there are none."""
-        return self.to_records(self.documents(F.col("body")))
+        return self.to_records(F.col("body"))
 
 
 def commits_of_push(repo: Column, created_at: Column, commits: Column) -> Column:
@@ -88,21 +91,41 @@ def archived_commits(account_events: DataFrame) -> DataFrame:
     return push_events(account_events).select("subject_id", "event_id", F.inline(commits))
 
 
-def _each_as(schema: str) -> Callable[[Column], Column]:
-    return lambda documents: F.transform(documents, lambda document: parse(document, schema))
+def _each_as(documents: Column, schema: str) -> Column:
+    return F.transform(documents, lambda document: parse(document, schema))
 
 
-def _data_array(body: Column) -> Column:
+def _data_texts(body: Column) -> Column:
     return parse(body, "data array<string>")["data"]
 
 
-def _fetched_commits(documents: Column) -> Column:
-    def commits(push: Column) -> Column:
-        parsed = _each_as(schemas.PUSHED_COMMIT)(push["payload"]["commits"])
-        return commits_of_push(push["repo"], push["created_at"], parsed)
+def _data_records(schema: str) -> Callable[[Column], Column]:
+    return lambda body: F.coalesce(
+        parse_if_fitting(body, f"struct<data: array<struct<{schema}>>>")["data"], _each_as(_data_texts(body), schema)
+    )
+
+
+def _weather_records(body: Column) -> Column:
+    return F.array(parse(body, schemas.WEATHER_RECORD))
+
 
-    pushes = F.filter(_each_as(_FETCHED_EVENT)(documents), lambda event: event["type"] == PUSH_EVENT)
-    return F.flatten(F.array_compact(F.transform(pushes, commits)))
+def _event_texts(body: Column) -> Column:
+    return parse(body, "array<string>")
+
+
+def _commit_records(body: Column) -> Column:
+    def with_read_commits(event: Column) -> Column:
+        return event.withField("payload.commits", _each_as(event["payload"]["commits"], schemas.PUSHED_COMMIT))
+
+    def records(push: Column) -> Column:
+        return commits_of_push(push["repo"], push["created_at"], push["payload"]["commits"])
+
+    events = F.coalesce(
+        parse_if_fitting(body, f"array<struct<{_FETCHED_EVENT.format(commit=schemas.PUSHED_COMMIT)}>>"),
+        F.transform(_each_as(_event_texts(body), _FETCHED_EVENT.format(commit="string")), with_read_commits),
+    )
+    pushes = F.filter(events, lambda event: event["type"] == PUSH_EVENT)
+    return F.flatten(F.array_compact(F.transform(pushes, records)))
 
 
 def _unless(is_set_up: Column) -> Column:
@@ -123,11 +146,11 @@ def _weather_skip_status() -> Column:
     return F.when(is_off, SWITCHED_OFF).otherwise(_unless(F.isnotnull("lat") & F.isnotnull("lon")))
 
 
-SLEEP = Feed("sleep", "object", _ring_skip_status, _data_array, _each_as(schemas.SLEEP_RECORD), window_days=7)
+SLEEP = Feed("sleep", "object", _ring_skip_status, _data_texts, _data_records(schemas.SLEEP_RECORD), window_days=7)
 ACTIVITY = Feed(
-    "activity", "object", _ring_skip_status, _data_array, _each_as(schemas.ACTIVITY_RECORD), window_days=7
+    "activity", "object", _ring_skip_status, _data_texts, _data_records(schemas.ACTIVITY_RECORD), window_days=7
 )
-WEATHER = Feed("weather", "object", _weather_skip_status, F.array, _each_as(schemas.WEATHER_RECORD))
-COMMITS = Feed("commits", "array", _code_skip_status, lambda body: parse(body, "array<string>"), _fetched_commits)
+WEATHER = Feed("weather", "object", _weather_skip_status, F.array, _weather_records)
+COMMITS = Feed("commits", "array", _code_skip_status, _event_texts, _commit_records)
 
 FEEDS = (SLEEP, ACTIVITY, WEATHER, COMMITS)

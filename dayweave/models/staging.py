@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dayweave.functions.parsing import epoch_seconds, epoch_time, integer, number, strict_date, wall_time
+from dayweave.functions.parsing import epoch_date, epoch_seconds, epoch_time, integer, number, strict_date, wall_time
 from dayweave.sources.warehouse import Warehouse
 
 
@@ -81,7 +81,7 @@ MODELS = {
             "temp_f": f"({number('main.temp')} - 273.15D) * 9 / 5 + 32",
         },
         details={
-            "day": f"CAST({epoch_time('dt')} AS DATE)",
+            "day": epoch_date("dt"),
             "dt_text": "dt",
             "dt_seconds": epoch_seconds("dt"),
             **_copied("loaded_at"),

@@ -7,21 +7,21 @@ block. The ``order`` column must be unique within a key and never null.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dayweave.operators.rows import top_per_key, union_all
 from dayweave.operators.skew import with_blocks
 from dayweave.sources.scratch import materialize
 
-# Each pass of a sliding window combines this many windows of the pass before.
-_FAN_IN = 5
-
 
 def trailing_statistics(rows: DataFrame, keys: Sequence[str], order: str, value: str, size: int) -> DataFrame:
-    """Describe the whole-number ``value`` of each row and the ``size - 1`` rows of its key before it.
+    """Describe the 32-bit integer ``value`` of each row and the ``size - 1`` rows of its key before it.
 
     Adds ``window_rows`` and, skipping nulls, ``avg_<value>``, ``min_<value>`` and ``max_<value>``.
     """
@@ -41,47 +41,60 @@ def trailing_statistics(rows: DataFrame, keys: Sequence[str], order: str, value:
 
 
 def _slide(rows: DataFrame, partition: Sequence[str], order: str, value: str, size: int) -> DataFrame:
-    """Sliding statistics from running totals and lags.
+    """Sliding statistics over sorted Arrow batches, each continued from the last rows of the one before.
 
     Spark works out a sliding frame afresh for every row, at a cost of ``size`` steps. Here sums are
-    differences of running sums, and extremes are combined from those of a few shorter windows.
+    differences of running sums, and extremes come from windows that double in length.
     """
-    in_order = Window.partitionBy(*partition).orderBy(order)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    running = {"_rows": F.count("*"), "_count": F.count(value), "_sum": F.sum(value)}
-    state = rows.withColumns({name: total.over(so_far) for name, total in running.items()})
-    state = state.withColumns({"_min": F.col(value), "_max": F.col(value)})
-
-    covered = 1
-    while covered < size:
-        wider = min(covered * _FAN_IN, size)
-        lags = [*range(covered, wider - covered, covered), wider - covered]
-        state = state.withColumns(
-            {
-                name: extreme(name, *(F.lag(name, lag).over(in_order) for lag in lags))
-                for name, extreme in (("_min", F.least), ("_max", F.greatest))
-            }
-        )
-        covered = wider
-
-    def in_window(total: str) -> Column:
-        return F.col(total) - F.coalesce(F.lag(total, size).over(in_order), F.lit(0))
-
-    return state.select(
-        *rows.columns,
-        F.least("_rows", F.lit(size)).alias("window_rows"),
-        F.try_divide(in_window("_sum"), in_window("_count")).alias(f"avg_{value}"),
-        F.col("_min").alias(f"min_{value}"),
-        F.col("_max").alias(f"max_{value}"),
-    )
+
+    def describe(recent: pa.RecordBatch) -> list[pa.Array]:
+        place = np.arange(len(recent))
+        opens_key = np.zeros(len(recent), bool)
+        for name in partition:
+            opens_key[1:] |= np.diff(recent[name].dictionary_encode("encode").indices) != 0
+        key_start = np.maximum.accumulate(place * opens_key)
+        first = np.maximum(place - size + 1, key_start)
+
+        def in_window(terms: np.ndarray) -> np.ndarray:
+            running = np.concatenate([[0], terms.cumsum(dtype=np.int64)])
+            return running[1:] - running[first]
+
+        values = low = high = recent[value].cast(pa.float64()).to_numpy(zero_copy_only=False)
+        covered = 1
+        while covered < size:
+            step = min(covered, size - covered)
+            earlier = np.maximum(place - step, key_start)
+            low, high, covered = np.fmin(low, low[earlier]), np.fmax(high, high[earlier]), covered + step
+        count = in_window(~np.isnan(values))
+        mean = in_window(np.nan_to_num(values)) / np.maximum(count, 1)
+        extremes = [pa.array(extreme, mask=count == 0).cast(pa.int32()) for extreme in (low, high)]
+        return [pa.array(place - first + 1), pa.array(mean, mask=count == 0), *extremes]
+
+    def slide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        carried = []
+        for batch in batches:
+            recent = pa.concat_batches([*carried, batch])
+            yield pa.record_batch([*recent.columns, *describe(recent)], schema.names)[len(recent) - len(batch) :]
+            carried = [recent[-size:]]
+
+    added = StructType.fromDDL(f"window_rows bigint, avg_{value} double, min_{value} int, max_{value} int")
+    schema = StructType([*rows.schema, *added])
+    # Without a partition the rows are fewer than one hot key's.
+    spread = rows.repartition(*partition) if partition else rows.repartition(1)
+    return spread.sortWithinPartitions(*_quick_to_sort(partition), order).mapInArrow(slide, schema)
+
+
+def _quick_to_sort(keys: Sequence[str]) -> list[Column | str]:
+    """Spark sorts fastest by the first eight bytes of the first key, in which names often do not differ."""
+    return [F.xxhash64(*keys), *keys] if keys else []
 
 
 def preceding_max(rows: DataFrame, keys: Sequence[str], order: str, value: str, name: str) -> DataFrame:
     """Add ``name``: the highest ``value`` among the earlier rows of the same key, null for the first."""
 
     def highest_before(partition: Sequence[str], by: str) -> Column:
-        earlier = Window.partitionBy(*partition).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)
-        return F.max(value).over(earlier)
+        in_order = Window.partitionBy(*_quick_to_sort(partition)).orderBy(by)
+        return F.max(value).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
 
     blocked = with_blocks(rows, keys, order)
     if blocked is None:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import Literal
+from typing import Literal, NamedTuple
 
 from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import DataFrame, SparkSession
@@ -26,19 +26,27 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     rows. So there are hardly more than 10,000 hot keys, and the result is safe to broadcast. It decides
     only how the work is spread and never what comes out, so estimated sizes are enough.
     """
-    spark = rows.sparkSession
-    total = rows.count()
-    limit = _rows_per_piece(spark, total)
-    if total <= limit:
-        return None
-    share = min(1.0, _ROWS_COUNTED_PER_PIECE / limit)
-    sizes = rows.sample(share, seed=0).groupBy(*keys).agg(F.ceil(F.count("*") / (limit * share)).alias("_pieces"))
-    found = sizes.where(F.col("_pieces") > 1).collect()
-    return F.broadcast(small_frame(spark, found, sizes.schema)) if found else None
+    sample = _sample_for_sizes(rows)
+    return sample and sample.hot_keys(keys)
+
+
+class _Sample(NamedTuple):
+    rows: DataFrame
+    rows_per_piece: float
 
+    def hot_keys(self, keys: Sequence[str]) -> DataFrame | None:
+        sizes = self.rows.groupBy(*keys).agg(F.ceil(F.count("*") / self.rows_per_piece).alias("_pieces"))
+        found = sizes.where(F.col("_pieces") > 1).collect()
+        return F.broadcast(small_frame(sizes.sparkSession, found, sizes.schema)) if found else None
 
-def _rows_per_piece(spark: SparkSession, total: int) -> int:
-    return max(int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS))), total // _MAX_HOT_KEYS)
+
+def _sample_for_sizes(rows: DataFrame) -> _Sample | None:
+    """Enough of the rows to size their keys by; None if all of them together fit one piece."""
+    total = rows.count()
+    least = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+    limit = max(least, total // _MAX_HOT_KEYS)
+    share = min(1.0, _ROWS_COUNTED_PER_PIECE / limit)
+    return _Sample(rows.sample(share, seed=0), limit * share) if total > limit else None
 
 
 def left_join_salted(
@@ -83,12 +91,16 @@ def with_blocks(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame |
     The cuts are quantiles, so blocks are even however unevenly the values are spaced. All other keys
     stay whole, with a null block.
     """
-    hot = hot_keys(rows, keys)
+    sample = _sample_for_sizes(rows.select(*keys, order))
+    hot = sample and sample.hot_keys(keys)
     if hot is None:
         return None
     count = sum(row["_pieces"] for row in hot.collect())
-    marked = join_null_safe(rows, hot, keys, "left") if keys else rows.withColumn("_pieces", F.lit(count))
+
+    def marked(frame: DataFrame) -> DataFrame:
+        return join_null_safe(frame, hot, keys, "left") if keys else frame.withColumn("_pieces", F.lit(count))
+
     is_hot = F.col("_pieces").isNotNull()
     cutter = QuantileDiscretizer(numBuckets=count, relativeError=0.1 / count, inputCol=order, outputCol="block")
-    blocked = cutter.fit(marked.where(is_hot)).transform(marked)
+    blocked = cutter.fit(marked(sample.rows).where(is_hot)).transform(marked(rows))
     return blocked.withColumn("block", F.when(is_hot, F.col("block").cast("int"))).drop("_pieces")

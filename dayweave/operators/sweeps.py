@@ -14,6 +14,30 @@ from pyspark.sql import functions as F
 
 from dayweave.functions.times import time_slot
 from dayweave.operators.rows import union_all
+from dayweave.sources.scratch import materialize
+
+
+class RangeSums:
+    """:func:`sums_in_ranges` with a short cut for the usual case, that a range holds all of a key's points or none.
+
+    Attributes:
+        extents: per key that has points, the totals of all of them.
+    """
+
+    def __init__(self, points: DataFrame, keys: Sequence[str], sums: Sequence[str]) -> None:
+        self._points, self._keys, self._sums = points, list(keys), sums
+        ends = [F.min("position").alias("_first"), F.max("position").alias("_last")]
+        self.extents = materialize(points.groupBy(*keys).agg(*ends, *(F.sum(name).alias(name) for name in sums)))
+
+    def within(self, ranges: DataFrame) -> DataFrame:
+        """The distinct ranges that reach in among their key's points, with the sums of those they hold."""
+        overlaps = (F.col("start") <= F.col("_last")) & (F.col("end") > F.col("_first"))
+        holds_all = (F.col("start") <= F.col("_first")) & (F.col("end") > F.col("_last"))
+        met = materialize(ranges.join(self.extents, self._keys).where(overlaps))
+        cutting = met.where(~holds_all).select(ranges.columns)
+        cut_points = self._points.join(materialize(cutting.select(self._keys).distinct()), self._keys, "semi")
+        swept = sums_in_ranges(cut_points, cutting, self._keys, self._sums)
+        return swept.unionByName(met.where(holds_all).select(swept.columns))
 
 
 def sums_in_ranges(points: DataFrame, ranges: DataFrame, keys: Sequence[str], sums: Sequence[str]) -> DataFrame:

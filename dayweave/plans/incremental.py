@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,13 +18,15 @@ from dayweave import defaults
 from dayweave.functions.times import MICROSECOND, time_literal, week_start
 from dayweave.models import marts
 from dayweave.models.daily import SUBJECT_DAY
-from dayweave.models.staging import staged
-from dayweave.operators.rows import computed_once, join_null_safe, union_all
+from dayweave.models.staging import stage
+from dayweave.operators.rows import join_null_safe, union_all
 from dayweave.sources.scratch import materialize
 from dayweave.sources.table import PartitionValue, Table
 from dayweave.sources.warehouse import Warehouse
 
 _SOURCES = ("sleep", "weather", "commits")
+# The raw columns that begin with an ISO date. Those sort as text, which lets Parquet skip older history.
+_DATE_TEXTS = {"sleep": "day", "commits": "pushed_at"}
 
 
 @dataclass(frozen=True)
@@ -52,16 +54,17 @@ class IncrementalMart:
 
     def refresh(self, warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
         """Apply all later loads. Returns the recomputed rows, and their partitions as they were before."""
-        table, sources = self.table(warehouse), self._sources(warehouse)
-        touched = materialize(self._touched(sources, datetime.fromisoformat(table.progress["loaded_through"])))
+        table = self.table(warehouse)
+        loaded_through = datetime.fromisoformat(table.progress["loaded_through"])
+        touched = materialize(self._touched(self._sources(warehouse), loaded_through))
         newest_loads = dict(touched.groupBy(self.period).agg(F.max("loaded_at")).collect())
         periods = list(newest_loads)
 
         def in_scope(source: DataFrame) -> DataFrame:
-            in_periods = computed_once(source, self.period).where(self._is_one_of(periods))
-            return join_null_safe(in_periods, touched, self.keys, "semi")
+            return join_null_safe(source.where(self._is_one_of(periods)), touched, self.keys, "semi")
 
-        sleep, weather, commits = map(in_scope, sources)
+        first_day = min(filter(None, periods), default=date.max)
+        sleep, weather, commits = map(in_scope, self._sources(warehouse, needed_from=first_day))
         # The join with the weather reads it more than once, to look for overcrowded days.
         weather = materialize(weather.select(*SUBJECT_DAY, *marts.WEATHER_COLUMNS))
         before, recomputed = table.read(periods), materialize(self.compute(sleep, weather, commits))
@@ -70,8 +73,17 @@ class IncrementalMart:
             table.replace_partitions(rows, periods, loaded_through=max(newest_loads.values()).isoformat())
         return recomputed, before
 
-    def _sources(self, warehouse: Warehouse) -> list[DataFrame]:
-        return [staged(warehouse, feed).withColumn(self.period, self.period_of("day")) for feed in _SOURCES]
+    def _sources(self, warehouse: Warehouse, needed_from: date | None = None) -> list[DataFrame]:
+        """The staged feeds with their period. Rows dated before ``needed_from`` may be left out."""
+
+        def source(feed: str) -> DataFrame:
+            raw = warehouse.raw(feed)
+            if needed_from and feed in _DATE_TEXTS:
+                text = F.col(_DATE_TEXTS[feed])
+                raw = raw.where((text >= str(needed_from)) | text.isNull())
+            return stage(raw, feed).withColumn(self.period, self.period_of("day"))
+
+        return [source(feed) for feed in _SOURCES]
 
     def _touched(self, sources: list[DataFrame], loaded_through: datetime) -> DataFrame:
         """The keys that newer rows touch. Only sleep can touch the null period: the rest needs a date."""

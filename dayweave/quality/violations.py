@@ -13,7 +13,8 @@ from dayweave.functions.times import time_literal
 from dayweave.models import daily, marts
 from dayweave.models.daily import SUBJECT_DAY
 from dayweave.models.staging import staged
-from dayweave.operators.rows import computed_once, repeat_rows, union_all
+from dayweave.operators.rows import computed_once, join_null_safe, repeat_rows, union_all
+from dayweave.sources.scratch import materialize
 from dayweave.sources.warehouse import Warehouse
 
 # Per feed: the column that identifies a record to a reader, and the columns that must not be null.
@@ -28,8 +29,10 @@ _UNIQUE_KEYS = {"sleep": "id", "activity": "id", "weather": "dt_seconds", "commi
 
 def label_failures(rows: DataFrame, checks: dict[str, Column], label: str) -> DataFrame:
     """Each row once for every check whose condition holds, named in ``label``. One scan serves all."""
-    failed = F.array(*(F.when(fails, name) for name, fails in checks.items()))
-    return rows.withColumn(label, F.explode(failed)).where(F.isnotnull(label))
+    failed = [F.when(fails, name) for name, fails in checks.items()]
+    # Filtering first spares the rows that pass from having their other columns worked out.
+    failing = rows.where(F.coalesce(*failed).isNotNull())
+    return failing.withColumn(label, F.explode(F.array(*failed))).where(F.isnotnull(label))
 
 
 def repeated_keys(rows: DataFrame, column: str) -> DataFrame:
@@ -62,6 +65,15 @@ def calendar_breaks(days: DataFrame) -> DataFrame:
     return repeat_rows(days.withColumn("previous", previous).select(*SUBJECT_DAY, F.inline(breaks)), "times")
 
 
+def odd_sleep_scores(sleep: DataFrame, weather: DataFrame) -> DataFrame:
+    """The daily mart's rows with an impossible score, built for just the days that have such a session."""
+    suspects = materialize(sleep.where(~SCORE.contain("efficiency")).select(SUBJECT_DAY).distinct())
+    sessions = join_null_safe(sleep, suspects, SUBJECT_DAY, "semi")
+    observations = weather.join(suspects, SUBJECT_DAY, "semi").groupBy(SUBJECT_DAY).agg(F.count("*").alias("copies"))
+    days = out_of_range(daily.main_sleep(sessions), "sleep_score", SCORE).join(observations, SUBJECT_DAY, "left")
+    return repeat_rows(days.fillna(1, "copies"), "copies")
+
+
 def null_key_violations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List the staged rows whose key, date or time is missing or unreadable, once per missing column."""
     warehouse = Warehouse(spark, data_dir, out_dir)
@@ -94,12 +106,10 @@ def range_violations(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """List sessions under an hour or over a day, and activity and daily sleep scores outside 0 to 100."""
     warehouse = Warehouse(spark, data_dir, out_dir)
     sleep = staged(warehouse, "sleep")
-    # Only the few offending days are joined with the weather that repeats them in the mart.
-    odd_days = out_of_range(daily.main_sleep(sleep), "sleep_score", SCORE)
     violations = {
         "sleep_duration": out_of_range(sleep, "total_sleep_duration", NIGHT_SECONDS),
         "activity_score": out_of_range(staged(warehouse, "activity"), "activity_score", SCORE),
-        "sleep_score": marts.with_weather(odd_days, staged(warehouse, "weather")),
+        "sleep_score": odd_sleep_scores(sleep, staged(warehouse, "weather")),
     }
     labelled = union_all(rows.withColumn("test", F.lit(test)) for test, rows in violations.items())
     return labelled.select("test", "subject_id", "id", "day", "value")

@@ -89,10 +89,13 @@ class Table:
 
     def replace(self, rows: DataFrame, **progress: Any) -> Table:
         """Make ``rows`` the whole table."""
-        return self._commit(self._current(), [], rows, progress)
+        return self._commit(self._current(), [], self.gathered(rows), progress)
 
     def append(self, rows: DataFrame, **progress: Any) -> Table:
-        """Add ``rows``, creating the table if it is absent."""
+        """Add ``rows``, creating the table if it is absent.
+
+        Nothing is shuffled, because new rows usually lie in few partitions. Pass :meth:`gathered` rows if not.
+        """
         self._compact()
         version = self._current()
         return self._commit(version, version.folders, rows, progress)
@@ -102,7 +105,11 @@ class Table:
         version = self._current()
         dropped = set(self._folders_of(version, partitions))
         kept = [folder for folder in version.folders if folder not in dropped]
-        return self._commit(version, kept, rows, progress)
+        return self._commit(version, kept, self.gathered(rows), progress)
+
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition together into few files, yet split one that is too large for a task."""
+        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
 
     def partitions_of(self, rows: DataFrame) -> list[PartitionValue]:
         """The partitions that ``rows`` fall in. The calendar or a bucket count bounds the list."""
@@ -139,9 +146,7 @@ class Table:
         if self.partition_by is None:
             self.file_format.writer(rows).save(target)
             return [folder]
-        # Rebalancing gathers each partition into few files, yet splits one that is too large for a task.
-        balanced = rows.hint("rebalance", self.partition_by)
-        self.file_format.writer(balanced).partitionBy(self.partition_by).save(target)
+        self.file_format.writer(rows).partitionBy(self.partition_by).save(target)
         names = SharedPath(self.spark, target).child_names()
         return [f"{folder}/{name}" for name in names if name.startswith(f"{self.partition_by}=")]
 

@@ -29,18 +29,25 @@ _SHORT_RUN_REACH = (MIN_READINGS - 1) * LONGEST_GAP
 
 def elevated_episodes(readings: DataFrame) -> DataFrame:
     """The runs of at least five readings above 120 that no lower reading or gap over two minutes breaks."""
-    return _join_across_slices(_runs_within_slices(readings)).where(F.col("readings") >= MIN_READINGS)
+    runs = _runs_within_slices(_in_elevated_slices(readings))
+    return _join_across_slices(runs).where(F.col("readings") >= MIN_READINGS)
+
+
+def _in_elevated_slices(readings: DataFrame) -> DataFrame:
+    """Add ``slice``, and leave out the slices without a high reading: most of them, and none holds a run."""
+    sliced = readings.withColumn("slice", time_slot("event_ts", _SLICE))
+    elevated = materialize(sliced.where(F.col("bpm") > ELEVATED_ABOVE).select("device_id", "slice").distinct())
+    return sliced.join(elevated, elevated.columns, "semi")
 
 
 def _runs_within_slices(readings: DataFrame) -> DataFrame:
     """The elevated runs of each slice, marked where they hold the slice's first or last reading."""
-    instants = readings.groupBy("device_id", "event_ts").agg(F.max("bpm").alias("bpm"))
+    instants = readings.groupBy("device_id", "slice", "event_ts").agg(F.max("bpm").alias("bpm"))
     in_slice = Window.partitionBy("device_id", "slice").orderBy("event_ts")
     previous_time = F.lag("event_ts").over(in_slice)
     breaks_run = (F.col("bpm") <= ELEVATED_ABOVE) | (F.col("event_ts") > previous_time + LONGEST_GAP)
     return (
-        instants.withColumn("slice", time_slot("event_ts", _SLICE))
-        .withColumns(
+        instants.withColumns(
             {
                 "breaks_run": breaks_run,
                 "opens_slice": previous_time.isNull(),

@@ -33,16 +33,25 @@ _PUSH_COLUMNS = ["event_id", "subject_id", "device_id", "time", "day"]
 
 def alert_baselines(sleep: DataFrame, subjects: DataFrame) -> DataFrame:
     """Per device, wearer and day: the mean resting rate of those of the 7 days before that have one."""
-    following = F.explode(F.sequence(F.date_add("day", 1), F.date_add("day", _BASELINE_DAYS)))
-    counted = daily.resting_rates(sleep).withColumn("day", following)
-    baselines = counted.groupBy(SUBJECT_DAY).agg(F.avg("resting_rate").alias("baseline_rate"))
-    return baselines.join(heart.wearers(subjects), "subject_id")
+    # A subject has one rate per day by now, so gathering them first spares a shuffle of seven times as many.
+    rates = daily.resting_rates(sleep).repartition("subject_id").join(heart.wearers(subjects), "subject_id")
+    counted = rates.withColumn("age", F.explode(F.lit(list(range(1, _BASELINE_DAYS + 1)))))
+    following = counted.groupBy("subject_id", "device_id", F.date_add("day", "age").alias("day"))
+    return following.agg(F.avg("resting_rate").alias("baseline_rate"))
 
 
 def rate_alerts(events: DataFrame, baselines: DataFrame) -> DataFrame:
-    """One row for each reading and wearer where the rate is above twice the wearer's baseline."""
-    paired = heart.readings(events).join(baselines, DEVICE_DAY)
-    alerts = paired.where(F.col("bpm") > _ALERT_FACTOR * F.col("baseline_rate"))
+    """One row for each reading and wearer where the rate is above twice the wearer's baseline.
+
+    A reading meets its device's wearers only if it alerts the most sensitive one, so a device that very many
+    subjects list costs little while it reports ordinary rates.
+    """
+    lowest = baselines.groupBy(DEVICE_DAY).agg(F.min("baseline_rate").alias("baseline_rate"))
+    lowest_of_all = baselines.agg(F.zeroifnull(F.min("baseline_rate"))).first()[0]
+    is_alert = F.col("bpm") > _ALERT_FACTOR * F.col("baseline_rate")
+    raised = heart.readings(events).where(F.col("bpm") > int(_ALERT_FACTOR * lowest_of_all))
+    alerting = raised.join(lowest, DEVICE_DAY).where(is_alert).drop("baseline_rate")
+    alerts = alerting.join(baselines, DEVICE_DAY).where(is_alert)
     return alerts.select("id", "subject_id", "event_ts", "bpm", "baseline_rate")
 
 

@@ -73,7 +73,7 @@ def stream_dedup_events(
         if table.exists():
             unseen = materialize(unseen)
             unseen = join_null_safe(unseen, table.read(table.partitions_of(unseen)), _EVENT_IDENTITY, "anti")
-        table.append(unseen, batch=batch_id)
+        table.append(table.gathered(unseen), batch=batch_id)
 
     events = heart.timed_events(warehouse.input_stream("heart_events", pace.batch_limit))
     return maintain(table, events.select(_EVENT_IDENTITY), append_unseen, pace).select(_EVENT_IDENTITY)

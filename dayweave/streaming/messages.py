@@ -14,13 +14,6 @@ from dayweave.sources.schemas import HEART_MESSAGE
 MESSAGE_KEY = ["topic_partition", "msg_offset"]
 EVENT_FIELDS = ["event_ts", "event_type", "bpm", "device_id"]
 
-# A complete event as publishers write it: these fields in this order, with no escapes and a whole rate.
-_PLAIN_TEXT = r'"[^"\\\x00-\x1f]*+"'
-_USUAL_LAYOUT = (
-    rf'\A\{{"timestamp": ?{_PLAIN_TEXT}, ?"event_type": ?{_PLAIN_TEXT}, ?'
-    rf'"bpm": ?(?:0|[1-9]\d*+), ?"device_id": ?{_PLAIN_TEXT}\}}\z'
-)
-
 
 def decode(messages: DataFrame) -> DataFrame:
     """Add the event fields, and ``accepted``: whether the message is a JSON object with readable ones.
@@ -28,8 +21,9 @@ def decode(messages: DataFrame) -> DataFrame:
     A missing field is null, but a time or rate that is there and unreadable rejects the whole message.
     No content can raise an error.
     """
-    parsed = computed_once(messages.withColumn("text", _text()), fields=_fields(F.col("text"))).drop("text")
-    typed = computed_once(parsed, event_ts=F.expr(utc_time("fields.timestamp")), bpm=F.expr(integer("fields.bpm")))
+    parsed = with_fields(messages, _text())
+    readable = {"event_ts": F.expr(utc_time("fields.timestamp")), "bpm": F.expr(integer("fields.bpm"))}
+    typed = computed_once(parsed, "fields", **readable)
     return typed.withColumns(
         {
             "event_type": F.col("fields.event_type"),
@@ -53,7 +47,7 @@ def rejections(decoded: DataFrame) -> DataFrame:
     """The other messages, with their original bytes and the first ``reason`` that applies."""
     reason = (
         F.when(F.isnull("msg_value"), "null_value")
-        .when(_text().isNull(), "bad_utf8")
+        .when(~F.is_valid_utf8(_text()), "bad_utf8")
         .when(F.isnull("fields"), F.when(json_kind(_text()).isNull(), "bad_json").otherwise("not_object"))
         .when(_has_bad_time(), "bad_timestamp")
         .otherwise("bad_bpm")
@@ -69,27 +63,48 @@ def encode(events: DataFrame) -> DataFrame:
     return events.select(F.to_json(message, {"ignoreNullFields": "false"}).alias("value"))
 
 
-def _fields(text: Column) -> Column:
-    """The declared fields as text; null unless the message is one strictly valid JSON object.
+def with_fields(messages: DataFrame, text: Column) -> DataFrame:
+    """Add ``fields``: the declared fields as text, or null unless ``text`` is one valid JSON object in UTF-8.
 
-    Nearly all messages have the usual layout, and cutting those at their quotes costs a fifth of
-    validating and parsing them.
+    Nearly all messages have the publishers' layout, and cutting those at their quotes costs far less than
+    validating and parsing them. The cut counts only if its fields, written out again, are the very message.
     """
-
-    def before_quote(number: int) -> Column:
-        return F.substring_index(F.substring_index(text, '"', number), '"', -1)
-
+    pieces = F.col("_pieces")
     cut = F.struct(
-        before_quote(4).alias("timestamp"),
-        before_quote(8).alias("event_type"),
-        F.btrim(before_quote(11), F.lit(":, ")).alias("bpm"),
-        before_quote(14).alias("device_id"),
+        F.get(pieces, 3).alias("timestamp"),
+        F.get(pieces, 7).alias("event_type"),
+        F.trim(F.replace(F.replace(F.get(pieces, 10), F.lit(":")), F.lit(","))).alias("bpm"),
+        F.get(pieces, 13).alias("device_id"),
+    )
+    guess = F.col("_guess")
+    parsed = F.when(F.is_valid_utf8(text) & (json_kind(text) == "object"), parse(text, HEART_MESSAGE))
+    return (
+        messages.withColumn("_pieces", F.split(text, '"'))
+        .withColumn("_guess", cut)
+        .withColumn("fields", F.when(_spells_out(text, guess), guess).otherwise(parsed))
+        .drop("_pieces", "_guess")
     )
-    return F.when(text.rlike(_USUAL_LAYOUT), cut).when(json_kind(text) == "object", parse(text, HEART_MESSAGE))
+
+
+def _spells_out(text: Column, fields: Column) -> Column:
+    """Whether the text is just these fields in their usual order, with a whole rate and nothing to escape."""
+
+    def written(space: str) -> Column:
+        return F.concat(
+            *(F.lit(f'{{"timestamp":{space}"'), fields["timestamp"]),
+            *(F.lit(f'",{space}"event_type":{space}"'), fields["event_type"]),
+            *(F.lit(f'",{space}"bpm":{space}'), fields["bpm"]),
+            *(F.lit(f',{space}"device_id":{space}"'), fields["device_id"], F.lit('"}')),
+        )
+
+    # URL encoding changes every character but ASCII letters, digits and a few harmless signs.
+    words = F.concat(F.replace(fields["timestamp"], F.lit(":")), fields["event_type"], fields["device_id"])
+    is_whole = fields["bpm"].try_cast("int").cast("string") == fields["bpm"]
+    return text.isin(written(" "), written("")) & (F.url_encode(words) == words) & is_whole
 
 
 def _text() -> Column:
-    return F.try_validate_utf8(F.col("msg_value").cast("string"))
+    return F.col("msg_value").cast("string")
 
 
 def _has_bad_time() -> Column:

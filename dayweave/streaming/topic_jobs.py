@@ -7,14 +7,13 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from dayweave.functions.json_text import parse
 from dayweave.functions.times import utc_now
 from dayweave.operators.ordered import numbered
 from dayweave.sources.frames import empty_frame
 from dayweave.sources.scratch import materialize
 from dayweave.sources.topic import FolderTopic, Topic, input_topic
 from dayweave.sources.warehouse import CONSUMED_EVENTS, Warehouse
-from dayweave.streaming.messages import EVENT_FIELDS, MESSAGE_KEY, decode, encode, log_entries, rejections
+from dayweave.streaming.messages import EVENT_FIELDS, MESSAGE_KEY, decode, encode, log_entries, rejections, with_fields
 from dayweave.streaming.runner import CATCH_UP, Pace, append_to_log, maintain, run
 
 log = logging.getLogger(__name__)
@@ -121,6 +120,5 @@ def stream_publish_events(
     sink = topic or FolderTopic(warehouse.path("stream.published_messages"))
     folder = sink.path if isinstance(sink, FolderTopic) else warehouse.path(f"stream.published_to.{sink.name}")
     run(sink.publisher(encode(warehouse.input_stream("heart_events", pace.batch_limit))), folder, pace)
-    fields = parse(F.col("value"), "`timestamp` string, event_type string, bpm int, device_id string")
-    messages = sink.published(spark).select(F.col("value").alias("message"), fields.alias("fields"))
-    return messages.select("message", "fields.*").withColumnRenamed("timestamp", "timestamp_text")
+    messages = with_fields(sink.published(spark), F.col("value")).select(F.col("value").alias("message"), "fields.*")
+    return messages.withColumnRenamed("timestamp", "timestamp_text").withColumn("bpm", F.col("bpm").try_cast("int"))

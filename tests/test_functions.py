@@ -3,6 +3,7 @@
 import json
 import math
 import random
+import re
 from datetime import date, timedelta
 
 import numpy as np
@@ -47,6 +48,7 @@ READINGS = {
         "-62135596800": at("0001-01-01"),
         **dict.fromkeys([None, "253402300799.5", "-62135596801", "1e300", "soon"]),
     },
+    parsing.epoch_date: {"86399": date(1970, 1, 1), "86399.5": date(1970, 1, 2), "-1": date(1969, 12, 31), "x": None},
     parsing.wall_time: {
         "2024-01-06T23:30:00-05:00": at("2024-01-06 23:30"),
         "2024-01-06 23:30:00.1234567": at("2024-01-06 23:30:00.123456"),
@@ -80,20 +82,60 @@ def test_text_is_read_as_documented(spark, reader, ansi):
         assert dict(zip(cases, evaluate(spark, cases, F.expr(reader("value"))))) == cases
 
 
-@pytest.mark.parametrize("text", ["bad", "", "2024-03", "2023-02-29", "2024-1-5", "2024-01-05T10:00:00", " 2024-1-05"])
+@pytest.mark.parametrize(
+    "text",
+    ["bad", "", "2024-03", "2023-02-29", "2024-1-5", "2024-01-05T10:00:00", " 2024-1-05", "2024-01-5 ", "0000-01-05"],
+)
 def test_a_malformed_day_is_an_error(spark, text):
     with pytest.raises(PySparkException, match="Malformed day"):
         evaluate(spark, [text], F.expr(parsing.strict_date("value")))
 
 
+def mistyped(*texts: str) -> list[str]:
+    """Each text with up to three characters added, replaced or removed: corrupted on purpose for the test."""
+    rng, variants = random.Random(9), set(texts)
+    while len(variants) < 20_000:
+        text = rng.choice(texts)
+        for _ in range(rng.randint(1, 3)):
+            cut = rng.randrange(len(text) + 1)
+            text = text[:cut] + rng.choice(["", "", *"0119-+:. \tTZdefpxé"]) + text[cut + rng.randint(0, 1) :]
+        variants.add(text)
+    return sorted(variants)
+
+
+def test_numbers_are_accepted_exactly_when_they_are_decimal(spark):
+    texts = mistyped("7", "27000", "61.5", "-1e3", "0x1p3")
+    decimal = re.compile(r" *[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)? *")
+    numbers = [float(text) if decimal.fullmatch(text) and math.isfinite(float(text)) else None for text in texts]
+    assert evaluate(spark, texts, F.expr(parsing.number("value"))) == numbers
+    rounded = [number and math.copysign(math.floor(abs(number) + 0.5), number) for number in numbers]
+    integers = [whole if whole is not None and -(2**31) <= whole < 2**31 else None for whole in rounded]
+    assert evaluate(spark, texts, F.expr(parsing.integer("value"))) == integers
+
+
+def test_times_are_accepted_exactly_when_they_are_iso(spark):
+    iso = re.compile(r"(\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?)(Z|[-+]([01]\d|2[0-3])(:?[0-5]\d)?)?")
+
+    def read(text):
+        try:
+            return (match := iso.fullmatch(text)) and at(match[1])
+        except ValueError:
+            return None
+
+    texts = mistyped("2024-01-06T10:20:30Z", "2024-11-16 01:02:03.5Z", "2024-01-06T10:20:30+01:00")
+    assert evaluate(spark, texts, F.expr(parsing.wall_time("value"))) == [read(text) for text in texts]
+
+
 def damaged_documents() -> list[str]:
     """Valid JSON with random characters added or removed: corrupted on purpose for the test."""
     rng = random.Random(3)
     usual = '{"timestamp": "t", "event_type": "é", "bpm": 70, "device_id": "d"}'
+    plain = usual.replace("é", "e")
     nested = '{"device_id": "x\\n", "b": 1.5, "c": [true, {"device_id": null}]}'
-    valid = [usual, usual, nested, '{"device_id":"1","device_id":"2"}', "[1, {}]", '"text"', "-0.5", "{}"]
+    valid = [usual, plain, plain.replace(" ", ""), nested]
+    valid += ['{"device_id":"1","device_id":"2"}', "[1, {}]", '"text"', "-0.5", "{}"]
     texts = [*valid, "", " \n{}\t", "null", "{'a': 1}", '{"a": NaN}', "{},{}", "{}]", '{"a":"b\n}', "\ufeff{}"]
-    for _ in range(3000):
+    for _ in range(5000):
         text = rng.choice(valid)
         for _ in range(rng.randint(1, 2)):
             cut = rng.randrange(len(text) + 1)

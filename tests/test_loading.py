@@ -27,7 +27,7 @@ def local(path: str) -> Path:
 
 
 def broken(feed):
-    return replace(feed, documents=lambda body: F.array(F.raise_error("the feed broke").cast("string")))
+    return replace(feed, to_records=lambda body: feed.to_records(F.raise_error("the feed broke").cast("string")))
 
 
 def test_a_load_lands_its_records_reports_them_and_replaces_the_last_landing(inputs):

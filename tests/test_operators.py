@@ -13,7 +13,7 @@ from dayweave.operators.ordered import numbered, preceding_max, trailing_statist
 from dayweave.operators.ranks import mean_rank, percentile, with_positions
 from dayweave.operators.rows import repeat_rows
 from dayweave.operators.skew import HOT_KEY_ROWS_SETTING, hot_keys, left_join_salted, with_blocks
-from dayweave.operators.sweeps import aggregates_around, sums_in_ranges
+from dayweave.operators.sweeps import RangeSums, aggregates_around, sums_in_ranges
 from dayweave.sources.frames import small_frame
 from tests.support import assert_rows, at, settings
 
@@ -125,6 +125,15 @@ def test_sums_in_overlapping_and_empty_ranges(spark):
     assert_rows(found, expected)
 
 
+def test_range_sums_whether_a_range_holds_all_some_or_none_of_its_points(spark):
+    points = [(key, place, place + 1) for key, places in {"a": [3, 3, 5, 9], "b": [4]}.items() for place in places]
+    ranges = [(key, start, end) for key in "abc" for start in range(11) for end in range(start, 12)]
+    expected = [(k, a, b, sum(n for key, place, n in points if key == k and a <= place < b)) for k, a, b in ranges]
+    sums = RangeSums(small_frame(spark, points, "key string, position bigint, n int"), ["key"], ["n"])
+    found = sums.within(small_frame(spark, ranges, "key string, start bigint, end bigint"))
+    assert_rows(found.where("n > 0"), [row for row in expected if row[3]])
+
+
 def test_aggregates_around_include_both_ends(spark):
     rng, radius = random.Random(6), timedelta(minutes=15)
 
