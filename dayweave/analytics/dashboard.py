@@ -74,9 +74,9 @@ def page_from_mart(warehouse: Warehouse, mart: str, roles: Roles) -> DataFrame |
 
 
 def as_series(rows: DataFrame, time: str) -> DataFrame:
-    """Sort by subject and time, nulls last. The other columns break ties, so a huge day can be split."""
+    """Sort by subject and time, nulls last. Ties are broken so that even a huge run of copies can be split."""
     others = [name for name in rows.columns if name not in ("subject_id", time)]
-    return rows.orderBy("subject_id", F.asc_nulls_last(time), *others)
+    return rows.orderBy("subject_id", F.asc_nulls_last(time), *others, F.spark_partition_id())
 
 
 def weekly_sleep_means(sleep: DataFrame) -> DataFrame:

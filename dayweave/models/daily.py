@@ -6,6 +6,8 @@ however many raw rows it had, which is what makes later windows over a subject s
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,6 +54,12 @@ def steps(activity: DataFrame) -> DataFrame:
     return per_day(activity, steps=F.max(DAILY_STEPS.keep("exact_steps")))
 
 
+def current_activity(activity: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """The ``measures`` of each day's last loaded record. Within a load the highest, in that order, win."""
+    order = [F.desc_nulls_last(name) for name in ("loaded_at", *measures)]
+    return first_per_key(activity, SUBJECT_DAY, order).select(*SUBJECT_DAY, *measures)
+
+
 def commit_counts(commits: DataFrame) -> DataFrame:
     """``commit_count``: the commit rows of each day that has any, repeats included."""
     return per_day(commits, commit_count=F.count("*"))

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dayweave.functions.measures import hours
 from dayweave.functions.times import week_start
 from dayweave.models import daily
 from dayweave.models.daily import SUBJECT_DAY
-from dayweave.operators.rows import first_per_key
 from dayweave.operators.skew import left_join_salted
 
 # What the marts take from a staged observation.
@@ -61,13 +61,26 @@ def weekly_summary(wellness: DataFrame) -> DataFrame:
     )
 
 
+def weekly_activity(activity: DataFrame) -> DataFrame:
+    """The current record of each known day, summarised per subject and Monday-start week."""
+    measures = ["steps", "activity_score", "active_calories", "equivalent_walking_distance", "sedentary_time"]
+    days = daily.current_activity(activity, measures).where(F.isnotnull("day"))
+    return days.groupBy("subject_id", week_start("day").alias("week_start")).agg(
+        F.count("*").alias("days_tracked"),
+        F.avg("activity_score").alias("avg_activity_score"),
+        F.sum("steps").alias("total_steps"),
+        F.sum("active_calories").alias("total_active_calories"),
+        (F.sum("equivalent_walking_distance") / 1000).alias("total_distance_km"),
+        hours(F.avg("sedentary_time")).alias("avg_sedentary_hours"),
+    )
+
+
 def daily_overview(sleep: DataFrame, activity: DataFrame, weather: DataFrame, commits: DataFrame) -> DataFrame:
     """All four sources with exactly one row for each day that has sleep or activity.
 
     Each source is reduced to that grain first, so the joins reuse its shuffle and repeat no row.
     """
-    newest_first = [F.desc("loaded_at"), F.desc_nulls_last("steps"), F.desc_nulls_last("activity_score")]
-    movement = first_per_key(activity, SUBJECT_DAY, newest_first).select(*SUBJECT_DAY, "steps", "activity_score")
+    movement = daily.current_activity(activity, ["steps", "activity_score"])
     conditions = daily.latest_observations(weather).select(
         *SUBJECT_DAY, "temp_f", F.col("weather_main").alias("weather_condition")
     )

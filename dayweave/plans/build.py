@@ -15,6 +15,7 @@ from dayweave.sources.warehouse import Warehouse
 HEALTH_WEATHER = "intermediate.daily_health_weather"
 DAILY_MART = "marts.daily_wellness"
 WEEKLY_MART = "marts.weekly_summary"
+ACTIVITY_MART = "marts.weekly_activity"
 
 
 def build_health_weather(warehouse: Warehouse) -> DataFrame:
@@ -60,3 +61,9 @@ def daily_wellness_with_activity(spark: SparkSession, data_dir: str, out_dir: st
     warehouse = Warehouse(spark, data_dir, out_dir)
     rows = marts.daily_overview(**{feed: staged(warehouse, feed) for feed in MODELS})
     return warehouse.store("marts.daily_overview", rows, partition_by="day")
+
+
+def weekly_activity_mart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build the weekly table of steps, calories, distance and sitting, counting a restated day only once."""
+    warehouse = Warehouse(spark, data_dir, out_dir)
+    return _store_and_publish(warehouse, ACTIVITY_MART, marts.weekly_activity(staged(warehouse, "activity")))

@@ -47,12 +47,11 @@ def inferred_records(feed: Feed, responses: DataFrame) -> DataFrame:
     """
     document = F.explode(feed.documents(F.col("body"))).alias("document")
     documents = feed.good_responses(responses).select("subject_id", "response_id", document)
-    # Valid JSON has line breaks only between tokens, so blanking them makes each record one line.
-    one_line = F.trim(F.translate("document", "\t\r\n", "   "))
-    template = '{"subject_id":%d,"response_id":%d,"record":%s}'
-    lines = documents.where(one_line.startswith("{")).select(
-        F.format_string(template, "subject_id", "response_id", one_line)
-    )
+    # Valid JSON has line breaks only between tokens, so dropping them makes each record one line.
+    one_line = F.replace(F.replace("document", F.lit("\n")), F.lit("\r"))
+    opening = F.concat(F.lit('{"subject_id":'), "subject_id", F.lit(',"response_id":'), "response_id")
+    objects = documents.where(F.col("document").rlike(r"\A\s*\{"))
+    lines = objects.select(F.concat(opening, F.lit(',"record":'), one_line, F.lit("}")))
     path = scratch_path(responses.sparkSession)
     lines.write.text(path)
     return responses.sparkSession.read.json(path, mode="DROPMALFORMED")

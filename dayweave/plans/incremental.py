@@ -3,6 +3,9 @@
 A new raw row, however late it came, touches one period of one subject. A refresh recomputes just those
 pairs and rewrites just their periods' partitions. The last load time processed is saved in the same
 step as the rows, so a stopped refresh has no effect and can simply be repeated.
+
+This suits raw tables that only gain rows. A load that replaces a subject's snapshot also takes rows away,
+which only a full build takes into account.
 """
 
 from __future__ import annotations

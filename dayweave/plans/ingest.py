@@ -83,7 +83,7 @@ def load_snapshot(warehouse: Warehouse, feed: Feed, run_date: date = defaults.RU
 
     report = {**landed.get, "landing_path": landing.location}
     replaced = outcomes.where(F.col("status").isin(LOADED, SWITCHED_OFF))
-    kept = warehouse.raw(feed.name).join(replaced, "subject_id", "anti")
+    kept = warehouse.raw_or_empty(feed.name).join(replaced, "subject_id", "anti")
     warehouse.table(f"raw.{feed.name}").replace(kept.unionByName(landing.read()), last_load=report)
     log.info("Loaded %s: %s", feed.name, report)
     return Load(outcomes, **report)

@@ -202,3 +202,14 @@ def subject_suite_status(spark: SparkSession, data_dir: str, out_dir: str | None
     verdicts = union_all(evaluate_suite(staged(warehouse, suite.feed), suite, ["subject_id"]) for suite in suites)
     expected = warehouse.input("subjects").select("subject_id", F.explode(F.lit(list(SUITE_NAMES))).alias("suite"))
     return expected.join(verdicts, ["subject_id", "suite"], "left").fillna("SKIP", "status").fillna(0)
+
+
+def load_suite_status(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the three suites on each load date's own rows, to find the night on which a feed broke."""
+    warehouse = Warehouse(spark, data_dir, out_dir)
+
+    def by_load(suite: Suite) -> DataFrame:
+        rows = staged(warehouse, suite.feed).withColumn("load_date", F.to_date("loaded_at"))
+        return evaluate_suite(rows, suite, ["load_date"])
+
+    return union_all(by_load(load_suite(name)) for name in SUITE_NAMES)

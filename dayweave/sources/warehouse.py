@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dayweave.sources.files import SharedPath
 from dayweave.sources.formats import PARQUET, FileFormat
+from dayweave.sources.frames import empty_frame
 from dayweave.sources.schemas import INPUT_TABLES
 from dayweave.sources.scratch import scratch_path
 from dayweave.sources.table import Table
@@ -81,6 +82,12 @@ class Warehouse:
     def raw(self, feed: str) -> DataFrame:
         return self.spark.read.schema(INPUT_TABLES[f"raw_{feed}"]).parquet(self.raw_location(feed))
 
+    def raw_or_empty(self, feed: str) -> DataFrame:
+        """What a load starts from: the raw table, or no rows before the very first load."""
+        if self.has(f"raw.{feed}") or self.input_path(f"raw_{feed}").exists():
+            return self.raw(feed)
+        return empty_frame(self.spark, INPUT_TABLES[f"raw_{feed}"])
+
     def has_heart_log(self) -> bool:
         return self.input_path("heart_events").exists() or self.has(CONSUMED_EVENTS)
 

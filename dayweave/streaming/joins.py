@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from dayweave.functions.parsing import wall_time
 from dayweave.models import daily, feeds, heart
-from dayweave.models.daily import SUBJECT_DAY
 from dayweave.models.heart import DEVICE_DAY
 from dayweave.models.staging import staged
 from dayweave.operators.rows import union_all
@@ -43,15 +42,13 @@ def alert_baselines(sleep: DataFrame, subjects: DataFrame) -> DataFrame:
 def rate_alerts(events: DataFrame, baselines: DataFrame) -> DataFrame:
     """One row for each reading and wearer where the rate is above twice the wearer's baseline.
 
-    A reading meets its device's wearers only if it alerts the most sensitive one, so a device that very many
-    subjects list costs little while it reports ordinary rates.
+    Few readings exceed even their device's lowest threshold, and only those meet its wearers and their days.
     """
-    lowest = baselines.groupBy(DEVICE_DAY).agg(F.min("baseline_rate").alias("baseline_rate"))
-    lowest_of_all = baselines.agg(F.zeroifnull(F.min("baseline_rate"))).first()[0]
-    is_alert = F.col("bpm") > _ALERT_FACTOR * F.col("baseline_rate")
-    raised = heart.readings(events).where(F.col("bpm") > int(_ALERT_FACTOR * lowest_of_all))
-    alerting = raised.join(lowest, DEVICE_DAY).where(is_alert).drop("baseline_rate")
-    alerts = alerting.join(baselines, DEVICE_DAY).where(is_alert)
+    threshold = _ALERT_FACTOR * F.col("baseline_rate")
+    devices = materialize(baselines.groupBy("device_id").agg(F.min(threshold).cast("int").alias("lowest")))
+    raised = heart.readings(events).where(F.col("bpm") > devices.agg(F.zeroifnull(F.min("lowest"))).first()[0])
+    candidates = raised.join(devices, "device_id").where(F.col("bpm") > F.col("lowest"))
+    alerts = candidates.join(baselines, DEVICE_DAY).where(F.col("bpm") > threshold)
     return alerts.select("id", "subject_id", "event_ts", "bpm", "baseline_rate")
 
 

@@ -25,6 +25,9 @@ log = logging.getLogger(__name__)
 RUNS = "stream.sensor_runs"
 POLL_INTERVAL = timedelta(seconds=30)
 
+# Picking out the summarised events first pays off if they are less than this share of all.
+_BUSY_BELOW_SHARE = 0.6
+
 _RUN_SCHEMA = """
     poll_at timestamp_ntz, first_id bigint, last_id bigint, new_count bigint, run_key string,
     event_count bigint, avg_bpm double, max_bpm int, min_bpm int
@@ -76,8 +79,9 @@ def _summarised_events(unseen: DataFrame, polls: DataFrame) -> DataFrame:
     that is a tiny part, so the rest is left out before anything is shuffled. An event whose id the cursor
     had already passed can belong to an earlier summary, and always stays.
     """
-    events, busy_polls = polls.agg(F.zeroifnull(F.sum("events")), F.count("*")).first()
-    if events <= 2 * RECENT_EVENTS * busy_polls:
+    needed_share = F.try_divide(F.sum(F.least("events", F.lit(RECENT_EVENTS))), F.sum("events"))
+    is_busy = polls.agg(needed_share < _BUSY_BELOW_SHARE).first()[0]
+    if not is_busy:
         return unseen.select("id", "bpm")
     overtaken = polls.where(F.col("lowest_id") < F.col("cursor")).select("poll", "cursor")
     straggler = F.when(F.col("id") < F.col("cursor"), F.col("id"))

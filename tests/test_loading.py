@@ -1,6 +1,7 @@
 """Landing, raw snapshots, the audit and the nightly run."""
 
 import json
+import shutil
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from dayweave.failures import DATA_ERRORS
 from dayweave.models import feeds
-from dayweave.plans import extracts, ingest, nightly
+from dayweave.plans import build, extracts, imports, ingest, nightly
 from dayweave.quality import data_tests, suites
 from tests.support import assert_matches_sql, assert_rows, at
 
@@ -104,6 +105,41 @@ def test_the_nightly_run_stores_everything_and_can_be_repeated(odd_inputs):
     assert odd_inputs.stored(suites.RESULTS).count() == 3
 
 
+def test_the_first_night_needs_no_earlier_history(inputs):
+    for feed in feeds.FEEDS:
+        shutil.rmtree(inputs.folder(f"raw_{feed.name}"))
+    inputs.add("subjects", SET_UP)
+    inputs.add("api_responses", response(1, "sleep", {"data": [{"day": "2024-03-06", "efficiency": 90}]}))
+    assert_rows(inputs.run(nightly.nightly_refresh), [(1, date(2024, 3, 4), 90.0, None, 0, None, 1)])
+
+
+def save_file(inputs, feed, subject, text):
+    folder = inputs.data_dir / "saved" / feed / f"subject_id={subject}"
+    folder.mkdir(parents=True)
+    (folder / "records.json").write_text(text)
+
+
+def test_saved_files_replace_their_subjects_rows_and_feed_the_marts(inputs):
+    inputs.add("raw_sleep", *({"subject_id": subject, "day": "2024-01-01"} for subject in (1, 2, 3)))
+    session = {"id": "a", "day": "2024-01-06", "efficiency": 90, "total_sleep_duration": 28800, "extra": [1]}
+    save_file(inputs, "sleep", 1, json.dumps([session, session], indent=2))
+    save_file(inputs, "sleep", 2, "[]")
+    save_file(inputs, "commits", 1, json.dumps([{"sha": "c", "timestamp": "2024-01-06T10:00:00Z"}]))
+
+    assert_rows(inputs.run(imports.import_json_files), [("sleep", 2, 2), ("commits", 1, 1)])
+
+    days = inputs.run(build.daily_wellness_mart).select("subject_id", "day", "sleep_hours", "commit_count")
+    assert_rows(days, [(1, date(2024, 1, 6), 8.0, 1), (3, date(2024, 1, 1), None, 0)])
+
+
+def test_a_broken_saved_file_fails_the_import_and_changes_nothing(inputs):
+    # Cut off on purpose for the test.
+    save_file(inputs, "sleep", 1, '[{"id": "a"}, {"id"')
+    with pytest.raises(DATA_ERRORS):
+        inputs.run(imports.import_json_files)
+    assert not inputs.warehouse.has("raw.sleep")
+
+
 def test_a_broken_feed_keeps_its_table_and_does_not_stop_the_night(odd_inputs, monkeypatch):
     monkeypatch.setattr(ingest, "FEEDS", [broken(feed) if feed is feeds.ACTIVITY else feed for feed in feeds.FEEDS])
 

@@ -100,6 +100,15 @@ def test_the_log_lies_where_it_is_told_and_stamps_its_rows(spark, odd_inputs, tm
     assert all(timedelta(0) <= row.ingested_at - started < timedelta(minutes=5) for row in entries)
 
 
+def test_the_log_of_a_topic_with_one_partition_feeds_the_live_summary(spark, inputs, tmp_path):
+    live = tmp_path / "live"
+    for offset, rate in enumerate([60, 71]):
+        inputs.add("topic_messages", {"msg_offset": offset, "msg_value": json.dumps({"bpm": rate}).encode()})
+        inputs.run(topic_jobs.stream_consume_to_log, log_dir=str(live / "heart_events.parquet"))
+        summary = recent.stream_recent_summary(spark, str(live), str(inputs.out_dir)).first()
+    assert (summary.event_count, summary.avg_bpm) == (2, 65.5)
+
+
 def test_published_messages_decode_to_the_events(odd_inputs):
     published = odd_inputs.run(topic_jobs.stream_publish_events)
     decoded = messages.decode(published.select(F.col("message").cast("binary").alias("msg_value"))).where("accepted")
