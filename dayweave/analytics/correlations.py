@@ -14,6 +14,7 @@ from dayweave.models import daily
 from dayweave.models.daily import SUBJECT_DAY
 from dayweave.models.staging import staged
 from dayweave.operators.ranks import mean_rank, with_positions
+from dayweave.sources.frames import small_frame
 from dayweave.sources.scratch import materialize
 from dayweave.sources.warehouse import Warehouse
 
@@ -44,22 +45,20 @@ def correlation_matrix(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
         lookup = own.select(F.col("value").alias(name), F.struct(*measures).alias(f"{name}_ranks"))
         ranked = ranked.join(lookup, name, "left")
 
-    names = list(combinations(sorted(measures), 2))
+    pairs = [(number, a, b) for number, (a, b) in enumerate(combinations(sorted(measures), 2))]
 
-    def pair(number: int, a: str, b: str) -> Column:
-        sides = {"a": a, "b": b, "rank_a": f"{a}_ranks.{b}", "rank_b": f"{b}_ranks.{a}"}
-        return F.struct(F.lit(number).alias("pair"), *(F.col(column).alias(side) for side, column in sides.items()))
+    def sides(number: int, a: str, b: str) -> Column:
+        columns = {"a": a, "b": b, "rank_a": f"{a}_ranks.{b}", "rank_b": f"{b}_ranks.{a}"}
+        return F.struct(F.lit(number).alias("pair"), *(F.col(column).alias(side) for side, column in columns.items()))
 
-    pairs = ranked.select(F.inline(F.array(*(pair(number, a, b) for number, (a, b) in enumerate(names)))))
-    labels = F.lit([list(both) for both in names])[F.col("pair")]
-    coefficients = pairs.groupBy("pair").agg(
-        labels[0].alias("metric_a"),
-        labels[1].alias("metric_b"),
+    stacked = ranked.select(F.inline(F.array(*(sides(*pair) for pair in pairs))))
+    coefficients = stacked.groupBy("pair").agg(
         F.count_if(F.isnotnull("a") & F.isnotnull("b")).alias("days"),
         pearson(F.col("a"), F.col("b")).alias("pearson"),
         pearson(F.col("rank_a"), F.col("rank_b")).alias("spearman"),
     )
-    return coefficients.drop("pair")
+    names = small_frame(rows.sparkSession, pairs, "pair int, metric_a string, metric_b string")
+    return names.join(coefficients, "pair", "left").drop("pair").fillna(0, "days")
 
 
 def _ranks_by_partner(rows: DataFrame, measures: Sequence[str]) -> DataFrame:

@@ -44,15 +44,14 @@ def daily_rates_with_sleep(events: DataFrame, subjects: DataFrame, sleep: DataFr
     rates = [F.avg("bpm").alias("avg_bpm"), F.min("bpm").alias("min_bpm"), F.max("bpm").alias("max_bpm")]
     device_days = heart.readings(events).groupBy(DEVICE_DAY).agg(F.count("*").alias("readings"), *rates)
     slept = daily.per_day(sleep, sleep_hours=hours(F.max("total_sleep_duration")))
-    slept_after = slept.select(
-        "subject_id", F.date_sub("day", 1).alias("day"), F.col("sleep_hours").alias("next_sleep_hours")
-    )
+    # Both joins take ``slept`` as it is, so Spark scans and shuffles the sleep table only once.
     return (
         heart.wearers(subjects)
         .join(device_days, "device_id")
-        .drop("device_id")
+        .withColumn("next_day", F.date_add("day", 1))
+        .join(slept.toDF("subject_id", "next_day", "next_sleep_hours"), ["subject_id", "next_day"], "left")
         .join(slept, SUBJECT_DAY, "left")
-        .join(slept_after, SUBJECT_DAY, "left")
+        .select(*SUBJECT_DAY, "readings", "avg_bpm", "min_bpm", "max_bpm", "sleep_hours", "next_sleep_hours")
     )
 
 

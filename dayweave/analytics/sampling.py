@@ -26,7 +26,8 @@ def stratified_sample(points: DataFrame, stratum: str, size: int, seed: int = 0)
     sizes = points.groupBy(stratum).agg(F.count("*").alias("stratum_size"))
 
     def wait(copy: Column) -> Column:
-        uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), copy, *points.columns), 11) + 1) / 2.0**53
+        bits = F.xxhash64(F.lit(seed), copy.cast("bigint"), *points.columns)
+        uniform = (F.shiftrightunsigned(bits, 11) + 1) / 2.0**53
         return -F.log(uniform) / (F.col("_copies") - copy + 1)
 
     arrival = F.aggregate(F.sequence(F.lit(1), "_copy"), F.lit(0.0), lambda so_far, copy: so_far + wait(copy))

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from dayweave.functions.parsing import epoch_date, epoch_seconds, epoch_time, integer, number, strict_date, wall_time
-from dayweave.sources.warehouse import Warehouse
+from dayweave.sources.warehouse import CATALOG_LOCK, Warehouse
 
 
 @dataclass(frozen=True)
@@ -116,21 +116,26 @@ def publish_staging_view(warehouse: Warehouse, feed: str) -> str:
     return name
 
 
+def _published(warehouse: Warehouse, feed: str) -> DataFrame:
+    with CATALOG_LOCK:
+        return warehouse.spark.table(publish_staging_view(warehouse, feed))
+
+
 def stage_sleep(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish ``staging.sleep``: sleep sessions with a date and numeric measures, durations in seconds."""
-    return spark.table(publish_staging_view(Warehouse(spark, data_dir, out_dir), "sleep"))
+    return _published(Warehouse(spark, data_dir, out_dir), "sleep")
 
 
 def stage_activity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish ``staging.activity``: daily activity records with a date and whole-number measures."""
-    return spark.table(publish_staging_view(Warehouse(spark, data_dir, out_dir), "activity"))
+    return _published(Warehouse(spark, data_dir, out_dir), "activity")
 
 
 def stage_weather(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish ``staging.weather``: flat observations with their leading condition and Fahrenheit."""
-    return spark.table(publish_staging_view(Warehouse(spark, data_dir, out_dir), "weather"))
+    return _published(Warehouse(spark, data_dir, out_dir), "weather")
 
 
 def stage_commits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish ``staging.commits``: commits with the time of their push as written, zone ignored."""
-    return spark.table(publish_staging_view(Warehouse(spark, data_dir, out_dir), "commits"))
+    return _published(Warehouse(spark, data_dir, out_dir), "commits")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from dayweave.quality.data_tests import DATA_TESTS, run_data_tests
 from dayweave.quality.suites import run_suites
 from dayweave.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def nightly_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, run_time: datetime = defaults.RUN_TIME
@@ -31,6 +34,11 @@ def nightly_refresh(
     if warehouse.has("raw.activity"):
         publish_staging_view(warehouse, "activity")
     weekly = build_weekly_mart(warehouse)
-    checks = [lambda: run_data_tests(warehouse, DATA_TESTS, run_time), lambda: run_suites(warehouse)]
-    side_by_side(spark, lambda check: check(), checks)
+    checks = [
+        lambda: run_data_tests(warehouse, DATA_TESTS, run_time).where("NOT passed"),
+        lambda: run_suites(warehouse).where("status = 'FAIL'"),
+    ]
+    failed_tests, failed_suites = side_by_side(spark, lambda failing: failing().count(), checks)
+    if failed_tests or failed_suites:
+        log.warning("%s data tests and %s suites failed; see the quality layer", failed_tests, failed_suites)
     return weekly

@@ -115,7 +115,7 @@ def orphan_references(spark: SparkSession, data_dir: str, out_dir: str | None =
     orphans = {
         f"raw_{feed}": unregistered_keys(warehouse.raw(feed), subjects, "subject_id", "loaded_at") for feed in MODELS
     }
-    orphans["heart_events"] = unregistered_keys(warehouse.input("heart_events"), subjects, "device_id", "ingested_at")
+    orphans["heart_events"] = unregistered_keys(warehouse.heart_log(), subjects, "device_id", "ingested_at")
     return union_all(rows.select(F.lit(name).alias("table_name"), "*") for name, rows in orphans.items())
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from dayweave.functions.times import as_utc
+from dayweave.functions.times import as_utc, utc_now
 from dayweave.sources.schemas import INPUT_TABLES
 from dayweave.sources.warehouse import Warehouse, stream_parquet
 
@@ -34,14 +34,12 @@ class KafkaTopic:
         """The messages that the topic holds now."""
         return from_kafka_records(spark.read.format("kafka").options(**self._subscription).load())
 
-    def publisher(self, values: DataFrame) -> DataStreamWriter:
-        """Send each ``value`` at least once. A batch ends only when all replicas have its messages."""
+    def publisher(self, messages: DataFrame) -> DataStreamWriter:
+        """Send each ``msg_value`` at least once. A batch ends only when all replicas have its messages."""
         options = {"kafka.bootstrap.servers": self.broker, "kafka.acks": "all", "kafka.retries": "3"}
+        values = messages.select(F.col("msg_value").alias("value"))
         return values.writeStream.format("kafka").options(topic=self.name, **options)
 
-    def published(self, spark: SparkSession) -> DataFrame:
-        return self.retained(spark).select(F.col("msg_value").cast("string").alias("value"))
-
     @property
     def _subscription(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.broker, "subscribe": self.name, "startingOffsets": "earliest"}
@@ -49,7 +47,7 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A folder. Consumers read Parquet files of messages from it; a publisher writes lines of text."""
+    """A folder of Parquet files of messages."""
 
     path: str
 
@@ -60,12 +58,12 @@ class FolderTopic:
     def retained(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(INPUT_TABLES["topic_messages"]).parquet(self.path)
 
-    def publisher(self, values: DataFrame) -> DataStreamWriter:
-        """Write each ``value`` exactly once."""
-        return values.writeStream.format("text").option("path", self.path)
-
-    def published(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema("value string").text(self.path)
+    def publisher(self, messages: DataFrame) -> DataStreamWriter:
+        """Write each message exactly once, into a single partition and at the ``msg_offset`` that it brings."""
+        placed = messages.select(
+            F.lit(0).cast("bigint").alias("topic_partition"), "msg_offset", utc_now().alias("broker_ts"), "msg_value"
+        )
+        return placed.writeStream.format("parquet").option("path", self.path)
 
 
 Topic = KafkaTopic | FolderTopic

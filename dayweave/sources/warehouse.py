@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from threading import Lock
+from threading import Lock, RLock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +15,9 @@ from dayweave.sources.table import Table
 
 CONSUMED_EVENTS = "raw.heart_events"
 
+# Spark replaces a view in two steps, so jobs that run side by side in one application take turns.
+CATALOG_LOCK = RLock()
+
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int | None) -> DataFrame:
     """Follow a folder of Parquet files, or a single file, as a stream."""
@@ -102,5 +105,6 @@ class Warehouse:
     def create_view(self, name: str, query: str) -> None:
         """Put the view ``layer.name`` into the session's catalog, with one namespace per layer."""
         layer = name.partition(".")[0]
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {layer} LOCATION :folder", {"folder": self.path(layer)})
-        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+        with CATALOG_LOCK:
+            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {layer} LOCATION :folder", {"folder": self.path(layer)})
+            self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")

@@ -21,7 +21,7 @@ def decode(messages: DataFrame) -> DataFrame:
     A missing field is null, but a time or rate that is there and unreadable rejects the whole message.
     No content can raise an error.
     """
-    parsed = with_fields(messages, _text())
+    parsed = with_fields(messages)
     readable = {"event_ts": F.expr(utc_time("fields.timestamp")), "bpm": F.expr(integer("fields.bpm"))}
     typed = computed_once(parsed, "fields", **readable)
     return typed.withColumns(
@@ -58,25 +58,28 @@ def rejections(decoded: DataFrame) -> DataFrame:
 
 
 def encode(events: DataFrame) -> DataFrame:
-    """Each event as the ``value`` of a message. All four fields are always there, null or not."""
+    """Each event as a ``msg_value`` in which all four fields are there, null or not.
+
+    The event's id is no part of it. It serves as ``msg_offset`` where no broker numbers the messages.
+    """
     message = F.struct(iso_utc(F.col("event_ts")).alias("timestamp"), "event_type", "bpm", "device_id")
-    return events.select(F.to_json(message, {"ignoreNullFields": "false"}).alias("value"))
+    text = F.to_json(message, {"ignoreNullFields": "false"})
+    return events.select(F.col("id").alias("msg_offset"), text.cast("binary").alias("msg_value"))
 
 
-def with_fields(messages: DataFrame, text: Column) -> DataFrame:
-    """Add ``fields``: the declared fields as text, or null unless ``text`` is one valid JSON object in UTF-8.
+def with_fields(messages: DataFrame) -> DataFrame:
+    """Add ``fields``: the declared fields as text, or null unless the value is one valid JSON object in UTF-8.
 
     Nearly all messages have the publishers' layout, and cutting those at their quotes costs far less than
     validating and parsing them. The cut counts only if its fields, written out again, are the very message.
     """
-    pieces = F.col("_pieces")
+    text, pieces, guess = _text(), F.col("_pieces"), F.col("_guess")
     cut = F.struct(
         F.get(pieces, 3).alias("timestamp"),
         F.get(pieces, 7).alias("event_type"),
         F.trim(F.replace(F.replace(F.get(pieces, 10), F.lit(":")), F.lit(","))).alias("bpm"),
         F.get(pieces, 13).alias("device_id"),
     )
-    guess = F.col("_guess")
     parsed = F.when(F.is_valid_utf8(text) & (json_kind(text) == "object"), parse(text, HEART_MESSAGE))
     return (
         messages.withColumn("_pieces", F.split(text, '"'))

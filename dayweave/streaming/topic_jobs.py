@@ -120,5 +120,10 @@ def stream_publish_events(
     sink = topic or FolderTopic(warehouse.path("stream.published_messages"))
     folder = sink.path if isinstance(sink, FolderTopic) else warehouse.path(f"stream.published_to.{sink.name}")
     run(sink.publisher(encode(warehouse.input_stream("heart_events", pace.batch_limit))), folder, pace)
-    messages = with_fields(sink.published(spark), F.col("value")).select(F.col("value").alias("message"), "fields.*")
-    return messages.withColumnRenamed("timestamp", "timestamp_text").withColumn("bpm", F.col("bpm").try_cast("int"))
+    return with_fields(sink.retained(spark)).select(
+        F.col("msg_value").cast("string").alias("message"),
+        F.col("fields.timestamp").alias("timestamp_text"),
+        "fields.event_type",
+        F.col("fields.bpm").try_cast("int").alias("bpm"),
+        "fields.device_id",
+    )

@@ -90,10 +90,14 @@ def sql_rows(data_dir: Path, name: str) -> list[tuple]:
 
 
 def assert_matches_sql(result: DataFrame, data_dir: Path, name: str) -> None:
+    assert_rows_match_sql(result.columns, result.collect(), data_dir, name)
+
+
+def assert_rows_match_sql(columns: list[str], rows: Iterable[Sequence], data_dir: Path, name: str) -> None:
     with database(data_dir) as connection:
         expected = connection.sql(plain_sql.statement(name))
-        assert result.columns == expected.columns
-        assert_rows(result, expected.fetchall())
+        assert columns == expected.columns
+        assert_rows(rows, expected.fetchall())
 
 
 def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence], tolerance: float = 1e-9) -> None:

@@ -1,10 +1,16 @@
 """Every job that has a plain SQL statement returns exactly what the statement does."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
+from typing import NamedTuple
+
 import pytest
+from pyspark.sql import Row
 
 from dayweave.jobs import all_jobs
 from dayweave.plain_sql import has_statement
-from tests.support import assert_matches_sql, sql_rows
+from tests.support import Inputs, assert_matches_sql, assert_rows_match_sql
 
 STATED_JOBS = [name for name in all_jobs() if has_statement(name)]
 ROWS_WITHOUT_DATA = {"robust_sleep_fit": 2, "commit_rate_model": 3, "stream_live_progress": 1, "suite_rule_results": 19}
@@ -18,25 +24,76 @@ JOBS_THAT_SPLIT_HOT_KEYS = [
 ]
 
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_the_sample_tables(spark, data_root, name):
-    data_dir = data_root / "sf0.01"
-    assert_matches_sql(all_jobs()[name](spark, str(data_dir)), data_dir, name)
+class Outcome(NamedTuple):
+    columns: list[str]
+    rows: list[Row]
+    data_dir: Path
 
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_odd_rows(odd_inputs, name):
-    assert_matches_sql(odd_inputs.run(all_jobs()[name]), odd_inputs.data_dir, name)
-    assert sql_rows(odd_inputs.data_dir, name), "two empty results prove nothing"
+class JobsSideBySide:
+    """Starts the selected jobs of a test class together, since a job on small tables leaves most cores idle."""
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def outcomes(cls, request, spark, tmp_path_factory, data_dir) -> Iterator[dict[str, Future[Outcome]]]:
+        def run(name: str, out_dir: Path) -> Outcome:
+            result = all_jobs()[name](spark, str(data_dir), str(out_dir) if cls.keeps_tables else None)
+            return Outcome(result.columns, result.collect(), data_dir)
+
+        names = [item.callspec.params["name"] for item in request.session.items if item.cls is cls]
+        with ThreadPoolExecutor(6) as pool:
+            yield {name: pool.submit(run, name, tmp_path_factory.mktemp("out")) for name in names}
+            pool.shutdown(cancel_futures=True)
+
+    @pytest.fixture
+    def outcome(self, outcomes, name) -> Outcome:
+        return outcomes[name].result()
+
+
+class TestOnTheSampleTables(JobsSideBySide):
+    keeps_tables = False
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def data_dir(cls, data_root):
+        return data_root / "sf0.01"
+
+    @pytest.mark.parametrize("name", STATED_JOBS)
+    def test_result(self, outcome, name):
+        assert_rows_match_sql(*outcome, name)
+
+
+class TestOnOddRows(JobsSideBySide):
+    keeps_tables = True
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def data_dir(cls, spark, tmp_path_factory, odd_rows):
+        inputs = Inputs(spark, tmp_path_factory.mktemp("odd"))
+        for table, rows in odd_rows.items():
+            inputs.add(table, *rows)
+        return inputs.data_dir
+
+    @pytest.mark.parametrize("name", STATED_JOBS)
+    def test_result(self, outcome, name):
+        assert_rows_match_sql(*outcome, name)
+        assert outcome.rows, "two empty results prove nothing"
+
+
+class TestOnEmptyTables(JobsSideBySide):
+    keeps_tables = True
 
+    @pytest.fixture(scope="class")
+    @classmethod
+    def data_dir(cls, spark, tmp_path_factory):
+        return Inputs(spark, tmp_path_factory.mktemp("empty")).data_dir
 
-@pytest.mark.parametrize("name", all_jobs())
-def test_on_empty_tables(inputs, name):
-    result = inputs.run(all_jobs()[name])
-    if has_statement(name):
-        assert_matches_sql(result, inputs.data_dir, name)
-    else:
-        assert result.count() == ROWS_WITHOUT_DATA.get(name, 0)
+    @pytest.mark.parametrize("name", all_jobs())
+    def test_result(self, outcome, name):
+        if has_statement(name):
+            assert_rows_match_sql(*outcome, name)
+        else:
+            assert len(outcome.rows) == ROWS_WITHOUT_DATA.get(name, 0)
 
 
 @pytest.mark.usefixtures("small_hot_keys")

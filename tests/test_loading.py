@@ -97,12 +97,14 @@ def test_running_a_date_again_replaces_only_its_audit_rows(inputs):
     assert [json.loads(file.read_text())["dt"] for file in local(landing_path).glob("*/*.json")] == ["3"]
 
 
-def test_the_nightly_run_stores_everything_and_can_be_repeated(odd_inputs):
+def test_the_nightly_run_stores_everything_and_can_be_repeated(odd_inputs, caplog):
     odd_inputs.run(nightly.nightly_refresh)
     assert_matches_sql(odd_inputs.run(nightly.nightly_refresh), odd_inputs.data_dir, "nightly_refresh")
     assert odd_inputs.stored(ingest.AUDIT).count() == 6 * 4
     assert odd_inputs.stored(data_tests.RESULTS).where("error IS NULL").count() == 22
     assert odd_inputs.stored(suites.RESULTS).count() == 3
+    failed = odd_inputs.stored(data_tests.RESULTS).where("NOT passed").count()
+    assert f"{failed} data tests and 3 suites failed" in caplog.text
 
 
 def test_the_first_night_needs_no_earlier_history(inputs):

@@ -117,6 +117,13 @@ def test_published_messages_decode_to_the_events(odd_inputs):
     assert all(len(json.loads(row.message)) == 4 for row in published.collect())
 
 
+def test_a_published_folder_can_be_replayed_to_the_consumer(odd_inputs, tmp_path):
+    topic = FolderTopic(str(tmp_path / "replay"))
+    odd_inputs.run(topic_jobs.stream_publish_events, topic=topic)
+    replayed = odd_inputs.run(topic_jobs.stream_consume_to_log, topic=topic).drop("topic_partition")
+    assert_rows(replayed, odd_inputs.warehouse.input("heart_events").drop("ingested_at").collect())
+
+
 def test_kafka_records_become_messages(spark):
     records = spark.sql("SELECT 3 AS partition, 7L AS offset, timestamp_seconds(60) AS timestamp, X'7B7D' AS value")
     assert_rows(from_kafka_records(records), [(3, 7, at("1970-01-01 00:01"), b"{}")])
