@@ -6,10 +6,14 @@ every table readable.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dayweave.models import marts
 from dayweave.models.staging import MODELS, publish_staging_view, staged
+from dayweave.parallel import together
 from dayweave.sources.warehouse import Warehouse
 
 HEALTH_WEATHER = "intermediate.daily_health_weather"
@@ -19,24 +23,28 @@ ACTIVITY_MART = "marts.weekly_activity"
 
 
 def build_health_weather(warehouse: Warehouse) -> DataFrame:
-    for feed in ("sleep", "weather"):
-        publish_staging_view(warehouse, feed)
-    rows = marts.sleep_with_weather(staged(warehouse, "sleep"), staged(warehouse, "weather"))
-    return _store_and_publish(warehouse, HEALTH_WEATHER, rows)
+    def rows() -> DataFrame:
+        return marts.sleep_with_weather(staged(warehouse, "sleep"), staged(warehouse, "weather"))
+
+    return _build(warehouse, HEALTH_WEATHER, rows, staged_feeds=["sleep", "weather"])
 
 
 def build_daily_mart(warehouse: Warehouse) -> DataFrame:
-    publish_staging_view(warehouse, "commits")
-    rows = marts.daily_wellness(build_health_weather(warehouse), staged(warehouse, "commits"))
-    return _store_and_publish(warehouse, DAILY_MART, rows)
+    def rows() -> DataFrame:
+        return marts.daily_wellness(build_health_weather(warehouse), staged(warehouse, "commits"))
+
+    return _build(warehouse, DAILY_MART, rows, staged_feeds=["commits"])
 
 
 def build_weekly_mart(warehouse: Warehouse) -> DataFrame:
-    return _store_and_publish(warehouse, WEEKLY_MART, marts.weekly_summary(build_daily_mart(warehouse)))
+    return _build(warehouse, WEEKLY_MART, lambda: marts.weekly_summary(build_daily_mart(warehouse)), staged_feeds=[])
 
 
-def _store_and_publish(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
-    table = warehouse.table(name).replace(rows)
+def _build(warehouse: Warehouse, name: str, rows: Callable[[], DataFrame], staged_feeds: Sequence[str]) -> DataFrame:
+    """Store a table and publish it as a view. The staging views that it rests on are published meanwhile."""
+    table = warehouse.table(name)
+    views = [partial(publish_staging_view, warehouse, feed) for feed in staged_feeds]
+    together(warehouse.spark, lambda: table.replace(rows()), *views)
     warehouse.create_view(name, f"SELECT * FROM parquet.`{table.location}`")
     return table.read()
 
@@ -66,4 +74,5 @@ def daily_wellness_with_activity(spark: SparkSession, data_dir: str, out_dir: st
 def weekly_activity_mart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the weekly table of steps, calories, distance and sitting, counting a restated day only once."""
     warehouse = Warehouse(spark, data_dir, out_dir)
-    return _store_and_publish(warehouse, ACTIVITY_MART, marts.weekly_activity(staged(warehouse, "activity")))
+    rows = partial(marts.weekly_activity, staged(warehouse, "activity"))
+    return _build(warehouse, ACTIVITY_MART, rows, staged_feeds=["activity"])

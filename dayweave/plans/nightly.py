@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import logging
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dayweave import defaults
 from dayweave.models.staging import publish_staging_view
-from dayweave.parallel import side_by_side
-from dayweave.plans.build import build_weekly_mart
+from dayweave.parallel import together
+from dayweave.plans.build import WEEKLY_MART, build_weekly_mart
 from dayweave.plans.ingest import load_snapshot, run_loaders
 from dayweave.quality.data_tests import DATA_TESTS, run_data_tests
 from dayweave.quality.suites import run_suites
@@ -33,12 +34,12 @@ def nightly_refresh(
     # The build publishes the views that the marts read; activity is checked but feeds no mart.
     if warehouse.has("raw.activity"):
         publish_staging_view(warehouse, "activity")
-    weekly = build_weekly_mart(warehouse)
-    checks = [
-        lambda: run_data_tests(warehouse, DATA_TESTS, run_time).where("NOT passed"),
-        lambda: run_suites(warehouse).where("status = 'FAIL'"),
-    ]
-    failed_tests, failed_suites = side_by_side(spark, lambda failing: failing().count(), checks)
+    build = partial(build_weekly_mart, warehouse)
+    failed_tests, failed_suites = together(
+        spark,
+        lambda: run_data_tests(warehouse, DATA_TESTS, run_time, build).where("NOT passed").count(),
+        lambda: run_suites(warehouse).where("status = 'FAIL'").count(),
+    )
     if failed_tests or failed_suites:
         log.warning("%s data tests and %s suites failed; see the quality layer", failed_tests, failed_suites)
-    return weekly
+    return warehouse.table(WEEKLY_MART).read()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -16,7 +16,7 @@ from dayweave.functions.measures import NIGHT_SECONDS, SCORE, Bounds
 from dayweave.models import daily
 from dayweave.models.staging import MODELS, staged
 from dayweave.operators.rows import union_all
-from dayweave.parallel import side_by_side
+from dayweave.parallel import side_by_side, together
 from dayweave.plans import build
 from dayweave.quality.violations import calendar_breaks, is_after, label_failures, repeated_keys
 from dayweave.sources.table import Table
@@ -121,9 +121,12 @@ def failures_table(warehouse: Warehouse, model: str) -> Table:
     return warehouse.table(f"quality.failures.{model}", "test_name")
 
 
-def run_data_tests(warehouse: Warehouse, tests: Sequence[DataTest], run_time: datetime) -> DataFrame:
+def run_data_tests(
+    warehouse: Warehouse, tests: Sequence[DataTest], run_time: datetime, build_models: Callable[[], object]
+) -> DataFrame:
     """Run tests on the current models, store their failing rows, and store and return a row per test.
 
+    The staging views are tested while ``build_models`` runs, and the stored models once it has finished.
     A model that cannot be read fails its own tests, with the ``error`` and no count; the others go on.
     """
 
@@ -140,8 +143,17 @@ def run_data_tests(warehouse: Warehouse, tests: Sequence[DataTest], run_time: da
             unknown = warehouse.spark.range(1).select(*(F.lit(None).cast("bigint").alias(name) for name in names))
             return _results(unknown, own, describe(failure))
 
-    models = dict.fromkeys(test.model for test in tests)
-    return warehouse.store(RESULTS, union_all(side_by_side(warehouse.spark, run_model, models)))
+    spark, models = warehouse.spark, dict.fromkeys(test.model for test in tests)
+
+    def test_views() -> list[DataFrame]:
+        return side_by_side(spark, run_model, [model for model in models if model not in _STORED_MODELS])
+
+    def test_tables() -> list[DataFrame]:
+        build_models()
+        return side_by_side(spark, run_model, [model for model in models if model in _STORED_MODELS])
+
+    of_views, of_tables = together(spark, test_views, test_tables)
+    return warehouse.store(RESULTS, union_all(of_views + of_tables))
 
 
 def _read_model(warehouse: Warehouse, model: str) -> DataFrame:
@@ -181,9 +193,12 @@ def model_test_run(
     warehouse = Warehouse(spark, data_dir, out_dir)
     tests = select_tests(model, kind)
     needed = {_STORED_MODELS[test.model] for test in tests if test.model in _STORED_MODELS}
-    if not all(warehouse.has(name) for name in needed):
+
+    def build_missing() -> None:
         try:
-            build.build_weekly_mart(warehouse)
+            if not all(warehouse.has(name) for name in needed):
+                build.build_weekly_mart(warehouse)
         except DATA_ERRORS as failure:
             log.error("Could not build the models: %s", describe(failure))
-    return run_data_tests(warehouse, tests, run_time).drop("error")
+
+    return run_data_tests(warehouse, tests, run_time, build_missing).drop("error")

@@ -72,7 +72,9 @@ def stream_dedup_events(
         unseen = events.distinct().withColumn("day", F.to_date("event_ts"))
         if table.exists():
             unseen = materialize(unseen)
-            unseen = join_null_safe(unseen, table.read(table.partitions_of(unseen)), _EVENT_IDENTITY, "anti")
+            # Looking the batch up among the stored events leaves those unshuffled whenever the batch is small.
+            known = join_null_safe(table.read(table.partitions_of(unseen)), unseen, _EVENT_IDENTITY, "semi")
+            unseen = join_null_safe(unseen, known, _EVENT_IDENTITY, "anti")
         table.append(table.gathered(unseen), batch=batch_id)
 
     events = heart.timed_events(warehouse.input_stream("heart_events", pace.batch_limit))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,9 @@ from dayweave.sources.schemas import HEART_MESSAGE
 MESSAGE_KEY = ["topic_partition", "msg_offset"]
 EVENT_FIELDS = ["event_ts", "event_type", "bpm", "device_id"]
 
+# How publishers write a complete event, with or without the spaces.
+_USUAL_LAYOUT = '{"timestamp": "<timestamp>", "event_type": "<event_type>", "bpm": <bpm>, "device_id": "<device_id>"}'
+
 
 def decode(messages: DataFrame) -> DataFrame:
     """Add the event fields, and ``accepted``: whether the message is a JSON object with readable ones.
@@ -90,20 +95,17 @@ def with_fields(messages: DataFrame) -> DataFrame:
 
 
 def _spells_out(text: Column, fields: Column) -> Column:
-    """Whether the text is just these fields in their usual order, with a whole rate and nothing to escape."""
+    """Whether the text is just these fields in the usual layout, with a whole rate and nothing to escape."""
 
-    def written(space: str) -> Column:
-        return F.concat(
-            *(F.lit(f'{{"timestamp":{space}"'), fields["timestamp"]),
-            *(F.lit(f'",{space}"event_type":{space}"'), fields["event_type"]),
-            *(F.lit(f'",{space}"bpm":{space}'), fields["bpm"]),
-            *(F.lit(f',{space}"device_id":{space}"'), fields["device_id"], F.lit('"}')),
-        )
+    def written(layout: str) -> Column:
+        parts = re.split("[<>]", layout)
+        return F.concat(*(fields[part] if index % 2 else F.lit(part) for index, part in enumerate(parts)))
 
+    has_layout = text.isin(written(_USUAL_LAYOUT), written(_USUAL_LAYOUT.replace(" ", "")))
     # URL encoding changes every character but ASCII letters, digits and a few harmless signs.
     words = F.concat(F.replace(fields["timestamp"], F.lit(":")), fields["event_type"], fields["device_id"])
     is_whole = fields["bpm"].try_cast("int").cast("string") == fields["bpm"]
-    return text.isin(written(" "), written("")) & (F.url_encode(words) == words) & is_whole
+    return has_layout & (F.url_encode(words) == words) & is_whole
 
 
 def _text() -> Column:

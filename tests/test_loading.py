@@ -107,6 +107,13 @@ def test_the_nightly_run_stores_everything_and_can_be_repeated(odd_inputs, caplo
     assert f"{failed} data tests and 3 suites failed" in caplog.text
 
 
+def test_a_build_that_fails_fails_the_night(odd_inputs):
+    odd_inputs.add("raw_sleep", {"subject_id": 99, "day": "bad"})
+    with pytest.raises(DATA_ERRORS, match="Malformed day"):
+        odd_inputs.run(nightly.nightly_refresh)
+    assert not odd_inputs.warehouse.has(build.WEEKLY_MART)
+
+
 def test_the_first_night_needs_no_earlier_history(inputs):
     for feed in feeds.FEEDS:
         shutil.rmtree(inputs.folder(f"raw_{feed.name}"))
