@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dayweave.functions.json_text import json_kind, parse, parse_if_fitting
+from dayweave.operators.rows import computed_once
 from dayweave.sources import schemas
 
 LOADED = "loaded"
@@ -48,7 +49,8 @@ class Feed:
         return all_responses.where(F.col("feed") == self.name)
 
     def good_responses(self, all_responses: DataFrame) -> DataFrame:
-        return self.responses(all_responses).where(self.fetch_error().isNull())
+        judged = computed_once(self.responses(all_responses), is_good=self.fetch_error().isNull())
+        return judged.where("is_good").drop("is_good")
 
     def fetch_error(self) -> Column:
         """Over responses: what went wrong, or null for a good response."""

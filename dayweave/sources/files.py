@@ -23,8 +23,9 @@ class SharedPath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def is_folder(self) -> bool:
-        return self._fs.isDirectory(self._path)
+    def file_size(self) -> int | None:
+        """The size in bytes; None for a folder or a missing path."""
+        return self._fs.getFileStatus(self._path).getLen() if self._fs.isFile(self._path) else None
 
     def child_names(self) -> list[str]:
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))

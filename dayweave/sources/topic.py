@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from dayweave.functions.times import as_utc, utc_now
+from dayweave.sources.inputs import stream_input
 from dayweave.sources.schemas import INPUT_TABLES
-from dayweave.sources.warehouse import Warehouse, stream_parquet
+from dayweave.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -26,6 +27,8 @@ class KafkaTopic:
     def stream(self, spark: SparkSession, batch_limit: int | None = None) -> DataFrame:
         """The messages from the earliest offsets on, at most ``batch_limit`` of them in a batch."""
         reader = spark.readStream.format("kafka").options(**self._subscription)
+        # Without this a partition is one task, however much of the batch it holds.
+        reader = reader.option("minPartitions", spark.sparkContext.defaultParallelism)
         if batch_limit:
             reader = reader.option("maxOffsetsPerTrigger", batch_limit)
         return from_kafka_records(reader.load())
@@ -53,7 +56,7 @@ class FolderTopic:
 
     def stream(self, spark: SparkSession, batch_limit: int | None = None) -> DataFrame:
         """The messages of all files, at most ``batch_limit`` files in a batch."""
-        return stream_parquet(spark, self.path, INPUT_TABLES["topic_messages"], batch_limit)
+        return stream_input(spark, "topic_messages", self.path, batch_limit)
 
     def retained(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(INPUT_TABLES["topic_messages"]).parquet(self.path)

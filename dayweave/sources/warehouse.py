@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dayweave.sources.files import SharedPath
 from dayweave.sources.formats import PARQUET, FileFormat
 from dayweave.sources.frames import empty_frame
+from dayweave.sources.inputs import read_input, stream_input
 from dayweave.sources.schemas import INPUT_TABLES
 from dayweave.sources.scratch import scratch_path
 from dayweave.sources.table import Table
@@ -19,19 +20,6 @@ CONSUMED_EVENTS = "raw.heart_events"
 CATALOG_LOCK = RLock()
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int | None) -> DataFrame:
-    """Follow a folder of Parquet files, or a single file, as a stream."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    source = SharedPath(spark, path)
-    if source.is_folder() or not source.exists():
-        return reader.parquet(path)
-    # A file stream takes a folder or a glob, so a single file is named by a glob that matches only it.
-    parent, _, name = str(source).rpartition("/")
-    return reader.parquet(f"{parent}/{{{name}}}")
-
-
 class Warehouse:
     """Input tables in ``data_dir`` and stored tables in ``out_dir``.
 
@@ -57,10 +45,10 @@ class Warehouse:
         return SharedPath(self.spark, f"{self.data_dir}/{name}.parquet")
 
     def input(self, name: str) -> DataFrame:
-        return self.spark.read.schema(INPUT_TABLES[name]).parquet(str(self.input_path(name)))
+        return read_input(self.spark, name, str(self.input_path(name)))
 
     def input_stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        return stream_parquet(self.spark, str(self.input_path(name)), INPUT_TABLES[name], files_per_batch)
+        return stream_input(self.spark, name, str(self.input_path(name)), files_per_batch)
 
     def path(self, name: str) -> str:
         """The folder of the stored table ``layer.name``."""

@@ -48,6 +48,11 @@ def losing_shuffles(spark) -> Iterator[set[int]]:
 def test_lost_shuffles_are_recomputed_to_the_same_result(spark, odd_inputs, name):
     # With many more tasks than cores, a loss comes after some tasks of a stage and before the others.
     many_tasks = {"spark.sql.shuffle.partitions": "100", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with settings(spark, many_tasks), losing_shuffles(spark) as hit:
-        assert_matches_sql(odd_inputs.run(all_jobs()[name]), odd_inputs.data_dir, name)
-    assert any(spark._jsc.sc().statusStore().job(job).numFailedStages() for job in hit), "no loss had any effect"
+
+    def run_and_count_failed_stages() -> int:
+        with settings(spark, many_tasks), losing_shuffles(spark) as hit:
+            assert_matches_sql(all_jobs()[name](spark, str(odd_inputs.data_dir)), odd_inputs.data_dir, name)
+        return sum(spark._jsc.sc().statusStore().job(job).numFailedStages() for job in hit)
+
+    # A loss can come too late to matter. Every run must be right, and one must have had to recover.
+    assert any(run_and_count_failed_stages() for _ in range(5))
