@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from dayweave.llm.chat import format_chats
 from dayweave.llm.decontamination import benchmark_overlap
+from dayweave.llm.jaccard import jaccard_components
 from dayweave.llm.mixing import mix_sources
 from dayweave.llm.quality import QualityModel, fit_quality_model
+from dayweave.llm.repeats import remove_repeats
 from dayweave.llm.rows import running_total
 from dayweave.llm.sharding import assign_shards
 from dayweave.llm.token_counts import count_tokens
@@ -95,6 +97,11 @@ def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return format_chats(read_table(spark, data_dir, "conversations"))
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose five-word shingles have a Jaccard similarity of 0.8 or more."""
+    return jaccard_components(read_table(spark, data_dir, "documents")).select("doc_id", "n_shingles", "component_id")
+
+
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the words of each document that lie in ten-word windows of the benchmark."""
     overlap = benchmark_overlap(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
@@ -123,6 +130,19 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted")
 
 
+def repeat_removal_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say what is left of each document once every 200-byte string that occurs twice is cut out."""
+    cut = remove_repeats(read_table(spark, data_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return cut.select(
+        "doc_id",
+        (F.length("kept") + removed).alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def _text_bytes() -> Column:
     return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
 
