@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dayweave.functions.json_text import json_kind
+from dayweave.functions.json_text import json_kind, parse
 from dayweave.functions.measures import hours
 from dayweave.functions.parsing import strict_wall_time
 from dayweave.functions.times import day_start, week_start
@@ -157,7 +157,8 @@ def commit_histogram_json(spark: SparkSession, data_dir: str, out_dir: str | Non
     unreadable fails the job.
     """
     document = F.col("detail_json")
-    date_text = F.when(json_kind(document) == "object", F.get_json_object(document, "$.commit.committer.date"))
+    committer = parse(document, "commit struct<committer: struct<date: string>>")["commit"]["committer"]
+    date_text = F.when(json_kind(document) == "object", committer["date"])
     commits = Warehouse(spark, data_dir, out_dir).raw("commits").withColumn("committer_date", date_text)
     return commits_by_day(commits, F.expr(strict_wall_time("committer_date")))
 

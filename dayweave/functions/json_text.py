@@ -1,21 +1,35 @@
-"""Strict reading of JSON text.
+"""Strict reading of JSON text of any size and depth.
 
-``from_json`` stops at the end of the first value and ignores whatever follows. To accept exactly
-one value, the text is placed in an array ahead of a seal, its own hash. It is valid only if the
-parser then finds the seal as the second and last element.
+Spark's parser caps the length of numbers, strings and names and the depth of nesting. Options lift all
+but two: the length of a name, and the depth of a value that is read as text. The few texts that reach
+those are trimmed first, in places that no declared field can occupy.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial, reduce
+from operator import getitem
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+NO_LIMITS = dict.fromkeys(["maxNumLen", "maxStringLen", "maxNestingDepth"], str(2**31 - 1))
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **NO_LIMITS}
+
+_LONGEST_NAME = 50_000
+_DEEPEST_TEXT = 900
+
+# A string after its opening quote, and one character of a well-formed string.
+_STRING_REST = r'(?:[^"\\]++|\\.)*+"'
+_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
+
+_TYPE_BY_OPENING = {" ": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
 
 def parse(text: Column, schema: str, **options: str) -> Column:
     """Read JSON with a declared schema. Missing and mistyped fields are null, unknown ones ignored."""
-    return F.from_json(text, schema, _STRICT | options)
+    return F.from_json(with_short_names(text), schema, _STRICT | options)
 
 
 def parse_if_fitting(text: Column, data_type: str) -> Column:
@@ -26,9 +40,88 @@ def parse_if_fitting(text: Column, data_type: str) -> Column:
 
 
 def json_kind(text: Column) -> Column:
-    """``object``, ``array`` or ``scalar`` if the text is exactly one valid JSON value, else null."""
+    """``object``, ``array`` or ``scalar`` if the text is exactly one valid JSON value, else null.
+
+    The parser stops after the first value and ignores the rest. So the text is put both where an object
+    and where an array expects a value, ahead of a seal, its own hash. Only a single value fits both
+    places and lets the parser reach the seal.
+    """
     seal = F.xxhash64(text).cast("string")
-    values = parse(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")), "array<string>")
+    sealed = F.concat(F.lit('{"a":'), text, F.lit(',"b":['), text, F.lit('],"seal":'), seal, F.lit("}"))
     opening = F.regexp_extract(text, r"[^ \t\r\n]", 0)
     kind = F.when(opening == "{", "object").when(opening == "[", "array").otherwise("scalar")
-    return F.when(F.slice(values, 2, 2) == F.array(seal), kind)
+    return F.when(parse(sealed, "seal string")["seal"] == seal, kind)
+
+
+def objects_in(text: Column, *path: str) -> Column:
+    """The elements of the array at ``path`` in valid JSON: each object as text, and all others as null."""
+    schema = reduce(lambda inner, name: f"struct<{name}: {inner}>", reversed(path), "array<string>")
+
+    def objects(source: Column) -> Column:
+        plain, marked = (reduce(getitem, path, parse(form, schema)) for form in (source, _marked(source)))
+        return F.zip_with(plain, marked, lambda element, token: F.when(token.startswith("{"), element))
+
+    return _at_any_depth(objects, text)
+
+
+def object_shapes(text: Column, array_name: str | None = None) -> Column:
+    """The shape of a valid JSON object, or of each object in its array ``array_name``; always an array of them.
+
+    A shape lists the top-level members, each with its exact ``field`` name and the ``json_type`` of its token.
+    """
+    types = F.map_from_arrays(F.lit(list(_TYPE_BY_OPENING)), F.lit(list(_TYPE_BY_OPENING.values())))
+
+    def typed(member: Column) -> Column:
+        named = F.coalesce(F.try_element_at(types, F.left(member["value"], F.lit(1))), F.lit("number"))
+        json_type = F.when(member["value"].isNull(), "null").otherwise(named)
+        return F.struct(member["name"].alias("field"), json_type.alias("json_type"))
+
+    def objects(body: Column) -> Column:
+        namesakes = F.filter(_members(body), lambda member: member["name"] == array_name)
+        arrays = F.filter(F.slice(F.reverse(namesakes)["value"], 1, 1), lambda value: value.startswith("["))
+        elements = F.transform(arrays, lambda array: _at_any_depth(partial(parse, schema="array<string>"), array))
+        return F.filter(F.flatten(elements), lambda element: element.startswith("{"))
+
+    # Each name becomes a value of its own, whose length has no cap.
+    up_to_name = rf'\G((?:[^"]++|"{_STRING_REST}(?!\s*:))*+)("{_STRING_REST})\s*:'
+    found = F.array(F.regexp_replace(_marked(text), up_to_name, '$1"":$2,"":'))
+    if array_name:
+        found = F.flatten(F.transform(found, objects))
+    return F.transform(found, lambda record: F.array_distinct(F.transform(_members(record), typed)))
+
+
+def _members(text: Column) -> Column:
+    """The ``name`` and ``value`` text of each member, of an object whose values are names and values in turn."""
+
+    def paired(parts: Column) -> Column:
+        names = F.filter(parts, lambda _, place: place % 2 == 0)
+        return F.transform(names, lambda name, place: F.struct(name.alias("name"), parts[2 * place + 1].alias("value")))
+
+    parts = _at_any_depth(lambda source: F.map_values(parse(source, "map<string, string>")), text)
+    return F.transform(F.array(parts), paired)[0]
+
+
+def with_short_names(text: Column) -> Column:
+    """The text with names cut to 10,000 characters if any could be too long to parse. Its validity stays."""
+    name_or_string = rf'(?s)("{_CHARACTER}{{10000}}+){_CHARACTER}*+("\s*:)|("{_STRING_REST}?)'
+    shortened = F.regexp_replace(text, name_or_string, "$1$2$3")
+    return F.when(F.octet_length(text) > _LONGEST_NAME, shortened).otherwise(text)
+
+
+def _marked(text: Column) -> Column:
+    """Valid JSON whose string values begin with a space, so that read as text they differ from all others."""
+    return F.regexp_replace(text, rf'("{_STRING_REST}\s*:)|(")({_STRING_REST})', "$1$2 $3")
+
+
+def _at_any_depth(read: Callable[[Column], Column], text: Column) -> Column:
+    """Read valid JSON, and if that gives null, try again with the deepest containers emptied."""
+
+    def keep_shallow(state: Column, token: Column) -> Column:
+        depth = state["depth"] + token.isin("[", "{").cast("int") - token.isin("]", "}").cast("int")
+        kept = F.when(F.least(depth, state["depth"]) < _DEEPEST_TEXT, F.concat(state["kept"], token))
+        return F.struct(depth.alias("depth"), kept.otherwise(state["kept"]).alias("kept"))
+
+    tokens = F.regexp_extract_all(text, F.lit(rf'[\[\]{{}}]|(?:[^"\[\]{{}}]++|"{_STRING_REST})++'), 0)
+    shallow = F.aggregate(tokens, F.struct(F.lit(0).alias("depth"), F.lit("").alias("kept")), keep_shallow)["kept"]
+    second_try = F.transform(F.array(shallow), lambda trimmed: read(trimmed))[0]
+    return F.coalesce(read(text), F.when(F.size(tokens) > 2 * _DEEPEST_TEXT, second_try))

@@ -1,7 +1,8 @@
 """The four API feeds: who has each set up, what a good response is, and which records it holds.
 
 A body is normally read in one go. One in which something has the wrong type is read element by element
-instead, so that a malformed record cannot take its neighbours with it.
+instead, so that a malformed record cannot take its neighbours with it. An element that is no object has no
+fields, even if it is a string that spells one.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dayweave.functions.json_text import json_kind, parse, parse_if_fitting
+from dayweave.functions.json_text import json_kind, objects_in, parse, parse_if_fitting
 from dayweave.operators.rows import computed_once
 from dayweave.sources import schemas
 
@@ -23,7 +24,7 @@ FETCH_FAILED = "skipped_api_error"
 
 PUSH_EVENT = "PushEvent"
 
-_FETCHED_EVENT = "type string, created_at string, repo struct<name: string>, payload struct<commits: array<{commit}>>"
+_EVENT_HEAD = "type string, created_at string, repo struct<name: string>"
 
 
 @dataclass(frozen=True)
@@ -33,7 +34,7 @@ class Feed:
     Attributes:
         body_kind: the kind of JSON value that a good body is.
         skip_status: over ``subjects``, why a subject is not fetched; null if it is.
-        documents: from a good body to the array of JSON texts in it, for jobs that declare no schema.
+        documents: from a good body to the JSON texts of its objects, for jobs that declare no schema.
         to_records: from a good body to an array of raw-table records.
         window_days: how many days a response covers, if it covers a range of days.
     """
@@ -48,17 +49,24 @@ class Feed:
     def responses(self, all_responses: DataFrame) -> DataFrame:
         return all_responses.where(F.col("feed") == self.name)
 
+    def answered(self, all_responses: DataFrame) -> DataFrame:
+        """The responses whose status is good, which is known without reading their bodies."""
+        return self.responses(all_responses).where(F.col("http_status") < 400)
+
     def good_responses(self, all_responses: DataFrame) -> DataFrame:
-        judged = computed_once(self.responses(all_responses), is_good=self.fetch_error().isNull())
+        judged = computed_once(self.answered(all_responses), is_good=self.has_good_body())
         return judged.where("is_good").drop("is_good")
 
+    def has_good_body(self) -> Column:
+        return json_kind(F.col("body")).eqNullSafe(self.body_kind)
+
     def fetch_error(self) -> Column:
-        """Over responses: what went wrong, or null for a good response."""
+        """Over responses that are not good: what went wrong."""
         status = F.col("http_status")
         return (
             F.when(status.isNull(), "timed out")
             .when(status >= 400, F.concat(F.lit("HTTP "), status.cast("string")))
-            .when(~json_kind(F.col("body")).eqNullSafe(self.body_kind), f"body is no JSON {self.body_kind}")
+            .otherwise(f"body is no JSON {self.body_kind}")
         )
 
     def records(self) -> Column:
@@ -98,7 +106,7 @@ def _each_as(documents: Column, schema: str) -> Column:
 
 
 def _data_texts(body: Column) -> Column:
-    return parse(body, "data array<string>")["data"]
+    return objects_in(body, "data")
 
 
 def _data_records(schema: str) -> Callable[[Column], Column]:
@@ -111,20 +119,17 @@ def _weather_records(body: Column) -> Column:
     return F.array(parse(body, schemas.WEATHER_RECORD))
 
 
-def _event_texts(body: Column) -> Column:
-    return parse(body, "array<string>")
-
-
 def _commit_records(body: Column) -> Column:
-    def with_read_commits(event: Column) -> Column:
-        return event.withField("payload.commits", _each_as(event["payload"]["commits"], schemas.PUSHED_COMMIT))
+    def with_read_commits(text: Column) -> Column:
+        commits = _each_as(objects_in(text, "payload", "commits"), schemas.PUSHED_COMMIT)
+        return parse(text, _EVENT_HEAD).withField("payload", F.struct(commits.alias("commits")))
 
     def records(push: Column) -> Column:
         return commits_of_push(push["repo"], push["created_at"], push["payload"]["commits"])
 
     events = F.coalesce(
-        parse_if_fitting(body, f"array<struct<{_FETCHED_EVENT.format(commit=schemas.PUSHED_COMMIT)}>>"),
-        F.transform(_each_as(_event_texts(body), _FETCHED_EVENT.format(commit="string")), with_read_commits),
+        parse_if_fitting(body, f"array<struct<{_EVENT_HEAD}, payload struct<commits: array<{schemas.PUSHED_COMMIT}>>>>"),
+        F.transform(objects_in(body), with_read_commits),
     )
     pushes = F.filter(events, lambda event: event["type"] == PUSH_EVENT)
     return F.flatten(F.array_compact(F.transform(pushes, records)))
@@ -153,6 +158,6 @@ ACTIVITY = Feed(
     "activity", "object", _ring_skip_status, _data_texts, _data_records(schemas.ACTIVITY_RECORD), window_days=7
 )
 WEATHER = Feed("weather", "object", _weather_skip_status, F.array, _weather_records)
-COMMITS = Feed("commits", "array", _code_skip_status, _event_texts, _commit_records)
+COMMITS = Feed("commits", "array", _code_skip_status, objects_in, _commit_records)
 
 FEEDS = (SLEEP, ACTIVITY, WEATHER, COMMITS)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from dayweave import defaults
+from dayweave.functions.json_text import NO_LIMITS, with_short_names
 from dayweave.models.feeds import FEEDS, Feed
 from dayweave.operators.rows import union_all
 from dayweave.parallel import side_by_side
@@ -48,13 +49,13 @@ def inferred_records(feed: Feed, responses: DataFrame) -> DataFrame:
     document = F.explode(feed.documents(F.col("body"))).alias("document")
     documents = feed.good_responses(responses).select("subject_id", "response_id", document)
     # Valid JSON has line breaks only between tokens, so dropping them makes each record one line.
-    one_line = F.replace(F.replace("document", F.lit("\n")), F.lit("\r"))
+    one_line = F.replace(F.replace(with_short_names(F.col("document")), F.lit("\n")), F.lit("\r"))
     opening = F.concat(F.lit('{"subject_id":'), "subject_id", F.lit(',"response_id":'), "response_id")
-    objects = documents.where(F.col("document").rlike(r"\A\s*\{"))
+    objects = documents.dropna(subset="document")
     lines = objects.select(F.concat(opening, F.lit(',"record":'), one_line, F.lit("}")))
     path = scratch_path(responses.sparkSession)
     lines.write.text(path)
-    return responses.sparkSession.read.json(path, mode="DROPMALFORMED")
+    return responses.sparkSession.read.options(**NO_LIMITS).json(path, mode="FAILFAST")
 
 
 def profile_columns(records: DataFrame) -> DataFrame:

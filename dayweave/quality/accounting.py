@@ -17,7 +17,7 @@ _TOO_MANY_REQUESTS = 429
 
 def fetch_health(responses: DataFrame) -> DataFrame:
     """Per feed and night: the attempts by outcome, and the subjects that got data only on some or on none."""
-    error = F.coalesce(*(F.when(F.col("feed") == feed.name, feed.fetch_error()) for feed in FEEDS))
+    has_good_body = F.coalesce(*(F.when(F.col("feed") == feed.name, feed.has_good_body()) for feed in FEEDS))
     known = responses.where(F.col("feed").isin([feed.name for feed in FEEDS]))
     status = F.col("http_status")
     outcomes = {
@@ -28,7 +28,7 @@ def fetch_health(responses: DataFrame) -> DataFrame:
         "garbled": (status < 400) & ~F.col("is_good"),
     }
     subjects = (
-        computed_once(known, is_good=error.isNull())
+        computed_once(known, is_good=F.when(status < 400, has_good_body).otherwise(False))
         .groupBy("feed", F.to_date("fetched_at").alias("fetch_date"), "subject_id")
         .agg(F.count("*").alias("attempts"), *(F.count_if(applies).alias(name) for name, applies in outcomes.items()))
     )

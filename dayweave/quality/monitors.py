@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dayweave import defaults
-from dayweave.functions.json_text import parse
+from dayweave.functions.json_text import object_shapes
 from dayweave.functions.sketches import distinct_sketch, named_quantiles, quantile_estimates
 from dayweave.models import feeds
 from dayweave.models.staging import MODELS, staged
@@ -19,9 +19,6 @@ from dayweave.sources.warehouse import Warehouse
 # Loads run the night after, so data is on time while it is at most this many days old.
 _GRACE_DAYS = 1
 
-# The JSON type of each of Spark's variant types. All those not listed are numbers.
-_JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "ARRAY": "array", "OBJECT": "object"}
-
 # Per feed: the name under which a measure is profiled, and its staged column.
 _PROFILED_MEASURES = {
     "sleep": {
@@ -54,18 +51,9 @@ def freshness(rows: DataFrame, as_of: date) -> DataFrame:
 
 def record_shapes(feed: feeds.Feed, responses: DataFrame) -> DataFrame:
     """Per fetch date, how many ``records`` have each ``shape``: their top-level fields with JSON types."""
-
-    def typed_field(entry: Column) -> Column:
-        spark_type = F.substring_index(F.schema_of_variant(entry["value"]), "<", 1)
-        json_types = F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))
-        json_type = F.coalesce(F.try_element_at(json_types, spark_type), F.lit("number"))
-        return F.struct(entry["key"].alias("field"), json_type.alias("json_type"))
-
-    text = F.explode(feed.documents(F.col("body"))).alias("text")
-    documents = feed.good_responses(responses).select("feed", F.to_date("fetched_at").alias("fetch_date"), text)
-    entries = F.map_entries(parse(F.col("text"), "map<string, variant>"))
-    shaped = computed_once(documents, shape=F.array_distinct(F.transform(entries, typed_field)))
-    return shaped.dropna(subset="shape").groupBy("feed", "fetch_date", "shape").agg(F.count("*").alias("records"))
+    shape = F.explode(object_shapes(F.col("body"), None if feed is feeds.WEATHER else "data")).alias("shape")
+    shaped = feed.good_responses(responses).select("feed", F.to_date("fetched_at").alias("fetch_date"), shape)
+    return shaped.groupBy("feed", "fetch_date", "shape").agg(F.count("*").alias("records"))
 
 
 def field_history(shapes: DataFrame) -> DataFrame:
