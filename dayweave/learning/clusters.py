@@ -17,6 +17,7 @@ MEASURES = ["avg_hours", "avg_efficiency", "avg_lowest_rate"]
 
 # k-means finds a local optimum that depends on its start, so the best of several is kept.
 _STARTS = 6
+_MAX_PASSES = 1_000
 # A spread below this is what averaging leaves of equal values.
 _NO_SPREAD = 1e-12
 
@@ -40,8 +41,11 @@ def with_clusters(points: DataFrame, count: int) -> DataFrame:
     vectors = points.withColumn("features", array_to_vector(F.col("point"))).persist()
 
     def fit(seed: int) -> KMeansModel:
-        k_means = KMeans(k=count, seed=seed, initSteps=count - 1, maxIter=200, tol=2e-3, predictionCol="cluster")
-        return k_means.fit(vectors)
+        k_means = KMeans(k=count, seed=seed, initSteps=count - 1, maxIter=_MAX_PASSES, tol=2e-3)
+        model = k_means.setPredictionCol("cluster").fit(vectors)
+        if model.summary.numIter >= _MAX_PASSES:
+            raise ArithmeticError(f"k-means did not settle within {_MAX_PASSES} passes")
+        return model
 
     try:
         models = side_by_side(points.sparkSession, fit, range(_STARTS))

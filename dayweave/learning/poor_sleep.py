@@ -39,6 +39,7 @@ FEATURES = [
 # A night's margin over the poor mark is limited to this, so that a faulty reading cannot skew a mean.
 _MAX_MARGIN = 20.0
 _PENALTY = 1e-3
+_MAX_PASSES = 1_000
 
 
 def night_features(sleep: DataFrame, activity: DataFrame, commits: DataFrame) -> DataFrame:
@@ -86,7 +87,9 @@ def fit_classifier(training: DataFrame) -> dict[str, float]:
         return dict.fromkeys(["intercept", *FEATURES], 0.0)
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(training)
     labelled = vectors.select("features", F.col("poor").cast("double").alias("label"))
-    model = LogisticRegression(family="binomial", regParam=_PENALTY).fit(labelled)
+    model = LogisticRegression(family="binomial", regParam=_PENALTY, maxIter=_MAX_PASSES).fit(labelled)
+    if model.summary.totalIterations >= _MAX_PASSES:
+        raise ArithmeticError(f"The logistic fit did not settle within {_MAX_PASSES} passes")
     return {"intercept": model.intercept, **dict(zip(FEATURES, model.coefficients.toArray().tolist()))}
 
 
