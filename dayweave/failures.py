@@ -5,8 +5,16 @@ from pyspark.errors import PySparkException
 
 DATA_ERRORS = (PySparkException, Py4JJavaError, OSError)
 
+# Spark's error conditions for a table that is missing or whose files cannot be decoded.
+_READ_CONDITIONS = ("[PATH_NOT_FOUND", "[FAILED_READ_FILE")
+
 
 def describe(failure: Exception) -> str:
     """The first line of the failure's message, without the stack trace that Spark appends."""
     message = failure.java_exception.toString() if isinstance(failure, Py4JJavaError) else str(failure)
     return message.strip().partition("\n")[0]
+
+
+def is_unreadable_table(failure: Exception) -> bool:
+    """Whether the failure lies in a table's files, and not in their values, the cluster or the job."""
+    return any(condition in str(failure) for condition in _READ_CONDITIONS)

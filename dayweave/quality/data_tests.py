@@ -26,6 +26,8 @@ log = logging.getLogger(__name__)
 
 RESULTS = "quality.test_results"
 
+_TEST_KEY = ["model", "test", "column_name"]
+
 # Models are named after the jobs that build them. Those not listed here are staging views.
 _STORED_MODELS = {
     "daily_health_weather": build.HEALTH_WEATHER,
@@ -127,22 +129,27 @@ def run_data_tests(
     """Run tests on the current models, store their failing rows, and store and return a row per test.
 
     The staging views are tested while ``build_models`` runs, and the stored models once it has finished.
-    A model that cannot be read fails its own tests, with the ``error`` and no count; the others go on.
+    A test that cannot run fails, with the ``error`` and no count; the others go on. The stored results of
+    tests that are not among the given ones stay.
     """
 
-    def run_model(model: str) -> DataFrame:
-        own = [test for test in tests if test.model == model]
-        names = [test.name for test in own]
+    def run_together(own: Sequence[DataTest]) -> DataFrame:
+        model, names = own[0].model, [test.name for test in own]
         try:
             found = failing_rows(_read_model(warehouse, model), own, run_time)
             stored = failures_table(warehouse, model).replace_partitions(found, names).read(names)
             counts = stored.agg(*(F.count_if(F.col("test_name") == name).alias(name) for name in names))
             return _results(counts, own, error=None)
         except DATA_ERRORS as failure:
-            log.error("Could not test %s: %s", model, describe(failure))
-            unknown = warehouse.spark.range(1).select(*(F.lit(None).cast("bigint").alias(name) for name in names))
+            if len(own) > 1:
+                return union_all(run_together([test]) for test in own)
+            log.error("Could not run %s of %s: %s", names[0], model, describe(failure))
+            unknown = warehouse.spark.range(1).select(F.lit(None).cast("bigint").alias(names[0]))
             return _results(unknown, own, describe(failure))
 
+    def run_model(model: str) -> DataFrame:
+        return run_together([test for test in tests if test.model == model])
+
     spark, models = warehouse.spark, dict.fromkeys(test.model for test in tests)
 
     def test_views() -> list[DataFrame]:
@@ -153,7 +160,9 @@ def run_data_tests(
         return side_by_side(spark, run_model, [model for model in models if model in _STORED_MODELS])
 
     of_views, of_tables = together(spark, test_views, test_tables)
-    return warehouse.store(RESULTS, union_all(of_views + of_tables))
+    is_selected = F.concat_ws(" ", *_TEST_KEY).isin([f"{test.model} {test.kind} {test.column}" for test in tests])
+    others = [warehouse.table(RESULTS).read().where(~is_selected)] if warehouse.has(RESULTS) else []
+    return warehouse.store(RESULTS, union_all(of_views + of_tables + others)).where(is_selected)
 
 
 def _read_model(warehouse: Warehouse, model: str) -> DataFrame:

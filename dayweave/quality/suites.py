@@ -17,12 +17,11 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dayweave.failures import DATA_ERRORS, describe
+from dayweave.failures import DATA_ERRORS, describe, is_unreadable_table
 from dayweave.models.staging import MODELS, staged
 from dayweave.operators.rows import union_all
 from dayweave.parallel import side_by_side
 from dayweave.sources.frames import small_frame
-from dayweave.sources.scratch import materialize
 from dayweave.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -31,6 +30,8 @@ RESULTS = "quality.suite_results"
 SUITE_NAMES = ("sleep", "activity", "weather")
 BUILT_IN_SUITES = files("dayweave.quality") / "suite_definitions"
 
+_RESULT_SCHEMA = "suite string, status string, row_count bigint, evaluated int, passed int, failed int, overall string"
+
 
 def enough_comply(checked: Column, unexpected: Column, mostly: Column | float) -> Column:
     """Whether at least the share ``mostly`` of the checked values complies. Checking none passes."""
@@ -146,31 +147,26 @@ def evaluate_suite(rows: DataFrame, suite: Suite, keys: Sequence[str] = ()) -> D
 def run_suites(warehouse: Warehouse, folder: Traversable = BUILT_IN_SUITES) -> DataFrame:
     """Validate the staged tables, and store and return a row per suite with the ``overall`` verdict.
 
-    An empty or unreadable table skips its suite. A suite that cannot be loaded fails the run.
+    An empty or unreadable table skips its suite, and a suite that cannot be loaded fails the verdict. Any
+    other error, such as a malformed day or an aborted stage, is raised: a check that broke has not passed.
     """
-    spark = warehouse.spark
 
-    def run(name: str) -> DataFrame:
+    def run(name: str) -> tuple:
         try:
             suite = load_suite(name, folder)
-            return materialize(evaluate_suite(staged(warehouse, suite.feed), suite))
+            return evaluate_suite(staged(warehouse, suite.feed), suite).first()
         except BrokenSuiteError as problem:
             log.error("%s", problem)
-            return _not_evaluated(spark, name, "FAIL")
+            return name, "FAIL", 0, 0, 0, 0
         except DATA_ERRORS as failure:
+            if not is_unreadable_table(failure):
+                raise
             log.warning("Skipping the suite %s: %s", name, describe(failure))
-            return _not_evaluated(spark, name, "SKIP")
-
-    results = union_all(side_by_side(spark, run, SUITE_NAMES)).agg(
-        F.collect_list(F.struct("*")).alias("suites"),
-        F.when(F.bool_or(F.col("status") == "FAIL"), "FAIL").otherwise("PASS").alias("overall"),
-    )
-    return warehouse.store(RESULTS, results.select(F.inline("suites"), "overall"))
-
+            return name, "SKIP", 0, 0, 0, 0
 
-def _not_evaluated(spark: SparkSession, name: str, status: str) -> DataFrame:
-    schema = "suite string, status string, row_count bigint, evaluated int, passed int, failed int"
-    return small_frame(spark, [(name, status, 0, 0, 0, 0)], schema)
+    results = side_by_side(warehouse.spark, run, SUITE_NAMES)
+    overall = "FAIL" if any(status == "FAIL" for _, status, *_ in results) else "PASS"
+    return warehouse.store(RESULTS, small_frame(warehouse.spark, [(*row, overall) for row in results], _RESULT_SCHEMA))
 
 
 def validate_staging_suites(
