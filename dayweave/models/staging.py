@@ -110,10 +110,9 @@ def staged(warehouse: Warehouse, feed: str) -> DataFrame:
 
 
 def publish_staging_view(warehouse: Warehouse, feed: str) -> str:
-    """Define ``staging.<feed>`` over the current raw table, for SQL users, and return that name."""
+    """Define ``staging.<feed>`` over the current raw table, for SQL users, and return the view's name."""
     name, columns = f"staging.{feed}", ", ".join(_select_list(MODELS[feed].columns))
-    warehouse.create_view(name, f"SELECT {columns} FROM parquet.`{warehouse.raw_location(feed)}`")
-    return name
+    return warehouse.create_view(name, f"SELECT {columns} FROM parquet.`{warehouse.raw_location(feed)}`")
 
 
 def _published(warehouse: Warehouse, feed: str) -> DataFrame:

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dayweave.operators.skew import left_join_salted
+from dayweave.operators.skew import hot_key_rows, left_join_salted
 from dayweave.sources.scratch import materialize
 
+LeftJoin = Callable[[DataFrame, DataFrame, list[str]], DataFrame]
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map each ``node`` to ``root``, the smallest node connected to it. Roots themselves get no row.
@@ -20,30 +25,39 @@ def connected_components(edges: DataFrame) -> DataFrame:
     # Every link points from its larger end to its smaller one.
     links = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
     links = materialize(links.where(F.col("node") != F.col("root")).distinct())
-    while not _only_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
-    return links
+    while True:
+        is_tangled, highest_degree = _shape(links)
+        if not is_tangled:
+            return links
+        # No step gives a node more outgoing links, so the degrees already tell whether a join can be skewed.
+        has_hub = highest_degree > hot_key_rows(edges.sparkSession)
+        join = partial(left_join_salted, crowded="left") if has_hub else _plain_join
+        links = materialize(_small_star(materialize(_large_star(links, join)), join))
+
+
+def _plain_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    return left.join(right, keys, "left")
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, join: LeftJoin) -> DataFrame:
     """Move each link on to the smallest node that its target points at."""
     lowest = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lowest"))
-    moved = left_join_salted(links, lowest, ["root"], crowded="left")
+    moved = join(links, lowest, ["root"])
     return moved.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, join: LeftJoin) -> DataFrame:
     """Link each node, and all that it points at, to the smallest of them."""
     lowest = links.groupBy("node").agg(F.min("root").alias("lowest"))
-    joined = left_join_salted(links, lowest, ["node"], crowded="left")
+    joined = join(links, lowest, ["node"])
     source = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
     return joined.select(source.alias("node"), F.col("lowest").alias("root")).distinct()
 
 
-def _only_stars(links: DataFrame) -> bool:
-    """Whether no node points at two others, or both points and is pointed at."""
+def _shape(links: DataFrame) -> tuple[bool | None, int | None]:
+    """Whether any node points at two others or both points and is pointed at, and the highest degree."""
     ends = links.unpivot([], ["node", "root"], "end", "vertex")
     degrees = ends.groupBy("vertex").agg(
         F.count_if(F.col("end") == "node").alias("outgoing"), F.count("*").alias("links")
     )
-    return degrees.where((F.col("outgoing") > 0) & (F.col("links") > 1)).isEmpty()
+    return degrees.agg(F.bool_or((F.col("outgoing") > 0) & (F.col("links") > 1)), F.max("links")).first()

@@ -33,6 +33,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def free_name(rows: DataFrame, wanted: str) -> str:
+    """A column name that the frame does not use."""
+    taken = {name.lower() for name in rows.columns}
+    while wanted in taken:
+        wanted += "_"
+    return wanted
+
+
 def computed_once(rows: DataFrame, *existing: str, **added: Column) -> DataFrame:
     """Fix the values of costly columns, existing or added here, so that later filters reuse them.
 

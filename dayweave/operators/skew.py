@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from typing import Literal, NamedTuple
 
 from pyspark.ml.feature import QuantileDiscretizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayweave.operators.rows import join_null_safe
@@ -19,6 +19,11 @@ _MAX_HOT_KEYS = 10_000
 _ROWS_COUNTED_PER_PIECE = 1_000
 
 
+def hot_key_rows(spark: SparkSession) -> int:
+    """The number of rows up to which a key is never split."""
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The oversized keys with the number of ``_pieces`` that each needs, or None if there are none.
 
@@ -43,8 +48,7 @@ class _Sample(NamedTuple):
 def _sample_for_sizes(rows: DataFrame) -> _Sample | None:
     """Enough of the rows to size their keys by; None if all of them together fit one piece."""
     total = rows.count()
-    least = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
-    limit = max(least, total // _MAX_HOT_KEYS)
+    limit = max(hot_key_rows(rows.sparkSession), total // _MAX_HOT_KEYS)
     share = min(1.0, _ROWS_COUNTED_PER_PIECE / limit)
     return _Sample(rows.sample(share, seed=0), limit * share) if total > limit else None
 

@@ -9,10 +9,10 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from dayweave.functions.times import time_slot
+from dayweave.functions.times import MICROSECOND, time_slot
 from dayweave.operators.rows import union_all
 from dayweave.sources.scratch import materialize
 
@@ -82,6 +82,7 @@ def aggregates_around(
     ``merges`` names the points' value columns, each with the aggregate that combines partial results,
     such as ``F.sum`` or ``F.max``. Time is cut into slots as wide as a probe's range, so every range is
     the end of one slot plus the start of the next. That works for extremes, which cannot be subtracted.
+    The radius must be whole seconds.
     """
     merged = [merge(name).alias(name) for name, merge in merges.items()]
     slot = time_slot("_time", 2 * radius)
@@ -90,8 +91,9 @@ def aggregates_around(
         F.struct((F.col("time") + radius).alias("_time"), F.lit(False).alias("_opens")),
     )
     ends = probes.select("*", F.inline(sides)).withColumn("_slot", slot)
-    instants = points.groupBy(key, F.col("time").alias("_time")).agg(*merged).withColumn("_slot", slot)
-    wanted = instants.join(ends.select(key, "_slot").distinct(), [key, "_slot"], "semi")
+    instants = points.groupBy(key, F.col("time").alias("_time")).agg(*merged)
+    stretches = _between_ends(instants, ends, key).agg(F.min("_time").alias("_time"), *merged).withColumn("_slot", slot)
+    wanted = stretches.join(ends.select(key, "_slot").distinct(), [key, "_slot"], "semi")
 
     in_slot = Window.partitionBy(key, "_slot")
     from_here, up_to_here = in_slot.orderBy(F.desc("_time")), in_slot.orderBy("_time")
@@ -102,3 +104,12 @@ def aggregates_around(
         }
     )
     return halves.where(F.isnotnull("_opens")).groupBy(probes.columns).agg(*merged)
+
+
+def _between_ends(instants: DataFrame, ends: DataFrame, key: str) -> GroupedData:
+    """Group the instants of each second that no end parts, so that a slot's size depends on its probes alone."""
+    second = time_slot("_time", timedelta(seconds=1)).alias("_second")
+    cuts = ends.groupBy(key, second).agg(F.collect_set("_time").alias("_cuts"))
+    passed = F.array_size(F.filter("_cuts", lambda cut: cut < F.col("_time"))).alias("_passed")
+    on_cut = F.array_contains("_cuts", F.col("_time")).alias("_on_cut")
+    return instants.select("*", second).join(cuts, [key, "_second"], "left").groupBy(key, "_second", passed, on_cut)

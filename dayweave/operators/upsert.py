@@ -1,30 +1,20 @@
-"""Keyed changes to partitioned tables. Only the partitions that change are read and rewritten."""
+"""Keyed changes to partitioned tables: appended by streams, and swapped in by batch jobs."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
 
 from dayweave.operators.rows import join_null_safe, union_all
-from dayweave.sources.scratch import materialize
 from dayweave.sources.table import Table
 
 
-def merge_into(
-    table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], **progress: Any
-) -> None:
-    """Fold ``rows`` into a table whose keys never move between partitions.
-
-    ``rows`` holds each key once. ``combine`` reduces stored and new rows to one per key.
-    """
-    if not table.exists():
-        table.replace(rows, **progress)
-        return
-    rows = materialize(rows)
-    touched = table.partitions_of(rows)
-    table.replace_partitions(combine(table.read(touched).unionByName(rows)), touched, **progress)
+def newest_wins(keys: str, order: str, unless: str = "false") -> str:
+    """A table's fold that keeps the first row of each key in the given order, ``unless`` that is a removal."""
+    ranked = f"SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY {order}) AS _rank FROM {{rows}}"
+    return f"SELECT * EXCEPT (_rank) FROM ({ranked}) WHERE _rank = 1 AND NOT {unless}"
 
 
 def swap_rows(table: Table, stale: DataFrame, fresh: DataFrame, keys: Sequence[str], **progress: Any) -> None:

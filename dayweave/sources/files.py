@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -23,9 +23,8 @@ class SharedPath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def file_size(self) -> int | None:
-        """The size in bytes; None for a folder or a missing path."""
-        return self._fs.getFileStatus(self._path).getLen() if self._fs.isFile(self._path) else None
+    def is_file(self) -> bool:
+        return self._fs.isFile(self._path)
 
     def child_names(self) -> list[str]:
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
@@ -45,6 +44,10 @@ class SharedPath:
             stream.write(text.encode())
         finally:
             stream.close()
+        self.publish(draft)
+
+    def publish(self, draft: SharedPath) -> None:
+        """Give a finished file or folder this name in one step. An existing one is an error."""
         if self.exists() or not self._fs.rename(draft._path, self._path):
             raise FileExistsError(f"Another writer has already published {self}")
 
@@ -63,7 +66,24 @@ class SharedPath:
         finally:
             self._fs.delete(folder._path, True)
 
+    def claim(self) -> Callable[[], object]:
+        """Reserve this path, which must not exist yet. Returns the means to remove what is written there."""
+        if self.exists():
+            raise FileExistsError(f"{self} already exists")
+        return lambda: self._fs.delete(self._path, True)
+
     def _new_folder(self, prefix: str) -> SharedPath:
         folder = SharedPath(self._spark, f"{self}/{prefix}-{uuid.uuid4().hex}")
         self._fs.mkdirs(folder._path)
         return folder
+
+
+def last_number(numbered: Callable[[int], SharedPath]) -> int:
+    """The highest of gapless numbers from 1 whose path exists, or 0. A galloping search needs no listing."""
+    number, step = 0, 1
+    while step:
+        if numbered(number + step).exists():
+            number, step = number + step, step * 2
+        else:
+            step //= 2
+    return number

@@ -7,38 +7,24 @@ from pyspark.sql import DataFrame, SparkSession
 from dayweave.sources.files import SharedPath
 from dayweave.sources.schemas import INPUT_TABLES
 
-# The tables of JSON, which costs far more to parse than to shuffle, each with a column that spreads it evenly.
-_JSON_TABLES = {"api_responses": "response_id", "topic_messages": "msg_offset"}
-# Less compressed JSON than this is not worth a task, and this much fills a row group.
-_LEAST_TASK_BYTES = 128 * 1024
-_ROW_GROUP_BYTES = 16 * 1024 * 1024
-
 
 def read_input(spark: SparkSession, table: str, path: str) -> DataFrame:
-    return _spread(spark.read.schema(INPUT_TABLES[table]).parquet(path), table, path)
+    return spark.read.schema(INPUT_TABLES[table]).parquet(path)
+
 
+def stream_input(
+    spark: SparkSession, table: str, path: str, files_per_batch: int | None, may_be_missing: bool = False
+) -> DataFrame:
+    source = SharedPath(spark, path)
+    if source.is_file() or (may_be_missing and not source.exists()):
+        # A file stream takes an existing folder or a glob, so all else is named by a glob that matches only it.
+        parent, _, name = str(source).rpartition("/")
+        path = f"{parent}/{{{name}}}"
+    return stream_files(spark, INPUT_TABLES[table], path, files_per_batch)
 
-def stream_input(spark: SparkSession, table: str, path: str, files_per_batch: int | None) -> DataFrame:
-    reader = spark.readStream.schema(INPUT_TABLES[table])
+
+def stream_files(spark: SparkSession, schema: str, path: str, files_per_batch: int | None) -> DataFrame:
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    source = SharedPath(spark, path)
-    if source.file_size() is None:
-        return reader.parquet(path)
-    # A file stream takes a folder or a glob, so a single file is named by a glob that matches only it.
-    parent, _, name = str(source).rpartition("/")
-    return _spread(reader.parquet(f"{parent}/{{{name}}}"), table, path)
-
-
-def _spread(rows: DataFrame, table: str, path: str) -> DataFrame:
-    """Share out a single file of JSON that has too few row groups to keep the cores busy.
-
-    Folders and large files split well enough by themselves, and are never shuffled here.
-    """
-    spark = rows.sparkSession
-    size = SharedPath(spark, path).file_size() if table in _JSON_TABLES else None
-    if size is None:
-        return rows
-    cores = spark.sparkContext.defaultParallelism
-    tasks = min(cores, size // _LEAST_TASK_BYTES)
-    return rows.repartition(tasks, _JSON_TABLES[table]) if tasks > 1 and size < cores * _ROW_GROUP_BYTES else rows
+    return reader.parquet(path)

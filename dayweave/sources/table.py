@@ -6,8 +6,9 @@ goes to a new folder, and a small numbered file then names the folders that make
     <table>/write=v3-5f1c09aa/day=2024-01-05/part-....parquet
     <table>/_versions/3.json
 
-Nothing is deleted, so a DataFrame keeps reading the version that it was made from. A table takes
-one writer at a time.
+By default nothing is deleted, so a DataFrame keeps reading the version that it was made from. With
+``spark.dayweave.keptVersions`` set, an application frees its own writes once they have been out of use
+for that many versions. A table takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections import Counter
-from collections.abc import Iterable
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import Any
@@ -24,7 +25,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from dayweave.sources.files import SharedPath
+from dayweave.sources.files import SharedPath, last_number
 from dayweave.sources.formats import PARQUET, FileFormat
 from dayweave.sources.frames import empty_frame
 
@@ -33,6 +34,18 @@ PartitionValue = date | int | str | None
 # How many appended folders a partition may gather before they are rewritten as one.
 MAX_APPENDS = 100
 
+KEPT_VERSIONS_SETTING = "spark.dayweave.keptVersions"
+
+
+@dataclass
+class _OwnWrite:
+    remove: Callable[[], object]
+    last_used: int
+
+
+# Per table, the folders that this application has written and may free. No others are ever removed.
+_own_writes: dict[str, dict[str, _OwnWrite]] = defaultdict(dict)
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -41,6 +54,7 @@ class _Version:
     latest_write: str = ""
     folders: list[str] = field(default_factory=list)
     progress: dict[str, Any] = field(default_factory=dict)
+    fold: str | None = None
 
 
 @dataclass(frozen=True)
@@ -49,12 +63,18 @@ class Table:
 
     Keyword arguments of the writing methods are saved as :attr:`progress` in the same step as the
     rows, so a job can tell after a restart exactly what the table already holds.
+
+    A table that is updated by appending changes has a ``fold``: SQL over ``{rows}`` that reduces several
+    appends to the current rows. It is stored with the table and applied by every reader and by compaction.
+    ``order_by`` is the column by which gathered files are sorted, so that scans can skip within them.
     """
 
     spark: SparkSession
     path: str
     partition_by: str | None = None
     file_format: FileFormat = PARQUET
+    order_by: str | None = None
+    fold: str | None = None
 
     def exists(self) -> bool:
         return self._version_file(1).exists()
@@ -85,6 +105,8 @@ class Table:
             return empty_frame(self.spark, schema)
         reader = self.file_format.reader(self.spark).schema(schema).option("basePath", self.path)
         rows = reader.load([f"{self.path}/{folder}" for folder in folders]).drop("write")
+        if version.fold and max(_appends_per_partition(folders).values()) > 1:
+            rows = self.spark.sql(version.fold, rows=rows)
         return rows.select(schema.names) if self.partition_by else rows
 
     def replace(self, rows: DataFrame, **progress: Any) -> Table:
@@ -109,7 +131,10 @@ class Table:
 
     def gathered(self, rows: DataFrame) -> DataFrame:
         """Bring each partition together into few files, yet split one that is too large for a task."""
-        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
+        if not self.partition_by:
+            return rows
+        rows = rows.hint("rebalance", self.partition_by)
+        return rows.sortWithinPartitions(self.partition_by, self.order_by) if self.order_by else rows
 
     def partitions_of(self, rows: DataFrame) -> list[PartitionValue]:
         """The partitions that ``rows`` fall in. The calendar or a bucket count bounds the list."""
@@ -126,7 +151,7 @@ class Table:
     def _compact(self) -> None:
         """Rewrite, as one folder each, the partitions that many small appends have scattered."""
         version = self._current()
-        spread = Counter(folder.partition("/")[2] for folder in version.folders)
+        spread = _appends_per_partition(version.folders)
         scattered = [name.rpartition("=")[2] for name, count in spread.items() if count >= MAX_APPENDS]
         if scattered and self.partition_by:
             self.replace_partitions(self.read(scattered), scattered)
@@ -136,11 +161,26 @@ class Table:
     def _commit(self, base: _Version, kept: list[str], rows: DataFrame, progress: dict[str, Any]) -> Table:
         number = base.number + 1
         folder = f"write=v{number}-{uuid.uuid4().hex[:8]}"
-        folders = kept + self._write(rows, folder)
-        version = _Version(number, rows.schema.jsonValue(), folder, folders, base.progress | progress)
+        remove = SharedPath(self.spark, f"{self.path}/{folder}").claim()
+        folders, fold = kept + self._write(rows, folder), self.fold or base.fold
+        version = _Version(number, rows.schema.jsonValue(), folder, folders, base.progress | progress, fold)
         self._version_file(number).publish_text(json.dumps(asdict(version)))
+        self._free_own_writes(version, remove)
         return self
 
+    def _free_own_writes(self, version: _Version, remove_latest: Callable[[], object]) -> None:
+        kept_versions = self.spark.conf.get(KEPT_VERSIONS_SETTING, None)
+        if kept_versions is None:
+            return
+        own, in_use = _own_writes[self.path], {folder.partition("/")[0] for folder in version.folders}
+        own[version.latest_write] = _OwnWrite(remove_latest, version.number)
+        for name, write in list(own.items()):
+            if name in in_use:
+                write.last_used = version.number
+            # A job's result may still read the version that the job replaced, so two always stay.
+            elif version.number - write.last_used >= max(int(kept_versions), 2):
+                own.pop(name).remove()
+
     def _write(self, rows: DataFrame, folder: str) -> list[str]:
         target = f"{self.path}/{folder}"
         if self.partition_by is None:
@@ -155,14 +195,12 @@ class Table:
         return [folder for folder in version.folders if folder.rpartition("=")[2] in values]
 
     def _current(self) -> _Version:
-        """The newest version. Numbers have no gaps, so a galloping search finds it without a listing."""
-        number, step = 0, 1
-        while step:
-            if self._version_file(number + step).exists():
-                number, step = number + step, step * 2
-            else:
-                step //= 2
+        number = last_number(self._version_file)
         return _Version(**json.loads(self._version_file(number).read_text())) if number else _Version()
 
     def _version_file(self, number: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.path}/_versions/{number}.json")
+
+
+def _appends_per_partition(folders: list[str]) -> Counter[str]:
+    return Counter(folder.partition("/")[2] for folder in folders)

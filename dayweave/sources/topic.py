@@ -5,13 +5,17 @@ Either way a message has the columns ``topic_partition``, ``msg_offset``, ``brok
 
 from __future__ import annotations
 
+import json
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from dayweave.functions.ranges import any_of
 from dayweave.functions.times import as_utc, utc_now
+from dayweave.sources.frames import small_frame
 from dayweave.sources.inputs import stream_input
 from dayweave.sources.schemas import INPUT_TABLES
 from dayweave.sources.warehouse import Warehouse
@@ -24,14 +28,35 @@ class KafkaTopic:
     broker: str
     name: str
 
-    def stream(self, spark: SparkSession, batch_limit: int | None = None) -> DataFrame:
-        """The messages from the earliest offsets on, at most ``batch_limit`` of them in a batch."""
-        reader = spark.readStream.format("kafka").options(**self._subscription)
-        # Without this a partition is one task, however much of the batch it holds.
-        reader = reader.option("minPartitions", spark.sparkContext.defaultParallelism)
+    def stream(
+        self, spark: SparkSession, batch_limit: int | None = None, starts: Mapping[int, int] | None = None
+    ) -> DataFrame:
+        """The messages from each partition's offset in ``starts`` on, or else from the earliest."""
+        # Without a minimum, a partition is one task however much of the batch it holds.
+        reader = spark.readStream.format("kafka").option("minPartitions", spark.sparkContext.defaultParallelism)
+        return from_kafka_records(reader.options(**self.stream_options(batch_limit, starts)).load())
+
+    def stream_options(self, batch_limit: int | None, starts: Mapping[int, int] | None) -> dict[str, str]:
+        options = self._subscription
+        if starts:
+            options["startingOffsets"] = json.dumps({self.name: starts})
         if batch_limit:
-            reader = reader.option("maxOffsetsPerTrigger", batch_limit)
-        return from_kafka_records(reader.load())
+            options["maxOffsetsPerTrigger"] = str(batch_limit)
+        return options
+
+    def extents(self, spark: SparkSession) -> DataFrame:
+        """:func:`partition_extents` as the broker reports them, for which no message is read."""
+        decoder = "org.apache.kafka.common.serialization.ByteArrayDeserializer"
+        settings = {"bootstrap.servers": self.broker, "key.deserializer": decoder, "value.deserializer": decoder}
+        client = getattr(spark._jvm, "org.apache.kafka.clients.consumer.KafkaConsumer")(settings)
+        try:
+            named = getattr(spark._jvm, "org.apache.kafka.common.TopicPartition")
+            partitions = [named(self.name, found.partition()) for found in client.partitionsFor(self.name)]
+            firsts, ends = client.beginningOffsets(partitions), client.endOffsets(partitions)
+            rows = [(partition.partition(), firsts[partition], ends[partition]) for partition in partitions]
+        finally:
+            client.close()
+        return small_frame(spark, rows, "topic_partition bigint, first_offset bigint, end_offset bigint")
 
     def retained(self, spark: SparkSession) -> DataFrame:
         """The messages that the topic holds now."""
@@ -54,9 +79,14 @@ class FolderTopic:
 
     path: str
 
-    def stream(self, spark: SparkSession, batch_limit: int | None = None) -> DataFrame:
-        """The messages of all files, at most ``batch_limit`` files in a batch."""
-        return stream_input(spark, "topic_messages", self.path, batch_limit)
+    def stream(
+        self, spark: SparkSession, batch_limit: int | None = None, starts: Mapping[int, int] | None = None
+    ) -> DataFrame:
+        """The messages, at most ``batch_limit`` files in a batch. The scan skips those before ``starts``."""
+        return stream_input(spark, "topic_messages", self.path, batch_limit).where(is_unread(starts or {}))
+
+    def extents(self, spark: SparkSession) -> DataFrame:
+        return partition_extents(self.retained(spark))
 
     def retained(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(INPUT_TABLES["topic_messages"]).parquet(self.path)
@@ -77,6 +107,19 @@ def input_topic(warehouse: Warehouse) -> FolderTopic:
     return FolderTopic(str(warehouse.input_path("topic_messages")))
 
 
+def partition_extents(messages: DataFrame) -> DataFrame:
+    """Per partition with messages: the ``first_offset`` held, and the ``end_offset`` after the last."""
+    return messages.groupBy("topic_partition").agg(
+        F.min("msg_offset").alias("first_offset"), (F.max("msg_offset") + 1).alias("end_offset")
+    )
+
+
+def is_unread(starts: Mapping[int, int]) -> Column:
+    """Whether a message lies at or after its partition's start. Partitions without one are read whole."""
+    partition, offset = F.col("topic_partition"), F.col("msg_offset")
+    return ~any_of((partition == number) & (offset < start) for number, start in starts.items())
+
+
 def from_kafka_records(records: DataFrame) -> DataFrame:
     return records.select(
         F.col("partition").cast("bigint").alias("topic_partition"),

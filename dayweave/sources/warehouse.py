@@ -6,6 +6,7 @@ from threading import Lock, RLock
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dayweave.sources.event_log import EventLog
 from dayweave.sources.files import SharedPath
 from dayweave.sources.formats import PARQUET, FileFormat
 from dayweave.sources.frames import empty_frame
@@ -14,7 +15,7 @@ from dayweave.sources.schemas import INPUT_TABLES
 from dayweave.sources.scratch import scratch_path
 from dayweave.sources.table import Table
 
-CONSUMED_EVENTS = "raw.heart_events"
+_PROVISIONAL = "Published by a run without an output folder"
 
 # Spark replaces a view in two steps, so jobs that run side by side in one application take turns.
 CATALOG_LOCK = RLock()
@@ -32,6 +33,7 @@ class Warehouse:
         self.spark = spark
         self.data_dir = data_dir
         self._root = str(SharedPath(spark, out_dir)) if out_dir else None
+        self._is_lasting = bool(out_dir)
         self._claiming_root = Lock()
 
     @property
@@ -54,8 +56,15 @@ class Warehouse:
         """The folder of the stored table ``layer.name``."""
         return f"{self.root}/{name.replace('.', '/')}"
 
-    def table(self, name: str, partition_by: str | None = None, file_format: FileFormat = PARQUET) -> Table:
-        return Table(self.spark, self.path(name), partition_by, file_format)
+    def table(
+        self,
+        name: str,
+        partition_by: str | None = None,
+        file_format: FileFormat = PARQUET,
+        order_by: str | None = None,
+        fold: str | None = None,
+    ) -> Table:
+        return Table(self.spark, self.path(name), partition_by, file_format, order_by, fold)
 
     def has(self, name: str) -> bool:
         return self._root is not None and self.table(name).exists()
@@ -79,20 +88,28 @@ class Warehouse:
             return self.raw(feed)
         return empty_frame(self.spark, INPUT_TABLES[f"raw_{feed}"])
 
-    def has_heart_log(self) -> bool:
-        return self.input_path("heart_events").exists() or self.has(CONSUMED_EVENTS)
+    @property
+    def event_log(self) -> EventLog:
+        """The heart-rate log, for jobs that write or follow it."""
+        return EventLog(self.spark, str(self.input_path("heart_events")), self.path("raw.heart_events"))
 
     def heart_log(self) -> DataFrame:
-        """The whole event log: the input table, continued by the events consumed into this warehouse."""
-        if not self.has(CONSUMED_EVENTS):
-            return self.input("heart_events")
-        consumed = self.table(CONSUMED_EVENTS).read().drop("day")
-        has_history = self.input_path("heart_events").exists()
-        return self.input("heart_events").unionByName(consumed) if has_history else consumed
-
-    def create_view(self, name: str, query: str) -> None:
-        """Put the view ``layer.name`` into the session's catalog, with one namespace per layer."""
-        layer = name.partition(".")[0]
+        """All events of the log: the input table, continued by those consumed into this warehouse."""
+        return self.event_log.read() if self._root else self.input("heart_events")
+
+    def create_view(self, name: str, query: str) -> str:
+        """Put the view ``layer.name`` into the catalog, with one namespace per layer, and return its name.
+
+        A run without ``out_dir`` never displaces the view of a lasting warehouse. It then makes the
+        temporary view ``layer_name`` instead.
+        """
+        layer, catalog = name.partition(".")[0], self.spark.catalog
         with CATALOG_LOCK:
+            if not self._is_lasting and catalog.tableExists(name) and catalog.getTable(name).description != _PROVISIONAL:
+                name = name.replace(".", "_")
+                self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query}")
+                return name
+            comment = "" if self._is_lasting else f"COMMENT '{_PROVISIONAL}'"
             self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {layer} LOCATION :folder", {"folder": self.path(layer)})
-            self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {name} {comment} AS {query}")
+        return name

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from dayweave.functions.times import utc_now
 from dayweave.sources.frames import empty_frame, small_frame
 from dayweave.sources.schemas import INPUT_TABLES
+from dayweave.sources.scratch import scratch_for_step
 from dayweave.sources.table import Table
-from dayweave.sources.topic import Topic, input_topic
+from dayweave.sources.topic import KafkaTopic, Topic, input_topic, partition_extents
 from dayweave.sources.warehouse import Warehouse
-from dayweave.streaming.messages import decode, log_entries
-from dayweave.streaming.offsets import messages_behind, partition_extents, start_offsets
+from dayweave.streaming.messages import decode
+from dayweave.streaming.offsets import messages_behind, start_offsets
 from dayweave.streaming.runner import CATCH_UP, Pace, lacks_batch, maintain, start
 
 log = logging.getLogger(__name__)
@@ -23,14 +24,14 @@ PROGRESS_REPORTS = "stream.progress_reports"
 
 
 class GroupConsumer:
-    """Appends a group's accepted events to its log, and then records its offsets.
+    """Appends a group's accepted events to the warehouse's log, and then records the group's offsets.
 
-    Both tables know the last batch that they hold. After a stop between the two writes, the replayed
-    batch is therefore added to the offsets but not to the log again.
+    The log takes no message twice. After a stop between the two writes, the replayed batch is therefore
+    added to the offsets but not to the log again.
     """
 
     def __init__(self, warehouse: Warehouse, group: str) -> None:
-        self.events = warehouse.table(f"stream.{group}_events", "day")
+        self.events = warehouse.event_log
         self.offsets = warehouse.table(f"stream.{group}_offsets")
 
     def consume(self, messages: DataFrame, batch_id: int) -> None:
@@ -38,8 +39,8 @@ class GroupConsumer:
             return
         decoded = decode(messages).drop("msg_value", "fields").persist()
         try:
-            if lacks_batch(self.events, batch_id):
-                self.events.append(log_entries(decoded).withColumn("day", F.to_date("ingested_at")), batch=batch_id)
+            with scratch_for_step(self.offsets.spark):
+                self.events.append(decoded.where("accepted"))
             self.offsets.replace(_tally(_as_tallies(decoded).unionByName(self.standing())), batch=batch_id)
         finally:
             decoded.unpersist()
@@ -75,7 +76,9 @@ def _tally(tallies: DataFrame) -> DataFrame:
 
 
 def track_extents(table: Table, topic: Topic) -> DataFrame:
-    """The topic's current extents. Each call reads only the offsets that arrived since the last."""
+    """The topic's current extents. Of a folder, each call reads only the offsets that arrived since the last."""
+    if isinstance(topic, KafkaTopic):
+        return topic.extents(table.spark)
 
     def widen(messages: DataFrame, batch_id: int) -> None:
         if table.exists():
@@ -115,14 +118,11 @@ def stream_resume_from_offsets(
     topic = topic or input_topic(warehouse)
     consumer, takeover = GroupConsumer(warehouse, group), warehouse.table(f"stream.{group}_takeover")
     if not takeover.exists():
-        takeover.replace(start_offsets(topic.retained(spark), warehouse.input("consumer_offsets"), group))
+        takeover.replace(start_offsets(topic.extents(spark), warehouse.input("consumer_offsets"), group))
     starts = takeover.read()
-
-    def consume_unread(messages: DataFrame, batch_id: int) -> None:
-        was_read = (messages.topic_partition == starts.topic_partition) & (messages.msg_offset < starts.start_offset)
-        consumer.consume(messages.join(starts, was_read, "anti"), batch_id)
-
-    standing = maintain(consumer.offsets, topic.stream(spark, pace.batch_limit), consume_unread, pace)
+    # One offset per partition of the topic.
+    unread = topic.stream(spark, pace.batch_limit, dict(starts.select("topic_partition", "start_offset").collect()))
+    standing = maintain(consumer.offsets, unread, consumer.consume, pace)
     return starts.join(standing, "topic_partition", "full").select(
         "topic_partition",
         F.coalesce("start_offset", "first_read_offset").alias("start_offset"),

@@ -22,7 +22,7 @@ LONGEST_GAP = timedelta(minutes=2)
 MIN_READINGS = 5
 
 # A device's readings are sorted one slice of time at a time. Any width from the longest gap up works.
-_SLICE = timedelta(minutes=10)
+_SLICE = LONGEST_GAP
 # How far from a new reading a run that was too short to be stored can reach.
 _SHORT_RUN_REACH = (MIN_READINGS - 1) * LONGEST_GAP
 
@@ -94,8 +94,8 @@ def stream_elevated_episodes(
 ) -> DataFrame:
     """Detect sustained high heart rate per device as readings arrive.
 
-    A late reading can extend, join or split episodes. So the episodes of the days that a batch touches
-    are worked out again from the readings of those days and of the days that they reach into.
+    A late reading can extend, join or split episodes. So the episodes of the hours that a batch touches
+    are worked out again from the readings of those hours and of the hours that they reach into.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     table, seen = spans.span_table(warehouse, EPISODES), ReadingsLog(warehouse, f"{EPISODES}_readings")
@@ -105,13 +105,12 @@ def stream_elevated_episodes(
         if not table.exists():
             spans.replace_spans(table, None, elevated_episodes(readings), batch_id)
             return
-        instants = readings.withColumns({"start": F.col("event_ts"), "end": F.col("event_ts")})
-        touched = materialize(spans.days_covered(instants, _SHORT_RUN_REACH))
+        touched = spans.slots_around(readings, "event_ts", _SHORT_RUN_REACH)
         stale = spans.stored_touching(table, touched)
-        reached = materialize(touched.unionByName(spans.days_covered(stale)).distinct())
-        spans.replace_spans(table, stale, spans.touching(elevated_episodes(seen.on(reached)), touched), batch_id)
+        reached = materialize(touched.unionByName(spans.slots_covered(stale)).distinct())
+        spans.replace_spans(table, stale, spans.touching(elevated_episodes(seen.within(reached)), touched), batch_id)
 
-    readings = heart.readings(warehouse.input_stream("heart_events", pace.batch_limit))
-    return maintain(table, readings.select(READING_COLUMNS), correct, pace).select(
+    readings = heart.readings(warehouse.event_log.stream(pace.batch_limit))
+    return spans.current_spans(maintain(table, readings.select(READING_COLUMNS), correct, pace)).select(
         "device_id", F.col("start").alias("started_at"), F.col("end").alias("ended_at"), "readings", "peak_bpm"
     )

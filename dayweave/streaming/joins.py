@@ -12,14 +12,14 @@ from dayweave.models import daily, feeds, heart
 from dayweave.models.heart import DEVICE_DAY
 from dayweave.models.staging import staged
 from dayweave.operators.rows import union_all
+from dayweave.operators.skew import left_join_salted
 from dayweave.operators.sweeps import aggregates_around
-from dayweave.operators.upsert import swap_rows
+from dayweave.operators.upsert import newest_wins
 from dayweave.sources.scratch import materialize
-from dayweave.sources.table import Table
 from dayweave.sources.warehouse import Warehouse
 from dayweave.streaming import spans
 from dayweave.streaming.readings_log import READING_COLUMNS, ReadingsLog
-from dayweave.streaming.runner import CATCH_UP, Pace, append_to_log, maintain
+from dayweave.streaming.runner import CATCH_UP, Pace, maintain
 
 ALERTS = "stream.resting_rate_alerts"
 PUSH_RATES = "stream.push_heart_rate"
@@ -39,17 +39,17 @@ def alert_baselines(sleep: DataFrame, subjects: DataFrame) -> DataFrame:
     return following.agg(F.avg("resting_rate").alias("baseline_rate"))
 
 
-def rate_alerts(events: DataFrame, baselines: DataFrame) -> DataFrame:
+def rate_alerts(readings: DataFrame, baselines: DataFrame) -> DataFrame:
     """One row for each reading and wearer where the rate is above twice the wearer's baseline.
 
-    Few readings exceed even their device's lowest threshold, and only those meet its wearers and their days.
+    Few readings exceed even the lowest threshold of their device's day, and only those meet all its
+    wearers. Both joins split a device that sends a large share of the readings.
     """
     threshold = _ALERT_FACTOR * F.col("baseline_rate")
-    devices = materialize(baselines.groupBy("device_id").agg(F.min(threshold).cast("int").alias("lowest")))
-    raised = heart.readings(events).where(F.col("bpm") > devices.agg(F.zeroifnull(F.min("lowest"))).first()[0])
-    candidates = raised.join(devices, "device_id").where(F.col("bpm") > F.col("lowest"))
-    alerts = candidates.join(baselines, DEVICE_DAY).where(F.col("bpm") > threshold)
-    return alerts.select("id", "subject_id", "event_ts", "bpm", "baseline_rate")
+    lowest = baselines.groupBy(DEVICE_DAY).agg(F.min(threshold).alias("lowest"))
+    raised = left_join_salted(readings, lowest, DEVICE_DAY, crowded="left").where(F.col("bpm") > F.col("lowest"))
+    alerts = left_join_salted(materialize(raised), baselines, DEVICE_DAY, crowded="left").where(F.col("bpm") > threshold)
+    return alerts.select("id", "subject_id", "event_ts", "bpm", "baseline_rate", "day")
 
 
 def rates_around_pushes(pushes: DataFrame, readings: DataFrame) -> DataFrame:
@@ -65,27 +65,22 @@ def rates_around_pushes(pushes: DataFrame, readings: DataFrame) -> DataFrame:
     return aggregates_around(points, pushes, "device_id", _AROUND_PUSH, merges)
 
 
-def _days_around(rows: DataFrame, time: str) -> DataFrame:
-    instants = rows.withColumns({"start": F.col(time), "end": F.col(time)})
-    return materialize(spans.days_covered(instants, _AROUND_PUSH))
-
-
-def _stored_pushes_near(table: Table, readings: DataFrame) -> DataFrame:
-    days = _days_around(readings, "event_ts")
-    return table.read(table.partitions_of(days)).join(days, DEVICE_DAY, "semi").select(_PUSH_COLUMNS)
-
-
 def stream_resting_rate_alerts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Alert, exactly once, when a reading exceeds twice its wearer's resting rate of the week before.
 
-    The baselines are worked out once per start of the job, not once per batch.
+    The baselines are worked out once per start of the job, and a batch reads only those of its own days.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    baselines = materialize(alert_baselines(staged(warehouse, "sleep"), warehouse.input("subjects")))
-    alerts = rate_alerts(warehouse.input_stream("heart_events", pace.batch_limit), baselines)
-    return append_to_log(alerts, warehouse.path(ALERTS), pace)
+    table, baselines = warehouse.table(ALERTS, "day"), warehouse.table(f"{ALERTS}_baselines", "day")
+    baselines.replace(alert_baselines(staged(warehouse, "sleep"), warehouse.input("subjects")))
+
+    def alert(readings: DataFrame, batch_id: int) -> None:
+        table.append(rate_alerts(readings, baselines.read(baselines.partitions_of(readings))), batch=batch_id)
+
+    events = warehouse.event_log.stream(pace.batch_limit)
+    return maintain(table, heart.readings(events).select("id", *READING_COLUMNS), alert, pace).drop("day")
 
 
 def stream_push_heart_rate(
@@ -97,7 +92,9 @@ def stream_push_heart_rate(
     again the stored pushes near its new readings, from all readings seen so far.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    table, seen = warehouse.table(PUSH_RATES, "day"), ReadingsLog(warehouse, f"{PUSH_RATES}_readings")
+    fold = newest_wins("day, device_id, time, event_id", "batch DESC")
+    table = warehouse.table(PUSH_RATES, "day", order_by="time", fold=fold)
+    seen = ReadingsLog(warehouse, f"{PUSH_RATES}_readings")
     wearers = heart.wearers(warehouse.input("subjects"))
 
     def correct(batch: DataFrame, batch_id: int) -> None:
@@ -105,17 +102,19 @@ def stream_push_heart_rate(
         arrived = batch.where(F.isnotnull("event_id")).select("event_id", "subject_id", "time").distinct()
         pushes = arrived.join(wearers, "subject_id").withColumn("day", F.to_date("time"))
         seen.add(readings, batch_id)
-        if not table.exists():
-            table.replace(rates_around_pushes(materialize(pushes), readings), batch=batch_id)
-            return
-        affected = materialize(pushes.unionByName(_stored_pushes_near(table, readings)).distinct())
-        corrected = materialize(rates_around_pushes(affected, seen.on(_days_around(affected, "time"))))
-        swap_rows(table, corrected, corrected, ["event_id"], batch=batch_id)
+        if table.exists():
+            stored = spans.stored_within(table, spans.slots_around(readings, "event_ts", _AROUND_PUSH), "time")
+            pushes = materialize(pushes.unionByName(stored.select(_PUSH_COLUMNS)).distinct())
+            readings = seen.within(spans.slots_around(pushes, "time", _AROUND_PUSH))
+        else:
+            pushes = materialize(pushes)
+        corrected = rates_around_pushes(pushes, readings).withColumn("batch", F.lit(batch_id).cast("long"))
+        table.append(table.gathered(corrected), batch=batch_id)
 
     push_stream = feeds.push_events(warehouse.input_stream("account_events", pace.batch_limit)).select(
         "event_id", "subject_id", F.expr(wall_time("created_at")).alias("time")
     )
-    reading_stream = heart.readings(warehouse.input_stream("heart_events", pace.batch_limit))
+    reading_stream = heart.readings(warehouse.event_log.stream(pace.batch_limit))
     both = union_all([push_stream.where(F.isnotnull("time")), reading_stream.select(READING_COLUMNS)])
     return maintain(table, both, correct, pace).select(
         "event_id",

@@ -1,4 +1,4 @@
-"""Streams that fold each batch into a day-partitioned table: a clean log, windows and current activity."""
+"""Streams that append each batch to a day-partitioned table: a clean log, windows and current activity."""
 
 from __future__ import annotations
 
@@ -9,9 +9,10 @@ from dayweave.models import feeds, heart
 from dayweave.models.daily import SUBJECT_DAY
 from dayweave.models.staging import MODELS
 from dayweave.operators.rows import first_per_key, join_null_safe
-from dayweave.operators.upsert import merge_into
+from dayweave.operators.upsert import newest_wins
 from dayweave.sources.scratch import materialize
 from dayweave.sources.warehouse import Warehouse
+from dayweave.streaming import spans
 from dayweave.streaming.runner import CATCH_UP, Pace, maintain
 
 CLEAN_LOG = "stream.clean_events"
@@ -20,6 +21,13 @@ CURRENT_ACTIVITY = "stream.current_activity"
 
 _EVENT_IDENTITY = ["device_id", "event_ts", "event_type", "bpm"]
 
+_MERGED_WINDOWS = """
+    SELECT device_id, window_start, day, sum(event_count) AS event_count, sum(bpm_count) AS bpm_count,
+        sum(bpm_sum) AS bpm_sum, min(min_bpm) AS min_bpm, max(max_bpm) AS max_bpm
+    FROM {rows} GROUP BY ALL
+"""
+_LATEST_ACTIVITY = newest_wins("subject_id, day", "fetched_at DESC, response_id DESC, position DESC")
+
 
 def window_totals(events: DataFrame) -> DataFrame:
     """Mergeable totals per device for ten-minute windows that start every five minutes."""
@@ -34,14 +42,6 @@ def window_totals(events: DataFrame) -> DataFrame:
     return totals.withColumn("day", F.to_date("window_start"))
 
 
-def merge_window_totals(totals: DataFrame) -> DataFrame:
-    return totals.groupBy("device_id", "window_start", "day").agg(
-        *(F.sum(name).alias(name) for name in ("event_count", "bpm_count", "bpm_sum")),
-        F.min("min_bpm").alias("min_bpm"),
-        F.max("max_bpm").alias("max_bpm"),
-    )
-
-
 def fetched_activity(responses: DataFrame) -> DataFrame:
     """The dated records of good activity responses, typed, each with its place in its response."""
     origin = ["fetched_at", "response_id", "position"]
@@ -63,21 +63,20 @@ def stream_dedup_events(
     """Append each distinct event once to a clean log, dropping the copies that redelivery leaves.
 
     A copy has the same time as its original, so a batch is compared with the stored events of its own
-    days only. Events without a device or a time cannot be recognised again and are left out.
+    devices and hours only. Events without a device or a time cannot be recognised and are left out.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    table = warehouse.table(CLEAN_LOG, "day")
+    table = warehouse.table(CLEAN_LOG, "day", order_by="event_ts")
 
     def append_unseen(events: DataFrame, batch_id: int) -> None:
         unseen = events.distinct().withColumn("day", F.to_date("event_ts"))
         if table.exists():
             unseen = materialize(unseen)
-            # Looking the batch up among the stored events leaves those unshuffled whenever the batch is small.
-            known = join_null_safe(table.read(table.partitions_of(unseen)), unseen, _EVENT_IDENTITY, "semi")
+            known = spans.stored_within(table, spans.slots_around(unseen, "event_ts"), "event_ts")
             unseen = join_null_safe(unseen, known, _EVENT_IDENTITY, "anti")
         table.append(table.gathered(unseen), batch=batch_id)
 
-    events = heart.timed_events(warehouse.input_stream("heart_events", pace.batch_limit))
+    events = heart.timed_events(warehouse.event_log.stream(pace.batch_limit))
     return maintain(table, events.select(_EVENT_IDENTITY), append_unseen, pace).select(_EVENT_IDENTITY)
 
 
@@ -86,12 +85,12 @@ def stream_heart_windows(
 ) -> DataFrame:
     """Keep sliding ten-minute heart-rate statistics per device, corrected however late an event comes."""
     warehouse = Warehouse(spark, data_dir, out_dir)
-    table = warehouse.table(WINDOWS, "day")
+    table = warehouse.table(WINDOWS, "day", fold=_MERGED_WINDOWS)
 
     def add(events: DataFrame, batch_id: int) -> None:
-        merge_into(table, window_totals(events), merge_window_totals, batch=batch_id)
+        table.append(table.gathered(window_totals(events)), batch=batch_id)
 
-    events = heart.timed_events(warehouse.input_stream("heart_events", pace.batch_limit))
+    events = heart.timed_events(warehouse.event_log.stream(pace.batch_limit))
     windows = maintain(table, events.select("device_id", "event_ts", "bpm"), add, pace)
     return windows.select("device_id", "window_start", "event_count", heart.mean_rate(), "min_bpm", "max_bpm")
 
@@ -101,10 +100,10 @@ def stream_activity_upsert(
 ) -> DataFrame:
     """Keep one current activity record per subject and day as responses land, in whatever order."""
     warehouse = Warehouse(spark, data_dir, out_dir)
-    table = warehouse.table(CURRENT_ACTIVITY, "day")
+    table = warehouse.table(CURRENT_ACTIVITY, "day", fold=_LATEST_ACTIVITY)
 
     def upsert(records: DataFrame, batch_id: int) -> None:
-        merge_into(table, latest_activity(records), latest_activity, batch=batch_id)
+        table.append(table.gathered(latest_activity(records)), batch=batch_id)
 
     records = fetched_activity(warehouse.input_stream("api_responses", pace.batch_limit))
     return maintain(table, records, upsert, pace).select(*SUBJECT_DAY, "id", "steps", "activity_score", "fetched_at")

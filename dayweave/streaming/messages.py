@@ -11,10 +11,7 @@ from dayweave.functions.json_text import json_kind, parse
 from dayweave.functions.parsing import integer, utc_time
 from dayweave.functions.times import iso_utc, utc_now
 from dayweave.operators.rows import computed_once
-from dayweave.sources.schemas import HEART_MESSAGE
-
-MESSAGE_KEY = ["topic_partition", "msg_offset"]
-EVENT_FIELDS = ["event_ts", "event_type", "bpm", "device_id"]
+from dayweave.sources.schemas import EVENT_FIELDS, HEART_MESSAGE, MESSAGE_KEY
 
 # How publishers write a complete event, with or without the spaces.
 _USUAL_LAYOUT = '{"timestamp": "<timestamp>", "event_type": "<event_type>", "bpm": <bpm>, "device_id": "<device_id>"}'

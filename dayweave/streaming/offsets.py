@@ -11,28 +11,19 @@ from dayweave.sources.warehouse import Warehouse
 _GROUP_PARTITION = ["group_name", "topic_partition"]
 
 
-def partition_extents(messages: DataFrame) -> DataFrame:
-    """Per partition with messages: the ``first_offset`` held, and the ``end_offset`` after the last."""
-    return messages.groupBy("topic_partition").agg(
-        F.min("msg_offset").alias("first_offset"), (F.max("msg_offset") + 1).alias("end_offset")
-    )
-
-
 def committed_positions(commits: DataFrame) -> DataFrame:
     """Per group and partition: the ``next_offset`` of the latest commit that has one, rewinds included."""
     latest = F.max(F.when(F.isnotnull("next_offset"), F.struct("committed_at", "next_offset")))
     return commits.groupBy(_GROUP_PARTITION).agg(latest["next_offset"].alias("next_offset"))
 
 
-def start_offsets(messages: DataFrame, commits: DataFrame, group: str) -> DataFrame:
+def start_offsets(extents: DataFrame, commits: DataFrame, group: str) -> DataFrame:
     """Where a group resumes each partition: at its position if that is still valid, else at the start."""
     positions = committed_positions(commits.where(F.col("group_name") == group))
     position = F.col("next_offset")
     start = F.when(position.between(F.col("first_offset"), F.col("end_offset")), position)
-    return (
-        partition_extents(messages)
-        .join(positions, "topic_partition", "left")
-        .select("topic_partition", F.coalesce(start, "first_offset").alias("start_offset"), "end_offset")
+    return extents.join(positions, "topic_partition", "left").select(
+        "topic_partition", F.coalesce(start, "first_offset").alias("start_offset"), "end_offset"
     )
 
 
@@ -41,12 +32,11 @@ def messages_behind() -> Column:
     return F.greatest(F.col("end_offset") - F.coalesce("next_offset", "first_offset"), F.lit(0))
 
 
-def group_lags(messages: DataFrame, commits: DataFrame) -> DataFrame:
+def group_lags(extents: DataFrame, commits: DataFrame) -> DataFrame:
     """The lag of every group in every partition that has messages or that the group has committed."""
-    # Groups are the applications that read the topic, so their number does not grow with the data.
-    groups = [row.group_name for row in commits.select("group_name").distinct().collect()]
-    extents = partition_extents(messages).withColumn("group_name", F.explode(F.lit(groups).cast("array<string>")))
-    lags = extents.join(committed_positions(commits), _GROUP_PARTITION, "full").select(
+    groups = commits.agg(F.collect_set("group_name")).scalar()
+    expected = extents.withColumn("groups", groups).withColumn("group_name", F.explode("groups"))
+    lags = expected.join(committed_positions(commits), _GROUP_PARTITION, "full").select(
         *_GROUP_PARTITION,
         F.coalesce("next_offset", "first_offset").alias("next_offset"),
         "end_offset",
@@ -60,4 +50,4 @@ def consumer_lag(
 ) -> DataFrame:
     """Report how far each consumer group is behind the topic, per partition and in total."""
     warehouse = Warehouse(spark, data_dir, out_dir)
-    return group_lags((topic or input_topic(warehouse)).retained(spark), warehouse.input("consumer_offsets"))
+    return group_lags((topic or input_topic(warehouse)).extents(spark), warehouse.input("consumer_offsets"))

@@ -7,19 +7,20 @@ from pyspark.sql import DataFrame
 from dayweave.models.heart import DEVICE_DAY
 from dayweave.sources.warehouse import Warehouse
 from dayweave.streaming.runner import lacks_batch
+from dayweave.streaming.spans import stored_within
 
 READING_COLUMNS = [*DEVICE_DAY, "event_ts", "bpm"]
 
 
 class ReadingsLog:
     def __init__(self, warehouse: Warehouse, name: str) -> None:
-        self._table = warehouse.table(name, "day")
+        self._table = warehouse.table(name, "day", order_by="event_ts")
 
     def add(self, readings: DataFrame, batch_id: int) -> None:
         """Append a batch, unless an attempt that was stopped afterwards has done so."""
         if lacks_batch(self._table, batch_id):
             self._table.append(readings.select(READING_COLUMNS), batch=batch_id)
 
-    def on(self, device_days: DataFrame) -> DataFrame:
-        """The readings of the given days of devices. Only those days' partitions are read."""
-        return self._table.read(self._table.partitions_of(device_days)).join(device_days, DEVICE_DAY, "semi")
+    def within(self, slots: DataFrame) -> DataFrame:
+        """The readings in the given slots of their devices."""
+        return stored_within(self._table, slots, "event_ts")

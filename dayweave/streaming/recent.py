@@ -6,25 +6,45 @@ batch together are the new tail, in whichever order batches come.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dayweave.failures import DATA_ERRORS, describe, is_unreadable_table
 from dayweave.functions.times import iso_utc, range_label, utc_now
 from dayweave.models.heart import RECENT_EVENTS
 from dayweave.operators.rows import top_per_key
-from dayweave.operators.upsert import merge_into
 from dayweave.sources.frames import empty_frame
 from dayweave.sources.schemas import INPUT_TABLES
 from dayweave.sources.warehouse import Warehouse
-from dayweave.streaming.runner import CATCH_UP, Pace, maintain
+from dayweave.streaming.runner import BEFORE_FIRST_BATCH, CATCH_UP, Pace, maintain
+
+log = logging.getLogger(__name__)
 
 RECENT_SUMMARY = "stream.recent_summary"
 DEVICE_SUMMARIES = "stream.device_summaries"
 
 _FIGURES = ["avg_bpm", "max_bpm", "min_bpm", "earliest", "latest"]
 
+_RATES = "array_compact(tail.bpm)"
+_SUMMARY_OF_TAIL = [
+    "CAST(size(tail) AS BIGINT) AS event_count",
+    "array_max(tail.id) AS last_id",
+    f"round(try_divide(aggregate({_RATES}, 0L, (total, rate) -> total + rate), size({_RATES})), 1) AS avg_bpm",
+    "array_max(tail.bpm) AS max_bpm",
+    "array_min(tail.bpm) AS min_bpm",
+    "array_min(tail.event_ts) AS earliest",
+    "array_max(tail.event_ts) AS latest",
+]
+_MERGED_TAILS = f"""
+    SELECT *, {", ".join(_SUMMARY_OF_TAIL)} FROM (
+        SELECT device_id, slice(sort_array(flatten(collect_list(tail)), false), 1, {RECENT_EVENTS}) AS tail
+        FROM {{rows}} GROUP BY device_id
+    )
+"""
+
 
 def tails(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, or in one row without keys: the ``tail`` of the events with the highest ids."""
@@ -32,27 +52,9 @@ def tails(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     return newest.groupBy(*keys).agg(F.collect_list(F.struct("id", "event_ts", "bpm")).alias("tail"))
 
 
-def merge_tails(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One tail per key from its stored and its new one."""
-    newest_first = F.sort_array(F.flatten(F.collect_list("tail")), asc=False)
-    return rows.groupBy(*keys).agg(F.slice(newest_first, 1, RECENT_EVENTS).alias("tail"))
-
-
 def with_summary(rows: DataFrame) -> DataFrame:
     """Add the count, the highest id, the rates and the time span of each ``tail``."""
-    rates, times = F.array_compact("tail.bpm"), F.col("tail.event_ts")
-    total = F.aggregate(rates, F.lit(0).cast("bigint"), lambda so_far, rate: so_far + rate)
-    return rows.withColumns(
-        {
-            "event_count": F.size("tail").cast("bigint"),
-            "last_id": F.array_max("tail.id"),
-            "avg_bpm": F.round(F.try_divide(total, F.size(rates)), 1),
-            "max_bpm": F.array_max("tail.bpm"),
-            "min_bpm": F.array_min("tail.bpm"),
-            "earliest": F.array_min(times),
-            "latest": F.array_max(times),
-        }
-    )
+    return rows.selectExpr("*", *_SUMMARY_OF_TAIL)
 
 
 def _stamped_summary(tail: DataFrame, status: Column) -> DataFrame:
@@ -66,44 +68,48 @@ def stream_recent_summary(
 ) -> DataFrame:
     """Keep a summary of the 100 events that arrived last, whatever their device, type or own time.
 
-    Its ``status`` is ``ok``, ``empty`` for a log without events, or ``no_data`` while there is no log.
-    The stored row also says when it was computed.
+    Its ``status`` is ``ok``, ``empty`` for a log without events, ``no_data`` while there is no log, or
+    ``error`` with the last known figures once a file of the log cannot be read, which ends the run. The
+    stored row also says when it was computed.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     table = warehouse.table(RECENT_SUMMARY)
+    nothing = empty_frame(spark, INPUT_TABLES["heart_events"]).select("id", "event_ts", "bpm")
 
-    def refresh(events: DataFrame, batch_id: int) -> None:
+    def store(events: DataFrame, status: Column, batch_id: int) -> None:
         if table.exists():
             events = events.unionByName(table.read().select(F.inline("tail")))
-        status = F.when(F.col("event_count") > 0, "ok").otherwise("empty")
         table.replace(_stamped_summary(tails(events, []), status), batch=batch_id)
 
-    if warehouse.input_path("heart_events").exists():
-        events = warehouse.input_stream("heart_events", pace.batch_limit).select("id", "event_ts", "bpm")
-        summary = maintain(table, events, refresh, pace)
-    else:
-        summary = _stamped_summary(tails(empty_frame(spark, INPUT_TABLES["heart_events"]), []), F.lit("no_data"))
+    def refresh(events: DataFrame, batch_id: int) -> None:
+        store(events, F.when(F.col("event_count") > 0, "ok").otherwise("empty"), batch_id)
+
+    def follow() -> DataFrame:
+        try:
+            return maintain(table, warehouse.event_log.stream(pace.batch_limit).select(nothing.columns), refresh, pace)
+        except DATA_ERRORS as failure:
+            if not is_unreadable_table(failure):
+                raise
+            log.error("The event log cannot be read: %s", describe(failure))
+            store(nothing, F.lit("error"), table.progress.get("batch", BEFORE_FIRST_BATCH))
+            return table.read()
+
+    summary = follow() if warehouse.event_log.exists() else _stamped_summary(tails(nothing, []), F.lit("no_data"))
     return summary.select("status", "event_count", *_FIGURES, "time_range")
 
 
 def stream_device_summary(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP, buckets: int = 32
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep a summary of each device's last 100 events. Events without a device count as one device.
 
-    Devices are hashed into ``buckets`` partitions, a number that is fixed when the table is created. A
-    batch rewrites only the partitions of its own devices.
+    A batch appends the tails of its own events, and the table folds them into those stored before.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    table = warehouse.table(DEVICE_SUMMARIES, "bucket")
-    buckets = table.progress.get("buckets", buckets)
-
-    def combine(rows: DataFrame) -> DataFrame:
-        return with_summary(merge_tails(rows, ["device_id", "bucket"]))
+    table = warehouse.table(DEVICE_SUMMARIES, fold=_MERGED_TAILS)
 
     def update(events: DataFrame, batch_id: int) -> None:
-        placed = tails(events, ["device_id"]).withColumn("bucket", F.pmod(F.xxhash64("device_id"), F.lit(buckets)))
-        merge_into(table, with_summary(placed), combine, batch=batch_id, buckets=buckets)
+        table.append(with_summary(tails(events, ["device_id"])), batch=batch_id)
 
-    events = warehouse.input_stream("heart_events", pace.batch_limit).select("device_id", "id", "event_ts", "bpm")
+    events = warehouse.event_log.stream(pace.batch_limit).select("device_id", "id", "event_ts", "bpm")
     return maintain(table, events, update, pace).select("device_id", "event_count", "last_id", *_FIGURES)

@@ -1,8 +1,8 @@
 """Running streams so that batch boundaries, replays and restarts never change the result.
 
 Events count however late they arrive, so no watermark could ever expire state. What a job has to
-remember about old events is therefore kept in stored tables, partitioned so that a batch reads and
-rewrites only what it touches, and not in the executors' state stores.
+remember about old events is therefore kept in stored tables and not in the executors' state stores. A
+batch appends only its own changes to them, which readers and compaction fold together.
 """
 
 from __future__ import annotations

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 from datetime import datetime, timedelta
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from dayweave.operators.ordered import preceding_max, trailing_statistics
 from dayweave.operators.rows import top_per_key
 from dayweave.sources.frames import empty_frame
 from dayweave.sources.scratch import materialize
+from dayweave.sources.table import Table
 from dayweave.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -25,9 +27,6 @@ log = logging.getLogger(__name__)
 RUNS = "stream.sensor_runs"
 POLL_INTERVAL = timedelta(seconds=30)
 
-# Picking out the summarised events first pays off if they are less than this share of all.
-_BUSY_BELOW_SHARE = 0.6
-
 _RUN_SCHEMA = """
     poll_at timestamp_ntz, first_id bigint, last_id bigint, new_count bigint, run_key string,
     event_count bigint, avg_bpm double, max_bpm int, min_bpm int
@@ -37,7 +36,8 @@ _RUN_SCHEMA = """
 def summary_runs(events: DataFrame, cursor: int = 0, last_poll: datetime | None = None) -> DataFrame:
     """Each poll that moves the cursor, with the summary of the 100 highest ids up to its new place.
 
-    Events that turn up after ``last_poll`` has passed are seen by the next poll, whatever their stamp.
+    Of the events up to the cursor only the last 100 are needed. Events that turn up after ``last_poll``
+    has passed are seen by the next poll, whatever their stamp.
     """
     poll = time_slot(F.col("ingested_at") - MICROSECOND, POLL_INTERVAL) + 1
     if last_poll is not None:
@@ -45,10 +45,8 @@ def summary_runs(events: DataFrame, cursor: int = 0, last_poll: datetime | None
     unseen = events.where(F.col("id") > cursor).select(poll.alias("poll"), "id", "bpm")
     polls = _polls(unseen, cursor)
 
-    rates = _summarised_events(unseen, polls)
-    seen = events.where(F.col("id") <= cursor).select("id", "bpm")
-    if not seen.isEmpty():
-        rates = rates.unionByName(materialize(top_per_key(seen, [], [F.desc("id")], RECENT_EVENTS)))
+    tail = top_per_key(events.where(F.col("id") <= cursor).select("id", "bpm"), [], [F.desc("id")], RECENT_EVENTS)
+    rates = materialize(_summarised_events(unseen, polls).unionByName(tail))
     summaries = trailing_statistics(rates, [], "id", "bpm", RECENT_EVENTS)
     runs = polls.where(F.col("last_id") > F.col("cursor")).join(summaries, F.col("last_id") == F.col("id"))
     return runs.select(
@@ -79,14 +77,27 @@ def _summarised_events(unseen: DataFrame, polls: DataFrame) -> DataFrame:
     that is a tiny part, so the rest is left out before anything is shuffled. An event whose id the cursor
     had already passed can belong to an earlier summary, and always stays.
     """
-    needed_share = F.try_divide(F.sum(F.least("events", F.lit(RECENT_EVENTS))), F.sum("events"))
-    is_busy = polls.agg(needed_share < _BUSY_BELOW_SHARE).first()[0]
-    if not is_busy:
-        return unseen.select("id", "bpm")
     overtaken = polls.where(F.col("lowest_id") < F.col("cursor")).select("poll", "cursor")
     straggler = F.when(F.col("id") < F.col("cursor"), F.col("id"))
     marked = unseen.join(materialize(overtaken), "poll", "left").withColumn("straggler", straggler)
-    return materialize(top_per_key(marked, ["poll", "straggler"], [F.desc("id")], RECENT_EVENTS).select("id", "bpm"))
+    return top_per_key(marked, ["poll", "straggler"], [F.desc("id")], RECENT_EVENTS).select("id", "bpm")
+
+
+def needed_events(events: DataFrame, progress: dict[str, Any]) -> DataFrame:
+    """The log from the first event of the last summary on. The bound reaches the scan, which skips the history."""
+    return events.where(F.col("id") >= progress["tail_from"]) if progress else events
+
+
+def _record_runs(table: Table, events: DataFrame) -> None:
+    saved = table.progress
+    events, cursor = needed_events(events, saved), saved.get("cursor", 0)
+    newest = top_per_key(events.select("id"), [], [F.desc("id")], RECENT_EVENTS)
+    tail_from, last_id = newest.agg(F.min("id"), F.max("id")).first()
+    if last_id is None or last_id <= cursor:
+        return
+    runs = materialize(summary_runs(events, cursor, datetime.fromisoformat(saved["last_poll"]) if saved else None))
+    last_poll = runs.agg(F.max("poll_at")).first()[0]
+    table.append(runs, cursor=last_id, tail_from=tail_from, last_poll=last_poll.isoformat())
 
 
 def sensor_summary_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -97,13 +108,8 @@ def sensor_summary_runs(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     table = warehouse.table(RUNS)
-    if warehouse.has_heart_log():
-        saved = table.progress
-        last_poll = datetime.fromisoformat(saved["last_poll"]) if saved else None
-        runs = materialize(summary_runs(warehouse.heart_log(), saved.get("cursor", 0), last_poll))
-        cursor, last_poll = runs.agg(F.max("last_id"), F.max("poll_at")).first()
-        if cursor is not None:
-            table.append(runs, cursor=cursor, last_poll=last_poll.isoformat())
+    if warehouse.event_log.exists():
+        _record_runs(table, warehouse.heart_log())
     else:
         log.info("There is no event log yet, so the sensor has nothing to do")
     return table.read() if table.exists() else empty_frame(spark, _RUN_SCHEMA)

@@ -1,8 +1,8 @@
 """Stored spans of a device's time, such as sessions and episodes, that late events can change.
 
-A span has ``device_id``, ``start`` and ``end``. Its table is partitioned by ``within_day``: the day that
-holds all of it, or null if it crosses midnight. So the spans that touch a day are found in that day's
-partition and the null one, however long ago they began.
+A span has ``device_id``, ``start`` and ``end``. It is stored under each ``day`` that it covers, so the
+spans around an event are found in that day's partition, however long ago they began. A batch works on the
+hours of its own devices, called slots, and appends only the spans that it ends or makes.
 """
 
 from __future__ import annotations
@@ -12,43 +12,79 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dayweave.models.heart import DEVICE_DAY
-from dayweave.operators.upsert import swap_rows
+from dayweave.functions.ranges import any_of, covering_ranges
+from dayweave.functions.times import EPOCH, time_literal, time_slot
+from dayweave.operators.rows import union_all
+from dayweave.operators.upsert import newest_wins
 from dayweave.sources.scratch import materialize
 from dayweave.sources.table import Table
 from dayweave.sources.warehouse import Warehouse
 
+_SLOT = timedelta(hours=1)
+_DEVICE_SLOT = ["device_id", "slot"]
+_BOOKKEEPING = ["day", "batch", "removed"]
+
 
 def span_table(warehouse: Warehouse, name: str) -> Table:
-    return warehouse.table(name, "within_day")
+    fold = newest_wins("day, device_id, start, end", "batch DESC, removed", unless="removed")
+    return warehouse.table(name, "day", order_by="start", fold=fold)
+
+
+def current_spans(stored: DataFrame) -> DataFrame:
+    """Each span of a span table's rows once."""
+    return stored.where(F.col("day") == F.to_date("start")).drop(*_BOOKKEEPING)
+
+
+def slots_covered(spans: DataFrame, margin: timedelta = timedelta(0)) -> DataFrame:
+    """The distinct slots of each device that lie within ``margin`` of one of its spans."""
+    return spans.select("device_id", _each_slot(margin)).distinct()
+
 
+def slots_around(rows: DataFrame, time: str, margin: timedelta = timedelta(0)) -> DataFrame:
+    """:func:`slots_covered` for rows that are instants, materialized."""
+    return materialize(slots_covered(rows.withColumns({"start": F.col(time), "end": F.col(time)}), margin))
 
-def days_covered(spans: DataFrame, margin: timedelta = timedelta(0)) -> DataFrame:
-    """The distinct days of each device that lie within ``margin`` of one of its spans."""
-    return spans.select("device_id", _each_day(margin)).distinct()
 
+def touching(spans: DataFrame, slots: DataFrame) -> DataFrame:
+    """The distinct spans that cover part of at least one of the given slots of their device."""
+    return spans.select("*", _each_slot(timedelta(0))).join(slots, _DEVICE_SLOT, "semi").drop("slot").distinct()
 
-def touching(spans: DataFrame, device_days: DataFrame) -> DataFrame:
-    """The spans that cover part of at least one of the given days of their device."""
-    return spans.select("*", _each_day(timedelta(0))).join(device_days, DEVICE_DAY, "semi").drop("day").distinct()
 
+def stored_touching(table: Table, slots: DataFrame) -> DataFrame:
+    """:func:`touching` for a span table."""
+    return materialize(touching(_pruned(table, slots, "start", "end").drop(*_BOOKKEEPING), slots))
 
-def stored_touching(table: Table, device_days: DataFrame) -> DataFrame:
-    """:func:`touching` for a stored table, reading only the partitions that can hold such spans."""
-    days = table.partitions_of(device_days.withColumnRenamed("day", "within_day"))
-    return materialize(touching(table.read([*days, None]), device_days))
+
+def stored_within(table: Table, slots: DataFrame, time: str) -> DataFrame:
+    """The rows of a table partitioned by the day of ``time`` that lie in the given slots of their device."""
+    rows = _pruned(table, slots, time, time)
+    return rows.withColumn("slot", time_slot(time, _SLOT)).join(slots, _DEVICE_SLOT, "semi").drop("slot")
 
 
 def replace_spans(table: Table, stale: DataFrame | None, fresh: DataFrame, batch_id: int) -> None:
     """Store ``fresh`` in place of the ``stale`` spans, of which a new table has none."""
-    first_day = F.to_date("start")
-    fresh = fresh.withColumn("within_day", F.when(first_day == F.to_date("end"), first_day))
-    if stale is None:
-        table.replace(fresh, batch=batch_id)
-    else:
-        swap_rows(table, stale, materialize(fresh), ["device_id", "start"], batch=batch_id)
+    ended = [] if stale is None else [stale.withColumn("removed", F.lit(True))]
+    changes = union_all([fresh.withColumn("removed", F.lit(False)), *ended])
+    day = F.explode(F.sequence(F.to_date("start"), F.to_date("end"))).alias("day")
+    table.append(table.gathered(changes.select("*", F.lit(batch_id).cast("long").alias("batch"), day)), batch=batch_id)
+
+
+def _pruned(table: Table, slots: DataFrame, first: str, last: str) -> DataFrame:
+    """Read only the days of the slots, and within them let the scan skip other hours and other devices."""
+    used = slots.groupBy("slot").agg(F.min("device_id").alias("lowest"), F.max("device_id").alias("highest")).collect()
+    rows = table.read((EPOCH + row.slot * _SLOT).date() for row in used)
+    if not used:
+        return rows
+
+    def begin(slot: int) -> Column:
+        return time_literal(EPOCH) + F.lit(_SLOT) * slot
+
+    hours = covering_ranges(row.slot for row in used)
+    in_hours = any_of((F.col(last) >= begin(low)) & (F.col(first) < begin(high + 1)) for low, high in hours)
+    devices = min(row.lowest for row in used), max(row.highest for row in used)
+    return rows.where(in_hours & F.col("device_id").between(*devices))
 
 
-def _each_day(margin: timedelta) -> Column:
-    first, last = F.to_date(F.col("start") - margin), F.to_date(F.col("end") + margin)
-    return F.explode(F.sequence(first, last)).alias("day")
+def _each_slot(margin: timedelta) -> Column:
+    first, last = time_slot(F.col("start") - margin, _SLOT), time_slot(F.col("end") + margin, _SLOT)
+    return F.explode(F.sequence(first, last)).alias("slot")

@@ -7,18 +7,16 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from dayweave.functions.times import utc_now
-from dayweave.operators.ordered import numbered
 from dayweave.sources.frames import empty_frame
-from dayweave.sources.scratch import materialize
+from dayweave.sources.schemas import EVENT_FIELDS, MESSAGE_KEY
+from dayweave.sources.scratch import scratch_for_step
 from dayweave.sources.topic import FolderTopic, Topic, input_topic
-from dayweave.sources.warehouse import CONSUMED_EVENTS, Warehouse
-from dayweave.streaming.messages import EVENT_FIELDS, MESSAGE_KEY, decode, encode, log_entries, rejections, with_fields
+from dayweave.sources.warehouse import Warehouse
+from dayweave.streaming.messages import decode, encode, log_entries, rejections, with_fields
 from dayweave.streaming.runner import CATCH_UP, Pace, append_to_log, maintain, run
 
 log = logging.getLogger(__name__)
 
-EVENT_LOG = "stream.event_log"
 QUARANTINE = "stream.rejected_messages"
 RUNNING_TOTALS = "stream.running_totals"
 
@@ -35,6 +33,20 @@ def _decoded_stream(warehouse: Warehouse, topic: Topic | None, pace: Pace) -> Da
     return decode((topic or input_topic(warehouse)).stream(warehouse.spark, pace.batch_limit))
 
 
+def _consume(warehouse: Warehouse, topic: Topic | None, pace: Pace) -> DataFrame:
+    """Write the topic's accepted events to the warehouse's log, and return all that it holds of them."""
+    event_log = warehouse.event_log
+
+    def append(entries: DataFrame, batch_id: int) -> None:
+        with scratch_for_step(warehouse.spark):
+            event_log.append(entries)
+
+    latecomers = event_log.latecomers(pace.batch_limit)
+    accepted = _decoded_stream(warehouse, topic, pace).where("accepted").select(latecomers.columns)
+    run(accepted.union(latecomers).writeStream.foreachBatch(append), event_log.folder, pace)
+    return event_log.consumed()
+
+
 def stream_consume_to_log(
     spark: SparkSession,
     data_dir: str,
@@ -46,11 +58,16 @@ def stream_consume_to_log(
 ) -> DataFrame:
     """Consume the topic, skip malformed messages and append the events to a durable log, exactly once.
 
-    The log lies in ``log_dir``, or else in the warehouse. Its rows also have ``id`` and ``ingested_at``.
+    By default that is the warehouse's one log, which the sensor and all heart-rate jobs read. ``log_dir``
+    names a plain Parquet folder to write instead, whose ids are unique only within a partition. Either
+    way the stored rows also have ``id`` and ``ingested_at``.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    entries = log_entries(_decoded_stream(warehouse, topic, pace))
-    return append_to_log(entries, log_dir or warehouse.path(EVENT_LOG), pace).select(*MESSAGE_KEY, *EVENT_FIELDS)
+    if log_dir:
+        logged = append_to_log(log_entries(_decoded_stream(warehouse, topic, pace)), log_dir, pace)
+    else:
+        logged = _consume(warehouse, topic, pace)
+    return logged.select(*MESSAGE_KEY, *EVENT_FIELDS)
 
 
 def stream_extend_heart_log(
@@ -59,25 +76,9 @@ def stream_extend_heart_log(
     """Continue the heart-rate log with the topic's accepted events, under one rising id for all partitions.
 
     Ids go on from the log's highest, batch by batch and within a batch in order of arrival at the broker.
-    The sensor and the heart-rate reports then see these events too. Returns all that were added so far.
+    This is the stream of :func:`stream_consume_to_log`, returning the events by id and not by message.
     """
-    warehouse = Warehouse(spark, data_dir, out_dir)
-    table = warehouse.table(CONSUMED_EVENTS, "day")
-
-    def extend(entries: DataFrame, batch_id: int) -> None:
-        last_id = table.progress["last_id"] if table.exists() else _highest_id(warehouse)
-        placed = numbered(materialize(entries), ["broker_ts", *MESSAGE_KEY], "place")
-        events = placed.select((F.col("place") + last_id).alias("id"), *EVENT_FIELDS, utc_now().alias("ingested_at"))
-        dated = events.withColumn("day", F.to_date("ingested_at"))
-        table.append(dated, batch=batch_id, last_id=last_id + placed.count())
-
-    accepted = _decoded_stream(warehouse, topic, pace).where("accepted")
-    added = maintain(table, accepted.select("broker_ts", *MESSAGE_KEY, *EVENT_FIELDS), extend, pace)
-    return added.select("id", *EVENT_FIELDS)
-
-
-def _highest_id(warehouse: Warehouse) -> int:
-    return warehouse.heart_log().agg(F.zeroifnull(F.max("id"))).first()[0] if warehouse.has_heart_log() else 0
+    return _consume(Warehouse(spark, data_dir, out_dir), topic, pace).select("id", *EVENT_FIELDS)
 
 
 def stream_rejected_messages(
@@ -119,7 +120,7 @@ def stream_publish_events(
     warehouse = Warehouse(spark, data_dir, out_dir)
     sink = topic or FolderTopic(warehouse.path("stream.published_messages"))
     folder = sink.path if isinstance(sink, FolderTopic) else warehouse.path(f"stream.published_to.{sink.name}")
-    run(sink.publisher(encode(warehouse.input_stream("heart_events", pace.batch_limit))), folder, pace)
+    run(sink.publisher(encode(warehouse.event_log.stream(pace.batch_limit))), folder, pace)
     return with_fields(sink.retained(spark)).select(
         F.col("msg_value").cast("string").alias("message"),
         F.col("fields.timestamp").alias("timestamp_text"),

@@ -63,12 +63,12 @@ def stream_wear_sessions(
         pieces, stale = session_pieces(events), None
         if table.exists():
             pieces = materialize(pieces)
-            stale = spans.stored_touching(table, spans.days_covered(pieces, LONGEST_GAP))
+            stale = spans.stored_touching(table, spans.slots_covered(pieces, LONGEST_GAP))
             pieces = pieces.unionByName(stale.select(pieces.columns))
         spans.replace_spans(table, stale, join_pieces(pieces), batch_id)
 
-    events = heart.timed_events(warehouse.input_stream("heart_events", pace.batch_limit))
-    return maintain(table, events.select("device_id", "event_ts", "bpm"), extend, pace).select(
+    events = heart.timed_events(warehouse.event_log.stream(pace.batch_limit))
+    return spans.current_spans(maintain(table, events.select("device_id", "event_ts", "bpm"), extend, pace)).select(
         "device_id",
         F.col("start").alias("session_start"),
         F.col("end").alias("session_end"),

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from functools import cache
 from pathlib import Path
@@ -21,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from dayweave import plain_sql
 from dayweave.jobs import Job
+from dayweave.sources.event_log import EventLog
 from dayweave.sources.files import SharedPath
 from dayweave.sources.schemas import INPUT_TABLES
 from dayweave.sources.table import Table
@@ -122,6 +124,12 @@ def _agree(a: Any, b: Any, tolerance: float) -> bool:
     return type(a) is type(b) and a == b
 
 
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 @contextmanager
 def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in changes}
@@ -140,28 +148,35 @@ def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
 @contextmanager
 def stopped_before_commit(table: Table) -> Iterator[None]:
     """Expect the job inside to die after it has written the table's new files but not yet published them."""
-    with _stopping(table, publish_first=False):
+    with _stopping(f"{table.path}/_versions/", publish_first=False):
         yield
 
 
 @contextmanager
 def stopped_after_commit(table: Table) -> Iterator[None]:
     """Expect the job inside to die right after it has changed the table."""
-    with _stopping(table, publish_first=True):
+    with _stopping(f"{table.path}/_versions/", publish_first=True):
+        yield
+
+
+@contextmanager
+def stopped_after_append(event_log: EventLog) -> Iterator[None]:
+    """Expect the job inside to die right after it has added events to the log."""
+    with _stopping(f"{event_log.folder}/append-", publish_first=True):
         yield
 
 
 @contextmanager
-def _stopping(table: Table, publish_first: bool) -> Iterator[None]:
-    publish = SharedPath.publish_text
+def _stopping(target: str, publish_first: bool) -> Iterator[None]:
+    publish = SharedPath.publish
 
-    def publish_or_stop(path: SharedPath, text: str) -> None:
-        is_target = f"{table.path}/_versions/" in str(path)
+    def publish_or_stop(path: SharedPath, draft: SharedPath) -> None:
+        is_target = target in str(path)
         if publish_first or not is_target:
-            publish(path, text)
+            publish(path, draft)
         if is_target:
             raise RuntimeError("stopped by the test")
 
-    with patch.object(SharedPath, "publish_text", publish_or_stop):
+    with patch.object(SharedPath, "publish", publish_or_stop):
         with pytest.raises(Exception, match="stopped by the test"):
             yield

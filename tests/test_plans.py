@@ -1,28 +1,19 @@
 """The physical plans stay fit for large tables: pruned scans, no pairs, no row-by-row Python."""
 
-import io
 import re
-from contextlib import redirect_stdout
 
 import pytest
 
 from dayweave.jobs import all_jobs
-from dayweave.models import daily, feeds
+from dayweave.models import daily
 from dayweave.models.staging import staged
-from dayweave.sources.warehouse import Warehouse
 from dayweave.streaming import messages
-from tests.support import settings
+from tests.support import plan_of, settings
 
 REPORTS = [name for name, job in all_jobs().items() if job.__module__.startswith("dayweave.analytics")]
 ONE_ROW_REPORTS = {"heart_log_totals"}
 
 
-def plan_of(frame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        frame.explain("formatted")
-    return printed.getvalue()
-
-
 @pytest.mark.parametrize("name", REPORTS)
 def test_no_report_pairs_rows_or_gathers_them_in_one_task(spark, odd_inputs, name):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
@@ -47,13 +38,6 @@ def test_the_main_sleep_is_picked_before_the_only_shuffle(inputs):
     assert steps.index("WindowGroupLimit") < steps.index("Exchange")
 
 
-def test_a_lone_file_of_responses_is_spread_before_it_is_parsed_but_a_folder_is_not(spark, data_root, inputs):
-    lone = plan_of(feeds.SLEEP.good_responses(Warehouse(spark, str(data_root / "sf0.1")).input("api_responses")))
-    assert "EqualTo(feed,sleep)" in lone
-    assert lone.index("hashpartitioning(response_id") < lone.index("from_json")
-    assert "Exchange" not in plan_of(feeds.SLEEP.good_responses(inputs.warehouse.input("api_responses")))
-
-
 def test_filtering_messages_does_not_decode_them_again(inputs):
     entries = messages.log_entries(messages.decode(inputs.warehouse.input("topic_messages")))
     assert plan_of(entries).count("split(") == 1

@@ -10,8 +10,8 @@ from dayweave.sources.files import SharedPath
 from dayweave.sources.formats import JSON_ARRAYS, JSON_LINES, PARQUET
 from dayweave.sources.frames import small_frame
 from dayweave.sources.scratch import materialize, scratch_for_step
-from dayweave.sources.table import Table
-from tests.support import assert_rows, at
+from dayweave.sources.table import KEPT_VERSIONS_SETTING, Table
+from tests.support import assert_rows, at, settings
 
 MONDAY, TUESDAY = date(2024, 1, 1), date(2024, 1, 2)
 
@@ -97,3 +97,21 @@ def test_a_step_frees_its_own_scratch_rows_and_no_others(spark):
         inside = materialize(spark.range(3)).inputFiles()
     assert not any(SharedPath(spark, name).exists() for name in inside)
     assert outside.count() == 3
+
+
+def test_appended_changes_are_folded_by_every_reader_and_by_compaction(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("dayweave.sources.table.MAX_APPENDS", 3)
+    table = Table(spark, str(tmp_path), "day", fold="SELECT day, CAST(sum(n) AS INT) AS n FROM {rows} GROUP BY day")
+    for n in range(1, 5):
+        table.append(days(spark, (MONDAY, n)))
+    assert_rows(Table(spark, str(tmp_path), "day").read(), [(MONDAY, 10)])
+    assert_rows(spark.read.parquet(*table.read().inputFiles()), [(6,), (4,)])
+
+
+def test_retention_frees_only_superseded_writes_that_this_application_was_told_to_track(spark, tmp_path):
+    table = Table(spark, str(tmp_path)).replace(days(spark, (MONDAY, 0)))
+    with settings(spark, {KEPT_VERSIONS_SETTING: "2"}):
+        for n in range(1, 5):
+            table.replace(days(spark, (MONDAY, n)))
+    assert sorted(path.name[:8] for path in tmp_path.glob("write=*")) == ["write=v1", "write=v4", "write=v5"]
+    assert_rows(table.read(), [(MONDAY, 4)])

@@ -11,10 +11,17 @@ from pyspark.sql import functions as F
 
 from dayweave.jobs import all_jobs
 from dayweave.sources.topic import FolderTopic, from_kafka_records
-from dayweave.sources.warehouse import CONSUMED_EVENTS
 from dayweave.streaming import consumer, episodes, joins, merges, messages, recent, sensor, topic_jobs, wear_sessions
 from dayweave.streaming.runner import Pace
-from tests.support import assert_matches_sql, assert_rows, at, sql_rows, stopped_after_commit, stopped_before_commit
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    at,
+    sql_rows,
+    stopped_after_append,
+    stopped_after_commit,
+    stopped_before_commit,
+)
 
 # Each stream's streamed inputs, and the stored table at whose change the test stops it.
 STREAMS = {
@@ -136,12 +143,12 @@ def test_a_resumed_group_survives_a_stop_between_its_two_writes(inputs, odd_rows
         inputs.add("topic_messages", *odd_rows["topic_messages"][part::3])
     with stopped_before_commit(group.offsets):
         inputs.run(job, pace=Pace(batch_limit=2))
-    assert not group.events.read().isEmpty()
+    assert not group.events.consumed().isEmpty()
 
     for _ in range(2):
         report = inputs.run(job, pace=FILE_BY_FILE)
         assert_matches_sql(report, inputs.data_dir, job.__name__)
-        assert group.events.read().count() == report.agg(F.sum("appended")).first()[0]
+        assert group.events.consumed().count() == report.agg(F.sum("appended")).first()[0]
     caught_up = report.where("consumed > 0").select("topic_partition", "end_offset").collect()
     assert_rows(group.offsets.read().select("topic_partition", "next_offset"), caught_up)
 
@@ -218,7 +225,7 @@ def test_the_sensor_sees_what_is_consumed_from_the_topic(inputs, odd_rows):
     inputs.run(sensor.sensor_summary_runs)
     for part in range(2):
         inputs.add("topic_messages", *odd_rows["topic_messages"][150 * part : 150 * (part + 1)])
-        with stopped_after_commit(inputs.warehouse.table(CONSUMED_EVENTS)):
+        with stopped_after_append(inputs.warehouse.event_log):
             inputs.run(topic_jobs.stream_extend_heart_log)
     added = inputs.run(topic_jobs.stream_extend_heart_log)
     assert_matches_sql(added, inputs.data_dir, "stream_extend_heart_log")
