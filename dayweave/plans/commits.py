@@ -13,6 +13,7 @@ from dayweave.functions.times import time_literal
 from dayweave.models.feeds import archived_commits
 from dayweave.models.staging import staged
 from dayweave.operators.rows import first_per_key
+from dayweave.plans.raw_tables import add_rows
 from dayweave.sources.scratch import materialize
 from dayweave.sources.warehouse import Warehouse
 
@@ -59,11 +60,10 @@ def commits_backfill_merge(
 ) -> DataFrame:
     """Add archived commits that the nightly fetches missed to the raw table, and return those added.
 
-    They are stamped as loaded at ``run_time``, so the next incremental refresh picks them up.
+    They are stamped as loaded at ``run_time``, and the next incremental refresh picks them up.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    table, existing = warehouse.table("raw.commits"), warehouse.raw("commits")
+    existing = warehouse.raw("commits")
     unseen = materialize(unseen_commits(warehouse.input("account_events"), existing))
-    added = unseen.withColumn("loaded_at", time_literal(run_time)).select(existing.columns)
-    table.append(added if table.exists() else existing.unionByName(added))
+    add_rows(warehouse, "commits", unseen.withColumn("loaded_at", time_literal(run_time)).select(existing.columns))
     return unseen.select(*_COMMIT_KEY, "event_id", "repo", "committed_at")

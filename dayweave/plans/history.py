@@ -52,7 +52,7 @@ def merge_sleep_versions(history: Table, versions: DataFrame) -> None:
 
     A restatement can move a session to another day, so both its old and its new day are rewritten.
     """
-    stored = history.read().select(*_RECORD_KEY, "seeded_as", _precedence().alias("stored"))
+    stored = history.read().select(*_RECORD_KEY, _precedence().alias("stored"))
     offered = current_versions(versions).join(stored, _RECORD_KEY, "left")
     accepted = materialize(offered.where(F.isnull("stored") | (_precedence() > F.col("stored"))))
     stale = accepted.where(F.isnotnull("stored")).select(*_RECORD_KEY, "stored.day")
@@ -67,25 +67,25 @@ def _quarantine(table: Table, versions: DataFrame) -> None:
 def sleep_history_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the overlapping sleep fetches into a history with one current row per session.
 
-    The first run seeds the history from the raw table. ``action`` compares a session with that seed:
-    ``inserted`` if it was not in it, ``updated`` if its day, length or efficiency has changed since.
+    Every run merges the raw table and all good responses. ``action`` compares a session with its newest
+    raw row: ``inserted`` if there is none, ``updated`` if its day, length or efficiency differs.
     Versions without an id cannot be matched and go to a quarantine table.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     history, quarantine = warehouse.table(SLEEP_HISTORY, "day"), warehouse.table(SLEEP_QUARANTINE)
-    if not history.exists():
-        seed = staged(warehouse, "sleep")
-        _quarantine(quarantine, seed)
-        history.replace(current_versions(seed).withColumn("seeded_as", _headline()))
-
     responses = feeds.SLEEP.good_responses(warehouse.input("api_responses"))
     records = responses.select("subject_id", F.inline(feeds.SLEEP.records()), F.col("fetched_at").alias("loaded_at"))
-    fetched = materialize(stage(records, "sleep"))
-    _quarantine(quarantine, fetched)
-    merge_sleep_versions(history, fetched)
-
-    action = F.when(F.isnull("seeded_as"), "inserted").when(F.col("seeded_as") != _headline(), "updated")
-    return history.read().select(
+    raw, fetched = staged(warehouse, "sleep"), materialize(stage(records, "sleep"))
+    for versions in (raw, fetched):
+        _quarantine(quarantine, versions)
+    if history.exists():
+        merge_sleep_versions(history, raw.unionByName(fetched))
+    else:
+        history.replace(current_versions(raw.unionByName(fetched)))
+
+    in_raw = current_versions(raw).select(*_RECORD_KEY, _headline().alias("raw_headline"))
+    action = F.when(F.isnull("raw_headline"), "inserted").when(F.col("raw_headline") != _headline(), "updated")
+    return history.read().join(in_raw, _RECORD_KEY, "left").select(
         *_RECORD_KEY,
         "day",
         "total_sleep_duration",

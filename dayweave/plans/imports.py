@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayweave.functions.times import as_utc
+from dayweave.plans.raw_tables import replace_subjects
 from dayweave.sources.files import SharedPath
 from dayweave.sources.formats import JSON_ARRAYS
 from dayweave.sources.frames import small_frame
@@ -38,8 +39,7 @@ def import_json_files(
     def load(feed: str, path: str) -> tuple[str, int, int]:
         records = materialize(saved_records(spark, path, feed))
         owners = materialize(spark.read.format("binaryFile").load(path).select("subject_id").distinct())
-        kept = warehouse.raw_or_empty(feed).join(owners, "subject_id", "anti")
-        warehouse.table(f"raw.{feed}").replace(kept.unionByName(records))
+        replace_subjects(warehouse, feed, owners.select(F.col("subject_id").cast("bigint")), records)
         return feed, owners.count(), records.count()
 
     paths = {feed: f"{folder or data_dir + '/saved'}/{feed}" for feed in RECORDS}

@@ -1,11 +1,9 @@
 """Marts that are refreshed from newly loaded rows instead of being rebuilt.
 
-A new raw row, however late it came, touches one period of one subject. A refresh recomputes just those
-pairs and rewrites just their periods' partitions. The last load time processed is saved in the same
+A row of a new input file touches one period of one subject, however late it came and whatever its stamp. A
+load that replaces a subject's rows touches all periods of that subject. A refresh recomputes just those
+pairs and rewrites just their periods' partitions. How far each feed has been consumed is saved in the same
 step as the rows, so a stopped refresh has no effect and can simply be repeated.
-
-This suits raw tables that only gain rows. A load that replaces a subject's snapshot also takes rows away,
-which only a full build takes into account.
 """
 
 from __future__ import annotations
@@ -18,18 +16,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayweave import defaults
-from dayweave.functions.times import MICROSECOND, time_literal, week_start
+from dayweave.functions.ranges import any_of, covering_ranges, may_spell_number
+from dayweave.functions.times import EPOCH, MICROSECOND, time_literal, week_start
 from dayweave.models import marts
 from dayweave.models.daily import SUBJECT_DAY
 from dayweave.models.staging import stage
 from dayweave.operators.rows import join_null_safe, union_all
+from dayweave.plans.raw_tables import Changes, changes_between, position
 from dayweave.sources.scratch import materialize
 from dayweave.sources.table import PartitionValue, Table
 from dayweave.sources.warehouse import Warehouse
 
 _SOURCES = ("sleep", "weather", "commits")
-# The raw columns that begin with an ISO date. Those sort as text, which lets Parquet skip older history.
-_DATE_TEXTS = {"sleep": "day", "commits": "pushed_at"}
+_SECONDS_PER_DAY = 86_400
 
 
 @dataclass(frozen=True)
@@ -38,6 +37,7 @@ class IncrementalMart:
 
     name: str
     period: str
+    period_days: int
     period_of: Callable[[str], Column]
     compute: Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
 
@@ -49,63 +49,90 @@ class IncrementalMart:
         return warehouse.table(self.name, self.period)
 
     def build(self, warehouse: Warehouse, loaded_before: datetime) -> None:
-        """Store the mart as it was before ``loaded_before``."""
+        """Store the mart as it was before ``loaded_before``, and leave the other rows to the next refresh."""
+        consumed = {feed: position(warehouse, feed).saved() for feed in _SOURCES}
         is_old = F.col("loaded_at") < time_literal(loaded_before)
-        rows = self.compute(*(source.where(is_old) for source in self._sources(warehouse)))
-        through = loaded_before - MICROSECOND
-        self.table(warehouse).replace(rows, loaded_through=through.isoformat())
+        rows = self.compute(*(stage(warehouse.raw(feed).where(is_old), feed) for feed in _SOURCES))
+        through = (loaded_before - MICROSECOND).isoformat()
+        self.table(warehouse).replace(rows, consumed=consumed, loaded_through=through, has_backlog=True)
 
     def refresh(self, warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
-        """Apply all later loads. Returns the recomputed rows, and their partitions as they were before."""
+        """Apply all later changes. Returns the recomputed rows, and their partitions as they were before."""
         table = self.table(warehouse)
-        loaded_through = datetime.fromisoformat(table.progress["loaded_through"])
-        touched = materialize(self._touched(self._sources(warehouse), loaded_through))
+        saved, now = table.progress, {feed: position(warehouse, feed) for feed in _SOURCES}
+        through = datetime.fromisoformat(saved["loaded_through"])
+        changes = {feed: changes_between(warehouse, feed, saved["consumed"][feed], now[feed]) for feed in _SOURCES}
+        touched = materialize(self._touched(warehouse, changes, through if saved["has_backlog"] else None))
         newest_loads = dict(touched.groupBy(self.period).agg(F.max("loaded_at")).collect())
         periods = list(newest_loads)
 
-        def in_scope(source: DataFrame) -> DataFrame:
-            return join_null_safe(source.where(self._is_one_of(periods)), touched, self.keys, "semi")
-
-        first_day = min(filter(None, periods), default=date.max)
-        sleep, weather, commits = map(in_scope, self._sources(warehouse, needed_from=first_day))
+        sleep, weather, commits = (
+            join_null_safe(self.source(warehouse, feed, periods), touched, self.keys, "semi") for feed in _SOURCES
+        )
         # The join with the weather reads it more than once, to look for overcrowded days.
         weather = materialize(weather.select(*SUBJECT_DAY, *marts.WEATHER_COLUMNS))
         before, recomputed = table.read(periods), materialize(self.compute(sleep, weather, commits))
-        if periods:
+        progress = {
+            "consumed": {feed: now[feed].saved() for feed in _SOURCES},
+            "loaded_through": max([through, *filter(None, newest_loads.values())]).isoformat(),
+            "has_backlog": False,
+        }
+        if progress != saved:
             rows = join_null_safe(before, touched, self.keys, "anti").unionByName(recomputed)
-            table.replace_partitions(rows, periods, loaded_through=max(newest_loads.values()).isoformat())
+            table.replace_partitions(rows, periods, **progress)
         return recomputed, before
 
-    def _sources(self, warehouse: Warehouse, needed_from: date | None = None) -> list[DataFrame]:
-        """The staged feeds with their period. Rows dated before ``needed_from`` may be left out."""
-
-        def source(feed: str) -> DataFrame:
-            raw = warehouse.raw(feed)
-            if needed_from and feed in _DATE_TEXTS:
-                text = F.col(_DATE_TEXTS[feed])
-                raw = raw.where((text >= str(needed_from)) | text.isNull())
-            return stage(raw, feed).withColumn(self.period, self.period_of("day"))
-
-        return [source(feed) for feed in _SOURCES]
-
-    def _touched(self, sources: list[DataFrame], loaded_through: datetime) -> DataFrame:
-        """The keys that newer rows touch. Only sleep can touch the null period: the rest needs a date."""
-        is_new = F.col("loaded_at") > time_literal(loaded_through)
-        sleep, *others = (source.where(is_new).select(*self.keys, "loaded_at") for source in sources)
-        new_rows = union_all([sleep, *(rows.where(F.isnotnull(self.period)) for rows in others)])
-        return new_rows.groupBy(self.keys).agg(F.max("loaded_at").alias("loaded_at"))
+    def source(self, warehouse: Warehouse, feed: str, periods: list[PartitionValue]) -> DataFrame:
+        """A feed's staged rows of the given periods. The raw texts are filtered first, so the scan can skip."""
+        days = (start.toordinal() + day for start in periods if start for day in range(self.period_days))
+        wanted = [_may_be_dated(feed, first, last) for first, last in covering_ranges(days, most=4)]
+        undated = [F.isnull("day")] if feed == "sleep" and None in periods else []
+        return self._staged(warehouse.raw(feed).where(any_of(wanted + undated)), feed).where(self._is_one_of(periods))
+
+    def _staged(self, raw: DataFrame, feed: str) -> DataFrame:
+        return stage(raw, feed).withColumn(self.period, self.period_of("day"))
+
+    def _touched(self, warehouse: Warehouse, changes: dict[str, Changes], backlog_after: datetime | None) -> DataFrame:
+        """The keys to recompute, each with the newest load time among the rows that touch it."""
+
+        def keys_of(raw: DataFrame, feed: str) -> DataFrame:
+            keys = self._staged(raw, feed).select(*self.keys, "loaded_at")
+            # Only sleep can touch the null period: the other feeds need a date to count.
+            return keys if feed == "sleep" else keys.dropna(subset=self.period)
+
+        # The mart has rows only where there is sleep now, or was when they were stored.
+        all_keys = union_all([keys_of(warehouse.raw("sleep"), "sleep"), self.table(warehouse).read().select(self.keys)])
+        found = [all_keys.where(F.lit(any(change.rewritten for change in changes.values())))]
+        found += [keys_of(change.rows, feed) for feed, change in changes.items() if change.rows is not None]
+        reloaded = [change.subjects for change in changes.values() if change.subjects is not None]
+        if reloaded:
+            found.append(all_keys.join(union_all(reloaded), "subject_id", "semi"))
+        if backlog_after:
+            is_new = F.col("loaded_at") > time_literal(backlog_after)
+            found += [keys_of(warehouse.raw(feed).where(is_new), feed) for feed in _SOURCES]
+        return union_all(found).groupBy(self.keys).agg(F.max("loaded_at").alias("loaded_at"))
 
     def _is_one_of(self, periods: list[PartitionValue]) -> Column:
         period = F.col(self.period)
         return F.when(period.isNull(), None in periods).otherwise(period.isin(periods))
 
 
+def _may_be_dated(feed: str, first: int, last: int) -> Column:
+    """Over a raw table: true for at least the rows of the days with these ordinals."""
+    if feed == "weather":
+        start, end = ((day - EPOCH.toordinal()) * _SECONDS_PER_DAY for day in (first, last + 1))
+        return may_spell_number(F.col("dt"), start - 1, end)
+    # These texts begin with an ISO date, and so sort by it.
+    text = F.col("day" if feed == "sleep" else "pushed_at")
+    return text.between(str(date.fromordinal(first)), f"{date.fromordinal(min(last, date.max.toordinal()))}~")
+
+
 def _weekly_rows(sleep: DataFrame, weather: DataFrame, commits: DataFrame) -> DataFrame:
     return marts.weekly_summary(marts.daily_wellness_from_staging(sleep, weather, commits))
 
 
-DAILY = IncrementalMart("marts.daily_wellness_by_day", "day", F.col, marts.daily_wellness_from_staging)
-WEEKLY = IncrementalMart("marts.weekly_summary_by_week", "week_start", week_start, _weekly_rows)
+DAILY = IncrementalMart("marts.daily_wellness_by_day", "day", 1, F.col, marts.daily_wellness_from_staging)
+WEEKLY = IncrementalMart("marts.weekly_summary_by_week", "week_start", 7, week_start, _weekly_rows)
 
 
 def _catch_up(mart: IncrementalMart, warehouse: Warehouse, first_load: datetime) -> tuple[DataFrame, DataFrame]:

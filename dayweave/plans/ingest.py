@@ -11,17 +11,19 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dayweave import defaults
 from dayweave.failures import DATA_ERRORS, describe
-from dayweave.functions.times import range_label
+from dayweave.functions.times import day_start, range_label
 from dayweave.models import feeds
 from dayweave.models.feeds import FEEDS, FETCH_FAILED, LOADED, SWITCHED_OFF, Feed
 from dayweave.models.staging import MODELS, stage
-from dayweave.operators.rows import first_per_key, union_all
+from dayweave.operators.rows import computed_once, first_per_key, union_all
+from dayweave.operators.sieve import Sieve
 from dayweave.parallel import side_by_side
+from dayweave.plans.raw_tables import replace_subjects
 from dayweave.sources.formats import JSON_LINES
 from dayweave.sources.frames import empty_frame
 from dayweave.sources.schemas import INPUT_TABLES
@@ -32,72 +34,132 @@ log = logging.getLogger(__name__)
 
 AUDIT = "audit.loads"
 
+_RUN = ["subject_id", "run_date"]
+# While all bodies tried for a subject are bad, the search reaches this many times further back.
+_DEEPER = 8
+
 
 @dataclass(frozen=True)
 class Load:
-    """What one loader did. ``outcomes`` has a row per subject and run date; see :func:`fetch_outcomes`."""
+    """What one loader did. ``outcomes`` works out a row per subject and run date; see :func:`fetch_outcomes`."""
 
-    outcomes: DataFrame
+    outcomes: Callable[[], DataFrame]
     row_count: int = 0
     date_range: str | None = None
     landing_path: str | None = None
 
 
-def fetch_outcomes(feed: Feed, responses: DataFrame, subjects: DataFrame, run_dates: Sequence[date]) -> DataFrame:
-    """For each subject and run date: a ``status``, and the ``records`` loaded or the fetch ``error``.
+def read_bodies(feed: Feed, responses: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Add to the ``wanted`` responses their ``records``, null for a bad body. Other bodies stay in the scan."""
+    identity = F.xxhash64("response_id")
+    bodies, _ = Sieve.of(wanted, identity).split(feed.answered(responses).select("response_id", "body"), identity)
+    records = F.when(feed.has_good_body(), F.coalesce(feed.records(), F.array()))
+    return wanted.join(computed_once(bodies, records=records).drop("body"), "response_id")
+
+
+def newest_good(feed: Feed, responses: DataFrame, subjects: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key of a subject who has the feed set up: ``fetched_at`` and ``records`` of the newest good response.
 
-    ``responses`` must have a ``run_date`` column that says which run each belongs to.
+    Responses are ranked without their bodies. Only the newest body is read, and older ones only where
+    all newer are bad.
     """
-    run = ["subject_id", "run_date"]
-    attempts = feed.responses(responses).withColumn("error", feed.fetch_error())
-    good_and_newest = [F.isnull("error").desc(), F.desc("fetched_at"), F.desc("response_id")]
+    rank = F.col("rank")
+    in_order = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("fetched_at"), F.desc("response_id")))
+    set_up = subjects.where(feed.skip_status().isNull())
+    heads = feed.answered(responses).select(*keys, "response_id", "fetched_at")
+    candidates, found, tried, depth = heads.join(set_up, "subject_id", "semi"), [], 0, 1
+    while True:
+        wanted = candidates.withColumn("rank", in_order).where((rank > tried) & (rank <= depth))
+        best = read_bodies(feed, responses, wanted)
+        if tried:
+            newest_good_or_oldest = [F.isnull("records"), F.when(F.isnull("records"), -rank).otherwise(rank)]
+            best = first_per_key(best, keys, newest_good_or_oldest)
+        found.append(materialize(best))
+        unserved = found[-1].where(F.isnull("records") & (rank == depth)).select(*keys)
+        if unserved.isEmpty():
+            return union_all(found).dropna(subset="records").select(*keys, "response_id", "fetched_at", "records")
+        candidates, tried, depth = heads.join(unserved, list(keys), "semi"), depth, depth * _DEEPER
+
+
+def nights_of(responses: DataFrame, run_dates: Sequence[date]) -> DataFrame:
+    """The responses fetched from the first to the last of the dates, with their ``run_date``."""
+    if run_dates:
+        first, after = day_start(F.lit(min(run_dates))), day_start(F.date_add(F.lit(max(run_dates)), 1))
+        responses = responses.where((F.col("fetched_at") >= first) & (F.col("fetched_at") < after))
+    return responses.withColumn("run_date", F.to_date("fetched_at"))
+
+
+def fetch_outcomes(
+    feed: Feed, responses: DataFrame, good: DataFrame, subjects: DataFrame, run_dates: Sequence[date]
+) -> DataFrame:
+    """For each subject and run date: a ``status``, and the ``row_count`` loaded or the fetch ``error``.
+
+    ``good`` holds the newest good response of each subject and run date.
+    """
+    attempts = feed.responses(nights_of(responses, run_dates)).groupBy(_RUN)
+    errors = attempts.agg(F.max_by(feed.fetch_error(), F.struct("fetched_at", "response_id")).alias("error"))
+    loaded = good.select(*_RUN, F.col("fetched_at").alias("snapshot_at"), F.size("records").alias("row_count"))
     expected = subjects.withColumn("run_date", F.explode(F.lit(list(run_dates)).cast("array<date>")))
-    error = F.when(F.isnull("response_id"), "no response").otherwise(F.col("error"))
-    status = F.coalesce(feed.skip_status(), F.when(error.isNull(), LOADED).otherwise(FETCH_FAILED))
-    return (
-        expected.join(first_per_key(attempts, run, good_and_newest), run, "left")
-        .select(
-            *run,
-            "fetched_at",
-            status.alias("status"),
-            F.when(status == FETCH_FAILED, error).alias("error"),
-            F.when(status == LOADED, F.coalesce(feed.records(), F.array())).alias("records"),
-        )
-        .withColumn("row_count", F.array_size("records").cast("bigint"))
+    status = F.coalesce(feed.skip_status(), F.when(F.isnull("row_count"), FETCH_FAILED).otherwise(LOADED))
+    return expected.join(loaded, _RUN, "left").join(errors, _RUN, "left").select(
+        *_RUN,
+        "snapshot_at",
+        status.alias("status"),
+        F.when(status == FETCH_FAILED, F.coalesce("error", F.lit("no response"))).alias("error"),
+        F.col("row_count").cast("bigint"),
     )
 
 
-def load_snapshot(warehouse: Warehouse, feed: Feed, run_date: date = defaults.RUN_TIME.date()) -> Load:
-    """Land each subject's newest good response, then replace its rows of the raw table with it.
+def replace_snapshots(warehouse: Warehouse, feed: Feed, good: DataFrame) -> dict:
+    """Land the ``good`` response of each subject, put it in place of the subject's raw rows, and report.
 
     Rows are stamped with the time of their fetch, so loading the same responses again changes nothing.
     """
-    responses = warehouse.input("api_responses").withColumn("run_date", F.lit(run_date))
-    outcomes = materialize(fetch_outcomes(feed, responses, warehouse.input("subjects"), [run_date]))
-
-    records = outcomes.select("subject_id", F.inline("records"), F.col("fetched_at").alias("loaded_at"))
+    records = good.select("subject_id", F.inline("records"), F.col("fetched_at").alias("loaded_at"))
     days = range_label(F.min("day"), F.max("day")) if feed.window_days else F.lit(None)
     landed = Observation()
     landing = warehouse.table(f"landing.{feed.name}", file_format=JSON_LINES)
     landing.replace(records.observe(landed, F.count("*").alias("row_count"), days.alias("date_range")))
 
     report = {**landed.get, "landing_path": landing.location}
-    replaced = outcomes.where(F.col("status").isin(LOADED, SWITCHED_OFF))
-    kept = warehouse.raw_or_empty(feed.name).join(replaced, "subject_id", "anti")
-    warehouse.table(f"raw.{feed.name}").replace(kept.unionByName(landing.read()), last_load=report)
+    switched_off = warehouse.input("subjects").where(feed.skip_status() == SWITCHED_OFF)
+    replaced = good.select("subject_id").union(switched_off.select("subject_id"))
+    replace_subjects(warehouse, feed.name, replaced, records, last_load=report)
     log.info("Loaded %s: %s", feed.name, report)
-    return Load(outcomes, **report)
+    return report
+
+
+def load_snapshot(warehouse: Warehouse, feed: Feed, run_date: date = defaults.RUN_TIME.date()) -> Load:
+    """Load each subject's newest good response, of whatever night.
+
+    The outcomes are those of the fetches of ``run_date`` alone. Their ``snapshot_at`` says when the
+    response that was loaded had been fetched, which after a failed night is earlier.
+    """
+    responses, subjects = warehouse.input("api_responses"), warehouse.input("subjects")
+    good = newest_good(feed, responses, subjects, ["subject_id"]).withColumn("run_date", F.to_date("fetched_at"))
+
+    def outcomes() -> DataFrame:
+        is_last_night = good.where(F.col("run_date") > run_date).isEmpty()
+        tonight = good if is_last_night else newest_good(feed, nights_of(responses, [run_date]), subjects, _RUN)
+        fetches = fetch_outcomes(feed, responses, tonight, subjects, [run_date]).drop("snapshot_at")
+        return fetches.join(good.select("subject_id", F.col("fetched_at").alias("snapshot_at")), "subject_id", "left")
+
+    return Load(outcomes, **replace_snapshots(warehouse, feed, good))
 
 
 def load_nights(warehouse: Warehouse, feed: Feed, run_dates: Sequence[date]) -> Load:
     """Land what each of the given nights fetched, replacing what was landed for those nights before."""
-    responses = warehouse.input("api_responses").withColumn("run_date", F.to_date("fetched_at"))
-    if run_dates:
-        responses = responses.where(F.col("run_date").between(min(run_dates), max(run_dates)))
-    outcomes = materialize(fetch_outcomes(feed, responses, warehouse.input("subjects"), run_dates))
+    responses, subjects = warehouse.input("api_responses"), warehouse.input("subjects")
+    good = newest_good(feed, nights_of(responses, run_dates), subjects, _RUN)
     landing = warehouse.table(f"landing.{feed.name}_by_night", "run_date", JSON_LINES)
-    landing.replace_partitions(outcomes.select("subject_id", "run_date", F.inline("records")), run_dates)
-    return Load(outcomes, landing_path=landing.latest_write)
+    landing.replace_partitions(good.select(*_RUN, F.inline("records")), run_dates)
+    return Load(lambda: fetch_outcomes(feed, responses, good, subjects, run_dates), landing_path=landing.latest_write)
+
+
+def fetch_dates(warehouse: Warehouse) -> list[date]:
+    """The nights that have responses, in order. They come from the fetcher's clock, one a day."""
+    nights = warehouse.input("api_responses").select(F.to_date("fetched_at")).distinct()
+    return sorted(row[0] for row in nights.dropna().collect())
 
 
 def run_loaders(warehouse: Warehouse, loader: Callable[[Feed], Load], run_dates: Sequence[date]) -> DataFrame:
@@ -118,9 +180,9 @@ def run_loaders(warehouse: Warehouse, loader: Callable[[Feed], Load], run_dates:
 
 
 def _failed_load(warehouse: Warehouse, feed: Feed, run_dates: Sequence[date], error: str) -> Load:
-    nothing = empty_frame(warehouse.spark, INPUT_TABLES["api_responses"] + ", run_date date")
-    outcomes = fetch_outcomes(feed, nothing, warehouse.input("subjects"), run_dates)
-    return Load(outcomes.withColumn("error", F.when(F.col("status") == FETCH_FAILED, error)))
+    nothing = empty_frame(warehouse.spark, INPUT_TABLES["api_responses"] + ", run_date date, records array<string>")
+    outcomes = fetch_outcomes(feed, nothing, nothing, warehouse.input("subjects"), run_dates)
+    return Load(lambda: outcomes.withColumn("error", F.when(F.col("status") == FETCH_FAILED, error)))
 
 
 def _audit_rows(feed: Feed, load: Load) -> DataFrame:
@@ -128,7 +190,7 @@ def _audit_rows(feed: Feed, load: Load) -> DataFrame:
     requested = None
     if feed.window_days:
         requested = range_label(F.date_sub("run_date", feed.window_days - 1), F.col("run_date"))
-    return load.outcomes.select(
+    return load.outcomes().select(
         "subject_id",
         F.lit(feed.name).alias("feed"),
         "run_date",
@@ -137,6 +199,7 @@ def _audit_rows(feed: Feed, load: Load) -> DataFrame:
         F.when(is_loaded, requested).cast("string").alias("date_range"),
         F.when(is_loaded, load.landing_path).cast("string").alias("landing_path"),
         "error",
+        "snapshot_at",
     )
 
 
@@ -195,13 +258,9 @@ def nightly_load_audit(
     """Land one night's fetches of all feeds and say, per subject, what was loaded or why it was not.
 
     Without ``run_date`` every night that has responses is loaded, in one pass per feed. The stored
-    audit also holds the landing path and the error text.
+    audit also holds the landing path, the error text and when the loaded response was fetched.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    if run_date:
-        run_dates = [run_date]
-    else:
-        nights = warehouse.input("api_responses").select(F.to_date("fetched_at")).distinct()
-        run_dates = [row[0] for row in nights.collect()]
+    run_dates = [run_date] if run_date else fetch_dates(warehouse)
     audit = run_loaders(warehouse, lambda feed: load_nights(warehouse, feed, run_dates), run_dates)
-    return audit.drop("landing_path", "error")
+    return audit.drop("landing_path", "error", "snapshot_at")

@@ -9,7 +9,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from dayweave import defaults
-from dayweave.models.staging import publish_staging_view
 from dayweave.parallel import together
 from dayweave.plans.build import WEEKLY_MART, build_weekly_mart
 from dayweave.plans.ingest import load_snapshot, run_loaders
@@ -25,15 +24,13 @@ def nightly_refresh(
 ) -> DataFrame:
     """Load the four feeds, rebuild the marts, run all checks, and return the weekly mart.
 
-    A feed that fails keeps its old table and is recorded in the audit. Failing checks are stored in the
-    ``quality`` layer and remove no rows. The job can be stopped anywhere and run again.
+    The audit says how the fetches of the run's own date went, also where an older response was loaded
+    instead. A feed that fails keeps its old table. Failing checks are stored in the ``quality`` layer and
+    remove no rows. The job can be stopped anywhere and run again.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     run_date = run_time.date()
     run_loaders(warehouse, lambda feed: load_snapshot(warehouse, feed, run_date), [run_date])
-    # The build publishes the views that the marts read; activity is checked but feeds no mart.
-    if warehouse.has("raw.activity"):
-        publish_staging_view(warehouse, "activity")
     build = partial(build_weekly_mart, warehouse)
     failed_tests, failed_suites = together(
         spark,

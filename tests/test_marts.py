@@ -74,7 +74,7 @@ def test_refreshes_equal_a_full_build_and_rewrite_only_what_they_touch(odd_input
     assert not odd_inputs.run(job).isEmpty()
     assert_rows(table.read(), sql_rows(odd_inputs.data_dir, full_build))
     assert all("=2024-02-12/" in name for name in files ^ set(table.read().inputFiles()))
-    assert table.progress == {"loaded_through": "2024-03-07T00:00:00"}
+    assert table.progress["loaded_through"] == "2024-03-07T00:00:00"
     assert odd_inputs.run(job).isEmpty()
 
 
