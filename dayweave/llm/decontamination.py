@@ -17,18 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from dayweave.llm.arrays import Ragged, minimum_runs, text_blocks
-from dayweave.llm.rows import (
-    DOCUMENT_KEY,
-    Sieve,
-    attach,
-    broadcast_if_small,
-    free_name,
-    keyed,
-    passes_sieve,
-    split_by_suspicion,
-)
+from dayweave.llm.rows import DOCUMENT_KEY, attach, broadcast_if_small, keyed, split_by_suspicion
 from dayweave.llm.words import AT_PUNCTUATION, gram_hashes, split_words
-from dayweave.operators.rows import join_null_safe
+from dayweave.operators.rows import free_name, join_null_safe
+from dayweave.operators.sieve import Sieve
 from dayweave.sources.scratch import materialize
 
 _GRAM_WORDS = 5
@@ -110,7 +102,9 @@ def _fingerprints(words: Ragged, spans: Sequence[int], sieve: Broadcast | None)
         runs = minimum_runs(grams[size], words.offsets[:-1], words.offsets[1:], span, span - size + 1)
         hashes = grams[size][runs.choice].view(np.int64) ^ span
         chosen = np.column_stack([runs.row, runs.choice, hashes])
-        for row, place, fingerprint in (chosen[passes_sieve(sieve.value, hashes)] if sieve else chosen).tolist():
+        if sieve:
+            chosen = chosen[(sieve.value[(hashes >> 6) % len(sieve.value)] >> (hashes & 63)) & 1 == 1]
+        for row, place, fingerprint in chosen.tolist():
             yield span, row, place, fingerprint
 
 

@@ -23,11 +23,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dayweave.llm.arrays import Ragged, from_lists, mix, offsets_of, text_blocks, to_lists
-from dayweave.llm.rows import DOCUMENT_KEY, attach, free_name, keyed, split_by_suspicion
+from dayweave.llm.rows import DOCUMENT_KEY, attach, keyed, split_by_suspicion
 from dayweave.llm.segments import Bands, Block
 from dayweave.llm.words import AT_WHITESPACE, shingle_sets, split_words
 from dayweave.operators.components import connected_components
-from dayweave.operators.rows import first_per_key, join_null_safe
+from dayweave.operators.rows import first_per_key, free_name, join_null_safe
 from dayweave.sources.scratch import materialize
 
 BLOCK_TOKENS = 1 << 16

@@ -22,8 +22,9 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from dayweave.llm.arrays import from_lists, offsets_of, to_lists
 from dayweave.llm.pieces import cut_pieces, pack_runs, repeated_spans, unique_runs
-from dayweave.llm.rows import DOCUMENT_KEY, Sieve, attach, free_name, keyed
-from dayweave.operators.rows import join_null_safe, union_all
+from dayweave.llm.rows import DOCUMENT_KEY, attach, keyed
+from dayweave.operators.rows import free_name, join_null_safe, union_all
+from dayweave.operators.sieve import Sieve
 from dayweave.sources.scratch import materialize
 
 BUCKET_PIECES = 2_048

@@ -7,19 +7,17 @@ Operators decide on such narrow keys and touch the full rows only at the end.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dayweave.operators.rows import join_null_safe
+from dayweave.operators.rows import free_name, join_null_safe
+from dayweave.operators.sieve import Sieve
 from dayweave.sources.scratch import materialize
 
 DOCUMENT_KEY = ["doc_id", "content_hash"]
 
 MAX_BROADCAST_ROWS = 200_000
-_SIEVE_WORDS = 1 << 20
 
 
 def content_hash(content: Sequence[str] = ("text",)) -> Column:
@@ -32,14 +30,6 @@ def keyed(docs: DataFrame, *columns: Column | str, content: Sequence[str] = ("te
     return docs.select(F.col("doc_id").cast("long"), content_hash(content).alias("content_hash"), *columns)
 
 
-def free_name(rows: DataFrame, wanted: str) -> str:
-    """A column name that the frame does not use."""
-    taken = {name.lower() for name in rows.columns}
-    while wanted in taken:
-        wanted += "_"
-    return wanted
-
-
 def attach(docs: DataFrame, findings: DataFrame, content: Sequence[str] = ("text",)) -> DataFrame:
     """Add the columns of ``findings``, which holds each document key at most once; null where it has none."""
     own, found = free_name(docs, "own_hash"), free_name(docs, "found")
@@ -54,9 +44,7 @@ def attach(docs: DataFrame, findings: DataFrame, content: Sequence[str] = ("text
 def split_by_suspicion(docs: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The documents that may have one of the keys, and those that surely have none and need no join."""
     sieve = Sieve.of(keys, F.xxhash64(*DOCUMENT_KEY))
-    flag = free_name(docs, "suspect")
-    marked = sieve.mark(docs, F.xxhash64(F.col("doc_id").cast("long"), content_hash()), flag)
-    return marked.where(F.col(flag)).drop(flag), marked.where(~F.col(flag)).drop(flag)
+    return sieve.split(docs, F.xxhash64(F.col("doc_id").cast("long"), content_hash()))
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -64,43 +52,6 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
 
 
-@dataclass(frozen=True)
-class Sieve:
-    """A bitmap of 64-bit hashes that knows every member and mistakes some other values for members.
-
-    It has at most 2^20 words however many hashes go in, so it is always safe to broadcast. As it fills it
-    lets more through, which costs work and never changes a result.
-    """
-
-    words: DataFrame
-
-    @classmethod
-    def of(cls, rows: DataFrame, value: Column) -> Sieve:
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), value.bitwiseAND(63).cast("int"))
-        return cls(rows.groupBy(_word_number(value).alias("number")).agg(F.bit_or(bit).alias("bits")))
-
-    def mark(self, rows: DataFrame, value: Column, flag: str) -> DataFrame:
-        """Add the column ``flag``: whether ``value`` may be a member."""
-        number, bits = free_name(rows, "sieve_number"), free_name(rows, "sieve_bits")
-        joined = rows.join(F.broadcast(self.words.toDF(number, bits)), _word_number(value) == F.col(number), "left")
-        is_set = F.bit_get(bits, value.bitwiseAND(63).cast("int")).eqNullSafe(1)
-        return joined.withColumn(flag, is_set).drop(number, bits)
-
-    def to_numpy(self) -> np.ndarray:
-        """The 8 MB of words, for :func:`passes_sieve`."""
-        filled, words = self.words.toArrow(), np.zeros(_SIEVE_WORDS, np.int64)
-        words[filled["number"].to_numpy()] = filled["bits"].to_numpy()
-        return words
-
-
-def _word_number(value: Column) -> Column:
-    return F.shiftright(value, 6).bitwiseAND(_SIEVE_WORDS - 1)
-
-
-def passes_sieve(words: np.ndarray, values: np.ndarray) -> np.ndarray:
-    return (words[(values >> 6) & (_SIEVE_WORDS - 1)] >> (values & 63)) & 1 == 1
-
-
 def running_total(rows: DataFrame, amount: str, order: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
     """Add ``total``: the sum of ``amount`` up to and including each row, in an ``order`` without ties.
 

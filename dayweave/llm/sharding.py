@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dayweave.llm.arrays import offsets_of
-from dayweave.llm.rows import free_name
+from dayweave.operators.rows import free_name
 from dayweave.sources.scratch import materialize
 
 # Each shard is numbered in this many independent lanes, so that neither a shard nor a group needs one task.
@@ -72,12 +72,11 @@ def _last_keys(groups: DataFrame, shards: int) -> list[int]:
     cell_bits = 64 - max(cells.bit_length(), 1)
     cell, opened = F.shiftright("key", cell_bits), set()
     while True:
-        parts = groups.groupBy(cell, F.when(cell.isin(list(opened)), F.col("key"))).agg(
-            F.max("key").alias("last"), F.sum("size").alias("sum"), F.max("size").alias("largest")
+        parts = groups.groupBy(cell, F.when(cell.isin(list(opened)), F.col("key")).alias("member")).agg(
+            F.max("key").alias("last"), F.sum("size").alias("sum"), F.max("size").alias("largest"), F.count("*")
         )
-        table = parts.select("last", "sum", "largest").toArrow().sort_by("last")
-        keys, sums, largest = (column.to_numpy() for column in table.columns)
-        outline = Outline(offsets_of(sums), largest)
+        *_, keys, sums, largest, counts = (column.to_numpy() for column in parts.toArrow().sort_by("last").columns)
+        outline = Outline(offsets_of(sums), offsets_of(counts), largest)
         cuts = np.array(outline.cuts(shards), np.int64)
         part = np.searchsorted(outline.borders, cuts) - 1
         # Even cuts leave room for groups that fill a shard alone, so those must be seen exactly too.
@@ -89,9 +88,10 @@ def _last_keys(groups: DataFrame, shards: int) -> list[int]:
 
 
 class Outline(NamedTuple):
-    """Ordered parts, each one group or a divisible cell: their cumulative sizes and their largest groups."""
+    """Ordered parts, each one group or a divisible cell: cumulative sizes and counts, and largest groups."""
 
     borders: np.ndarray
+    groups: np.ndarray
     largest: np.ndarray
 
     @property
@@ -121,10 +121,17 @@ class Outline(NamedTuple):
             ahead = giants[self.borders[giants] >= start]
             share = (self.total - start - int(self.largest[ahead].sum())) // max(left - len(ahead), 1)
             nearest = min(self._around(start + share), key=lambda cut: abs(cut - start - share))
+            nearest = min(nearest, self._leaving(left - 1))
             least = max(earliest[left - 1], self._around(start + 1)[1])
             cuts.append(min(max(nearest, least), self._around(start + capacity)[0]))
         return cuts[1:]
 
+    def _leaving(self, groups: int) -> int:
+        """The last position that can have this many groups after it."""
+        wanted = max(int(self.groups[-1]) - groups, 0)
+        border = np.searchsorted(self.groups, wanted)
+        return int(self.borders[border] - (self.groups[border] - wanted))
+
     def _around(self, position: int) -> tuple[int, int]:
         """The nearest possible cuts at or before, and at or after, a position."""
         position = min(max(position, 0), self.total)
