@@ -99,6 +99,12 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def row_digests(sets: Ragged) -> np.ndarray:
+    """A signed 64-bit name for each row of hashes."""
+    totals = np.cumsum(np.append(np.uint64(0), sets.values))
+    return mix(np.diff(totals[sets.offsets])).view(np.int64)
+
+
 def eight_bytes(data: bytes) -> np.ndarray:
     """A view whose entry ``i`` is the eight bytes from ``i`` on, as a number."""
     return np.ndarray((len(data) - 7,), "<u8", data, strides=(1,))

@@ -2,8 +2,8 @@
 
 It rests on the segment pigeonhole of :mod:`dayweave.llm.segments`, and never lists the pairs of a group:
 
-1. Equal sets are collapsed. The segments of all sets are counted, and a set with more segments of its own
-   than it may differ in from a partner is finished. That is most of a corpus.
+1. Equal sets are collapsed, and :mod:`dayweave.llm.screening` rules out those without a possible partner.
+   That is most of a corpus.
 2. The others are sorted so that likely partners lie together, and are joined within bounded blocks.
 3. A set that shares too few tokens with other components is finished too.
 4. Each remaining set picks its cheapest segments and visits the other blocks that hold them.
@@ -14,6 +14,7 @@ Shingles and sets are known by 64-bit hashes.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -22,8 +23,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dayweave.llm.arrays import Ragged, from_lists, mix, offsets_of, text_blocks, to_lists
+from dayweave.llm.arrays import Ragged, from_lists, offsets_of, row_digests, text_blocks, to_lists
 from dayweave.llm.rows import DOCUMENT_KEY, attach, keyed, split_by_suspicion
+from dayweave.llm.screening import partnerless_sets
 from dayweave.llm.segments import Bands, Block
 from dayweave.llm.words import AT_WHITESPACE, shingle_sets, split_words
 from dayweave.operators.components import connected_components
@@ -75,15 +77,21 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
 
 def _classified(docs: DataFrame, words: int, bands: Bands, block_tokens: int) -> DataFrame:
     """Each row with its ``component``. Unless it ``has_company``, it is surely the only row there."""
-    profiled = keyed(docs, _profile(words, bands).alias("set")).select(*DOCUMENT_KEY, "set.*")
+    profiled = keyed(docs, _profile(words).alias("set")).select(*DOCUMENT_KEY, "set.*")
     digest = F.when(F.col("n_shingles") > 0, F.col("digest")).otherwise(F.xxhash64(*DOCUMENT_KEY))
     members = materialize(profiled.withColumn("digest", digest))
-    first = F.struct(F.coalesce("doc_id", F.lit(_NO_ID)).alias("first_id"), *DOCUMENT_KEY, "placements")
+    first_id = F.coalesce("doc_id", F.lit(_NO_ID)).alias("first_id")
+    first = F.struct(first_id, *DOCUMENT_KEY, "n_shingles")
     distinct = members.groupBy("digest").agg(F.min(first).alias("first"), F.count("*").alias("copies"))
     distinct = distinct.select("digest", "copies", "first.*", F.struct("first.first_id", "digest").alias("component"))
 
-    hopeful = materialize(_hopeful_sets(distinct, _lone_segments(docs, words, bands)))
-    texts = join_null_safe(keyed(split_by_suspicion(docs, hopeful)[0], "text"), hopeful, DOCUMENT_KEY)
+    total_tokens = members.agg(F.zeroifnull(F.sum("n_shingles"))).first()[0]
+    originals = _without_copies(docs, members, materialize(distinct.where(F.col("copies") > 1)))
+    cleared = partnerless_sets(originals, partial(_sets_of, words=words), bands, total_tokens)
+    in_doubt = distinct.where(F.col("n_shingles") > 0).join(cleared, "digest", "anti")
+    hopeful = materialize(in_doubt.select(*DOCUMENT_KEY, "first_id", "digest", "component"))
+    suspects, row = keyed(split_by_suspicion(docs, hopeful)[0], first_id, "text"), ["first_id", "content_hash"]
+    texts = suspects.dropDuplicates(row).join(hopeful, row)
     sets = texts.select("digest", "component", _tokens(words).alias("tokens"))
     linked = _components(sets, bands, block_tokens).withColumnRenamed("component", "linked")
 
@@ -99,25 +107,21 @@ def _sets_of(column: pa.Array, words: int) -> Iterator[Ragged]:
     return (shingle_sets(split_words(texts, AT_WHITESPACE).hashed(), words) for texts in text_blocks(column))
 
 
-def _digests(sets: Ragged) -> np.ndarray:
-    totals = np.cumsum(np.append(np.uint64(0), sets.values))
-    return mix(np.diff(totals[sets.offsets])).view(np.int64)
+def _without_copies(docs: DataFrame, members: DataFrame, copied: DataFrame) -> DataFrame:
+    """The ``text`` of all documents, but of each ``copied`` set only the first. Only copies are shuffled."""
+    copies = materialize(members.select(*DOCUMENT_KEY, "digest").join(copied, "digest", "semi"))
+    surplus = join_null_safe(copies, copied.select(*DOCUMENT_KEY), DOCUMENT_KEY, "anti").select(*DOCUMENT_KEY)
+    suspects, others = split_by_suspicion(docs, copies)
+    firsts = join_null_safe(keyed(suspects, "text"), surplus, DOCUMENT_KEY, "anti")
+    return others.select("text").union(firsts.select("text"))
 
 
-def _profile(words: int, bands: Bands) -> Column:
-    """The size and digest of the text's set, and for each band its name there and how far partners may differ."""
-
-    def describe(sets: Ragged) -> pa.Array:
-        digests, placed = _digests(sets), bands.placements(sets.sizes)
-        fields = [digests[placed.rows] ^ placed.values, bands.tolerance(sets.sizes[placed.rows], placed.values)]
-        placements = to_lists(pa.StructArray.from_arrays(fields, ["owner", "tolerance"]), placed.offsets)
-        return pa.StructArray.from_arrays([sets.sizes, digests, placements], ["n_shingles", "digest", "placements"])
-
+def _profile(words: int) -> Column:
     def profile(column: pa.Array) -> pa.Array:
-        return pa.concat_arrays([describe(sets) for sets in _sets_of(column, words)])
+        blocks = ([sets.sizes, row_digests(sets)] for sets in _sets_of(column, words))
+        return pa.concat_arrays([pa.StructArray.from_arrays(fields, ["n_shingles", "digest"]) for fields in blocks])
 
-    fields = "n_shingles long, digest long, placements array<struct<owner: long, tolerance: long>>"
-    return F.arrow_udf(profile, fields)("text")
+    return F.arrow_udf(profile, "n_shingles long, digest long")("text")
 
 
 def _tokens(words: int) -> Column:
@@ -127,31 +131,6 @@ def _tokens(words: int) -> Column:
     return F.arrow_udf(tokens, "array<long>")("text")
 
 
-def _lone_segments(docs: DataFrame, words: int, bands: Bands) -> DataFrame:
-    """Count for each ``owner``, a set in a band, the segment subsets that no other set has."""
-
-    def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for sets in (sets for batch in batches for sets in _sets_of(batch["text"], words)):
-            placed = bands.placements(sets.sizes)
-            subsets, segment = bands.cut(sets.take(placed.rows), placed.values)
-            filled = np.flatnonzero(np.bincount(segment))
-            owners = np.repeat(_digests(sets)[placed.rows] ^ placed.values, subsets.sizes)
-            # 48 bits shuffle cheaper, and a collision merely makes a subset look shared.
-            short = (subsets.values[filled] >> np.uint64(16)).view(np.int64)
-            yield pa.record_batch({"signature": short, "owner": owners[filled]})
-
-    lists = docs.select("text").mapInArrow(signatures, "signature long, owner long").groupBy("signature")
-    extremes = lists.agg(F.min("owner").alias("owner"), F.max("owner").alias("last_owner"))
-    return extremes.where(F.col("owner") == F.col("last_owner")).groupBy("owner").agg(F.count("*").alias("lone"))
-
-
-def _hopeful_sets(distinct: DataFrame, lone: DataFrame) -> DataFrame:
-    """The sets that may have a partner. Every lone segment is a difference from every other set."""
-    columns = [*DOCUMENT_KEY, "digest", "component"]
-    placed = distinct.select(*columns, F.inline("placements")).join(lone, "owner", "left")
-    return placed.where(F.coalesce("lone", F.lit(0)) <= F.col("tolerance")).select(*columns).distinct()
-
-
 def _components(sets: DataFrame, bands: Bands, block_tokens: int) -> DataFrame:
     """The final ``component`` of each ``digest``, for sets that each start as their own."""
     settled = _joined_in_blocks(sets, 0, bands, block_tokens)
