@@ -6,7 +6,7 @@ It rests on the segment pigeonhole of :mod:`dayweave.llm.segments`, and never li
    That is most of a corpus.
 2. The others are sorted so that likely partners lie together, and are joined within bounded blocks.
 3. A set that shares too few tokens with other components is finished too.
-4. Each remaining set picks its cheapest segments and visits the other blocks that hold them.
+4. The rest are packed anew. Each picks its cheapest segments and visits the other blocks that hold them.
 
 Shingles and sets are known by 64-bit hashes.
 """
@@ -24,12 +24,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dayweave.llm.arrays import Ragged, from_lists, offsets_of, row_digests, text_blocks, to_lists
-from dayweave.llm.rows import DOCUMENT_KEY, attach, keyed, split_by_suspicion
+from dayweave.llm.rows import DOCUMENT_KEY, attach, keyed, running_total, split_by_suspicion
 from dayweave.llm.screening import partnerless_sets
 from dayweave.llm.segments import Bands, Block
 from dayweave.llm.words import AT_WHITESPACE, shingle_sets, split_words
 from dayweave.operators.components import connected_components
 from dayweave.operators.rows import first_per_key, free_name, join_null_safe
+from dayweave.operators.sieve import Sieve
 from dayweave.sources.scratch import materialize
 
 BLOCK_TOKENS = 1 << 16
@@ -136,7 +137,7 @@ def _components(sets: DataFrame, bands: Bands, block_tokens: int) -> DataFrame:
     settled = _joined_in_blocks(sets, 0, bands, block_tokens)
     sets = settled.withColumn("component", F.col("merged")).drop("merged")
     labels = sets.select("digest", "component")
-    sets = _open_sets(sets, bands)
+    sets = _open_sets(sets, bands, block_tokens)
     for deal in range(1, _REDEALS + 1):
         families = sets.groupBy("family").agg(F.sum(F.size("tokens")).alias("tokens"))
         if families.where(F.col("tokens") > _CROWD_BLOCKS * block_tokens).isEmpty():
@@ -144,7 +145,7 @@ def _components(sets: DataFrame, bands: Bands, block_tokens: int) -> DataFrame:
         settled = _joined_in_blocks(sets, deal, bands, block_tokens)
         roots = connected_components(settled.select("component", "merged"))
         labels = materialize(_renamed(labels, roots))
-        sets = _open_sets(materialize(_renamed(settled.drop("merged"), roots)), bands)
+        sets = _open_sets(materialize(_renamed(settled.drop("merged"), roots)), bands, block_tokens)
     return _renamed(labels, connected_components(_links_across_blocks(sets, _visits(sets, bands), bands)))
 
 
@@ -154,10 +155,10 @@ def _renamed(rows: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _joined_in_blocks(sets: DataFrame, deal: int, bands: Bands, block_tokens: int) -> DataFrame:
-    """Deal the sets into blocks, and add the ``block`` and the component that each has ``merged`` into there.
+    """Deal the sets into blocks, and add the component that each has ``merged`` into there.
 
-    Sets with the same least token under the deal's permutation form a ``family`` and lie together. Deals
-    shuffle a family so that its blocks connect, but the last keeps components together to save visits.
+    Sets with the same least token under the deal's permutation form a ``family`` and lie together. Each
+    deal shuffles a family anew, so that the blocks of one deal are connected by those of the next.
     """
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,17 +167,14 @@ def _joined_in_blocks(sets: DataFrame, deal: int, bands: Bands, block_tokens: in
             firsts = np.flatnonzero(np.diff(weights[:-1] // block_tokens, prepend=-1))
             for first, stop in pairwise([*firsts, len(batch)]):
                 rows = batch.slice(first, stop - first)
-                held, names = _token_sets(rows), _names(rows)
-                block = Block(held, names, bands)
-                for number, name in enumerate(names):
-                    block.link(name, [held.row(number)])
-                rows = rows.append_column("merged", pa.array(list(map(block.root, names)), _NAME))
-                yield rows.append_column("block", pa.repeat(rows["digest"][0], len(rows)))
+                names = _names(rows)
+                block = Block(_token_sets(rows), names, bands)
+                yield rows.append_column("merged", pa.array(list(map(block.root, names)), _NAME))
 
     family = F.array_min(F.transform("tokens", lambda token: token.bitwiseXOR(F.xxhash64(F.lit(deal)))))
-    order = ["family", F.xxhash64("component" if deal == _REDEALS else "digest", F.lit(deal)), "digest"]
+    order = ["family", F.xxhash64("digest", F.lit(deal)), "digest"]
     dealt = sets.select("digest", "component", "tokens", family.alias("family")).repartitionByRange(*order)
-    schema = f"digest long, component {_NAME_DDL}, tokens array<long>, family long, merged {_NAME_DDL}, block long"
+    schema = f"digest long, component {_NAME_DDL}, tokens array<long>, family long, merged {_NAME_DDL}"
     return materialize(dealt.sortWithinPartitions(*order).mapInArrow(join, schema))
 
 
@@ -189,19 +187,28 @@ def _names(rows: pa.RecordBatch) -> list[tuple]:
     return list(zip(*(field.to_numpy().tolist() for field in rows["component"].flatten())))
 
 
-def _open_sets(sets: DataFrame, bands: Bands) -> DataFrame:
+def _open_sets(sets: DataFrame, bands: Bands, block_tokens: int) -> DataFrame:
     """The sets that may link with another component, each with the size of its ``largest_partner`` there.
 
     Such a link can only use tokens that two components have, and the larger the partner the more it needs.
+    The sets are packed into a new ``block`` by family and component, so that a crowd and its outsiders fill few.
     """
     tokens = sets.select("digest", F.col("component.digest").alias("owner"), F.explode("tokens").alias("token"))
     owners = tokens.groupBy("token").agg((F.min("owner") != F.max("owner")).alias("contested"))
     contested = materialize(owners.where("contested").select("token"))
     counts = tokens.join(contested, "token", "semi").groupBy("digest").agg(F.count("*").alias("usable"))
-    usable, size = F.col("usable"), F.size("tokens").cast("long")
-    largest = F.floor(usable * (bands.whole + bands.part) / bands.part) - size
-    able = sets.join(counts, "digest").where(usable * bands.whole >= size * bands.part)
-    return materialize(able.withColumn("largest_partner", largest).drop("usable"))
+
+    heads = sets.select("digest", "family", "component", F.size("tokens").cast("long").alias("size"))
+    usable, size = F.col("usable"), F.col("size")
+    able = heads.join(counts, "digest").where(usable * bands.whole >= size * bands.part)
+    weighed = materialize(able.withColumn("weight", F.greatest(size, F.lit(_LEAST_SET_TOKENS))))
+    packed = running_total(weighed, "weight", ["family", "component", "digest"]).select(
+        "digest",
+        (F.floor(usable * (bands.whole + bands.part) / bands.part) - size).alias("largest_partner"),
+        F.floor((F.col("total") - F.col("weight")) / block_tokens).alias("block"),
+    )
+    candidates, _ = Sieve.of(weighed, F.col("digest")).split(sets, F.col("digest"))
+    return materialize(candidates.join(packed, "digest"))
 
 
 def _segment_cells(sets: DataFrame, bands: Bands) -> DataFrame:
@@ -274,12 +281,11 @@ def _links_across_blocks(sets: DataFrame, visits: DataFrame, bands: Bands) -> Da
             yield from zip(batch["host"].to_pylist(), batch["visiting"].to_pylist(), _names(batch), tokens)
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (_, visiting), rows in groupby(rows_of(batches), itemgetter(0, 1)):
-            if not visiting:
-                _, _, names, tokens = zip(*rows)
-                continue
+        for _, rows in groupby(rows_of(batches), itemgetter(0)):
+            sides = (side for _, side in groupby(rows, itemgetter(1)))
+            _, _, names, tokens = zip(*next(sides))
             block = Block(Ragged(np.concatenate(tokens), offsets_of(list(map(len, tokens)))), names, bands)
-            for name, party in groupby(rows, itemgetter(2)):
+            for name, party in groupby(next(sides, []), itemgetter(2)):
                 partner = block.link(name, map(itemgetter(3), party))
                 if partner != name:
                     yield _link_batch([name], [partner])

@@ -126,7 +126,7 @@ class SegmentIndex:
 
 
 class Block:
-    """Indexed sets and their components, which merge as links are found.
+    """Indexed sets, joined with each other, whose components merge further as visitors link them.
 
     Pairs that are already connected are not verified, so near copies cost far less than all their pairs.
     """
@@ -137,6 +137,8 @@ class Block:
         self._numbers = {name: number for number, name in enumerate(self._names)}
         self._component_of_set = np.array([self._numbers[name] for name in components])
         self._roots = np.arange(len(self._names))
+        for number, component in enumerate(components):
+            self.link(component, [sets.row(number)])
 
     def link(self, component: tuple, sets: Iterable[np.ndarray]) -> tuple:
         """Probe with sets of one component. Returns a component that it now belongs with, or else itself."""
