@@ -35,8 +35,14 @@ RECORD_OVERHEAD_BYTES = 16
 TOKENIZER_FILE = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 1024
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table. Unless the session sets its own limit, its texts will reach Python in batches of 4 MB."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
