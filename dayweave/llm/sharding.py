@@ -59,7 +59,8 @@ def _shard_of(key: Column, last_keys: list[int], first: int = 0) -> Column:
     if not last_keys:
         return F.lit(first)
     middle = len(last_keys) // 2
-    lower, upper = _shard_of(key, last_keys[:middle], first), _shard_of(key, last_keys[middle + 1 :], first + middle + 1)
+    lower = _shard_of(key, last_keys[:middle], first)
+    upper = _shard_of(key, last_keys[middle + 1 :], first + middle + 1)
     return F.when(key <= last_keys[middle], lower).otherwise(upper)
 
 

@@ -9,5 +9,6 @@ from tests.support import settings
 @pytest.fixture(scope="package", autouse=True)
 def few_partitions(spark: SparkSession) -> Iterator[None]:
     """Keep small tables spread over several partitions, as large ones are."""
-    with settings(spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    spread = {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, spread):
         yield

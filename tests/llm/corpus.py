@@ -49,7 +49,7 @@ def odd_documents() -> list[tuple[int | None, str | None]]:
         (9002, ""),
         (9003, " \t\n\x0b\x0c\r"),
         (9004, "One"),
-        (9005, "nul\x00byte no break ÉCOLE école 😀 日本語"),
+        (9005, "nul\x00byte no\xa0break ÉCOLE école 😀 日本語"),
         (9006, prose(9006, 60_000)),
         (9007, "x" * 70_000),
         (9008, prose(9008, 80)),

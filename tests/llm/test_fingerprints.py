@@ -46,9 +46,11 @@ def test_likeness_follows_the_share_of_common_text(spark):
 def test_a_fingerprint_depends_on_nothing_but_its_text(spark):
     docs = with_clashes(frame(spark, odd_documents() + odd_documents()[::-1]))
     digest = fingerprint("text", rank_entropies(docs))
-    found = {(text or "", bytes(value), score) for text, value, score in docs.select("text", digest, likeness(digest, digest)).collect()}
+    rows = docs.select("text", digest, likeness(digest, digest)).collect()
+    found = {(text or "", bytes(value), score) for text, value, score in rows}
     assert len(found) == len({text for text, _, _ in found}) == len({value for _, value, _ in found})
-    assert all(score == 1 and bool(value) == bool(text) and len(value) % FILTER_BYTES == 0 for text, value, score in found)
+    for text, value, score in found:
+        assert (score, bool(value), len(value) % FILTER_BYTES) == (1, bool(text), 0)
 
 
 def test_no_documents_give_no_rows(spark):

@@ -27,7 +27,8 @@ def test_the_gradient_is_the_slope_of_the_loss():
         chances = FactorisationMachine(values[0], values[1:]).probabilities(ROWS)
         return -np.log(np.where(labels, chances, 1 - chances)).mean()
 
-    slopes = [(loss(parameters + step) - loss(parameters - step)) / 2e-6 for step in np.eye(12).reshape(12, 3, 4) * 1e-6]
+    steps = np.eye(12).reshape(12, 3, 4) * 1e-6
+    slopes = [(loss(parameters + step) - loss(parameters - step)) / 2e-6 for step in steps]
     gradient = FactorisationMachine(parameters[0], parameters[1:]).gradient(ROWS, labels)
     assert gradient.ravel() == pytest.approx(slopes, abs=1e-6)
 

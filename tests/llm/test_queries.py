@@ -18,7 +18,7 @@ from tests.support import assert_rows, plan_of
 
 
 def sample_rows(folder, table, *columns):
-    return [tuple(row.values()) for row in pq.read_table(folder / f"{table}.parquet", columns=columns).to_pylist()]
+    return list(zip(*pq.read_table(folder / f"{table}.parquet", columns=list(columns)).to_pydict().values()))
 
 
 @pytest.mark.parametrize(
@@ -73,9 +73,8 @@ def test_urls_and_chats_need_no_python_on_the_executors(spark, data_root, query)
 
 
 def write_tables(spark, folder, documents, labels, items):
-    docs = frame(spark, documents).withColumns(
-        {"lang": F.lit(None).cast("string"), "source": F.when(F.col("doc_id") % 2 == 0, "even"), "n_chars": F.length("text")}
-    )
+    source, lang = F.when(F.col("doc_id") % 2 == 0, "even"), F.lit(None).cast("string")
+    docs = frame(spark, documents).withColumns({"lang": lang, "source": source, "n_chars": F.length("text")})
     with_clashes(docs).write.parquet(str(folder / "documents.parquet"))
     frame(spark, labels, "doc_id long, quality int").write.parquet(str(folder / "labels.parquet"))
     frame(spark, items, "item_id long, text string").write.parquet(str(folder / "benchmark.parquet"))

@@ -11,7 +11,8 @@ from tests.llm.corpus import frame, odd_documents, with_clashes
 from tests.support import assert_rows
 
 FILE = "byte_bpe_50k.json"
-FRAGMENTS = ["<|endoftext|>", "<|endoftext", " ", "  ", "\n", "\x1c", "\x85", "　", "'s", "'LL", "aaa", " the", "1²Ⅷ"]
+FRAGMENTS = ["<|endoftext|>", "<|endoftext", " ", "  ", "\n", "\x1c", "\x85", "\u3000"]
+FRAGMENTS += ["'s", "'LL", "aaa", " the", "1²Ⅷ"]
 
 
 @pytest.fixture(scope="module")

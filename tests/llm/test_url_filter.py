@@ -55,7 +55,8 @@ def test_a_combination_is_mined_where_neither_token_is_enough_and_blocks_unseen_
 def test_a_dominant_url_with_many_tokens_does_not_explode_the_search(spark):
     spam = "http://spam.test/" + "/".join(map(str, range(60)))
     rules = mine_rules(frame(spark, [(spam, True)] * 40 + [("http://fine.test/", False), (None, True)] * 40, LABELLED))
-    assert [row.verdict for row in judged(spark, [spam, "http://fine.test/"], [], rules).collect()] == ["block", "allow"]
+    verdicts = judged(spark, [spam, "http://fine.test/"], [], rules).collect()
+    assert [row.verdict for row in verdicts] == ["block", "allow"]
 
 
 def test_empty_tables(spark):
