@@ -25,6 +25,7 @@ FETCH_FAILED = "skipped_api_error"
 PUSH_EVENT = "PushEvent"
 
 _EVENT_HEAD = "type string, created_at string, repo struct<name: string>"
+_EVENT = f"{_EVENT_HEAD}, payload struct<commits: array<{schemas.PUSHED_COMMIT}>>"
 
 
 @dataclass(frozen=True)
@@ -128,7 +129,7 @@ def _commit_records(body: Column) -> Column:
         return commits_of_push(push["repo"], push["created_at"], push["payload"]["commits"])
 
     events = F.coalesce(
-        parse_if_fitting(body, f"array<struct<{_EVENT_HEAD}, payload struct<commits: array<{schemas.PUSHED_COMMIT}>>>>"),
+        parse_if_fitting(body, f"array<struct<{_EVENT}>>"),
         F.transform(objects_in(body), with_read_commits),
     )
     pushes = F.filter(events, lambda event: event["type"] == PUSH_EVENT)

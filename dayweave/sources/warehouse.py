@@ -105,7 +105,8 @@ class Warehouse:
         """
         layer, catalog = name.partition(".")[0], self.spark.catalog
         with CATALOG_LOCK:
-            if not self._is_lasting and catalog.tableExists(name) and catalog.getTable(name).description != _PROVISIONAL:
+            is_taken = not self._is_lasting and catalog.tableExists(name)
+            if is_taken and catalog.getTable(name).description != _PROVISIONAL:
                 name = name.replace(".", "_")
                 self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query}")
                 return name

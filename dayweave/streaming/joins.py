@@ -48,8 +48,8 @@ def rate_alerts(readings: DataFrame, baselines: DataFrame) -> DataFrame:
     threshold = _ALERT_FACTOR * F.col("baseline_rate")
     lowest = baselines.groupBy(DEVICE_DAY).agg(F.min(threshold).alias("lowest"))
     raised = left_join_salted(readings, lowest, DEVICE_DAY, crowded="left").where(F.col("bpm") > F.col("lowest"))
-    alerts = left_join_salted(materialize(raised), baselines, DEVICE_DAY, crowded="left").where(F.col("bpm") > threshold)
-    return alerts.select("id", "subject_id", "event_ts", "bpm", "baseline_rate", "day")
+    worn = left_join_salted(materialize(raised), baselines, DEVICE_DAY, crowded="left")
+    return worn.where(F.col("bpm") > threshold).select("id", "subject_id", "event_ts", "bpm", "baseline_rate", "day")
 
 
 def rates_around_pushes(pushes: DataFrame, readings: DataFrame) -> DataFrame:

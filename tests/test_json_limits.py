@@ -23,7 +23,8 @@ def test_messages_with_huge_extra_fields_are_accepted_unless_they_are_invalid(in
     valid = [f'{{{extra},"bpm":70}}' for extra in EXTRAS] + [json.dumps({"device_id": LONG_NAME, "bpm": 70})]
     # Broken on purpose for the test: a bad escape far into a name, and a bracket too few.
     invalid = [f'{{"{LONG_NAME}\\x":1}}', f"{{{EXTRAS[1][:-1]}}}"]
-    inputs.add("topic_messages", *({"msg_offset": n, "msg_value": text.encode()} for n, text in enumerate(valid + invalid)))
+    values = [text.encode() for text in valid + invalid]
+    inputs.add("topic_messages", *({"msg_offset": offset, "msg_value": value} for offset, value in enumerate(values)))
     decoded = messages.decode(inputs.warehouse.input("topic_messages"))
     assert_rows(messages.log_entries(decoded).select("bpm", "device_id"), [(70, None)] * 3 + [(70, LONG_NAME)])
     assert_rows(messages.rejections(decoded).select("msg_offset", "reason"), [(4, "bad_json"), (5, "bad_json")])

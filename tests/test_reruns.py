@@ -11,7 +11,7 @@ from dayweave.failures import DATA_ERRORS
 from dayweave.functions.ranges import covering_ranges, may_spell_number
 from dayweave.models import feeds
 from dayweave.models.staging import stage_sleep, staged
-from dayweave.parallel import together
+from dayweave.parallel import side_by_side
 from dayweave.plans import commits, history, incremental, ingest, nightly
 from dayweave.quality import data_tests, suites
 from dayweave.sources.frames import small_frame
@@ -27,7 +27,7 @@ def test_both_marts_equal_a_rebuild_after_late_feeds_backfills_loads_and_removal
         assert_rows(mart.table(odd_inputs.warehouse).read(), rebuilt.collect())
 
     def check_both():
-        together(odd_inputs.spark, *(lambda mart=mart: check(mart) for mart in MARTS))
+        side_by_side(odd_inputs.spark, check, MARTS)
 
     odd_inputs.add("raw_sleep", {"subject_id": 77, "day": "2024-01-06", "loaded_at": at("2024-03-08")})
     check_both()
@@ -64,7 +64,8 @@ def test_each_touched_date_bounds_the_scan_of_every_feed(inputs, feed, bound):
 
 
 def test_text_bounds_keep_every_spelling_of_a_number(spark):
-    kept = ["1704542400", " 1704542400", "+1704542400", "01704542400", "1704542400.4", "17.0455e8", "17045E5", ".17045e10"]
+    kept = ["1704542400", " 1704542400", "+1704542400", "01704542400", "1704542400.4"]
+    kept += ["17.0455e8", "17045E5", ".17045e10"]
     texts = small_frame(spark, [(text,) for text in [*kept, "1704400000", "1709999999", "n/a"]], "dt string")
     assert [row.dt for row in texts.where(may_spell_number(F.col("dt"), 1704499199, 1704585600)).collect()] == kept
     assert covering_ranges([9, 1, 2, 4, 20], most=2) == [(1, 9), (20, 20)]
@@ -82,8 +83,8 @@ def test_the_nightly_audit_reports_that_nights_own_fetches(odd_inputs):
     by_night = sql_rows(odd_inputs.data_dir, "nightly_load_audit")
     nights = sorted({row[2] for row in by_night})
     odd_inputs.run(nightly.nightly_refresh, run_time=at(str(nights[-2])))
-    audit = odd_inputs.stored(ingest.AUDIT).select("subject_id", "feed", "run_date", "status", "row_count", "date_range")
-    assert_rows(audit, [row for row in by_night if row[2] == nights[-2]])
+    columns = ["subject_id", "feed", "run_date", "status", "row_count", "date_range"]
+    assert_rows(odd_inputs.stored(ingest.AUDIT).select(columns), [row for row in by_night if row[2] == nights[-2]])
 
 
 def sleep_fetch(number, body, day, **columns):
@@ -104,7 +105,10 @@ def test_a_failed_night_loads_the_last_good_response_and_parses_none_before_it(i
     assert_rows(inputs.stored("raw.sleep").select("subject_id", "id"), [(1, "good"), (2, "good")])
     assert_rows(
         load.outcomes().select("subject_id", "status", "error", "snapshot_at"),
-        [(1, feeds.FETCH_FAILED, "body is no JSON object", at("2024-03-01")), (2, feeds.LOADED, None, at("2024-03-12"))],
+        [
+            (1, feeds.FETCH_FAILED, "body is no JSON object", at("2024-03-01")),
+            (2, feeds.LOADED, None, at("2024-03-12")),
+        ],
     )
 
 

@@ -28,7 +28,8 @@ ROWS_FOR_ONE_EVENT = {
 
 
 def beat(device, second):
-    return {"id": 1000 * device + second, "device_id": f"d{device}", "event_ts": NOON + timedelta(0, second), "bpm": 150}
+    moment = NOON + timedelta(seconds=second)
+    return {"id": 1000 * device + second, "device_id": f"d{device}", "event_ts": moment, "bpm": 150}
 
 
 def activity_fetch(number, subject):
@@ -61,8 +62,9 @@ def test_a_batch_reads_only_the_spans_of_its_own_day_hour_and_devices(spark, inp
     inputs.add("heart_events", *over_midnight)
     inputs.run(wear_sessions.stream_wear_sessions)
     batch = small_frame(spark, [("d1", at("2024-01-02 23:30"))], "device_id string, time timestamp_ntz")
+    table = inputs.warehouse.table(wear_sessions.SESSIONS)
 
-    read = spans.stored_within(inputs.warehouse.table(wear_sessions.SESSIONS), spans.slots_around(batch, "time"), "start")
+    read = spans.stored_within(table, spans.slots_around(batch, "time"), "start")
 
     assert {name.split("/")[-2] for name in read.inputFiles() if "day=" in name} == {"day=2024-01-02"}
     assert "GreaterThanOrEqual(start,2024-01-02T23:00)" in plan_of(read)
