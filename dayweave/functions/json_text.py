@@ -53,15 +53,24 @@ def json_kind(text: Column) -> Column:
     return F.when(parse(sealed, "seal string")["seal"] == seal, kind)
 
 
-def objects_in(text: Column, *path: str) -> Column:
-    """The elements of the array at ``path`` in valid JSON: each object as text, and all others as null."""
+def elements_in(text: Column, *path: str) -> Column:
+    """The elements of the array at ``path`` in valid JSON, each as its ``json`` text and whether it ``is_object``."""
     schema = reduce(lambda inner, name: f"struct<{name}: {inner}>", reversed(path), "array<string>")
 
-    def objects(source: Column) -> Column:
-        plain, marked = (reduce(getitem, path, parse(form, schema)) for form in (source, _marked(source)))
-        return F.zip_with(plain, marked, lambda element, token: F.when(token.startswith("{"), element))
+    def element(plain: Column, marked: Column) -> Column:
+        quoted = F.btrim(F.to_json(F.array(plain)), F.lit("[]"))
+        written = F.when(marked.startswith(" "), quoted).otherwise(F.coalesce(plain, F.lit("null")))
+        return F.struct(written.alias("json"), marked.startswith("{").eqNullSafe(True).alias("is_object"))
+
+    def elements(source: Column) -> Column:
+        return F.zip_with(*(reduce(getitem, path, parse(form, schema)) for form in (source, _marked(source))), element)
+
+    return _at_any_depth(elements, text)
 
-    return _at_any_depth(objects, text)
+
+def objects_in(text: Column, *path: str) -> Column:
+    """The :func:`elements_in` an array: each object as text, and all others as null."""
+    return F.transform(elements_in(text, *path), lambda element: F.when(element["is_object"], element["json"]))
 
 
 def object_shapes(text: Column, array_name: str | None = None) -> Column:

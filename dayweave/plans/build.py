@@ -41,10 +41,14 @@ def build_weekly_mart(warehouse: Warehouse) -> DataFrame:
 
 
 def _build(warehouse: Warehouse, name: str, rows: Callable[[], DataFrame], staged_feeds: Sequence[str]) -> DataFrame:
-    """Store a table and publish it as a view. The staging views that it rests on are published meanwhile."""
-    table = warehouse.table(name)
+    """:func:`publish_table`, while the staging views that the table rests on are published too."""
     views = [partial(publish_staging_view, warehouse, feed) for feed in staged_feeds]
-    together(warehouse.spark, lambda: table.replace(rows()), *views)
+    return together(warehouse.spark, lambda: publish_table(warehouse, name, rows()), *views)[0]
+
+
+def publish_table(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
+    """Store a table, publish it as a view, and return it as read back."""
+    table = warehouse.table(name).replace(rows)
     warehouse.create_view(name, f"SELECT * FROM parquet.`{table.location}`")
     return table.read()
 

@@ -64,13 +64,11 @@ class SharedPath:
         try:
             yield folder
         finally:
-            self._fs.delete(folder._path, True)
+            folder.remove()
 
-    def claim(self) -> Callable[[], object]:
-        """Reserve this path, which must not exist yet. Returns the means to remove what is written there."""
-        if self.exists():
-            raise FileExistsError(f"{self} already exists")
-        return lambda: self._fs.delete(self._path, True)
+    def remove(self) -> None:
+        """Delete a folder that this application has made."""
+        self._fs.delete(self._path, True)
 
     def _new_folder(self, prefix: str) -> SharedPath:
         folder = SharedPath(self._spark, f"{self}/{prefix}-{uuid.uuid4().hex}")

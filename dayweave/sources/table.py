@@ -17,7 +17,7 @@ import json
 import re
 import uuid
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import Any
@@ -36,15 +36,9 @@ MAX_APPENDS = 100
 
 KEPT_VERSIONS_SETTING = "spark.dayweave.keptVersions"
 
-
-@dataclass
-class _OwnWrite:
-    remove: Callable[[], object]
-    last_used: int
-
-
-# Per table, the folders that this application has written and may free. No others are ever removed.
-_own_writes: dict[str, dict[str, _OwnWrite]] = defaultdict(dict)
+# Per table, the folders that this application has written, each with the last version that used it. No
+# others are ever removed.
+_own_writes: dict[str, dict[str, int]] = defaultdict(dict)
 
 
 @dataclass(frozen=True)
@@ -148,6 +142,15 @@ class Table:
         finished = [write[0] for write in writes if write and int(write[1]) <= version.number]
         return [f"{self.path}/{name}" for name in finished if name not in in_use]
 
+    def free_own_writes(self, kept_versions: int = 1) -> None:
+        """Remove the folders that this application wrote and that none of the newest versions uses."""
+        own, current = _own_writes[self.path], self._current()
+        in_use = {folder.partition("/")[0] for folder in current.folders}
+        for name, last_used in list(own.items()):
+            if name not in in_use and last_used <= current.number - kept_versions:
+                SharedPath(self.spark, f"{self.path}/{name}").remove()
+                del own[name]
+
     def _compact(self) -> None:
         """Rewrite, as one folder each, the partitions that many small appends have scattered."""
         version = self._current()
@@ -161,25 +164,15 @@ class Table:
     def _commit(self, base: _Version, kept: list[str], rows: DataFrame, progress: dict[str, Any]) -> Table:
         number = base.number + 1
         folder = f"write=v{number}-{uuid.uuid4().hex[:8]}"
-        remove = SharedPath(self.spark, f"{self.path}/{folder}").claim()
         folders, fold = kept + self._write(rows, folder), self.fold or base.fold
         version = _Version(number, rows.schema.jsonValue(), folder, folders, base.progress | progress, fold)
         self._version_file(number).publish_text(json.dumps(asdict(version)))
-        self._free_own_writes(version, remove)
-        return self
-
-    def _free_own_writes(self, version: _Version, remove_latest: Callable[[], object]) -> None:
-        kept_versions = self.spark.conf.get(KEPT_VERSIONS_SETTING, None)
-        if kept_versions is None:
-            return
-        own, in_use = _own_writes[self.path], {folder.partition("/")[0] for folder in version.folders}
-        own[version.latest_write] = _OwnWrite(remove_latest, version.number)
-        for name, write in list(own.items()):
-            if name in in_use:
-                write.last_used = version.number
+        own = _own_writes[self.path]
+        own.update(dict.fromkeys([folder, *(own.keys() & {name.partition("/")[0] for name in folders})], number))
+        if kept_versions := self.spark.conf.get(KEPT_VERSIONS_SETTING, None):
             # A job's result may still read the version that the job replaced, so two always stay.
-            elif version.number - write.last_used >= max(int(kept_versions), 2):
-                own.pop(name).remove()
+            self.free_own_writes(max(int(kept_versions), 2))
+        return self
 
     def _write(self, rows: DataFrame, folder: str) -> list[str]:
         target = f"{self.path}/{folder}"

@@ -52,13 +52,13 @@ def test_a_selection_replaces_only_its_own_failures(one_person):
         data_tests.select_tests("stage_weather", "range")
 
 
-def test_an_unreadable_model_fails_only_its_own_tests(one_person):
+def test_an_unreadable_column_fails_only_its_own_tests(one_person):
     one_person.add("raw_activity", {"id": "a", "day": "bad"})
     one_person.run(data_tests.model_test_run, kind="not_null")
     results = one_person.stored(data_tests.RESULTS)
     unknown = results.where("failures IS NULL AND NOT passed AND error LIKE '%Malformed day%'")
-    assert [row.model for row in unknown.collect()] == ["stage_activity"] * 2
-    assert results.where("failures IS NOT NULL").count() == 8
+    assert [(row.model, row.column_name) for row in unknown.collect()] == [("stage_activity", "day")]
+    assert results.where("failures IS NOT NULL").count() == 9
 
 
 @pytest.mark.parametrize(("in_range", "status"), [(19, "PASS"), (18, "FAIL")])

@@ -1,5 +1,6 @@
 """Stored tables change in one step, and scratch space lies where the cluster says."""
 
+import shutil
 from datetime import date
 
 import pytest
@@ -108,10 +109,12 @@ def test_appended_changes_are_folded_by_every_reader_and_by_compaction(spark, tm
     assert_rows(spark.read.parquet(*table.read().inputFiles()), [(6,), (4,)])
 
 
-def test_retention_frees_only_superseded_writes_that_this_application_was_told_to_track(spark, tmp_path):
-    table = Table(spark, str(tmp_path)).replace(days(spark, (MONDAY, 0)))
+def test_retention_frees_only_superseded_writes_of_this_application(spark, tmp_path):
+    Table(spark, str(tmp_path / "original")).replace(days(spark, (MONDAY, 0)))
+    inherited = shutil.copytree(tmp_path / "original", tmp_path / "inherited")
+    table = Table(spark, str(inherited))
     with settings(spark, {KEPT_VERSIONS_SETTING: "2"}):
         for n in range(1, 5):
             table.replace(days(spark, (MONDAY, n)))
-    assert sorted(path.name[:8] for path in tmp_path.glob("write=*")) == ["write=v1", "write=v4", "write=v5"]
+    assert sorted(path.name[:8] for path in inherited.glob("write=*")) == ["write=v1", "write=v4", "write=v5"]
     assert_rows(table.read(), [(MONDAY, 4)])
