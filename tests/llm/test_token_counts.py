@@ -13,6 +13,8 @@ from tests.support import assert_rows
 FILE = "byte_bpe_50k.json"
 FRAGMENTS = ["<|endoftext|>", "<|endoftext", " ", "  ", "\n", "\x1c", "\x85", "\u3000"]
 FRAGMENTS += ["'s", "'LL", "aaa", " the", "1²Ⅷ"]
+# Regex engines disagree about the letters of the very newest Unicode versions.
+ASSIGNED = st.characters(exclude_categories=["Cn", "Cs"])
 
 
 @pytest.fixture(scope="module")
@@ -27,7 +29,7 @@ def counter():
 
 
 @settings(deadline=None, database=None, max_examples=500)
-@given(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=6), max_size=12).map("".join))
+@given(st.lists(st.sampled_from(FRAGMENTS) | st.text(ASSIGNED, max_size=6), max_size=12).map("".join))
 def test_counts_equal_those_of_the_tokenizers_library(counter, library_count, text):
     assert counter.count(text) == library_count(text)
 
