@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -74,6 +75,11 @@ class Feed:
         """Over good responses: the records, which are null or empty if there are none."""
         return self.to_records(F.col("body"))
 
+    @cached_property
+    def records_if_good(self) -> Column:
+        """Over answered responses: the records, null only for a bad body. The expression is slow to build."""
+        return F.when(self.has_good_body(), F.coalesce(self.records(), F.array()))
+
 
 def commits_of_push(repo: Column, created_at: Column, commits: Column) -> Column:
     """The raw-table records of one push. Each commit is stamped with the time of the push."""

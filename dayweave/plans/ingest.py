@@ -53,8 +53,7 @@ def read_bodies(feed: Feed, responses: DataFrame, wanted: DataFrame) -> DataFram
     """Add to the ``wanted`` responses their ``records``, null for a bad body. Other bodies stay in the scan."""
     identity = F.xxhash64("response_id")
     bodies, _ = Sieve.of(wanted, identity).split(feed.answered(responses).select("response_id", "body"), identity)
-    records = F.when(feed.has_good_body(), F.coalesce(feed.records(), F.array()))
-    return wanted.join(computed_once(bodies, records=records).drop("body"), "response_id")
+    return wanted.join(computed_once(bodies, records=feed.records_if_good).drop("body"), "response_id")
 
 
 def newest_good(feed: Feed, responses: DataFrame, subjects: DataFrame, keys: Sequence[str]) -> DataFrame:
