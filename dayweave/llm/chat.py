@@ -32,7 +32,8 @@ def format_chats(
     the smallest ``conv_id`` stays and ``n_copies`` counts them. Turn numbers only give the order: null
     comes last, and ties are ordered by a hash of the content. A repeated row counts once. A null role is
     ``unknown``, a null text is empty, and a turn without ``conv_id`` is a conversation by itself. Texts are
-    rendered whole and verbatim. Other columns are ignored, and no turns give no rows.
+    rendered whole and verbatim, so one conversation must fit in a row. Other columns are ignored, and no
+    turns give no rows.
     """
     steps = _steps(turns)
     kept = steps.join(_maximal_threads(steps), "thread").distinct()

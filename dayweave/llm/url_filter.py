@@ -58,26 +58,31 @@ def mine_rules(
     labelled: DataFrame,
     min_support: float = 0.01,
     min_confidence: float = 0.95,
+    min_examples: int = 10,
     vocabulary_size: int = 1_000,
     basket_size: int = 10,
 ) -> list[MinedRule]:
     """Find with FP-growth the token combinations that mark a ``url`` as ``blocked``, the surest first.
 
-    A rule needs ``min_support`` of all labelled rows to hold its tokens and be blocked, and a share of
-    ``min_confidence`` blocked among those that hold them. A rule that contains another adds nothing and is
-    left out. Rows with a null label are ignored, repeated rows count again, and no rows give no rules.
+    A rule needs ``min_support`` of all labelled rows, and at least ``min_examples``, to hold its tokens and
+    be blocked, and a share of ``min_confidence`` blocked among those that hold them. A rule that contains
+    another adds nothing and is left out. Rows with a null label are ignored, repeated rows count again, and
+    no rows give no rules.
 
     FP-growth lists every subset of a frequent URL, so each URL takes part with its ``basket_size`` most
     telling tokens among the ``vocabulary_size`` most telling frequent ones. That bounds the result by
     ``2 ** basket_size / min_support`` rules. Judging uses all tokens of a URL.
     """
     examples = materialize(labelled.dropna(subset="blocked").select(url_tokens("url").alias("tokens"), "blocked"))
-    vocabulary = _telling_tokens(examples, min_support * examples.count(), vocabulary_size)
+    total = examples.count()
+    needed = max(min_support * total, min_examples)
+    vocabulary = _telling_tokens(examples, needed, vocabulary_size)
     if not vocabulary:
         return []
     items = F.slice(F.array_intersect(_constant(vocabulary, "array<string>"), "tokens"), 1, basket_size)
     basket = F.when(F.col("blocked"), F.array_append(items, _LABEL_ITEM)).otherwise(items)
-    model = FPGrowth(minSupport=min_support, minConfidence=min_confidence).fit(examples.select(basket.alias("items")))
+    baskets = examples.select(basket.alias("items"))
+    model = FPGrowth(minSupport=needed / total, minConfidence=min_confidence).fit(baskets)
     found = model.associationRules.where(F.col("consequent")[0] == _LABEL_ITEM)
     rules = [MinedRule(tuple(sorted(row.antecedent)), row.confidence, row.support) for row in found.collect()]
     return sorted(_most_general(rules), key=lambda rule: (-rule.confidence, -rule.support, rule.tokens))

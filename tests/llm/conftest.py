@@ -8,7 +8,11 @@ from tests.support import settings
 
 @pytest.fixture(scope="package", autouse=True)
 def few_partitions(spark: SparkSession) -> Iterator[None]:
-    """Keep small tables spread over several partitions, as large ones are."""
-    spread = {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    """Keep small tables spread over several partitions and batches, as large ones are."""
+    spread = {
+        "spark.sql.shuffle.partitions": "3",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "37",
+    }
     with settings(spark, spread):
         yield

@@ -59,6 +59,7 @@ def test_a_dominant_url_with_many_tokens_does_not_explode_the_search(spark):
     assert [row.verdict for row in verdicts] == ["block", "allow"]
 
 
-def test_empty_tables(spark):
+def test_empty_tables_and_too_few_examples(spark):
+    assert mine_rules(frame(spark, [("http://rare.test/", True)] * 9, LABELLED)) == []
     assert mine_rules(frame(spark, [], LABELLED)) == []
     assert judged(spark, [], URL_RULES).collect() == []
