@@ -19,9 +19,11 @@ from dayweave.llm.arrays import (
     GOLDEN,
     Ragged,
     eight_bytes,
+    from_lists,
     hash_windows,
     minimum_runs,
     text_blocks,
+    to_lists,
 )
 from dayweave.llm.suffix_sort import common_prefix, deep_shallow_order
 
@@ -53,6 +55,19 @@ def pack_runs(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return starts << 32 | counts
 
 
+def run_edges(runs: Ragged) -> np.ndarray:
+    """The start and the end of each run, with the number of its row in the high half."""
+    starts = runs.rows << 32 | runs.values >> 32
+    return np.column_stack([starts, starts + runs.values % (1 << 32)])
+
+
+def joined_runs(column: pa.Array) -> pa.Array:
+    """Lists of ascending runs, with those that touch made one."""
+    edges, counts = np.unique(run_edges(from_lists(column)), return_counts=True)
+    starts, ends = edges[counts == 1].reshape(-1, 2).T
+    return to_lists(pack_runs(starts % (1 << 32), ends - starts), (starts >> 32).searchsorted(range(len(column) + 1)))
+
+
 def unique_runs(contents: Sequence[bytes], leads: np.ndarray, borders: np.ndarray, length: int) -> Ragged:
     """For each piece, the runs of windows that no other piece of its bucket holds.
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from dayweave.llm.arrays import from_lists, offsets_of, to_lists
-from dayweave.llm.pieces import cut_pieces, pack_runs, repeated_spans, unique_runs
+from dayweave.llm.pieces import cut_pieces, joined_runs, pack_runs, repeated_spans, run_edges, unique_runs
 from dayweave.llm.rows import DOCUMENT_KEY, attach, keyed
 from dayweave.operators.rows import free_name, join_null_safe, union_all
 from dayweave.operators.sieve import Sieve
@@ -51,7 +51,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, bucket_pieces: int = BUCK
     content = F.col("text").cast("binary")
     whole = keyed(docs, F.lit(0).cast("long").alias("start"), F.lit(1).cast("long").alias("copies"), "text")
     stretches, unique = whole.withColumn("content", content).drop("text"), []
-    for anchor in sorted({max(length // 4, 1), length - math.isqrt(length) + 1, length}):
+    for anchor in sorted({max(length // 5, 1), length - math.isqrt(length) + 1, length}):
         census = materialize(_census(stretches, length, anchor, bucket_pieces))
         verdicts = materialize(_sorted_buckets(stretches, census, length, anchor))
         unique += [found.where(F.size("runs") > 0).select(*DOCUMENT_KEY, "runs") for found in (census, verdicts)]
@@ -81,10 +81,11 @@ def _census(stretches: DataFrame, length: int, anchor: int, bucket_pieces: int)
         ((F.count("*") > bucket_pieces) & F.lit(anchor < length)).alias("is_crowded"),
         *(F.max(name).alias(name) for name in [*_STRETCH_KEY, "run"]),
     )
-    return buckets.where("is_lone OR is_crowded").groupBy(*_STRETCH_KEY).agg(
-        F.collect_list(F.when(F.col("is_lone"), F.col("run"))).alias("runs"),
+    listed = buckets.where("is_lone OR is_crowded").groupBy(*_STRETCH_KEY).agg(
+        F.sort_array(F.collect_list(F.when(F.col("is_lone"), F.col("run")))).alias("runs"),
         F.collect_list(F.when(F.col("is_crowded"), F.col("bucket"))).alias("crowded"),
     )
+    return listed.withColumn("runs", F.arrow_udf(joined_runs, "array<long>")("runs"))
 
 
 def _sorted_buckets(stretches: DataFrame, census: DataFrame, length: int, anchor: int) -> DataFrame:
@@ -104,13 +105,12 @@ def _contested_pieces(batches: Iterator[pa.RecordBatch], length: int, anchor: in
     """The pieces that are not known to be unique, equal ones of a batch as one row."""
     for batch in batches:
         origins, copies, lone = batch["start"].to_numpy(), batch["copies"].to_numpy(), from_lists(batch["runs"])
-        lone_starts = np.sort(np.append(lone.rows << 32 | lone.values >> 32, len(batch) << 32))
+        lone_edges = run_edges(lone).ravel()
         found: dict[bytes, list[int]] = {}
         for pieces in cut_pieces(pa.array(_decompressed(batch["content"]), pa.large_binary()), length, anchor):
             starts, ends = origins[pieces.row] + pieces.start, pieces.place + pieces.windows + length - 1
-            names = pieces.row << 32 | starts
             facts = [pieces.place, ends, copies[pieces.row], pieces.row, starts, pieces.lead, pieces.bucket]
-            is_contested = lone_starts[lone_starts.searchsorted(names)] != names
+            is_contested = lone_edges.searchsorted(pieces.row << 32 | starts, "right") % 2 == 0
             for place, end, count, *first in np.column_stack(facts)[is_contested].tolist():
                 found.setdefault(pieces.data[place:end], [0, *first])[0] += count
         if found:
