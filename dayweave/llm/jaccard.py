@@ -191,7 +191,8 @@ def _open_sets(sets: DataFrame, bands: Bands, block_tokens: int) -> DataFrame:
     """The sets that may link with another component, each with the size of its ``largest_partner`` there.
 
     Such a link can only use tokens that two components have, and the larger the partner the more it needs.
-    The sets are packed into a new ``block`` by family and component, so that a crowd and its outsiders fill few.
+    Each set gets a new ``block``. Packing by size, family and component confines the holders of a segment,
+    and a crowd and its outsiders, to few blocks.
     """
     tokens = sets.select("digest", F.col("component.digest").alias("owner"), F.explode("tokens").alias("token"))
     owners = tokens.groupBy("token").agg((F.min("owner") != F.max("owner")).alias("contested"))
@@ -201,8 +202,9 @@ def _open_sets(sets: DataFrame, bands: Bands, block_tokens: int) -> DataFrame:
     heads = sets.select("digest", "family", "component", F.size("tokens").cast("long").alias("size"))
     usable, size = F.col("usable"), F.col("size")
     able = heads.join(counts, "digest").where(usable * bands.whole >= size * bands.part)
-    weighed = materialize(able.withColumn("weight", F.greatest(size, F.lit(_LEAST_SET_TOKENS))))
-    packed = running_total(weighed, "weight", ["family", "component", "digest"]).select(
+    weight, magnitude = F.greatest(size, F.lit(_LEAST_SET_TOKENS)), F.floor(F.log2(size))
+    weighed = materialize(able.withColumns({"weight": weight, "magnitude": magnitude}))
+    packed = running_total(weighed, "weight", ["magnitude", "family", "component", "digest"]).select(
         "digest",
         (F.floor(usable * (bands.whole + bands.part) / bands.part) - size).alias("largest_partner"),
         F.floor((F.col("total") - F.col("weight")) / block_tokens).alias("block"),
