@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 import os
+import sys
 from collections.abc import Iterable, Sequence
+from functools import cache
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 from pathlib import Path
@@ -13,6 +15,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers.pre_tokenizers import ByteLevel
 
 # How byte-level tokenizers cut a text into the pieces within which they merge.
 _PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -23,12 +26,13 @@ _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _REMEMBERED_PIECES = 600_000
 _LONGEST_REMEMBERED = 64
 _GONE = -1
+_SYMBOL = "!"
 
 
 class TokenCounter(dict):
     """Counts tokens, and maps the pieces it has met lately to their counts so that each is merged once."""
 
-    def __init__(self, merges: Iterable[tuple[bytes, bytes]], special: Sequence[str] = ()) -> None:
+    def __init__(self, merges: Iterable[tuple[bytes, bytes]], special: Sequence[str] = (), unknown: str = "") -> None:
         super().__init__()
         symbols = {bytes([byte]): byte for byte in range(256)}
         self._ranks: dict[tuple[int, int], int] = {}
@@ -38,12 +42,18 @@ class TokenCounter(dict):
             self._ranks[first, second] = rank
             self._products.append(product)
         self._pieces = regex.compile(_PIECES)
+        self._unknown, self._as_symbols = frozenset(unknown), dict.fromkeys(map(ord, unknown), _SYMBOL)
         longest_first = sorted(special, key=len, reverse=True)
         self._special = regex.compile("|".join(map(regex.escape, longest_first))) if special else None
 
     def count(self, text: str) -> int:
         parts = self._special.split(text) if self._special else [text]
-        return len(parts) - 1 + sum(sum(map(self.__getitem__, self._pieces.findall(part))) for part in parts)
+        return len(parts) - 1 + sum(sum(map(self.__getitem__, self._split(part))) for part in parts)
+
+    def _split(self, text: str) -> list[str]:
+        if text.isascii() or self._unknown.isdisjoint(text):
+            return self._pieces.findall(text)
+        return [text[slice(*piece.span())] for piece in self._pieces.finditer(text.translate(self._as_symbols))]
 
     def __missing__(self, piece: str) -> int:
         symbols = list(piece.encode())
@@ -81,8 +91,8 @@ class TokenCounter(dict):
         return merges
 
 
-def read_tokenizer(path: str | Path) -> tuple[list[tuple[bytes, bytes]], list[str]]:
-    """The ranked merges and the special strings of a byte-level BPE in the JSON format of ``tokenizers``.
+def read_tokenizer(path: str | Path) -> tuple[list[tuple[bytes, bytes]], list[str], str]:
+    """The ranked merges, special strings and unknown letters of a byte-level BPE in the format of ``tokenizers``.
 
     A relative path is looked up in the folder that ``TOKENIZER_DIR`` names, if that is set.
     """
@@ -93,7 +103,15 @@ def read_tokenizer(path: str | Path) -> tuple[list[tuple[bytes, bytes]], list[st
     to_byte = {256 + number: byte for number, byte in enumerate(others)}
     pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in spec["model"]["merges"])
     merges = [tuple(part.translate(to_byte).encode("latin-1") for part in pair) for pair in pairs]
-    return merges, [token["content"] for token in spec["added_tokens"]]
+    return merges, [token["content"] for token in spec["added_tokens"]], _unknown_letters()
+
+
+@cache
+def _unknown_letters() -> str:
+    """The letters and digits that are newer than the Unicode tables of ``tokenizers``, and so symbols to it."""
+    split = ByteLevel(add_prefix_space=False).pre_tokenize_str
+    letters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    return "".join(letter for letter in letters if len(split(_SYMBOL + letter)) == 1)
 
 
 def _is_plain_byte_level(spec: dict) -> bool:

@@ -1,7 +1,10 @@
 import os
+import sys
+import unicodedata
 from pathlib import Path
 
 import pytest
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -13,8 +16,6 @@ from tests.support import assert_rows
 FILE = "byte_bpe_50k.json"
 FRAGMENTS = ["<|endoftext|>", "<|endoftext", " ", "  ", "\n", "\x1c", "\x85", "\u3000"]
 FRAGMENTS += ["'s", "'LL", "aaa", " the", "1²Ⅷ"]
-# Regex engines disagree about the letters of the very newest Unicode versions.
-ASSIGNED = st.characters(exclude_categories=["Cn", "Cs"])
 
 
 @pytest.fixture(scope="module")
@@ -29,11 +30,17 @@ def counter():
 
 
 @settings(deadline=None, database=None, max_examples=500)
-@given(st.lists(st.sampled_from(FRAGMENTS) | st.text(ASSIGNED, max_size=6), max_size=12).map("".join))
+@given(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=6), max_size=12).map("".join))
 def test_counts_equal_those_of_the_tokenizers_library(counter, library_count, text):
     assert counter.count(text) == library_count(text)
 
 
+def test_the_newest_letters_and_digits_are_split_as_the_library_splits_them(counter, library_count):
+    letters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    texts = [f"a{letter}'s {letter}1" for letter in letters if unicodedata.category(letter) == "Cn"]
+    assert list(map(counter.count, texts)) == list(map(library_count, texts))
+
+
 def test_the_lowest_rank_merges_first_and_then_the_leftmost():
     assert TokenCounter([(b"b", b"c"), (b"a", b"b"), (b"c", b"d")]).count("abcd") == 3
     assert TokenCounter([(b"a", b"a"), (b"a", b"b")]).count("aaab") == 2
