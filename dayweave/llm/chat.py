@@ -2,15 +2,30 @@
 
 Services often log the whole history again with every request. Training on such snapshots would repeat
 the early turns many times, so only conversations that no other one continues are rendered.
+
+One ``conv_id`` may hold any share of a log, so all work is done on parts of bounded size. Where a part
+ends depends only on the turns before it, so a snapshot is cut just like the conversation it begins.
 """
 
 from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from dayweave.llm.rows import running_total
+from dayweave.operators.rows import join_null_safe
+from dayweave.operators.sieve import Sieve
+from dayweave.sources.scratch import materialize
+
+PART_CHARS = 1 << 22
+
+# What a turn weighs beyond its role and text, which bounds the number of turns in a part.
+_TURN_CHARS = 32
+_PART = ["thread", "part"]
+_TURN = ["thread", "turn", "digest"]
+
 
 class ChatTemplate(NamedTuple):
     """The text around the role and the content of each turn. The defaults are ChatML."""
@@ -21,68 +36,115 @@ class ChatTemplate(NamedTuple):
 
 
 def format_chats(
-    turns: DataFrame, template: ChatTemplate = ChatTemplate(), trained_role: str = "assistant"
+    turns: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    trained_role: str = "assistant",
+    part_chars: int = PART_CHARS,
 ) -> DataFrame:
     """Render the maximal conversations of ``turns`` (``conv_id``, ``turn``, ``role``, ``text``).
 
-    Returns ``conv_id``, ``n_turns``, ``n_copies``, ``text`` and ``trained_spans``: the code point ranges,
-    from 0 and without their end, of the content and closing marker of the turns of ``trained_role``.
+    Returns ``conv_id``, ``part``, ``n_turns``, ``n_copies``, ``text`` and ``trained_spans``: the code point
+    ranges, from 0 and without their end, of the content and closing marker of the turns of ``trained_role``.
+    A conversation is one row, with ``part`` 0, unless it exceeds about ``part_chars`` code points. Then it
+    is cut between turns into parts 0, 1, 2 and so on, each with its own turn count and spans, whose texts
+    add up to the whole.
 
     A conversation goes if its roles and texts are the beginning of a longer one. Of equal conversations
     the smallest ``conv_id`` stays and ``n_copies`` counts them. Turn numbers only give the order: null
     comes last, and ties are ordered by a hash of the content. A repeated row counts once. A null role is
     ``unknown``, a null text is empty, and a turn without ``conv_id`` is a conversation by itself. Texts are
-    rendered whole and verbatim, so one conversation must fit in a row. Other columns are ignored, and no
-    turns give no rows.
+    rendered whole and verbatim. Other columns are ignored, and no turns give no rows.
     """
-    steps = _steps(turns)
-    kept = steps.join(_maximal_threads(steps), "thread").distinct()
-    opening = F.concat(F.lit(template.before_role), "role", F.lit(template.after_role))
-    content = F.concat("text", F.lit(template.after_text))
-    end = F.sum(F.length(opening) + F.length(content)).over(_so_far())
-    placed = kept.select(
-        "thread",
-        "n_copies",
-        F.struct(F.row_number().over(_in_order()), F.concat(opening, content).alias("text")).alias("piece"),
-        F.when(F.col("role") == trained_role, F.struct((end - F.length(content)).alias("start"), end.alias("end")))
-        .alias("span"),
-    )
-    rendered = placed.groupBy("thread", "n_copies").agg(
-        F.count("*").alias("n_turns"),
-        F.array_join(F.sort_array(F.collect_list("piece"))["text"], "").alias("text"),
-        F.sort_array(F.collect_list("span")).alias("trained_spans"),
-    )
-    return rendered.select("thread.conv_id", "n_turns", "n_copies", "text", "trained_spans")
+    long, short = _split_by_size(_steps(turns), part_chars)
+    long = long.withColumn("digest", _digest())
+    cuts = materialize(_cuts(long, part_chars))
+    uncut = short.withColumns({"digest": _digest(), "part": F.lit(0), "seed": F.lit(0), "has_sequel": F.lit(False)})
+    maximal = _maximal_threads(uncut.select(cuts.columns).union(cuts))
+
+    kept = maximal.join(cuts.select(_PART).distinct(), "thread", "left").fillna(0, "part")
+    content = [*_PART, "turn", "role", "text"]
+    steps = uncut.select(content).union(join_null_safe(long.distinct(), cuts, _TURN).select(content))
+    return _rendered(steps.repartition(*_PART).join(kept, _PART).distinct(), template, trained_role)
 
 
 def _steps(turns: DataFrame) -> DataFrame:
-    """The turns without nulls in their content, each with its ``digest`` and the ``thread`` it belongs to."""
-    role, text = F.coalesce("role", F.lit("unknown")), F.coalesce("text", F.lit(""))
-    digest = F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, text), 256))
-    thread = F.struct(F.when(F.isnull("conv_id"), digest).alias("stray"), "conv_id")
-    return turns.select(thread.alias("thread"), "turn", role.alias("role"), text.alias("text"), digest.alias("digest"))
+    """The turns without nulls in their content, each with the ``thread`` it belongs to."""
+    filled = turns.select("conv_id", "turn", "role", "text").fillna({"role": "unknown", "text": ""})
+    thread = F.struct(F.when(F.isnull("conv_id"), _digest()).alias("stray"), "conv_id")
+    return filled.select(thread.alias("thread"), "turn", "role", "text")
+
+
+def _split_by_size(steps: DataFrame, part_chars: int) -> tuple[DataFrame, DataFrame]:
+    """The turns of the threads that may need several parts, and of those that surely fit in one."""
+    sizes = steps.groupBy(F.xxhash64("thread").alias("key")).agg(F.sum(_weight()).alias("size"))
+    oversized = materialize(sizes.where(F.col("size") > part_chars))
+    return Sieve.of(oversized, F.col("key")).split(steps, F.xxhash64("thread"))
+
+
+def _cuts(steps: DataFrame, part_chars: int) -> DataFrame:
+    """Each distinct turn's ``part``, a ``seed`` that hashes all earlier parts, and whether the part ``has_sequel``."""
+    weighed = steps.select(*_TURN, F.isnull("turn").alias("unnumbered"), _weight().alias("weight")).distinct()
+    summed = running_total(weighed, "weight", ["unnumbered", "turn", "digest"], within=["thread"])
+    placed = summed.withColumn("stretch", F.floor((F.col("total") - F.col("weight")) / part_chars))
+    stretches = placed.groupBy("thread", "stretch").agg(F.bit_xor(F.xxhash64("total", "digest")).alias("hash"))
+    in_thread = Window.partitionBy("thread").orderBy("stretch")
+    parts = stretches.select(
+        "thread",
+        "stretch",
+        (F.row_number().over(in_thread) - 1).alias("part"),
+        F.zeroifnull(F.bit_xor("hash").over(in_thread.rowsBetween(Window.unboundedPreceding, -1))).alias("seed"),
+        F.lead("stretch").over(in_thread).isNotNull().alias("has_sequel"),
+    )
+    return placed.join(parts, ["thread", "stretch"]).select(*_TURN, "part", "seed", "has_sequel")
 
 
 def _maximal_threads(steps: DataFrame) -> DataFrame:
     """One ``thread`` of each set of equal conversations that nothing continues. No text is shuffled."""
-    numbered = steps.select("thread", "turn", "digest").distinct().withColumn("depth", F.row_number().over(_in_order()))
+    numbered = steps.repartition(*_PART).distinct().withColumn("depth", F.row_number().over(_in_order()))
     # Each turn rolls into two independent 64-bit hashes. Hashing in its depth makes the order count.
     prefixes = numbered.select(
         "thread",
-        "depth",
-        F.bit_xor(F.xxhash64("depth", "digest")).over(_so_far()).alias("high"),
-        F.bit_xor(F.xxhash64("digest", "depth")).over(_so_far()).alias("low"),
-        F.lead("depth").over(_in_order()).isNotNull().alias("continues"),
+        F.bit_xor(F.xxhash64("seed", "depth", "digest")).over(_so_far()).alias("high"),
+        F.bit_xor(F.xxhash64("digest", "depth", "seed")).over(_so_far()).alias("low"),
+        (F.col("has_sequel") | F.lead("depth").over(_in_order()).isNotNull()).alias("continues"),
     )
-    prefix = ["depth", "high", "low"]
+    prefix = ["high", "low"]
     whole = prefixes.where(~F.col("continues")).groupBy(*prefix)
     logged = whole.agg(F.min("thread").alias("thread"), F.count("*").alias("n_copies"))
     continued = prefixes.where("continues").select(*prefix).distinct()
     return logged.join(continued, prefix, "anti").select("thread", "n_copies")
 
 
+def _rendered(steps: DataFrame, template: ChatTemplate, trained_role: str) -> DataFrame:
+    opening = F.concat(F.lit(template.before_role), "role", F.lit(template.after_role))
+    content = F.concat("text", F.lit(template.after_text))
+    end = F.sum(F.length(opening) + F.length(content)).over(_so_far())
+    span = F.struct((end - F.length(content)).alias("start"), end.alias("end"))
+    # Digests do not compress, so they are computed again instead of travelling with the texts.
+    placed = steps.withColumn("digest", _digest()).select(
+        *_PART,
+        "n_copies",
+        F.struct(F.row_number().over(_in_order()), F.concat(opening, content).alias("text")).alias("piece"),
+        F.when(F.col("role") == trained_role, span).alias("span"),
+    )
+    rendered = placed.groupBy(*_PART, "n_copies").agg(
+        F.count("*").alias("n_turns"),
+        F.array_join(F.sort_array(F.collect_list("piece"))["text"], "").alias("text"),
+        F.sort_array(F.collect_list("span")).alias("trained_spans"),
+    )
+    return rendered.select("thread.conv_id", "part", "n_turns", "n_copies", "text", "trained_spans")
+
+
+def _digest() -> Column:
+    return F.unhex(F.substring(F.sha2(F.concat_ws(":", F.length("role"), "role", "text"), 256), 1, 32))
+
+
+def _weight() -> Column:
+    return F.length("role").cast("long") + F.length("text") + _TURN_CHARS
+
+
 def _in_order() -> WindowSpec:
-    return Window.partitionBy("thread").orderBy(F.asc_nulls_last("turn"), "digest")
+    return Window.partitionBy(*_PART).orderBy(F.asc_nulls_last("turn"), "digest")
 
 
 def _so_far() -> WindowSpec:

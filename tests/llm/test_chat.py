@@ -1,17 +1,31 @@
 """All chat turns here are made up for the tests."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
-from dayweave.llm.chat import ChatTemplate, format_chats
+import pytest
+
+from dayweave.llm.chat import PART_CHARS, ChatTemplate, format_chats
 from tests.llm.corpus import frame, with_clashes
-from tests.support import assert_rows
 
 TURNS = "conv_id long, turn long, role string, text string"
 PLAIN = ChatTemplate("", ":", ";")
 
 
-def test_exactly_the_conversations_that_nothing_continues_stay(spark):
+def joined_parts(rows: list) -> list[tuple]:
+    """The id, turn count, copy count and text of each conversation, whose parts must be numbered without gaps."""
+    by_id = defaultdict(list)
+    for row in sorted(rows):
+        assert row.part == len(by_id[row.conv_id, row.n_copies])
+        by_id[row.conv_id, row.n_copies].append(row)
+    return [
+        (number, sum(part.n_turns for part in parts), copies, "".join(part.text for part in parts))
+        for (number, copies), parts in by_id.items()
+    ]
+
+
+@pytest.mark.parametrize("part_chars", [PART_CHARS, 75, 10])
+def test_exactly_the_conversations_that_nothing_continues_stay(spark, part_chars):
     draw = random.Random(4)
     options = [("user", "a"), ("user", "b"), ("assistant", "a")]
     logs = [tuple(draw.choices(options, k=draw.randint(1, 5))) for _ in range(200)]
@@ -22,7 +36,20 @@ def test_exactly_the_conversations_that_nothing_continues_stay(spark):
         for log, copies in Counter(logs).items()
         if not any(other[: len(log)] == log and other != log for other in logs)
     ]
-    assert_rows(format_chats(frame(spark, rows, TURNS), PLAIN).drop("trained_spans"), expected)
+    chats = format_chats(frame(spark, rows, TURNS), PLAIN, part_chars=part_chars)
+    assert joined_parts(chats.collect()) == sorted(expected)
+
+
+def test_a_conversation_that_holds_most_rows_is_rendered_whole_in_bounded_parts(spark):
+    log = [(place, ["user", "assistant"][place % 2], f"turn {place}") for place in range(900)]
+    rows = [(1, *turn) for turn in [*log, *log[:50], (None, "user", "last")]]
+    rows += [(2, *turn) for turn in log[:500]] + [(3, *turn) for turn in log[:2]] + [(4, 0, "user", "echo")] * 300
+    parts = format_chats(frame(spark, rows, TURNS), PLAIN, part_chars=2_000).collect()
+    whole = "".join(f"{role}:{text};" for _, role, text in log) + "user:last;"
+    assert joined_parts(parts) == [(1, 901, 1, whole), (4, 1, 1, "user:echo;")]
+    assert max(len(part.text) for part in parts) <= 2_000
+    trained = [part.text[start:end] for part in sorted(parts) for start, end in part.trained_spans]
+    assert trained == [f"{text};" for _, role, text in log if role == "assistant"]
 
 
 def test_chatml_and_the_spans_to_train_on(spark):
