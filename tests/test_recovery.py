@@ -1,14 +1,10 @@
 """Jobs give the same rows when shuffle data is lost under them, as it is when an executor dies."""
 
-from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
-from threading import Event
-
 import pytest
 
 from dayweave.jobs import all_jobs
-from tests.support import assert_matches_sql, settings
+from tests.failures import assert_recovers
+from tests.support import assert_matches_sql
 
 JOBS = [
     "ingest_sleep",
@@ -21,38 +17,8 @@ JOBS = [
 ]
 
 
-@contextmanager
-def losing_shuffles(spark) -> Iterator[set[int]]:
-    """Drop all shuffle outputs once in each Spark job that reads some. Yields the ids of those jobs."""
-    tracker, outputs = spark.sparkContext.statusTracker(), spark._jsc.sc().env().mapOutputTracker()
-    hit, finished = set(), Event()
-
-    def lose() -> None:
-        while not finished.is_set():
-            for job in set(tracker.getActiveJobsIds()) - hit:
-                if len(tracker.getJobInfo(job).stageIds) > 1:
-                    outputs.removeOutputsOnExecutor(spark._jsc.sc().env().executorId())
-                    hit.add(job)
-
-    with ThreadPoolExecutor(1) as pool:
-        losing = pool.submit(lose)
-        try:
-            yield hit
-        finally:
-            finished.set()
-        losing.result()
-
-
 @pytest.mark.usefixtures("small_hot_keys")
 @pytest.mark.parametrize("name", JOBS)
 def test_lost_shuffles_are_recomputed_to_the_same_result(spark, odd_inputs, name):
-    # With many more tasks than cores, a loss comes after some tasks of a stage and before the others.
-    many_tasks = {"spark.sql.shuffle.partitions": "100", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-
-    def run_and_count_failed_stages() -> int:
-        with settings(spark, many_tasks), losing_shuffles(spark) as hit:
-            assert_matches_sql(all_jobs()[name](spark, str(odd_inputs.data_dir)), odd_inputs.data_dir, name)
-        return sum(spark._jsc.sc().statusStore().job(job).numFailedStages() for job in hit)
-
-    # A loss can come too late to matter. Every run must be right, and one must have had to recover.
-    assert any(run_and_count_failed_stages() for _ in range(5))
+    job, folder = all_jobs()[name], odd_inputs.data_dir
+    assert_recovers(spark, lambda: assert_matches_sql(job(spark, str(folder)), folder, name))
