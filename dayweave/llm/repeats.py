@@ -124,7 +124,7 @@ def _verdicts(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Rec
     def report(pieces: pa.RecordBatch, content: pa.Array, runs: pa.Array) -> pa.RecordBatch:
         return pieces.select([*_STRETCH_KEY, "copies"]).append_column("content", content).append_column("runs", runs)
 
-    for batch in map(_collapsed, _whole_buckets(batches)):
+    for batch in whole_buckets(batches):
         deferred = batch.filter(batch["deferred"])
         yield report(deferred, deferred["content"], pa.nulls(len(deferred), pa.list_(pa.int64())))
 
@@ -137,11 +137,14 @@ def _verdicts(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Rec
         yield report(due, pa.nulls(len(due), pa.binary()), placed).filter(pc.equal(due["copies"], 1))
 
 
-def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Regroup rows that are sorted by bucket so that no bucket lies in two batches."""
+def whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Regroup pieces that are sorted by bucket so that no bucket lies in two batches.
+
+    Equal pieces become one as they arrive, so a passage that the whole corpus repeats is held only once.
+    """
     held = []
     for batch in batches:
-        rows = pa.concat_batches([*held, batch])
+        rows = _collapsed(pa.concat_batches([*held, batch]))
         buckets = rows["bucket"].to_numpy()
         last = buckets.searchsorted(buckets[-1])
         if last:
@@ -155,8 +158,8 @@ def _collapsed(pieces: pa.RecordBatch) -> pa.RecordBatch:
     numbered = pa.table({"content": pieces["content"], "copies": pieces["copies"], "row": np.arange(len(pieces))})
     kinds = numbered.group_by("content", use_threads=False).aggregate([("row", "min"), ("copies", "sum")])
     kinds = kinds.drop_columns("content").sort_by("row_min")
-    firsts = pieces.drop_columns("copies").take(kinds["row_min"].combine_chunks())
-    return firsts.append_column("copies", kinds["copies_sum"].combine_chunks())
+    firsts, place = pieces.take(kinds["row_min"].combine_chunks()), pieces.schema.get_field_index("copies")
+    return firsts.set_column(place, pieces.field(place), kinds["copies_sum"].combine_chunks())
 
 
 def _compressed(content: Column) -> Column:

@@ -3,11 +3,12 @@ from collections import Counter
 from itertools import groupby
 from os.path import commonprefix
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from dayweave.llm.repeats import remove_repeats
+from dayweave.llm.repeats import remove_repeats, whole_buckets
 from dayweave.llm.suffix_sort import common_prefix, deep_shallow_order
 from tests.llm.corpus import frame, odd_documents, prose, with_clashes
 from tests.support import assert_rows
@@ -65,3 +66,19 @@ def test_deep_shallow_sorting_gives_the_suffix_array(text, shallow_depth):
     suffixes = [text[start:] for start in range(len(text) + 1)] * 2
     assert deep_shallow_order(suffixes, shallow_depth) == sorted(range(len(suffixes)), key=suffixes.__getitem__)
     assert all(common_prefix(text, suffix) == len(commonprefix([text, suffix])) for suffix in suffixes)
+
+
+def test_a_piece_that_fills_many_batches_is_held_once():
+    def batch(*pieces):
+        return pa.record_batch({"content": pieces, "bucket": list(map(len, pieces)), "copies": [1] * len(pieces)})
+
+    def batches():
+        yield batch(b"a", b"rare")
+        for _ in range(200):
+            assert pa.total_allocated_bytes() - before < 500_000
+            yield batch(*[b"same"] * 1_000)
+        yield batch(b"longer")
+
+    before = pa.total_allocated_bytes()
+    found = [list(zip(*rows.select(["content", "copies"]).to_pydict().values())) for rows in whole_buckets(batches())]
+    assert found == [[(b"a", 1)], [(b"rare", 1), (b"same", 200_000)], [(b"longer", 1)]]
