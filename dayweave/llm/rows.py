@@ -18,6 +18,7 @@ from dayweave.sources.scratch import materialize
 DOCUMENT_KEY = ["doc_id", "content_hash"]
 
 MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_BYTES = 32 << 20
 
 
 def content_hash(content: Sequence[str] = ("text",)) -> Column:
@@ -48,8 +49,12 @@ def split_by_suspicion(docs: DataFrame, keys: DataFrame) -> tuple[DataFrame, Dat
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Broadcast narrow, materialized rows if they are few. Otherwise adaptive execution splits hot keys."""
-    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+    """Broadcast materialized rows if they are few and short. Otherwise adaptive execution splits hot keys.
+
+    The rows are measured as JSON, since repetitive ones compress so well that their files understate them.
+    """
+    count, size = rows.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))).first()
+    return rows.hint("broadcast" if count <= MAX_BROADCAST_ROWS and size <= MAX_BROADCAST_BYTES else "merge")
 
 
 def running_total(rows: DataFrame, amount: str, order: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
