@@ -6,6 +6,7 @@ machine learns low-rank interactions among all three, such as that repetition ma
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -20,6 +21,8 @@ from dayweave.llm.factorisation import FactorisationMachine, SparseRows, fit_mac
 from dayweave.llm.words import AT_WHITESPACE, Words, shingle_sets, split_words
 from dayweave.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 _WORD_COLUMNS = 1 << 14
 _METADATA_COLUMNS = 1 << 8
 _STATISTICS = 14
@@ -36,12 +39,13 @@ _KIND_OF_BYTE = bytes(
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A fitted machine, the scaling of its inputs and the metadata that it reads."""
+    """A fitted machine, the scaling of its inputs, the metadata that it reads and how many examples it saw."""
 
     machine: FactorisationMachine
     centres: np.ndarray
     scales: np.ndarray
     metadata: Sequence[Column]
+    n_examples: int
 
     def score(self, docs: DataFrame, threshold: float = 0.7) -> DataFrame:
         """Add ``score``, the chance of label 1, and ``predicted``: 1 from the threshold on, else 0.
@@ -53,7 +57,10 @@ class QualityModel:
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
     def keep_good(self, docs: DataFrame, threshold: float = 0.7) -> DataFrame:
-        """The rows, unchanged, that score at least the threshold."""
+        """The rows, unchanged, that score at least the threshold. A model that saw no example rejects nothing."""
+        if not self.n_examples:
+            log.warning("No label names a document, so all documents are kept")
+            return docs
         return docs.where(self._probability() >= threshold)
 
     def _probability(self) -> Column:
@@ -96,7 +103,7 @@ def fit_quality_model(
     centres, scales = _scaling(rows)
     penalties = np.append(np.full(_BIAS_COLUMN, penalty), 0.0)
     machine = fit_machine(_standardised(rows, centres, scales), examples["label"].to_numpy(), penalties, rank)
-    return QualityModel(machine, centres, scales, metadata)
+    return QualityModel(machine, centres, scales, metadata, len(examples))
 
 
 def _hashed_metadata(metadata: Sequence[Column]) -> Column:

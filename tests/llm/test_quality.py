@@ -58,3 +58,10 @@ def test_without_examples_every_score_is_even(spark):
     model = fit_quality_model(frame(spark, []), frame(spark, [], LABELS))
     assert model.score(frame(spark, [(1, "text"), (2, None)])).select("score", "predicted").collect() == [(0.5, 0)] * 2
     assert model.score(frame(spark, [])).collect() == []
+
+
+def test_labels_that_name_no_document_do_not_empty_the_corpus(spark, caplog):
+    docs = frame(spark, [(1, "text"), (2, None)])
+    model = fit_quality_model(docs, frame(spark, [(1, None), (3, 0)], LABELS))
+    assert model.keep_good(docs).collect() == [(1, "text"), (2, None)]
+    assert "all documents are kept" in caplog.text
