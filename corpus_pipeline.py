@@ -17,7 +17,7 @@ from dayweave.sources.scratch import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier rejects. With no usable label it accepts nothing; null texts score as empty."""
+    """Drop what the classifier rejects. With no usable label it rejects nothing; null texts score as empty."""
     return production_quality_model(docs, read_table(spark, sf_dir, "labels")).keep_good(docs)
 
 
