@@ -54,6 +54,21 @@ def assign_shards(docs: DataFrame, shards: int, size: Column | None = None, grou
     return placed.withColumn("slot", F.col(first_slot) + in_lane).drop(key_name, lane_name, first_slot)
 
 
+def write_shards(sharded: DataFrame, path: str) -> DataFrame:
+    """Write the result of :func:`assign_shards` as Parquet to ``<path>/shard=N``, and return a manifest.
+
+    A shard may exceed what one task can write, so it consists of files that each hold a run of its slots in
+    order. The manifest is read back from them and has a row per ``file``: its ``shard``, ``first_slot``,
+    ``n_rows`` and total ``size``. An empty shard has no folder. A ``path`` that exists is an error.
+    """
+    order = ["shard", "slot"]
+    sharded.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy("shard").parquet(path)
+    written = sharded.sparkSession.read.schema(sharded.select(*order, "size").schema).parquet(path)
+    return written.groupBy(F.col("_metadata.file_path").alias("file"), "shard").agg(
+        F.min("slot").alias("first_slot"), F.count("*").alias("n_rows"), F.sum("size").alias("size")
+    )
+
+
 def _shard_of(key: Column, last_keys: list[int], first: int = 0) -> Column:
     """A balanced decision tree over the last keys of all shards but the final one."""
     if not last_keys:

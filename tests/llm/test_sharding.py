@@ -2,16 +2,20 @@ import random
 from collections import defaultdict
 from functools import cache
 from itertools import pairwise
+from urllib.parse import unquote, urlparse
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from dayweave.llm.arrays import offsets_of
-from dayweave.llm.sharding import Outline, assign_shards
+from dayweave.llm.sharding import Outline, assign_shards, write_shards
 from tests.llm.corpus import frame, odd_documents, with_clashes
+from tests.support import assert_rows
 
 
 def outline_of(sizes):
@@ -65,5 +69,22 @@ def test_every_odd_row_gets_a_slot_and_equal_texts_share_a_shard(spark, shards):
     assert all(len(found) == 1 for found in homes.values())
 
 
-def test_no_documents_give_no_rows(spark):
-    assert assign_shards(frame(spark, []), 40).collect() == []
+def test_written_shards_hold_every_row_in_slot_order_and_a_hot_one_spans_files(spark, tmp_path):
+    rows, path = odd_documents() + [(number, "hot") for number in range(300)], str(tmp_path / "shards")
+    sharded = assign_shards(with_clashes(frame(spark, rows)).withColumn("_metadata", F.lit("mine")), 4)
+    manifest, read, filled = write_shards(sharded, path).orderBy("shard", "first_slot").collect(), [], defaultdict(int)
+    for entry in manifest:
+        held = pq.ParquetFile(unquote(urlparse(entry.file).path)).read().to_pydict()
+        assert held["slot"] == list(range(filled[entry.shard], filled[entry.shard] + entry.n_rows))
+        assert (entry.first_slot, entry.size) == (held["slot"][0], sum(held["size"]))
+        filled[entry.shard] += entry.n_rows
+        read += zip(held["doc_id"], held["text"])
+    assert_rows(read, rows)
+    assert len(manifest) > len(filled) == 4
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        write_shards(sharded, path)
+
+
+def test_no_documents_give_no_rows(spark, tmp_path):
+    sharded = assign_shards(frame(spark, []), 40)
+    assert sharded.collect() == write_shards(sharded, str(tmp_path / "shards")).collect() == []
