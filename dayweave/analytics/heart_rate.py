@@ -111,7 +111,7 @@ def recent_heart_events(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, count: int = heart.RECENT_EVENTS
 ) -> DataFrame:
     """List the events behind the live summary: the last 100 to arrive, newest first."""
-    return top_per_key(Warehouse(spark, data_dir, out_dir).heart_log(), [], [F.desc("id")], count)
+    return top_per_key(Warehouse(spark, data_dir, out_dir).heart_log_tail(count), [], [F.desc("id")], count)
 
 
 def late_event_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

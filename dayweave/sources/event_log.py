@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +54,20 @@ class EventLog:
         history = [self._until_closed(self._history())] if self._has_history() else []
         return union_all([*history, self._appended().select(_EVENT_COLUMNS)])
 
+    def read_from(self, first_id: int) -> DataFrame:
+        """The events from an id on. What ends before that id is not even listed, however long the log is."""
+        end = self._history_end()
+        if end is None or first_id <= end:
+            events = self.read()
+        else:
+            events = self._appended(lambda state: state["last_id"] >= first_id).select(_EVENT_COLUMNS)
+        return events.where(F.col("id") >= first_id)
+
+    def with_last(self, count: int) -> DataFrame:
+        """Events among which are the last ``count``. The log's own ids have no gaps, so they tell where to start."""
+        first_id = self._state(self._appends()).get("last_id", 0) - count + 1
+        return self.read_from(first_id) if first_id > (self._history_end() or 0) else self.read()
+
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """Follow the log, also through appends of a consumer that starts later."""
         if not self.exists():
@@ -77,15 +93,15 @@ class EventLog:
         entries = materialize(messages.select("broker_ts", *MESSAGE_KEY, *EVENT_FIELDS))
         spans = entries.groupBy("topic_partition").agg(F.min("msg_offset"), F.max("msg_offset"), F.count("*")).collect()
         number = self._appends()
-        state = json.loads(self._file(f"append-{number}/_state.json").read_text()) if number else {}
+        state = self._state(number)
         last_id, last_offsets = state.get("last_id", self._close_history()), dict(state.get("last_offsets", []))
-        count, overlaps = sum(span[-1] for span in spans), []
+        count, overlaps = sum(span[-1] for span in spans), {}
         for partition, first, last, _ in spans:
             if partition in last_offsets and first <= last_offsets[partition]:
-                overlaps.append((F.col("topic_partition") == partition) & F.col("msg_offset").between(first, last))
+                overlaps[partition] = first, last
             last_offsets[partition] = max(last, last_offsets.get(partition, last))
         if overlaps:
-            entries = materialize(entries.join(self._appended().where(any_of(overlaps)), MESSAGE_KEY, "anti"))
+            entries = materialize(entries.join(self._logged_within(overlaps), MESSAGE_KEY, "anti"))
             count = entries.count()
         if not count:
             return
@@ -95,6 +111,16 @@ class EventLog:
         self._file(f"{draft}/_state.json").publish_text(json.dumps(state))
         self._file(f"append-{number + 1}").publish(self._file(draft))
 
+    def _logged_within(self, spans: dict[int, tuple[int, int]]) -> DataFrame:
+        """The logged messages between a first and a last offset of each given partition."""
+
+        def reaches_a_span(state: dict) -> bool:
+            return any(last >= spans[partition][0] for partition, last in state["last_offsets"] if partition in spans)
+
+        partition, offset = map(F.col, MESSAGE_KEY)
+        within = any_of([(partition == number) & offset.between(*span) for number, span in spans.items()])
+        return self._appended(reaches_a_span).where(within)
+
     def _close_history(self) -> int:
         """Fix, if no consumer has yet, the highest id with which an input event counts as it is."""
         if self._history_end() is None:
@@ -119,8 +145,11 @@ class EventLog:
     def _history_stream(self, files_per_batch: int | None) -> DataFrame:
         return stream_input(self.spark, "heart_events", self.history_path, files_per_batch, may_be_missing=True)
 
-    def _appended(self) -> DataFrame:
-        folders = [f"{self.folder}/append-{number + 1}" for number in range(self._appends())]
+    def _appended(self, is_due: Callable[[dict], bool] | None = None) -> DataFrame:
+        """All appends, or those from the first whose state ``is_due``. States only rise, so bisection finds it."""
+        numbers = range(1, self._appends() + 1)
+        skipped = bisect_left(numbers, True, key=lambda number: is_due(self._state(number))) if is_due else 0
+        folders = [f"{self.folder}/append-{number}" for number in numbers[skipped:]]
         if not folders:
             return empty_frame(self.spark, _ENTRY_SCHEMA)
         return self.spark.read.schema(_ENTRY_SCHEMA).parquet(*folders)
@@ -128,6 +157,10 @@ class EventLog:
     def _appends(self) -> int:
         return last_number(lambda number: self._file(f"append-{number}"))
 
+    def _state(self, number: int) -> dict:
+        """The ``last_id`` and ``last_offsets`` of the log after that many appends."""
+        return json.loads(self._file(f"append-{number}/_state.json").read_text()) if number else {}
+
     def _file(self, name: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.folder}/{name}")
 

@@ -97,6 +97,10 @@ class Warehouse:
         """All events of the log: the input table, continued by those consumed into this warehouse."""
         return self.event_log.read() if self._root else self.input("heart_events")
 
+    def heart_log_tail(self, count: int) -> DataFrame:
+        """A part of :meth:`heart_log` that holds its last ``count`` events."""
+        return self.event_log.with_last(count) if self._root else self.input("heart_events")
+
     def create_view(self, name: str, query: str) -> str:
         """Put the view ``layer.name`` into the catalog, with one namespace per layer, and return its name.
 

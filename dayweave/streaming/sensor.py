@@ -10,13 +10,14 @@ import logging
 from datetime import datetime, timedelta
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayweave.functions.times import EPOCH, MICROSECOND, time_literal, time_slot
 from dayweave.models.heart import RECENT_EVENTS
 from dayweave.operators.ordered import preceding_max, trailing_statistics
 from dayweave.operators.rows import top_per_key
+from dayweave.sources.event_log import EventLog
 from dayweave.sources.frames import empty_frame
 from dayweave.sources.scratch import materialize
 from dayweave.sources.table import Table
@@ -39,10 +40,7 @@ def summary_runs(events: DataFrame, cursor: int = 0, last_poll: datetime | None
     Of the events up to the cursor only the last 100 are needed. Events that turn up after ``last_poll``
     has passed are seen by the next poll, whatever their stamp.
     """
-    poll = time_slot(F.col("ingested_at") - MICROSECOND, POLL_INTERVAL) + 1
-    if last_poll is not None:
-        poll = F.greatest(poll, time_slot(time_literal(last_poll), POLL_INTERVAL) + 1)
-    unseen = events.where(F.col("id") > cursor).select(poll.alias("poll"), "id", "bpm")
+    unseen = events.where(F.col("id") > cursor).select(_finding_poll(last_poll).alias("poll"), "id", "bpm")
     polls = _polls(unseen, cursor)
 
     tail = top_per_key(events.where(F.col("id") <= cursor).select("id", "bpm"), [], [F.desc("id")], RECENT_EVENTS)
@@ -50,7 +48,7 @@ def summary_runs(events: DataFrame, cursor: int = 0, last_poll: datetime | None
     summaries = trailing_statistics(rates, [], "id", "bpm", RECENT_EVENTS)
     runs = polls.where(F.col("last_id") > F.col("cursor")).join(summaries, F.col("last_id") == F.col("id"))
     return runs.select(
-        (time_literal(EPOCH) + F.col("poll") * F.lit(POLL_INTERVAL)).alias("poll_at"),
+        _poll_time(F.col("poll")).alias("poll_at"),
         (F.col("cursor") + 1).alias("first_id"),
         "last_id",
         (F.col("last_id") - F.col("cursor")).alias("new_count"),
@@ -62,6 +60,16 @@ def summary_runs(events: DataFrame, cursor: int = 0, last_poll: datetime | None
     )
 
 
+def _finding_poll(last_poll: datetime | None) -> Column:
+    """The number of the first poll that sees an event."""
+    poll = time_slot(F.col("ingested_at") - MICROSECOND, POLL_INTERVAL) + 1
+    return poll if last_poll is None else F.greatest(poll, time_slot(time_literal(last_poll), POLL_INTERVAL) + 1)
+
+
+def _poll_time(poll: Column) -> Column:
+    return time_literal(EPOCH) + poll * F.lit(POLL_INTERVAL)
+
+
 def _polls(unseen: DataFrame, cursor: int) -> DataFrame:
     """Per poll that finds events: their number, lowest and highest id, and the ``cursor`` before it."""
     found = unseen.groupBy("poll").agg(
@@ -83,21 +91,23 @@ def _summarised_events(unseen: DataFrame, polls: DataFrame) -> DataFrame:
     return top_per_key(marked, ["poll", "straggler"], [F.desc("id")], RECENT_EVENTS).select("id", "bpm")
 
 
-def needed_events(events: DataFrame, progress: dict[str, Any]) -> DataFrame:
-    """The log from the first event of the last summary on. The bound reaches the scan, which skips the history."""
-    return events.where(F.col("id") >= progress["tail_from"]) if progress else events
+def needed_events(event_log: EventLog, progress: dict[str, Any]) -> DataFrame:
+    """The log from the first event of the last summary on, which leaves the history unread."""
+    return event_log.read_from(progress["tail_from"]) if progress else event_log.read()
 
 
-def _record_runs(table: Table, events: DataFrame) -> None:
+def _record_runs(table: Table, event_log: EventLog) -> None:
     saved = table.progress
-    events, cursor = needed_events(events, saved), saved.get("cursor", 0)
-    newest = top_per_key(events.select("id"), [], [F.desc("id")], RECENT_EVENTS)
-    tail_from, last_id = newest.agg(F.min("id"), F.max("id")).first()
+    events, cursor = needed_events(event_log, saved), saved.get("cursor", 0)
+    last_poll = datetime.fromisoformat(saved["last_poll"]) if saved else None
+    newest = top_per_key(events.select("id", "ingested_at"), [], [F.desc("id")], RECENT_EVENTS)
+    # The final run is that of the poll which finds the highest id.
+    final_poll = _poll_time(F.max_by(_finding_poll(last_poll), "id"))
+    tail_from, last_id, polled_at = newest.agg(F.min("id"), F.max("id"), final_poll).first()
     if last_id is None or last_id <= cursor:
         return
-    runs = materialize(summary_runs(events, cursor, datetime.fromisoformat(saved["last_poll"]) if saved else None))
-    last_poll = runs.agg(F.max("poll_at")).first()[0]
-    table.append(runs, cursor=last_id, tail_from=tail_from, last_poll=last_poll.isoformat())
+    runs = summary_runs(events, cursor, last_poll)
+    table.append(runs, cursor=last_id, tail_from=tail_from, last_poll=polled_at.isoformat())
 
 
 def sensor_summary_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -109,7 +119,7 @@ def sensor_summary_runs(spark: SparkSession, data_dir: str, out_dir: str | None
     warehouse = Warehouse(spark, data_dir, out_dir)
     table = warehouse.table(RUNS)
     if warehouse.event_log.exists():
-        _record_runs(table, warehouse.heart_log())
+        _record_runs(table, warehouse.event_log)
     else:
         log.info("There is no event log yet, so the sensor has nothing to do")
     return table.read() if table.exists() else empty_frame(spark, _RUN_SCHEMA)

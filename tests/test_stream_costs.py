@@ -10,6 +10,7 @@ from dayweave.jobs import all_jobs
 from dayweave.sources.frames import small_frame
 from dayweave.sources.topic import FolderTopic, KafkaTopic, is_unread
 from dayweave.streaming import consumer, episodes, joins, merges, recent, sensor, spans, topic_jobs, wear_sessions
+from dayweave.streaming.messages import decode
 from tests.support import assert_matches_sql, assert_rows, at, plan_of
 
 NOON = at("2024-01-01 12:00")
@@ -78,7 +79,7 @@ def test_an_idle_sensor_reads_only_its_last_summary_and_stores_nothing(inputs):
     written = table.latest_write
     inputs.run(sensor.sensor_summary_runs)
     assert table.latest_write == written
-    assert "GreaterThanOrEqual(id,201)" in plan_of(sensor.needed_events(inputs.warehouse.heart_log(), table.progress))
+    assert "GreaterThanOrEqual(id,201)" in plan_of(sensor.needed_events(inputs.warehouse.event_log, table.progress))
 
 
 def test_resuming_pushes_its_offsets_into_the_source(spark, inputs):
@@ -116,6 +117,26 @@ def test_all_consumers_write_and_all_summaries_describe_one_log(inputs):
         assert_rows(summary.select("event_count", "avg_bpm", "min_bpm", "max_bpm"), [(100, 159.5, 110, 209)])
 
 
+def test_polls_tails_and_replays_open_only_the_last_appends_of_the_log(inputs):
+    inputs.add("heart_events", {"id": 40, "bpm": 999})
+    inputs.add("topic_messages", *map(message, range(300)))
+    event_log, messages = inputs.warehouse.event_log, decode(inputs.warehouse.input("topic_messages"))
+    for first in range(0, 80, 20):
+        event_log.append(messages.where(messages.msg_offset.between(first, first + 19)))
+    inputs.run(sensor.sensor_summary_runs)
+    assert inputs.run(recent_heart_events, count=241).collect()[-1].bpm == 999
+
+    # Corrupted on purpose for the test, so that whatever reads the start of the log fails.
+    old_files = [*inputs.out_dir.glob("raw/heart_events/append-[12]/*.parquet")]
+    for file in [*old_files, *inputs.folder("heart_events").glob("*.parquet")]:
+        file.write_bytes(b"broken")
+    event_log.append(messages.where("msg_offset >= 59"))
+
+    assert old_files and [row.bpm for row in inputs.run(recent_heart_events).collect()] == list(range(299, 199, -1))
+    last_run = inputs.run(sensor.sensor_summary_runs).where("first_id = 281")
+    assert_rows(last_run.select("last_id", "event_count", "min_bpm", "max_bpm"), [(340, 100, 200, 299)])
+
+
 def test_an_unreadable_log_is_an_error_until_it_is_mended(inputs):
     inputs.add("heart_events", {"id": 1, "bpm": 60})
     inputs.run(recent.stream_recent_summary)
