@@ -8,18 +8,16 @@ from __future__ import annotations
 
 import json
 from collections import Counter, defaultdict
-from collections.abc import Sequence
-from itertools import combinations
+from collections.abc import Iterator, Sequence
+from itertools import product
 from typing import Literal, NamedTuple
 
-from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from dayweave.sources.scratch import materialize
 
 _URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
-_LABEL_ITEM = "blocked"
 
 
 class WrittenRule(NamedTuple):
@@ -59,8 +57,6 @@ def mine_rules(
     min_support: float = 0.01,
     min_confidence: float = 0.95,
     min_examples: int = 10,
-    vocabulary_size: int = 1_000,
-    basket_size: int = 10,
 ) -> list[MinedRule]:
     """Find with FP-growth the token combinations that mark a ``url`` as ``blocked``, the surest first.
 
@@ -69,23 +65,23 @@ def mine_rules(
     another adds nothing and is left out. Rows with a null label are ignored, repeated rows count again, and
     no rows give no rules.
 
-    FP-growth lists every subset of a frequent URL, so each URL takes part with its ``basket_size`` most
-    telling tokens among the ``vocabulary_size`` most telling frequent ones. That bounds the result by
-    ``2 ** basket_size / min_support`` rules. Judging uses all tokens of a URL.
+    Every token of every URL counts, so all such rules are found, with their exact support and confidence.
+    Tokens that the same rows hold are searched as one, and each of them gets the rules that are found for it.
     """
-    examples = materialize(labelled.dropna(subset="blocked").select(url_tokens("url").alias("tokens"), "blocked"))
+    blocked = F.col("blocked").cast("long")
+    columns = url_tokens("url").alias("tokens"), blocked.alias("hits"), (1 - blocked).alias("misses")
+    examples = materialize(labelled.dropna(subset="blocked").select(*columns))
     total = examples.count()
-    needed = max(min_support * total, min_examples)
-    vocabulary = _telling_tokens(examples, needed, vocabulary_size)
-    if not vocabulary:
-        return []
-    items = F.slice(F.array_intersect(_constant(vocabulary, "array<string>"), "tokens"), 1, basket_size)
-    basket = F.when(F.col("blocked"), F.array_append(items, _LABEL_ITEM)).otherwise(items)
-    baskets = examples.select(basket.alias("items"))
-    model = FPGrowth(minSupport=needed / total, minConfidence=min_confidence).fit(baskets)
-    found = model.associationRules.where(F.col("consequent")[0] == _LABEL_ITEM)
-    rules = [MinedRule(tuple(sorted(row.antecedent)), row.confidence, row.support) for row in found.collect()]
-    return sorted(_most_general(rules), key=lambda rule: (-rule.confidence, -rule.support, rule.tokens))
+    frequent = F.col("hits") >= max(min_support * total, min_examples, 1)
+    sure = F.col("hits") / (F.col("hits") + F.col("misses")) >= min_confidence
+    groups = _token_groups(examples, frequent)
+    twins = {group.pattern[0]: group.twins for group in groups.collect()}
+    rules = [
+        MinedRule(tuple(sorted(tokens)), found.hits / (found.hits + found.misses), found.hits / total)
+        for found in _sure_patterns(examples, groups.drop("twins"), frequent, sure)
+        for tokens in product(*(twins[token] for token in found.pattern))
+    ]
+    return sorted(rules, key=lambda rule: (-rule.confidence, -rule.support, rule.tokens))
 
 
 def url_tokens(url: Column | str) -> Column:
@@ -106,22 +102,63 @@ def _host(url: Column) -> Column:
     return F.translate(_part(url, 1), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
-def _telling_tokens(examples: DataFrame, least_blocked: float, count: int) -> list[str]:
-    """The tokens that enough blocked URLs hold, by falling share of blocked URLs among their holders."""
-    tokens = examples.select(F.explode("tokens").alias("token"), "blocked")
-    counts = tokens.groupBy("token").agg(F.count_if("blocked").alias("hits"), F.count("*").alias("holders"))
-    frequent = counts.where(F.col("hits") >= max(least_blocked, 1))
-    best = frequent.orderBy(F.desc(F.col("hits") / F.col("holders")), "token").limit(count)
-    return [row.token for row in best.collect()]
+def _totals() -> list[Column]:
+    """How many of a group's URLs are blocked (``hits``) and how many are allowed (``misses``)."""
+    return [F.sum(name).alias(name) for name in ("hits", "misses")]
 
 
-def _most_general(rules: list[MinedRule]) -> list[MinedRule]:
-    known = {rule.tokens for rule in rules}
+def _token_groups(examples: DataFrame, frequent: Column) -> DataFrame:
+    """The frequent tokens as ``twins`` that the same rows hold, told by the sum of those rows' 64-bit hashes."""
+    hashed = examples.withColumn("holder", F.xxhash64("tokens").cast("decimal(38, 0)"))
+    held = hashed.select(F.explode("tokens").alias("token"), "holder", "hits", "misses")
+    counts = held.groupBy("token").agg(F.sum("holder").alias("holders"), *_totals()).where(frequent)
+    groups = counts.groupBy("holders", "hits", "misses").agg(F.collect_list("token").alias("twins"))
+    return materialize(groups.select(F.array(F.array_min("twins")).alias("pattern"), "hits", "misses", "twins"))
 
-    def contains_another(tokens: tuple[str, ...]) -> bool:
-        return any(part in known for size in range(1, len(tokens)) for part in combinations(tokens, size))
 
-    return [rule for rule in rules if not contains_another(rule.tokens)]
+def _sure_patterns(examples: DataFrame, singles: DataFrame, frequent: Column, sure: Column) -> Iterator[Row]:
+    """Grow the patterns of one token, a token at a time, into all that are sure and contain no other sure one.
+
+    ``bases`` holds the conditional pattern bases: for each pattern, the ``rest`` of commoner tokens in its
+    URLs, with equal paths merged. Spark's own FP-growth cannot leave a branch early, and would list every
+    subset of the tokens that a large site's URLs share.
+    """
+    yield from singles.where(sure).collect()
+    growing = singles.where(~sure)
+    rarest_first = [row.pattern[0] for row in sorted(growing.collect(), key=lambda row: (row.hits, row.pattern))]
+    path = F.array_intersect(_constant(rarest_first, "array<string>"), "tokens")
+    bases = examples.select(_constant([], "array<string>").alias("pattern"), path.alias("rest"), "hits", "misses")
+    bases = _extended(_merged(bases))
+    while not growing.isEmpty():
+        bases = _extended(materialize(_merged(bases.join(growing, "pattern", "semi"))))
+        counts = bases.groupBy("pattern").agg(*_totals()).where(frequent)
+        patterns = materialize(_without_idle_tokens(counts, growing))
+        yield from patterns.where(sure).collect()
+        growing = patterns.where(~sure)
+
+
+def _merged(bases: DataFrame) -> DataFrame:
+    return bases.where(F.size("rest") > 0).groupBy("pattern", "rest").agg(*_totals())
+
+
+def _extended(bases: DataFrame) -> DataFrame:
+    """Each pattern with one more token of its ``rest``, of which the tokens after that one remain."""
+    steps = bases.select("*", F.posexplode("rest").alias("place", "token"))
+    pattern, rest = F.array_append("pattern", F.col("token")), F.slice("rest", F.col("place") + 2, F.size("rest"))
+    return steps.select(pattern.alias("pattern"), rest.alias("rest"), "hits", "misses")
+
+
+def _without_idle_tokens(counts: DataFrame, shorter: DataFrame) -> DataFrame:
+    """The patterns that, less any one token, are among the ``shorter`` ones and fit more allowed URLs.
+
+    A token that keeps out no allowed URL here keeps out none in a longer pattern either. Any rule that grew
+    from here would be a rule without that token too, so leaving the branch loses nothing.
+    """
+    parts = F.transform("pattern", lambda token: F.array_remove("pattern", token))
+    known = shorter.select(F.col("pattern").alias("part"), F.col("misses").alias("part_misses"))
+    pairs = counts.withColumn("part", F.explode(parts)).join(known, "part")
+    gains = pairs.where(F.col("misses") < F.col("part_misses")).groupBy(*counts.columns).count()
+    return gains.where(F.col("count") == F.size("pattern")).drop("count")
 
 
 def _longest_rule(host: Column, path: Column, rules: Sequence[WrittenRule]) -> Column:

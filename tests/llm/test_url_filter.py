@@ -1,5 +1,8 @@
 """All addresses here are made up for the tests."""
 
+import random
+from itertools import combinations
+
 from dayweave.llm.queries import URL_RULES
 from dayweave.llm.url_filter import MinedRule, WrittenRule, judge_urls, mine_rules
 from tests.llm.corpus import frame, with_clashes
@@ -59,6 +62,38 @@ def test_a_dominant_url_with_many_tokens_does_not_explode_the_search(spark):
     assert [row.verdict for row in verdicts] == ["block", "allow"]
 
 
+def test_a_pair_is_mined_behind_a_long_template_whose_tokens_occur_elsewhere_too(spark):
+    template = "&".join(map(str, range(40)))
+    pages = [("hot", "free/spins", True)] * 2 + [("hot", "free", False), ("hot", "spins", False)]
+    rows = [(f"http://{host}.test/{path}?{template}", blocked) for host, path, blocked in pages] * 10
+    rows += [(f"http://calm.test/{path}?{number}", False) for path in ("free", "spins") for number in range(40)]
+    rules = mine_rules(frame(spark, rows, LABELLED))
+    assert rules == [MinedRule(("path:free", "path:spins"), 1.0, 20 / 120)]
+    assert [row.verdict for row in judged(spark, [rows[0][0], rows[2][0]], [], rules).collect()] == ["block", "allow"]
+
+
+def test_each_of_over_a_thousand_telling_tokens_is_a_rule(spark):
+    spam = "http://a.test/" + "/".join(map(str, range(1_100)))
+    rules = mine_rules(frame(spark, [(spam, True), ("http://a.test/", False)] * 10, LABELLED))
+    assert rules == sorted(MinedRule((f"path:{number}",), 1.0, 0.5) for number in range(1_100))
+
+
+def test_mined_rules_equal_those_found_by_trying_every_combination(spark):
+    draw, examples = random.Random(1), []
+    for _ in range(300):
+        held = {letter for twins in ["ab", "cde", *"fghijkl"] if draw.random() < 0.75 for letter in twins}
+        examples.append((held, set("acf") <= held or set("ghij") <= held or draw.random() < 0.2))
+    expected = {}
+    for letters in (frozenset(some) for size in range(1, 13) for some in combinations("abcdefghijkl", size)):
+        labels = [blocked for held, blocked in examples if letters <= held]
+        if sum(labels) >= 10 and sum(labels) / len(labels) >= 0.95 and not any(part < letters for part in expected):
+            tokens = tuple(f"path:{letter}" for letter in sorted(letters))
+            expected[letters] = MinedRule(tokens, sum(labels) / len(labels), sum(labels) / len(examples))
+    rows = [("http://a.test/" + "/".join(sorted(held)), blocked) for held, blocked in examples]
+    assert max(map(len, expected)) >= 4
+    assert sorted(mine_rules(frame(spark, rows, LABELLED))) == sorted(expected.values())
+
+
 def test_empty_tables_and_too_few_examples(spark):
     assert mine_rules(frame(spark, [("http://rare.test/", True)] * 9, LABELLED)) == []
     assert mine_rules(frame(spark, [], LABELLED)) == []
