@@ -2,7 +2,8 @@
 
 Every window of 32 bytes is ranked by how rare its entropy is in the corpus. A window that is the rarest
 of its neighbourhood often enough is a feature. Features go, in order, into a chain of small Bloom filters,
-and two chains are compared by the bits that their filters share beyond chance.
+and two chains are compared by the bits that their filters share beyond chance. A text in which no window
+gets enough votes, as any under 70 bytes, is digested by all its windows of 8 bytes.
 """
 
 from __future__ import annotations
@@ -21,11 +22,13 @@ from dayweave.llm.arrays import (
     hash_spans,
     hash_windows,
     minimum_runs,
+    mix,
     offsets_of,
     text_blocks,
 )
 
 WINDOW_BYTES = 32
+SHORT_WINDOW_BYTES = 8
 NEIGHBOURHOOD = 32
 LEAST_VOTES = 8
 FILTER_BYTES = 256
@@ -73,7 +76,7 @@ def fingerprint(text: Column | str, ranks: Sequence[int]) -> Column:
     """The binary digest of a whole text: 256 bytes for every 160 features, or about every 4 kB.
 
     It depends on nothing but the text and the ``ranks``. Null and empty texts give no bytes. A text too
-    short or too even to have a feature is its own single feature.
+    short or too even to have a voted feature has one for about every byte.
     """
     table = np.array(ranks, np.uint64) << np.uint64(32)
 
@@ -118,13 +121,29 @@ def _features(texts: Texts, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     rows, hashes = votes.row[popular], hash_windows(texts.data, votes.choice[popular], WINDOW_BYTES)
     bare = np.flatnonzero((np.bincount(rows, minlength=len(texts.starts)) == 0) & (texts.ends > texts.starts))
     if len(bare):
-        places = np.searchsorted(rows, bare)
-        hashes = np.insert(hashes, places, hash_spans(texts.data, texts.starts[bare], texts.ends[bare]))
-        rows = np.insert(rows, places, bare)
+        owners, short = _short_features(texts, bare)
+        places = np.searchsorted(rows, owners)
+        hashes = np.insert(hashes, places, short)
+        rows = np.insert(rows, places, owners)
     firsts = np.sort(np.unique(hashes + rows.astype(np.uint64), return_index=True)[1])
     return rows[firsts], hashes[firsts]
 
 
+def _short_features(texts: Texts, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the hash of each of these texts as a whole, and of all its short windows.
+
+    One changed byte can lie in every long window of such a text. The short ones slide in and out over its
+    ends, so that all bytes weigh the same at any length. The whole tells apart texts with the same windows.
+    """
+    counts = texts.ends[rows] - texts.starts[rows] + SHORT_WINDOW_BYTES
+    owners, stops = np.repeat(rows, counts), expand_ranges(texts.starts[rows], counts)
+    first, last = texts.starts[owners], texts.ends[owners]
+    ends = np.where(stops == first, last, np.minimum(stops, last))
+    hashes = hash_spans(texts.data, np.maximum(stops - SHORT_WINDOW_BYTES, first), ends)
+    # The overhang keeps the end of one text from matching the beginning of another.
+    return owners, mix(hashes + np.maximum(stops - last, 0).astype(np.uint64))
+
+
 def _chains(rows: np.ndarray, hashes: np.ndarray, count: int) -> pa.Array:
     features = np.bincount(rows, minlength=count)
     first_filters = offsets_of(-(-features // FILTER_FEATURES))

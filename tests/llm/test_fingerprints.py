@@ -43,6 +43,18 @@ def test_likeness_follows_the_share_of_common_text(spark):
     assert same == 1 > moved > halved > 0.4 > tail_only > 0.08 > unrelated >= empty == 0
 
 
+def test_short_and_even_texts_are_like_their_edits_and_unlike_others(spark):
+    source, other = (prose(seed, 40).encode("ascii", "ignore").decode() for seed in (1, 2))
+    texts = [source[:length] for length in (5, 12, 31, 32, 40, 69)]
+    rows = [(text, f"{text[: len(text) // 2]}#{text[len(text) // 2 + 1 :]}", other[-len(text) :]) for text in texts]
+    rows.append(("ab" * 100, "ab" * 101, other))
+    trios = frame(spark, rows, "text string, edited string, unrelated string")
+    ranks = rank_entropies(trios)
+    text, edited, unrelated = (fingerprint(name, ranks) for name in trios.columns)
+    for near, far in trios.select(likeness(text, edited), likeness(text, unrelated)).collect():
+        assert 1 > near > 0.25 > 0.05 > far
+
+
 def test_a_fingerprint_depends_on_nothing_but_its_text(spark):
     docs = with_clashes(frame(spark, odd_documents() + odd_documents()[::-1]))
     digest = fingerprint("text", rank_entropies(docs))
