@@ -23,6 +23,9 @@ _DEEPEST_TEXT = 900
 # A string after its opening quote, and one character of a well-formed string.
 _STRING_REST = r'(?:[^"\\]++|\\.)*+"'
 _CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
+# A character of two UTF-16 units, as itself and as two escapes.
+_WIDE = r"[\x{10000}-\x{10ffff}]"
+_ESCAPED_WIDE = r"\\u[dD][89abAB]\p{XDigit}{2}\\u\p{XDigit}{4}"
 
 _TYPE_BY_OPENING = {" ": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
@@ -111,9 +114,16 @@ def _members(text: Column) -> Column:
 
 
 def with_short_names(text: Column) -> Column:
-    """The text with names cut to 10,000 characters if any could be too long to parse. Its validity stays."""
-    name_or_string = rf'(?s)("{_CHARACTER}{{10000}}+){_CHARACTER}*+("\s*:)|("{_STRING_REST}?)'
-    shortened = F.regexp_replace(text, name_or_string, "$1$2$3")
+    """The text with each name that is too long to parse cut to 10,000 characters. Its validity stays.
+
+    The parser takes names of up to 50,000 UTF-16 units. Wide characters count twice there, so they are
+    doubled while the names are measured.
+    """
+    too_long = rf"(?={_CHARACTER}{{{_LONGEST_NAME + 1}}}+)"
+    start = rf"(?:{_WIDE}{{2}}|{_ESCAPED_WIDE}|{_CHARACTER}){{10000}}+"
+    name_or_string = rf'(?s)("{too_long}{start}){_CHARACTER}*+("\s*:)|("{_STRING_REST}?)'
+    doubled = F.regexp_replace(text, _WIDE, "$0$0")
+    shortened = F.regexp_replace(F.regexp_replace(doubled, name_or_string, "$1$2$3"), f"({_WIDE}){_WIDE}", "$1")
     return F.when(F.octet_length(text) > _LONGEST_NAME, shortened).otherwise(text)
 
 

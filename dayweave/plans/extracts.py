@@ -55,7 +55,8 @@ def inferred_records(feed: Feed, responses: DataFrame) -> DataFrame:
     lines = objects.select(F.concat(opening, F.lit(',"record":'), one_line, F.lit("}")))
     path = scratch_path(responses.sparkSession)
     lines.write.text(path)
-    return responses.sparkSession.read.options(**NO_LIMITS).json(path, mode="FAILFAST")
+    # Told the encoding, the parser measures names as text. Otherwise it would count their bytes.
+    return responses.sparkSession.read.options(**NO_LIMITS).json(path, mode="FAILFAST", encoding="UTF-8")
 
 
 def profile_columns(records: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from dayweave.analytics import dashboard
 from dayweave.plans import extracts, ingest
 from dayweave.quality import monitors
+from dayweave.quality.records import QUARANTINE, quarantine_api_records
 from dayweave.streaming import merges, messages
 from tests.support import assert_rows, at
 
@@ -52,6 +53,27 @@ def test_inference_loses_no_record_to_a_long_number_or_name(inputs):
     assert_rows(inputs.run(extracts.infer_raw_schemas).where("column_path = 'id'"), [("sleep", "id", "string", 2, 2)])
 
 
+def test_inference_shortens_only_the_names_that_are_too_long_themselves(inputs):
+    whole = ["a" * 10_001, "b" * 50_000, "é" * 50_000, "😀" * 25_000, "\n" * 30_000]
+    too_long = [LONG_NAME, "c" + "😀" * 25_000]
+    record = dict.fromkeys(whole + too_long, 1)
+    inputs.add(
+        "api_responses",
+        fetched(1, "sleep", json.dumps({"data": [record]})),
+        fetched(2, "weather", json.dumps(record, ensure_ascii=False)),
+    )
+    names = whole + [name[:10_000] for name in too_long]
+    found = inputs.run(extracts.infer_raw_schemas).select("feed", "column_path")
+    assert_rows(found, [(feed, name) for feed in ("sleep", "weather") for name in names])
+
+
+def test_a_record_of_a_large_body_is_quarantined_with_its_names_whole(inputs):
+    record = {"a" * 20_000: "😀😀🙂", "filler": "x" * 60_000}
+    inputs.add("api_responses", fetched(1, "sleep", json.dumps({"data": [record]}, ensure_ascii=False)))
+    inputs.run(quarantine_api_records)
+    assert [json.loads(row.json) for row in inputs.stored(QUARANTINE).collect()] == [record]
+
+
 def test_a_string_that_spells_a_record_is_none(inputs):
     real, spelt = {"day": "2024-03-01", "steps": 5}, json.dumps({"day": "2024-03-01", "steps": 9})
     push = {"type": "PushEvent", "payload": {"commits": [{"sha": "real", "message": '{"a": "b"}'}, '{"sha": "spelt"}']}}
