@@ -16,6 +16,8 @@ from dayweave.functions.times import time_slot
 from dayweave.operators.rows import union_all
 from dayweave.sources.scratch import materialize
 
+_SECOND = timedelta(seconds=1)
+
 
 class RangeSums:
     """:func:`sums_in_ranges` with a short cut for the usual case, that a range holds all of a key's points or none.
@@ -91,13 +93,12 @@ def aggregates_around(
         F.struct((F.col("time") + radius).alias("_time"), F.lit(False).alias("_opens")),
     )
     ends = probes.select("*", F.inline(sides)).withColumn("_slot", slot)
-    instants = points.groupBy(key, F.col("time").alias("_time")).agg(*merged)
-    stretches = _between_ends(instants, ends, key).agg(F.min("_time").alias("_time"), *merged).withColumn("_slot", slot)
-    wanted = stretches.join(ends.select(key, "_slot").distinct(), [key, "_slot"], "semi")
+    slotted = points.select(key, F.col("time").alias("_time"), *merges).withColumn("_slot", slot)
+    stretches = _between_ends(slotted, ends, key, 2 * radius).agg(F.min("_time").alias("_time"), *merged)
 
     in_slot = Window.partitionBy(key, "_slot")
     from_here, up_to_here = in_slot.orderBy(F.desc("_time")), in_slot.orderBy("_time")
-    halves = union_all([wanted, ends]).withColumns(
+    halves = union_all([stretches, ends]).withColumns(
         {
             name: F.when(F.col("_opens"), merge(name).over(from_here)).otherwise(merge(name).over(up_to_here))
             for name, merge in merges.items()
@@ -106,10 +107,30 @@ def aggregates_around(
     return halves.where(F.isnotnull("_opens")).groupBy(probes.columns).agg(*merged)
 
 
-def _between_ends(instants: DataFrame, ends: DataFrame, key: str) -> GroupedData:
-    """Group the instants of each second that no end parts, so that a slot's size depends on its probes alone."""
-    second = time_slot("_time", timedelta(seconds=1)).alias("_second")
-    cuts = ends.groupBy(key, second).agg(F.collect_set("_time").alias("_cuts"))
+def _between_ends(points: DataFrame, ends: DataFrame, key: str, width: timedelta) -> GroupedData:
+    """Group the points of a slot that no end parts, leaving out the slots without an end, which no range reaches.
+
+    A point is placed among the seconds of its slot that hold an end, and then among the ends of its own
+    second. It only streams past both lookups, so what a task keeps in memory depends on the probes alone.
+    """
+    slot, second = [key, "_slot"], time_slot("_time", _SECOND).alias("_second")
+    # Materialized, because adaptive execution cannot split a crowded slot in a join that reuses an aggregate's shuffle.
+    cuts = materialize(ends.groupBy(*slot, second).agg(F.collect_set("_time").alias("_cuts")))
+    seconds = materialize(cuts.groupBy(slot).agg(F.sort_array(F.collect_list("_second")).alias("_seconds")))
+    # A merge join would sort all the points.
+    near = points.join(seconds.hint("shuffle_hash"), slot).select("*", second)
+    placed = near.withColumn("_gap", _count_below(F.col("_seconds"), F.col("_second"), width // _SECOND))
+    joined = placed.drop("_seconds").join(cuts.hint("shuffle_hash"), [*slot, "_second"], "left")
     passed = F.array_size(F.filter("_cuts", lambda cut: cut < F.col("_time"))).alias("_passed")
     on_cut = F.array_contains("_cuts", F.col("_time")).alias("_on_cut")
-    return instants.select("*", second).join(cuts, [key, "_second"], "left").groupBy(key, "_second", passed, on_cut)
+    return joined.groupBy(*slot, "_gap", passed, on_cut)
+
+
+def _count_below(ascending: Column, value: Column, longest: int) -> Column:
+    """How many items of a sorted array of at most ``longest`` items are below the value, found by bisection."""
+    steps = F.lit([1 << bit for bit in reversed(range(longest.bit_length()))])
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(ascending, count + step - 1) < value, count + step).otherwise(count)
+
+    return F.aggregate(steps, F.lit(0), advance)

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from dayweave.functions.times import time_literal
 from dayweave.operators.components import connected_components
 from dayweave.operators.ordered import numbered, preceding_max, trailing_statistics
 from dayweave.operators.ranks import mean_rank, percentile, with_positions
@@ -154,3 +155,51 @@ def test_aggregates_around_include_both_ends(spark):
         {"n": F.sum, "peak": F.max},
     )
     assert_rows(found, expected)
+
+
+@pytest.mark.parametrize("seconds", [1, 4, 900])
+def test_aggregates_around_with_ends_in_every_second_of_a_slot(spark, seconds):
+    rng, radius = random.Random(8), timedelta(seconds=seconds)
+
+    def moment(second):
+        return at("1970-01-01") + timedelta(seconds=second, milliseconds=250 * rng.randrange(4))
+
+    reach = range(-3 * seconds, 3 * seconds)
+    points = [(key, moment(rng.choice(reach)), 1, rng.randrange(10**6)) for key in ["busy", "calm"] * 300]
+    probes = {("busy", moment(second)) for second in range(-seconds, seconds) for _ in range(2)}
+    probes |= {("calm", moment(rng.choice(reach))) for _ in range(4)}
+    expected = []
+    for key, time in probes:
+        near = [peak for owner, when, _, peak in points if owner == key and abs(when - time) <= radius]
+        expected.append((key, time, len(near) or None, max(near, default=None)))
+    found = aggregates_around(
+        small_frame(spark, points, "key string, time timestamp_ntz, n int, peak int"),
+        small_frame(spark, sorted(probes), "key string, time timestamp_ntz"),
+        "key",
+        radius,
+        {"n": F.sum, "peak": F.max},
+    )
+    assert_rows(found, expected)
+
+
+def bytes_held(step) -> int:
+    """The memory that the sorts, aggregates and hash joins of an executed plan have taken."""
+    metrics, children = step.metrics(), step.children()
+    own = sum(metrics.apply(name).value() for name in ("peakMemory", "buildDataSize") if metrics.contains(name))
+    return own + sum(bytes_held(children.apply(index)) for index in range(children.size()))
+
+
+def test_aggregates_around_take_no_more_memory_for_more_points(spark):
+    keys, radius, noon = 500, timedelta(minutes=15), time_literal(at("2024-01-01 12:00"))
+    probes = spark.range(keys).select(F.col("id").alias("key"), noon.alias("time"))
+
+    def memory_for(points_per_key):
+        time = noon - radius + F.expr(f"id div {keys}") * F.lit(timedelta(seconds=1))
+        rows = spark.range(0, keys * points_per_key, numPartitions=1)
+        points = rows.select((F.col("id") % keys).alias("key"), time.alias("time"), F.lit(1).alias("n"))
+        found = aggregates_around(points, probes, "key", radius, {"n": F.sum})
+        assert [row.n for row in found.collect()] == [points_per_key] * keys
+        return bytes_held(found._jdf.queryExecution().executedPlan())
+
+    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "1"}):
+        assert 0 < memory_for(1800) <= 1.05 * memory_for(18)
